@@ -1,0 +1,128 @@
+"""One boosting step's trees: grown by MLlib across the cluster, and applied to batches of rows in tasks."""
+
+import heapq
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from loanlens.modeling.design import MAX_BINS
+from loanlens.modeling.params import BoostingParams
+from loanlens.operators.columns import project
+
+LEAF = -1
+
+# A tree is an array of nodes, its root first. A row goes left if its value is at most ``threshold`` or, for
+# a category, if the bit of its slot is set in ``left_slots``. The right child follows the left one.
+NODE = np.dtype(
+    [("predictor", "i4"), ("threshold", "f8"), ("left_slots", "i8"), ("left_child", "i4"), ("value", "f8"), ("gain", "f8")]
+)
+Tree = np.ndarray
+
+_SAVED_FOREST = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+
+_GROWN_NODE = {
+    "tree": "treeID",
+    "node": "nodeData.id",
+    "hessian": "nodeData.impurityStats[0]",
+    "residual": "nodeData.impurityStats[1]",
+    "left": "nodeData.leftChild",
+    "right": "nodeData.rightChild",
+    "predictor": "nodeData.split.featureIndex",
+    "is_category": "nodeData.split.numCategories > 0",
+    "split": "nodeData.split.leftCategoriesOrThreshold",
+}
+
+
+def grow_trees(training: DataFrame, params: BoostingParams, count: int, seed: int, folder: str) -> list[Tree]:
+    """Grow ``count`` trees in shared passes over rows of ``features``, ``newton_step`` and ``hessian``.
+
+    Least squares on the Newton steps, weighted by the Hessians, ranks splits by their second-order
+    reduction of the loss. The trees' node sums are read from MLlib's saved form in the new ``folder``.
+    """
+    learner = RandomForestRegressor(
+        labelCol="newton_step",
+        weightCol="hessian",
+        numTrees=count,
+        bootstrap=False,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=str(float(params.colsample_bytree)),
+        maxDepth=params.max_depth,
+        maxBins=MAX_BINS,
+        minInstancesPerNode=params.min_child_samples,
+        seed=seed,
+    )
+    learner.fit(training).save(folder)
+    saved = training.sparkSession.read.schema(_SAVED_FOREST).parquet(f"{folder}/data")
+    grown = [{} for _ in range(count)]
+    for node in project(saved, [], _GROWN_NODE).toArrow().to_pylist():
+        grown[node["tree"]][node["node"]] = node
+    return [prune(nodes, params) for nodes in grown]
+
+
+def prune(grown: dict[int, dict], params: BoostingParams) -> Tree:
+    """Keep a grown tree's best splits, up to ``num_leaves``, and give its leaves penalised, shrunken values."""
+
+    def step_and_score(node: dict) -> tuple[float, float]:
+        pull = np.sign(node["residual"]) * max(abs(node["residual"]) - params.reg_alpha, 0)
+        step = pull / (node["hessian"] + params.reg_lambda) if pull else 0.0
+        return step, step * pull
+
+    kept, candidates = [], []
+
+    def add_leaf(node: dict) -> None:
+        step, score = step_and_score(node)
+        if node["left"] != LEAF:
+            gain = sum(step_and_score(grown[node[side]])[1] for side in ("left", "right")) - score
+            if gain > params.min_split_gain:
+                heapq.heappush(candidates, (-gain, len(kept), node))
+        kept.append((LEAF, 0.0, 0, LEAF, params.learning_rate * step, 0.0))
+
+    add_leaf(grown[0])
+    while candidates and (len(kept) + 1) // 2 < params.num_leaves:
+        loss, place, node = heapq.heappop(candidates)
+        rule = (0.0, sum(1 << int(slot) for slot in node["split"])) if node["is_category"] else (node["split"][0], 0)
+        kept[place] = (node["predictor"], *rule, len(kept), 0.0, -loss)
+        add_leaf(grown[node["left"]])
+        add_leaf(grown[node["right"]])
+    return np.array(kept, NODE)
+
+
+def constant_tree(value: float) -> Tree:
+    return np.array([(LEAF, 0.0, 0, LEAF, value, 0.0)], NODE)
+
+
+def predictor_columns(features: pa.ListArray) -> np.ndarray:
+    """A batch of equally long feature arrays as one contiguous vector per predictor."""
+    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of a matrix as one array value."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def tree_output(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row of a batch falls into."""
+    nodes = tree.tolist()
+    output = np.empty(columns.shape[1])
+    pending = [(0, np.arange(len(output)))]
+    while pending:
+        place, rows = pending.pop()
+        predictor, threshold, left_slots, left_child, value, _ = nodes[place]
+        if predictor == LEAF:
+            output[rows] = value
+        elif len(rows):
+            values = columns[predictor, rows]
+            left = (left_slots >> values.astype(np.int64)) & 1 == 1 if left_slots else values <= np.float64(threshold)
+            pending += [(left_child, rows[left]), (left_child + 1, rows[~left])]
+    return output
+
+
+def probability(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    """The probability of label 1 for a batch; the trees' outputs add up to its log-odds."""
+    log_odds = sum(tree_output(tree, columns) for tree in trees)
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.columns import project
 from loanlens.runtime import checkpoint
-from loanlens.sources.csv_text import infer_types, parse_lines, with_fields
+from loanlens.sources.csv_text import field_value, infer_types, parse_lines, with_fields
 from loanlens.sources.inputs import read_table
 from loanlens.sources.outputs import Outputs
 from loanlens.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
@@ -28,6 +28,7 @@ def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types from all its well-formed lines, to spot a changed format."""
-    records = with_fields(_record_lines(spark, data_dir), "line_text", len(SCHEMA)).where("well_formed")
-    cells = records.selectExpr("file_name", "posexplode(fields) AS (index, field)")
-    return infer_types(project(cells, ["file_name", "field"], {"field_no": "index + 1"}), ["file_name", "field_no"])
+    records = with_fields(_record_lines(spark, data_dir), "line_text", len(SCHEMA))
+    spellings = records.selectExpr("file_name", "posexplode(fields) AS (index, spelling)")
+    cells = project(spellings, ["file_name"], {"field_no": "index + 1", "field": field_value("spelling")})
+    return infer_types(cells, ["file_name", "field_no"])

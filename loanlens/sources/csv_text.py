@@ -28,31 +28,34 @@ def fits(field: str, kind: str) -> str:
 
 
 def with_fields(lines: DataFrame, text_column: str, width: int) -> DataFrame:
-    """Add ``well_formed`` and ``fields``: the unquoted values, with null for each missing one.
+    """Add ``fields``: a line's fields as they are spelled, or null if the line is not well formed.
 
-    A line is well formed if it has ``width`` fields and quotes only enclose whole fields. In other lines
-    all fields are null.
+    It is well formed if it has ``width`` fields and quotes only enclose whole fields.
     """
     text = quoted(text_column)
-    whole_line = literal(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    cut = f"IF(well_formed, regexp_extract_all(',' || {text}, {literal(f',({_FIELD})')}, 1), NULL)"
-    unquoted = {f"_field_{index}": _unquoted(f"_cut[{index}]") for index in range(width)}
-    split = derive(lines, {"well_formed": f"coalesce({text} RLIKE {whole_line}, false)"}, {"_cut": cut}, unquoted)
-    fields = ", ".join(without_placeholder(name, *MISSING_SPELLINGS) for name in unquoted)
-    return project(split, [*lines.columns, "well_formed"], {"fields": f"array({fields})"})
+    well_formed = f"{text} RLIKE " + literal(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    fields = f"regexp_extract_all(',' || {text}, {literal(f',({_FIELD})')}, 1)"
+    return derive(lines, {"fields": f"IF({well_formed}, {fields}, NULL)"})
+
+
+def field_value(field: str) -> str:
+    """The text that a field stands for: without its quotes, and null if it spells a missing value."""
+    inside_quotes = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return without_placeholder(f"""IF(startswith({field}, '"'), {inside_quotes}, {field})""", *MISSING_SPELLINGS)
 
 
 def parse_lines(lines: DataFrame, text_column: str, schema: Schema, required: Collection[str]) -> DataFrame:
     """Add ``problem`` and the schema's typed columns, which are all null in a line that has a problem."""
-    checks = [f"WHEN NOT well_formed THEN 'not {len(schema)} well-quoted fields'"]
-    values = {}
+    checks = [f"WHEN fields IS NULL THEN 'not {len(schema)} well-quoted fields'"]
+    texts, values = {}, {}
     for index, (name, kind) in enumerate(schema.items()):
-        field = f"fields[{index}]"
+        text = f"_text_{index}"
+        texts[text] = field_value(f"fields[{index}]")
+        values[name] = f"IF(problem IS NULL, try_cast({text} AS {kind}), NULL)"
         if name in required:
-            checks.append(f"WHEN {field} IS NULL THEN {literal(f'{name} is missing')}")
-        checks.append(f"WHEN NOT {fits(field, kind)} THEN {literal(f'{name} is not a {kind}')}")
-        values[name] = f"IF(problem IS NULL, try_cast({field} AS {kind}), NULL)"
-    checked = derive(with_fields(lines, text_column, len(schema)), {"problem": f"CASE {' '.join(checks)} END"})
+            checks.append(f"WHEN {text} IS NULL THEN {literal(f'{name} is missing')}")
+        checks.append(f"WHEN NOT {fits(text, kind)} THEN {literal(f'{name} is not a {kind}')}")
+    checked = derive(with_fields(lines, text_column, len(schema)), texts, {"problem": f"CASE {' '.join(checks)} END"})
     return project(checked, [*lines.columns, "problem"], values)
 
 
@@ -68,7 +71,3 @@ def infer_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
         cells, keys, {"inferred_type": inferred, "n_values": "count(field)", "n_missing": "count_if(field IS NULL)"}
     )
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
