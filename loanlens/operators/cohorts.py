@@ -21,6 +21,12 @@ def with_cohort_statistics(rows: DataFrame, keys: Sequence[str], wanted: Sequenc
     return fit_cohorts(rows, keys, wanted).join_onto(rows)
 
 
+def with_window_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Definitions) -> DataFrame:
+    """Add aggregates, each a single function call, of groups that are known to fit in a task."""
+    window = f"OVER (PARTITION BY {name_list(keys)})"
+    return derive(rows, {name: f"IF({has_key(keys)}, {call} {window}, NULL)" for name, call in aggregates.items()})
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], aggregates: Definitions, cluster_by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -30,13 +36,9 @@ def with_group_aggregates(
     ``cluster_by`` names the part of the key to shuffle by, so that a later grouping by it comes free.
     """
     cluster_by = cluster_by or keys
-
-    def by_window(small: DataFrame) -> DataFrame:
-        window = f"OVER (PARTITION BY {name_list(keys)})"
-        columns = {name: f"IF({has_key(keys)}, {call} {window}, NULL)" for name, call in aggregates.items()}
-        return derive(small.repartition(*map(quoted, cluster_by)), columns)
-
-    def by_join(hot: DataFrame) -> DataFrame:
-        return Lookup(aggregate(hot, keys, aggregates), keys).join_onto(hot)
-
-    return route_by_group_size(rows, cluster_by, by_window, by_join)
+    return route_by_group_size(
+        rows,
+        cluster_by,
+        lambda small: with_window_aggregates(small.repartition(*map(quoted, cluster_by)), keys, aggregates),
+        lambda hot: Lookup(aggregate(hot, keys, aggregates), keys).join_onto(hot),
+    )

@@ -1,18 +1,21 @@
 """Run a caller's own pandas code on each group, for features that no recipe can state."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import Any
 
+import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from loanlens.functions.quoting import quoted
 from loanlens.operators.columns import has_key
 from loanlens.operators.skew import HOT_GROUP_SETTING, Route, route_by_group_size
 
+_RESULTS_PER_BATCH = 10_000
+
 
 def apply_to_groups(
     rows: DataFrame,
@@ -26,20 +29,39 @@ def apply_to_groups(
     ``features`` gets all rows of a group at once, in no particular order; what it leaves out is null.
     Groups too large for that go to ``hot_groups``, which must compute the same columns with DataFrame
     operations. Without it, such a group is an error up front rather than a lost executor later.
+
+    Groups are cut from large sorted batches. Sending each to Python on its own, as ``applyInPandas``
+    does, costs far more than the work on a group of a few dozen rows.
     """
+    keys = list(keys)
     feature_fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     output = StructType([*(StructField(key, rows.schema[key].dataType) for key in keys), *feature_fields])
-    arrow_output = to_arrow_schema(output)
 
-    def feature_row(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        row = {**features(group.to_pandas()), **{name: value.as_py() for name, value in zip(keys, key)}}
-        cells = [pa.array([row.get(field.name)], field.type, from_pandas=True) for field in arrow_output]
-        return pa.Table.from_arrays(cells, schema=arrow_output)
+    def feature_rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        results = ({**features(group), **dict(zip(keys, key))} for key, group in _groups(batches, keys))
+        while batch := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pd.DataFrame(batch, columns=output.names, dtype=object)
 
     def in_pandas(small: DataFrame) -> DataFrame:
-        return small.groupBy(*map(quoted, keys)).applyInArrow(feature_row, output)
+        names = [quoted(key) for key in keys]
+        return small.repartition(*names).sortWithinPartitions(*names).mapInPandas(feature_rows, output)
 
     def refuse(_: DataFrame) -> DataFrame:
-        raise ValueError(f"A group by {list(keys)} is too large for one task: pass hot_groups or raise {HOT_GROUP_SETTING}")
+        raise ValueError(f"A group by {keys} is too large for one task: pass hot_groups or raise {HOT_GROUP_SETTING}")
 
     return route_by_group_size(rows.where(has_key(keys)), keys, in_pandas, hot_groups or refuse)
+
+
+def _groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each key of the sorted batches with a copy of its rows, which may span batches."""
+    runs = (run for batch in batches for run in _runs(batch, keys))
+    for key, keyed_runs in groupby(runs, itemgetter(0)):
+        parts = [part for _, part in keyed_runs]
+        yield key, parts[0].reset_index(drop=True) if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+
+
+def _runs(batch: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    starts = np.flatnonzero(~batch.duplicated(keys))
+    run_keys = batch[keys].iloc[starts].itertuples(index=False, name=None)
+    for key, (start, end) in zip(run_keys, pairwise([*starts, len(batch)])):
+        yield key, batch.iloc[start:end]

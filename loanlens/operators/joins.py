@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.quoting import quoted
-from loanlens.operators.columns import derive, project, text_columns
-from loanlens.operators.skew import hot_keys, join_with_null_keys
+from loanlens.operators.columns import project, text_columns
+from loanlens.operators.skew import SALT, copy_out, deal_out, hot_keys
 from loanlens.runtime import checkpoint
 
 BROADCAST_SETTING = "spark.loanlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
-_MAX_SALTS = 10_000
 
 
 def join_features(entities: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
@@ -64,13 +63,4 @@ def _salted_left_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Da
     """Copy the lookup row of each hot key to several tasks, and deal that key's rows out among them."""
     if rows.isStreaming or (hot := hot_keys(rows, keys)).num_rows == 0:
         return rows.join(lookup, keys, "left")
-    listed = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    salts = f"least(coalesce(_tasks, 1), {_MAX_SALTS})"
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return derive(join_with_null_keys(side, listed, keys, "left"), {"_salt": salt}).drop("_tasks")
-
-    # The partition number spreads even identical rows and, unlike a random salt, is the same on a retry.
-    dealt = salted(rows, f"spark_partition_id() % {salts}")
-    copied = salted(lookup, f"explode(sequence(0L, {salts} - 1))")
-    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return deal_out(rows, hot, keys).join(copy_out(lookup, hot, keys), [*keys, SALT], "left").drop(SALT)

@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from loanlens.functions.aggregates import NEED_ALL_VALUES, ORDER_STATISTICS, STATISTICS, TOTALS, statistic
 from loanlens.functions.quoting import array_of, literal, quoted
@@ -82,10 +83,12 @@ def summarize(
         for m in wanted
     ]
     ordered = [measure for measure in wanted if measure.statistic in ORDER_STATISTICS]
-    combinable = {m.name: _combinable(m) for m in wanted if m.statistic not in ORDER_STATISTICS} | dict(extra or {})
-    if not ordered:
-        return aggregate(prepared, keys, combinable)
-    summary = _with_order_statistics(prepared, keys, combinable, ordered)
+    distinct = [measure for measure in wanted if measure.statistic == "nunique"]
+    aggregates = {measure.name: _combinable(measure) for measure in wanted if measure not in ordered + distinct}
+    aggregates |= {**(extra or {}), "_rows": "count(*)"}
+    summary = _with_order_statistics(prepared, keys, aggregates, ordered) if ordered else aggregate(prepared, keys, aggregates)
+    for measure in distinct:
+        summary = summary.join(_distinct_count(prepared, keys, measure), list(keys), "left")
     return project(summary, [*keys, *(measure.name for measure in wanted), *(extra or {})])
 
 
@@ -103,11 +106,22 @@ def _has_gap(measure: Measure) -> str:
     return f"bool_or({in_slice(f'{measure.value} IS NULL', measure.where)})"
 
 
+def _distinct_count(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """Grouped apart, because Spark would otherwise keep all other partial results per distinct value."""
+    rows = rows.where(measure.where or "true")
+    if not isinstance(rows.schema[measure.value].dataType, IntegralType):
+        return aggregate(rows, keys, {measure.name: statistic("nunique", measure.value)})
+    # Integers are marked in 64-bit words, so a run of neighbouring values crosses the shuffle as one row.
+    marks = {"_word": f"shiftright({measure.value}, 6)", "_bit": f"shiftleft(1L, INT({measure.value} & 63))"}
+    words = aggregate(project(rows, keys, marks), [*keys, "_word"], {"_values": "bit_count(bit_or(_bit))"})
+    return aggregate(words, keys, {measure.name: statistic("sum", "_values")})
+
+
 def _with_order_statistics(
     rows: DataFrame, keys: Sequence[str], combinable: Definitions, ordered: Sequence[Measure]
 ) -> DataFrame:
     """Small groups buffer their values inside the one grouping; hot groups are sorted across tasks."""
-    aggregates = {**combinable, "_rows": "count(*)"}
+    aggregates = dict(combinable)
     inputs, buffered, quantiles, results = {}, {}, {}, {}
     for index, measure in enumerate(ordered):
         column = f"_ordered_{index}"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.quoting import literal, quoted
-from loanlens.operators.columns import aggregate, project
+from loanlens.operators.columns import aggregate, derive, project
 
 HOT_GROUP_SETTING = "spark.loanlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -22,6 +22,11 @@ MAX_HOT_KEYS = 10_000
 # A group at the threshold leaves about this many rows in the sample; one of twice the size is never missed.
 _SAMPLED_AT_THRESHOLD = 100
 
+# The most tasks that one hot group is dealt out to.
+_MAX_SALTS = 10_000
+
+SALT = "_salt"
+
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -61,3 +66,33 @@ def route_by_group_size(rows: DataFrame, keys: Sequence[str], small: Route, any_
     ordinary_rows = join_with_null_keys(rows, listed, keys, "left_anti")
     hot_rows = join_with_null_keys(rows, listed, keys, "left_semi")
     return small(ordinary_rows).unionByName(any_size(hot_rows))
+
+
+def deal_out(rows: DataFrame, hot: pa.Table, keys: Sequence[str]) -> DataFrame:
+    """Add a ``SALT`` that splits each hot group into as many parts as it fills tasks; it is 0 in other groups.
+
+    It is taken from the partition number, which parts even identical rows and is the same on a retry.
+    """
+    return _salted(rows, hot, keys, "spark_partition_id() % {salts}")
+
+
+def copy_out(rows: DataFrame, hot: pa.Table, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row with every ``SALT`` that ``deal_out`` can give to its key."""
+    return _salted(rows, hot, keys, "explode(sequence(0L, {salts} - 1))")
+
+
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle each small group into one task, and deal each hot group out among several.
+
+    This pays before an aggregation whose partial results are far wider than its rows. Scattered small
+    groups would otherwise send about one such result per row through the shuffle.
+    """
+    hot = hot_keys(rows, keys)
+    if hot.num_rows == 0:
+        return rows.repartition(*map(quoted, keys))
+    return deal_out(rows, hot, keys).repartition(*map(quoted, keys), SALT).drop(SALT)
+
+
+def _salted(rows: DataFrame, hot: pa.Table, keys: Sequence[str], salt: str) -> DataFrame:
+    marked = join_with_null_keys(rows, F.broadcast(rows.sparkSession.createDataFrame(hot)), keys, "left")
+    return derive(marked, {SALT: salt.format(salts=f"least(coalesce(_tasks, 1), {_MAX_SALTS})")}).drop("_tasks")

@@ -1,6 +1,7 @@
 """The feature table of the applications themselves, which all history features are joined onto."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,10 +120,11 @@ def build_application_features(inputs: Inputs) -> DataFrame:
     """Own features, peer statistics and category codes, the last two fitted on both tables together."""
     rows = checkpoint(own_features(stacked_applications(inputs)))
     text = [name for name in text_columns(rows) if name != "origin"]
-    code_book = fit_code_book(rows, text, APPLICANT, batch=TRAIN_FIRST)
-    peer_statistics = concurrently(
-        inputs.spark, lambda group: fit_cohorts(rows, PEER_GROUPS[group], peer_measures(group, PEER_VALUES)), PEER_GROUPS
-    )
+    fits = [
+        partial(fit_code_book, rows, text, APPLICANT, batch=TRAIN_FIRST),
+        *(partial(fit_cohorts, rows, keys, peer_measures(prefix, PEER_VALUES)) for prefix, keys in PEER_GROUPS.items()),
+    ]
+    code_book, *peer_statistics = concurrently(inputs.spark, lambda fit: fit(), fits)
     for statistics in peer_statistics:
         rows = statistics.join_onto(rows)
     # Encoding comes last, or the code for a missing occupation would form a peer group.

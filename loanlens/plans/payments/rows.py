@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.scalars import flag, positive_part, ratio, value_or_zero, within_months
-from loanlens.operators.cohorts import with_group_aggregates
+from loanlens.operators.cohorts import with_group_aggregates, with_window_aggregates
 from loanlens.operators.columns import derive, project
 from loanlens.operators.ordering import first_rows
 from loanlens.operators.sequences import top_rows
@@ -48,10 +48,17 @@ def lateness(condition: str) -> dict[str, str]:
     }
 
 
-def annotate(payments: DataFrame) -> DataFrame:
-    """Add each payment's timing and flags, and compare its instalment with all that was paid towards it."""
+def annotate(payments: DataFrame, loans_fit: bool = False) -> DataFrame:
+    """Add each payment's timing and flags, and compare its instalment with all that was paid towards it.
+
+    ``loans_fit`` skips the search for hot loans, for a caller that has already taken them out.
+    """
+    instalment = [*LOAN_KEYS, "num_instalment_number"]
     total_paid = {"amt_payment_grouped": "sum(coalesce(amt_payment, 0))"}
-    grouped = with_group_aggregates(payments, [*LOAN_KEYS, "num_instalment_number"], total_paid, cluster_by=LOAN_KEYS)
+    if loans_fit:
+        grouped = with_window_aggregates(payments, instalment, total_paid)
+    else:
+        grouped = with_group_aggregates(payments, instalment, total_paid, cluster_by=LOAN_KEYS)
     shortfall = {
         "payment_difference": "amt_instalment - amt_payment_grouped",
         "payment_ratio": ratio("amt_instalment", "amt_payment_grouped"),

@@ -3,7 +3,7 @@
 from pathlib import Path
 from string import Template
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 INPUT_WITHOUT_NAN = """
 SELECT CASE WHEN typeof(COLUMNS(*)) = 'DOUBLE' AND CAST(COLUMNS(*) AS VARCHAR) LIKE '%nan' THEN NULL ELSE COLUMNS(*) END
@@ -13,14 +13,14 @@ FROM {table}
 
 def statement(name: str) -> str:
     """The whole SQL of the file ``<name>.sql``, over views named after the input tables."""
-    return expanded(_FILES[name].read_text())
+    return expanded(SQL_FILES[name].read_text())
 
 
 def expanded(sql: str) -> str:
     """The SQL with each ``$name`` replaced by the file of that name, or else by that input with NaN as null."""
     template = Template(sql)
     parts = {
-        name: f"({statement(name) if name in _FILES else INPUT_WITHOUT_NAN.format(table=name)})"
+        name: f"({statement(name) if name in SQL_FILES else INPUT_WITHOUT_NAN.format(table=name)})"
         for name in template.get_identifiers()
     }
     return template.substitute(parts)

@@ -1,0 +1,86 @@
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from loanlens.modeling.design import Design, Predictor, feature_array, vector_metadata
+from loanlens.modeling.params import BoostingParams
+from loanlens.modeling.stopping import progress
+from loanlens.modeling.trees import LEAF, grow_trees, prune, tree_output
+
+PLAIN = BoostingParams(learning_rate=1, reg_alpha=0, reg_lambda=0, min_split_gain=0, colsample_bytree=1)
+
+
+def node(residual, hessian, left=LEAF, right=LEAF, threshold=None):
+    sums = {"residual": residual, "hessian": hessian}
+    return {**sums, "left": left, "right": right, "predictor": 0, "is_category": False, "split": [threshold]}
+
+
+# The root's split gains 64, its left child's 2 and its right child's 18.
+GROWN = dict(
+    enumerate([node(0, 4, 1, 2, 2), node(-8, 2, 3, 4, 1), node(8, 2, 5, 6, 3), *(node(r, 1) for r in (-5, -3, 1, 7))])
+)
+
+
+@pytest.mark.parametrize(
+    ("changes", "outputs", "total_gain"),
+    [
+        ({}, [-5, -3, 1, 7], 84),
+        ({"num_leaves": 3}, [-4, -4, 1, 7], 82),
+        ({"min_split_gain": 20}, [-4, -4, 4, 4], 64),
+        ({"num_leaves": 2, "reg_alpha": 2, "reg_lambda": 1, "learning_rate": 0.5}, [-1, -1, 1, 1], 24),
+    ],
+)
+def test_pruning_keeps_the_best_splits_and_penalises_leaves(changes, outputs, total_gain):
+    tree = prune(GROWN, replace(PLAIN, **changes))
+    assert tree_output(tree, np.array([[1, 2, 3, 4]], np.float32)).tolist() == outputs
+    assert tree["gain"].sum() == total_gain
+
+
+def test_each_leaf_holds_the_newton_step_of_exactly_the_rows_that_reach_it(table, tmp_path):
+    random = np.random.default_rng(4)
+    columns = np.array([random.normal(size=600), random.integers(0, 5, 600)], np.float32)
+    steps, weights = columns[0] + 3 * (columns[1] % 2) + random.normal(size=600), random.uniform(0.1, 1, 600)
+    schema = "features array<float>, newton_step double, hessian double"
+    rows = table(zip(columns.T.tolist(), steps.tolist(), weights.tolist()), schema).repartition(3)
+    metadata = vector_metadata([Predictor("x"), Predictor("kind", [1, 2, 3, 4])])
+    training = rows.withColumn("features", array_to_vector(F.col("features"))).withMetadata("features", metadata)
+    (tree,) = grow_trees(training, replace(PLAIN, num_leaves=9), 1, 0, str(tmp_path / "forest"))
+    outputs = tree_output(tree, columns)
+    assert tree[0]["left_slots"] in (0b10101, 0b01010)
+    assert len(set(outputs)) == 9
+    for value in set(outputs):
+        assert value == pytest.approx(np.average(steps[outputs == value], weights=weights[outputs == value]))
+
+
+def test_model_inputs_are_finite_and_missing_values_lie_lowest(table):
+    rows = [(None, None), (float("nan"), 9), (float("-inf"), -1), (-1e30, 7), (1e300, 7)]
+    features = feature_array([Predictor("x"), Predictor("kind", [-1, 7])])
+    numbers, slots = zip(*(row[0] for row in table(rows, "x double, kind int").selectExpr(features).collect()))
+    assert np.isfinite(numbers).all() and numbers[0] == numbers[1] < numbers[2] < numbers[3] < numbers[4]
+    assert slots == (0, 0, 1, 2, 2)
+
+
+def test_text_predictors_are_refused(table):
+    with pytest.raises(ValueError, match="name"):
+        Design("id", "label").predictor_names(table([], "id int, label int, name string"))
+
+
+@pytest.mark.parametrize(
+    ("aucs", "expected"),
+    [
+        ([0.5, 0.6, 0.7], (3, 3, False)),
+        ([0.5, 0.7, 0.7], (2, 3, False)),
+        ([0.7, 0.6, 0.8, 0.6], (3, 4, False)),
+        ([0.7, 0.6, 0.7, 0.9], (1, 3, True)),
+        ([None] * 4, (4, 4, False)),
+    ],
+)
+def test_patience_of_two_rounds(aucs, expected):
+    assert progress(aucs, patience=2) == expected
+
+
+def test_trees_share_gradients_only_up_to_the_step_size():
+    assert [BoostingParams(learning_rate=rate, step_size=0.3).trees_per_step for rate in (0.5, 0.1, 1e-4)] == [1, 3, 50]

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: sample data, DuckDB, and comparison of results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-7
 
+# Keeps Spark from merging the partitions of tiny tables, so that groups really span several tasks.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -41,6 +46,19 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def exported_rows(folder: str) -> list[dict[str, str]]:
+    """The rows of the newest version of a CSV export, in file order."""
+    files = sorted(max(Path(folder).iterdir()).glob("*.csv"))
+    return [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = database(data_dir).execute(sql)
     names = [column[0] for column in expected.description]
