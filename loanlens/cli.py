@@ -37,14 +37,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
-                    _add_option(command, f"{parameter.name}.{field.name}", field.type, getattr(parameter.default, field.name))
+                    default = getattr(parameter.default, field.name)
+                    _add_option(command, f"{parameter.name}.{field.name}", field.type, default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("output_dir", help=f"receives what the job saves, and its result as results/{name}")
@@ -57,7 +59,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = {}
     for parameter in _parameters(options.job):
         if dataclasses.is_dataclass(parameter.default):
-            fields = {field.name: values[f"{parameter.name}.{field.name}"] for field in dataclasses.fields(parameter.default)}
+            fields = {field: values[f"{parameter.name}.{field}"] for field in dataclasses.asdict(parameter.default)}
             arguments[parameter.name] = dataclasses.replace(parameter.default, **fields)
         elif parameter.name in values:
             arguments[parameter.name] = values[parameter.name]

@@ -24,11 +24,17 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], label: str, score: str) -> Dat
     """
     class_counts = {"positives": "count_if(_label = 1)", "negatives": "count_if(_label = 0)"}
     tied = aggregate(_scored(rows, keys, label, score), [*keys, "_score"], class_counts)
+    ranged = in_ranges(tied, keys, ascending("_score"))
     up_to_here = f"OVER (PARTITION BY {name_list([RANGE, *keys])} ORDER BY _score ROWS UNBOUNDED PRECEDING)"
-    beaten = derive(in_ranges(tied, keys, ascending("_score")), {"beaten": f"sum(negatives) {up_to_here} - negatives / 2"})
-    totals = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
-    ranges = aggregate(beaten, [RANGE, *keys], {**totals, "scores": "count(*)", "pairs": "sum(positives * beaten)"})
-    ranges = derive(ranges, {"pairs": f"pairs + DOUBLE(positives) * {sum_of_earlier_ranges('negatives', keys)}"})
+    per_range = {
+        "positives": "sum(positives)",
+        "negatives": "sum(negatives)",
+        "scores": "count(*)",
+        "pairs": "sum(positives * negatives_beaten)",
+    }
+    beaten = derive(ranged, {"negatives_beaten": f"sum(negatives) {up_to_here} - negatives / 2"})
+    across = f"DOUBLE(positives) * {sum_of_earlier_ranges('negatives', keys)}"
+    ranges = derive(aggregate(beaten, [RANGE, *keys], per_range), {"pairs": f"pairs + {across}"})
     result = {
         "n_positive": "sum(positives)",
         "n_negative": "sum(negatives)",

@@ -17,10 +17,20 @@ LEAF = -1
 # A tree is an array of nodes, its root first. A row goes left if its value is at most ``threshold`` or, for
 # a category, if the bit of its slot is set in ``left_slots``. The right child follows the left one.
 NODE = np.dtype(
-    [("predictor", "i4"), ("threshold", "f8"), ("left_slots", "i8"), ("left_child", "i4"), ("value", "f8"), ("gain", "f8")]
+    [
+        ("predictor", np.int32),
+        ("threshold", np.float64),
+        ("left_slots", np.int64),
+        ("left_child", np.int32),
+        ("value", np.float64),
+        ("gain", np.float64),
+    ]
 )
 Tree = np.ndarray
 
+# MLlib grows trees level by level. A least weight per node keeps them within this multiple of the leaf limit.
+_MAX_OVERGROWTH = 4
+
 _SAVED_FOREST = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
@@ -53,6 +63,7 @@ def grow_trees(training: DataFrame, params: BoostingParams, count: int, seed: in
         maxDepth=params.max_depth,
         maxBins=MAX_BINS,
         minInstancesPerNode=params.min_child_samples,
+        minWeightFractionPerNode=1 / (_MAX_OVERGROWTH * params.num_leaves),
         seed=seed,
     )
     learner.fit(training).save(folder)
@@ -83,9 +94,12 @@ def prune(grown: dict[int, dict], params: BoostingParams) -> Tree:
 
     add_leaf(grown[0])
     while candidates and (len(kept) + 1) // 2 < params.num_leaves:
-        loss, place, node = heapq.heappop(candidates)
-        rule = (0.0, sum(1 << int(slot) for slot in node["split"])) if node["is_category"] else (node["split"][0], 0)
-        kept[place] = (node["predictor"], *rule, len(kept), 0.0, -loss)
+        negated_gain, place, node = heapq.heappop(candidates)
+        if node["is_category"]:
+            threshold, left_slots = 0.0, sum(1 << int(slot) for slot in node["split"])
+        else:
+            threshold, left_slots = node["split"][0], 0
+        kept[place] = (node["predictor"], threshold, left_slots, len(kept), 0.0, -negated_gain)
         add_leaf(grown[node["left"]])
         add_leaf(grown[node["right"]])
     return np.array(kept, NODE)
@@ -117,7 +131,10 @@ def tree_output(tree: Tree, columns: np.ndarray) -> np.ndarray:
             output[rows] = value
         elif len(rows):
             values = columns[predictor, rows]
-            left = (left_slots >> values.astype(np.int64)) & 1 == 1 if left_slots else values <= np.float64(threshold)
+            if left_slots:
+                left = ((left_slots >> values.astype(np.int64)) & 1).astype(bool)
+            else:
+                left = values.astype(np.float64) <= threshold
             pending += [(left_child, rows[left]), (left_child + 1, rows[~left])]
     return output
 

@@ -1,11 +1,11 @@
 """Label encoding: integer codes for categories, in order of first appearance."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from loanlens.functions.quoting import literal, quoted
+from loanlens.functions.scalars import is_any
 from loanlens.operators.columns import aggregate, derive, melt, project
 from loanlens.operators.joins import Lookup
 from loanlens.operators.ordering import ascending, with_position
@@ -39,15 +39,14 @@ def fit_code_book(rows: DataFrame, columns: Sequence[str], id_column: str, batch
 
 def encode(rows: DataFrame, code_book: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each of the columns by its codes, in a table or a stream."""
-    entries = project(code_book, ["column_name", "category", "code"])
+    entries = project(code_book.where(is_any("column_name", *columns)), ["column_name", "category", "code"])
     head = entries.limit(MAX_INLINE_CODES + 1).collect()
     if len(head) > MAX_INLINE_CODES:
         return _encode_by_joins(rows, entries, columns)
-    cases = defaultdict(str)
-    for column, category, code in sorted(head, key=lambda entry: entry.code):
-        cases[column] += f" WHEN {quoted(column)} = {literal(category)} THEN {code}"
-    codes = {name: f"CASE WHEN {quoted(name)} IS NULL THEN {NO_CODE}{cases[name]} ELSE {NO_CODE} END" for name in columns}
-    return derive(rows, codes)
+    cases = {name: [f"WHEN {quoted(name)} IS NULL THEN {NO_CODE}"] for name in columns}
+    for name, category, code in sorted(head, key=lambda entry: entry.code):
+        cases[name].append(f"WHEN {quoted(name)} = {literal(category)} THEN {code}")
+    return derive(rows, {name: f"CASE {' '.join(branches)} ELSE {NO_CODE} END" for name, branches in cases.items()})
 
 
 def _encode_by_joins(rows: DataFrame, entries: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.quoting import quoted
+from loanlens.functions.quoting import name_list, quoted
 from loanlens.operators.columns import project, text_columns
 from loanlens.operators.skew import SALT, copy_out, deal_out, hot_keys
 from loanlens.runtime import checkpoint
@@ -16,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
 
+# Up to this width Spark fuses a chain of joins into one generated function.
+_MAX_UNPACKED_COLUMNS = 100
+
 
 def join_features(entities: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-join tables that have at most one row per ``key``, refusing any that repeat a column name."""
@@ -24,9 +28,18 @@ def join_features(entities: DataFrame, tables: Iterable[DataFrame], key: str) ->
     repeated = sorted(name for name, count in names.items() if count > 1)
     if repeated:
         raise ValueError(f"More than one table has the columns {repeated}")
-    for table in tables:
-        entities = entities.join(table, key, "left")
-    return entities
+    if len(names) <= _MAX_UNPACKED_COLUMNS:
+        return _left_join_all([entities, *tables], key)
+    # Each join copies every column it is given, but copies a struct as one block.
+    packed = [
+        project(table, [key], {f"_part_{index}": f"struct({name_list(name for name in table.columns if name != key)})"})
+        for index, table in enumerate([entities, *tables])
+    ]
+    return _left_join_all(packed, key).selectExpr(quoted(key), *(f"_part_{index}.*" for index in range(len(packed))))
+
+
+def _left_join_all(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, key, "left"), tables)
 
 
 class Lookup:

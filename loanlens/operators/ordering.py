@@ -46,7 +46,10 @@ def sum_of_earlier_ranges(column: str, keys: Sequence[str]) -> str:
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number each group's rows from 0 along ``order``, which must tell them apart."""
+    """Number each group's rows from 0 along ``order``, which must tell them apart.
+
+    Without keys the whole table is one group, and its rows also come out in that order.
+    """
     in_order = in_ranges(rows, keys, order).sortWithinPartitions(*ascending(*keys), *order)
     numbered = checkpoint(derive(in_order, {"_serial": "monotonically_increasing_id()"}))
     runs = aggregate(numbered, [RANGE, *keys], {"_rows": "count(*)", "_first_serial": "min(_serial)"})

@@ -1,13 +1,14 @@
-"""Exact quantiles of groups whose values do not fit in one task."""
+"""Exact quantiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loanlens.functions.quoting import literal
-from loanlens.operators.columns import aggregate, melt
+from loanlens.functions.quoting import array_of, literal, quoted
+from loanlens.operators.columns import Definitions, aggregate, has_key, melt
 from loanlens.operators.ordering import sorted_runs
+from loanlens.operators.skew import route_by_group_size
 
 
 class Quantile(NamedTuple):
@@ -17,7 +18,29 @@ class Quantile(NamedTuple):
     share: float
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+def aggregate_with_quantiles(
+    rows: DataFrame, keys: Sequence[str], aggregates: Definitions, quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """One row per non-null key, with the aggregates and the named quantiles.
+
+    Small groups buffer their values inside the one grouping. Hot groups are sorted across tasks instead.
+    """
+    buffered = {}
+    for name, (column, share) in quantiles.items():
+        # Asking for all of a column's quantiles in one call lets them share a buffer.
+        shares = [other.share for other in quantiles.values() if other.column == column]
+        buffered[name] = f"percentile({quoted(column)}, {array_of(map(str, shares), 'DOUBLE')})[{shares.index(share)}]"
+
+    def by_buffering(small: DataFrame) -> DataFrame:
+        return aggregate(small, keys, {**aggregates, **buffered})
+
+    def by_sorting(hot: DataFrame) -> DataFrame:
+        return aggregate(hot, keys, aggregates).join(_sorted_quantiles(hot, keys, quantiles), list(keys), "left")
+
+    return route_by_group_size(rows.where(has_key(keys)), keys, by_buffering, by_sorting)
+
+
+def _sorted_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
     """The named quantiles of every group that has a value, from one distributed sort of all the columns."""
     columns = sorted({quantile.column for quantile in quantiles.values()})
     cells = melt(rows, keys, columns, "_value", "DOUBLE").where("_value IS NOT NULL")

@@ -5,16 +5,16 @@ sums and counts of 0. A slice without rows is null throughout, its sums and coun
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from loanlens.functions.aggregates import NEED_ALL_VALUES, ORDER_STATISTICS, STATISTICS, TOTALS, statistic
-from loanlens.functions.quoting import array_of, literal, quoted
+from loanlens.functions.quoting import quoted
+from loanlens.functions.scalars import weighted_sum
 from loanlens.operators.columns import Definitions, aggregate, derive, has_key, project
-from loanlens.operators.quantiles import Quantile, exact_quantiles
-from loanlens.operators.skew import route_by_group_size
+from loanlens.operators.quantiles import Quantile, aggregate_with_quantiles
 
 Recipe = Mapping[str, Sequence[str]]
 
@@ -72,26 +72,35 @@ def summarize(
 
     ``unique`` names columns in which no value repeats; their distinct counts need no shuffle of their own.
     """
-    values = helper_names("value", (measure.value for measure in wanted))
-    slices = helper_names("slice", (measure.where for measure in wanted))
-    helpers = {name: sql for sql, name in (*values.items(), *slices.items())}
-    prepared = derive(rows.where(has_key(keys)), helpers)
-
-    counted = {(quoted(name), "nunique"): "count" for name in unique}
-    wanted = [
-        Measure(m.name, values[m.value], counted.get((m.value, m.statistic), m.statistic), slices.get(m.where))
-        for m in wanted
-    ]
+    rows, wanted = _with_helper_columns(rows.where(has_key(keys)), _as_plain_counts(wanted, unique))
     ordered = [measure for measure in wanted if measure.statistic in ORDER_STATISTICS]
     distinct = [measure for measure in wanted if measure.statistic == "nunique"]
-    aggregates = {measure.name: _combinable(measure) for measure in wanted if measure not in ordered + distinct}
-    aggregates |= {**(extra or {}), "_rows": "count(*)"}
-    summary = _with_order_statistics(prepared, keys, aggregates, ordered) if ordered else aggregate(prepared, keys, aggregates)
+    combinable = {measure.name: _combinable(measure) for measure in wanted if measure not in ordered + distinct}
+    # The row count keeps the grouping valid when nothing else is combinable; unused, it is pruned.
+    aggregates = {**combinable, **(extra or {}), "_rows": "count(*)"}
+    summary = _with_order_statistics(rows, keys, aggregates, ordered) if ordered else aggregate(rows, keys, aggregates)
     for measure in distinct:
-        summary = summary.join(_distinct_count(prepared, keys, measure), list(keys), "left")
+        summary = summary.join(_distinct_count(rows, keys, measure), list(keys), "left")
     return project(summary, [*keys, *(measure.name for measure in wanted), *(extra or {})])
 
 
+def _as_plain_counts(wanted: Sequence[Measure], unique: Collection[str]) -> list[Measure]:
+    columns = {quoted(name) for name in unique}
+    return [
+        replace(measure, statistic="count") if measure.statistic == "nunique" and measure.value in columns else measure
+        for measure in wanted
+    ]
+
+
+def _with_helper_columns(rows: DataFrame, wanted: Sequence[Measure]) -> tuple[DataFrame, list[Measure]]:
+    """Compute each distinct value and condition as a column, and point the measures to those columns."""
+    values = helper_names("value", (measure.value for measure in wanted))
+    slices = helper_names("slice", (measure.where for measure in wanted))
+    helpers = {name: sql for sql, name in (*values.items(), *slices.items())}
+    pointed = [replace(measure, value=values[measure.value], where=slices.get(measure.where)) for measure in wanted]
+    return derive(rows, helpers), pointed
+
+
 def _combinable(measure: Measure) -> str:
     if measure.statistic == "size":
         result = statistic("count", in_slice("1", measure.where))
@@ -120,28 +129,18 @@ def _distinct_count(rows: DataFrame, keys: Sequence[str], measure: Measure) -> D
 def _with_order_statistics(
     rows: DataFrame, keys: Sequence[str], combinable: Definitions, ordered: Sequence[Measure]
 ) -> DataFrame:
-    """Small groups buffer their values inside the one grouping; hot groups are sorted across tasks."""
+    """Group with the quantiles that the order statistics are made of, and then combine those."""
     aggregates = dict(combinable)
-    inputs, buffered, quantiles, results = {}, {}, {}, {}
+    inputs, quantiles, results = {}, {}, {}
     for index, measure in enumerate(ordered):
         column = f"_ordered_{index}"
-        coefficients = ORDER_STATISTICS[measure.statistic]
         inputs[column] = in_slice(measure.value, measure.where)
-        terms = []
-        for place, (share, coefficient) in enumerate(coefficients.items()):
-            name = f"{column}_{place}"
-            buffered[name] = f"percentile({column}, {array_of(map(literal, coefficients), 'DOUBLE')})[{place}]"
-            quantiles[name] = Quantile(column, share)
-            terms.append(f"{coefficient} * {name}")
-        results[measure.name] = " + ".join(terms)
+        terms = {}
+        for place, (share, coefficient) in enumerate(ORDER_STATISTICS[measure.statistic].items()):
+            quantiles[f"{column}_{place}"] = Quantile(column, share)
+            terms[f"{column}_{place}"] = coefficient
+        results[measure.name] = weighted_sum(terms)
         if measure.statistic in NEED_ALL_VALUES:
             aggregates[f"{column}_gap"] = _has_gap(measure)
-            results[measure.name] = f"IF({column}_gap, NULL, {results[measure.name]})"
-
-    def by_sorting(hot: DataFrame) -> DataFrame:
-        return aggregate(hot, keys, aggregates).join(exact_quantiles(hot, keys, quantiles), list(keys), "left")
-
-    summary = route_by_group_size(
-        derive(rows, inputs), keys, lambda small: aggregate(small, keys, aggregates | buffered), by_sorting
-    )
-    return derive(summary, results)
+            results[measure.name] = f"IF({column}_gap, NULL, {weighted_sum(terms)})"
+    return derive(aggregate_with_quantiles(derive(rows, inputs), keys, aggregates, quantiles), results)

@@ -8,7 +8,7 @@ from loanlens.functions.quoting import array_of, quoted
 from loanlens.operators.columns import derive, project
 
 # Bias-corrected excess kurtosis, from the count and the summed second and fourth powers of the deviations.
-_KURTOSIS = "(_n * (_n + 1D) * (_n - 1) * try_divide(_m4, _m2 * _m2) - 3D * (_n - 1) * (_n - 1)) / ((_n - 2) * (_n - 3))"
+_KURTOSIS = "(_n * (_n + 1D) * (_n - 1) * try_divide(_m4, _m2 * _m2) - 3 * pow(_n - 1, 2)) / ((_n - 2) * (_n - 3))"
 
 ROW_STATISTICS = {
     "count": "_n",

@@ -1,6 +1,9 @@
 -- Both application tables, uncleaned, with the values that define validity and peer groups.
 SELECT
-    * REPLACE (nullif(days_employed, 365243) AS days_employed, nullif(days_last_phone_change, 0) AS days_last_phone_change),
+    * REPLACE (
+        nullif(days_employed, 365243) AS days_employed,
+        nullif(days_last_phone_change, 0) AS days_last_phone_change
+    ),
     coalesce(code_gender IS DISTINCT FROM 'XNA' AND amt_income_total < 20000000, false) AS is_valid,
     list_avg([ext_source_1, ext_source_2, ext_source_3]) AS ext_sources_mean,
     amt_credit / nullif(amt_annuity, 0) AS credit_to_annuity_ratio,

@@ -20,7 +20,8 @@ TRAIN_FIRST = "origin != 'train'"
 
 def stacked_applications(inputs: Inputs) -> DataFrame:
     """All rows of both application tables, with their ``origin``; test rows have a null target."""
-    return stack(derive(inputs.read(f"application_{origin}"), {"origin": f"'{origin}'"}) for origin in ("train", "test"))
+    tables = {origin: inputs.read(f"application_{origin}") for origin in ("train", "test")}
+    return stack(derive(rows, {"origin": f"'{origin}'"}) for origin, rows in tables.items())
 
 
 def without_placeholders(applications: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ SELECT
     max(x) AS max_value,
     CASE
         WHEN count(x) = 0 THEN replace(lower(column_type), 'integer', 'int')
-        WHEN column_type = 'DOUBLE' THEN if(count(*) FILTER (TRY_CAST(x AS FLOAT)::DOUBLE = x) = count(x), 'float', 'double')
+        WHEN column_type = 'DOUBLE'
+            THEN if(count(*) FILTER (TRY_CAST(x AS FLOAT)::DOUBLE = x) = count(x), 'float', 'double')
         WHEN min(x) > -128 AND max(x) < 127 THEN 'tinyint'
         WHEN min(x) > -32768 AND max(x) < 32767 THEN 'smallint'
         WHEN min(x) > -2147483648 AND max(x) < 2147483647 THEN 'int'

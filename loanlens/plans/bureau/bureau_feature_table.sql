@@ -252,7 +252,9 @@ WITH loans AS (
     WHERE days_credit >= -1080
     GROUP BY sk_id_curr
 ), newest AS (
-    SELECT sk_id_curr, last(amt_credit_max_overdue ORDER BY days_credit NULLS LAST, sk_id_bureau) AS amt_credit_max_overdue
+    SELECT
+        sk_id_curr,
+        last(amt_credit_max_overdue ORDER BY days_credit NULLS LAST, sk_id_bureau) AS amt_credit_max_overdue
     FROM loans
     WHERE amt_credit_max_overdue IS NOT NULL
     GROUP BY sk_id_curr
@@ -260,7 +262,8 @@ WITH loans AS (
 SELECT
     *,
     bureau_amt_credit_sum_debt_sum / nullif(bureau_amt_credit_sum_sum, 0) AS bureau_debt_over_credit,
-    bureau_active_amt_credit_sum_debt_sum / nullif(bureau_active_amt_credit_sum_sum, 0) AS bureau_active_debt_over_credit
+    bureau_active_amt_credit_sum_debt_sum / nullif(bureau_active_amt_credit_sum_sum, 0)
+        AS bureau_active_debt_over_credit
 FROM overall
 LEFT JOIN active USING (sk_id_curr)
 LEFT JOIN closed USING (sk_id_curr)

@@ -21,8 +21,7 @@ def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = checkpoint(parse_lines(_record_lines(spark, data_dir), "line_text", SCHEMA, [BUREAU_LOAN, APPLICANT]))
     outputs = Outputs(spark, output_dir)
     outputs.table("bureau_accepted").replace(project(parsed.where("problem IS NULL"), SCHEMA))
-    bad_lines = project(parsed.where("problem IS NOT NULL"), ["line_id", "file_name", "line_no", "line_text", "problem"])
-    outputs.table("bureau_quarantine").replace(bad_lines)
+    outputs.table("bureau_quarantine").replace(parsed.where("problem IS NOT NULL").drop(*SCHEMA))
     return parsed.selectExpr("line_id", "problem IS NULL AS accepted", *SCHEMA)
 
 

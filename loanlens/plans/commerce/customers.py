@@ -45,7 +45,8 @@ def customer_line_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         Measure("returned_share", indicator("l_returnflag", "R"), "mean"),
     ]
     lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
-    orders = read_table(spark, data_dir, "orders").join(summarize(lines, ["o_orderkey"], per_order), "o_orderkey", "left")
+    line_summaries = summarize(lines, ["o_orderkey"], per_order)
+    orders = read_table(spark, data_dir, "orders").join(line_summaries, "o_orderkey", "left")
     wanted = [
         Measure("n_orders", "1", "size"),
         *measures("", {"line_count": ["sum"], "quantity_mean": ["mean"], "returned_share": ["mean"]}),

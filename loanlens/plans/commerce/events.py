@@ -23,4 +23,5 @@ def user_event_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         "earliest_value": last_present("value", _RECENCY, descending=True),
     }
     features = aggregate(events, [USER], {"n_rows": "count(*)", **ends}).join(trends, USER)
-    return project(features, [USER, "n_rows", *trends.columns[1:], *ends], {"value_change": "earliest_value - latest_value"})
+    columns = [USER, "n_rows", *trends.drop(USER).columns, *ends]
+    return project(features, columns, {"value_change": "earliest_value - latest_value"})

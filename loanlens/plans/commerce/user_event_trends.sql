@@ -1,7 +1,9 @@
 WITH placed AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, event_id DESC, value DESC NULLS LAST) AS place
+        row_number() OVER (
+            PARTITION BY user_id ORDER BY ts DESC NULLS LAST, event_id DESC, value DESC NULLS LAST
+        ) AS place
     FROM $events
     WHERE user_id IS NOT NULL
 ), newest12 AS (

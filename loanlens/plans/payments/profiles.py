@@ -17,13 +17,15 @@ LOOKBACK_MONTHS = (6, 12, 18, 24, 36)
 
 def payment_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each applicant's payment amounts with ten exact statistics, from count to interquartile range."""
-    return summarize(read_table(spark, data_dir, PAYMENTS), [APPLICANT], measures("", {"amt_payment": PROFILE_STATISTICS}))
+    wanted = measures("", {"amt_payment": PROFILE_STATISTICS})
+    return summarize(read_table(spark, data_dir, PAYMENTS), [APPLICANT], wanted)
 
 
 def whole_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each applicant's days late and days early rise or fall over all their payments."""
-    dated = read_table(spark, data_dir, PAYMENTS).where("days_instalment IS NOT NULL AND days_entry_payment IS NOT NULL")
-    return history_trends(derive(dated, TIMING), [APPLICANT], ["days_instalment", "days_entry_payment"], ["dpd", "dbd"])
+    days = ["days_instalment", "days_entry_payment"]
+    dated = read_table(spark, data_dir, PAYMENTS).dropna(subset=days)
+    return history_trends(derive(dated, TIMING), [APPLICANT], days, ["dpd", "dbd"])
 
 
 def approx_payment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def approx_payment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "q": f"percentile_approx(amt_payment, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})",
     }
     sketched = aggregate(read_table(spark, data_dir, PAYMENTS), [APPLICANT], sketch)
-    return project(sketched, [APPLICANT, "n_values"], {"q25": "q[0]", "q50": "q[1]", "q75": "q[2]", "iqr": "q[2] - q[0]"})
+    quartiles = {"q25": "q[0]", "q50": "q[1]", "q75": "q[2]", "iqr": "q[2] - q[0]"}
+    return project(sketched, [APPLICANT, "n_values"], quartiles)
 
 
 def approx_distinct_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,5 +39,5 @@ def refresh_installment_features(spark: SparkSession, data_dir: str, output_dir:
     if not features.exists():
         features.replace(narrow(build_payment_features(history)))
     actions = merge_delivery(features, history, payments.where(LATEST_MONTH))
-    merged = derive(features.read().join(actions, APPLICANT, "left"), {"merge_action": "coalesce(merge_action, 'untouched')"})
+    merged = features.read().join(actions, APPLICANT, "left").fillna({"merge_action": "untouched"})
     return project(merged, [APPLICANT, "merge_action", *STAGE.headline.split()])

@@ -84,6 +84,8 @@ def newest_payments(spark: SparkSession, data_dir: str, count: int = 12) -> Data
     return top_rows(read_table(spark, data_dir, PAYMENTS), [APPLICANT], RECENCY, count, "recency")
 
 
-def limited_scan(spark: SparkSession, data_dir: str, table: str = PAYMENTS, row_limit: int = TRIAL_RUN_ROWS) -> DataFrame:
+def limited_scan(
+    spark: SparkSession, data_dir: str, table: str = PAYMENTS, row_limit: int = TRIAL_RUN_ROWS
+) -> DataFrame:
     """Cut an input to the same first rows every time, for a trial run."""
     return first_rows(read_table(spark, data_dir, table), row_limit)

@@ -4,7 +4,9 @@ WITH loans AS (
         sk_id_prev,
         count(*) AS n_rows,
         count(*) FILTER (sk_dpd > 0) AS late_rows,
-        row_number() OVER (PARTITION BY sk_id_curr ORDER BY max(months_balance) DESC NULLS LAST, sk_id_prev DESC) AS place
+        row_number() OVER (
+            PARTITION BY sk_id_curr ORDER BY max(months_balance) DESC NULLS LAST, sk_id_prev DESC
+        ) AS place
     FROM pos_cash_balance
     GROUP BY sk_id_curr, sk_id_prev
 )

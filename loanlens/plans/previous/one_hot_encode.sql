@@ -3,8 +3,8 @@ WITH cells AS (
         sk_id_prev,
         unnest(range(8)) AS column_no,
         unnest([
-            name_contract_status, name_contract_type, channel_type, name_type_suite, name_yield_group, product_combination,
-            name_product_type, name_client_type
+            name_contract_status, name_contract_type, channel_type, name_type_suite, name_yield_group,
+            product_combination, name_product_type, name_client_type
         ]) AS category
     FROM previous_application
 ), indicators AS (

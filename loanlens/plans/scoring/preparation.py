@@ -32,4 +32,5 @@ def kfold_assign(spark: SparkSession, data_dir: str, count: int = 5, seed: int =
 
 def stratified_kfold_assign(spark: SparkSession, data_dir: str, count: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the labelled applications into shuffled folds that each keep the default rate, repeatably."""
-    return Folds(count, seed, stratified=True).assign(read_table(spark, data_dir, "application_train"), APPLICANT, LABEL)
+    folds = Folds(count, seed, stratified=True)
+    return folds.assign(read_table(spark, data_dir, "application_train"), APPLICANT, LABEL)

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.modeling.params import BoostingParams
 from loanlens.modeling.validation import CrossValidation, cross_validate
 from loanlens.operators.columns import derive
-from loanlens.operators.ordering import ascending, descending, with_position
 from loanlens.plans.applications.features import build_application_features
-from loanlens.plans.scoring.schedules import DEFAULT_RISK, SHORT_SCHEDULE
+from loanlens.plans.scoring.schedules import DEFAULT_RISK, MEDIUM_SCHEDULE, SHORT_SCHEDULE
 from loanlens.runtime import checkpoint
 from loanlens.sources.inputs import Inputs
 from loanlens.sources.outputs import Outputs
@@ -26,8 +25,8 @@ def feature_importance(
     """Rank the predictors by the gain of their tree splits, averaged over folds, and export the list."""
     result = _validated(spark, data_dir, output_dir, params)
     result.export_importance()
-    ranked = with_position(result.importance(), [], [*descending("gain"), *ascending("feature")], "gain_rank")
-    return derive(ranked, {"gain_rank": "INT(gain_rank) + 1"})
+    # The window holds one row per predictor.
+    return derive(result.importance(), {"gain_rank": "row_number() OVER (ORDER BY gain DESC, feature)"})
 
 
 def fold_auc_report(
@@ -47,7 +46,7 @@ def learning_curve(
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = SHORT_SCHEDULE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = MEDIUM_SCHEDULE
 ) -> DataFrame:
     """Boost until held-out AUC stops rising or the budget ends, and find the round that each model is cut back to."""
     return _validated(spark, data_dir, output_dir, params).stopping_report()

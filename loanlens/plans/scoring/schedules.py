@@ -1,5 +1,7 @@
 """What the default models predict, and for how long they are trained."""
 
+from dataclasses import replace
+
 from loanlens.modeling.design import Design
 from loanlens.modeling.params import BoostingParams
 from loanlens.plans.applications.features import CATEGORY_COLUMNS
@@ -15,6 +17,9 @@ SHORT_SCHEDULE = BoostingParams(
     round_budget=20, learning_rate=0.05, step_size=0.5, max_depth=4, min_child_samples=40, subsample=0.7
 )
 
-# The same for a search, which chooses all other parameters itself.
+# Long enough for the patience of 100 boosting rounds to run out.
+MEDIUM_SCHEDULE = replace(SHORT_SCHEDULE, round_budget=250, learning_rate=0.02, step_size=1.0)
+
+# A short schedule for a search, which chooses all other parameters itself.
 SHORT_SEARCH = BoostingParams(round_budget=10, step_size=0.5)
 SHORT_SEARCH_TRIALS = 6

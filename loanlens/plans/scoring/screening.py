@@ -31,7 +31,8 @@ def _outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_by_fold(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Compute each outside score's exact AUC in folds formed by the id's remainder, and pooled as fold 0."""
     keys = ["score_name", "fold"]
-    scores = derive(_outside_scores(spark, data_dir), {"fold": f"explode(array({POOLED}, INT(pmod({APPLICANT}, {count})) + 1))"})
+    own_fold = f"INT(pmod({APPLICANT}, {count})) + 1"
+    scores = derive(_outside_scores(spark, data_dir), {"fold": f"explode(array({POOLED}, {own_fold}))"})
     wanted = local_table(spark, product(OUTSIDE_SCORES, range(count + 1)), "score_name string, fold int")
     return project(wanted.join(roc_auc(scores, keys, LABEL, _RISK), keys, "left"), keys, _CLASS_REPORT)
 

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Boosting checkpoints its state at every step; Spark drops the files of steps that are over.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature build generates several hundred classes; by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from loanlens.operators.ordering import first_rows
 from loanlens.runtime import checkpoint
 from loanlens.sources import files
 from loanlens.sources.csv_text import infer_types
-from loanlens.sources.schemas import MISSING_SPELLINGS, SCHEMAS, Schema, ddl
+from loanlens.sources.schemas import MISSING_SPELLINGS, OPTIONAL_COLUMNS, SCHEMAS, Schema, ddl
 
 # Standard CSV, in which a quote is escaped by doubling it and white space belongs to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -36,13 +36,13 @@ class Inputs:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table with lower-case column names, its declared types, and null in place of NaN.
 
-    Columns are matched by name. A declared column must be there; any other passes through.
+    Columns are matched by name. A declared column must be there unless it is optional; others pass through.
     """
     declared = SCHEMAS.get(table, {})
     path = _find(spark, folder, table)
     rows = read_csv(spark, path, declared) if path.lower().endswith(".csv") else spark.read.parquet(path)
     rows = _conform(rows, declared)
-    require_columns(rows, declared, table)
+    require_columns(rows, [name for name in declared if name not in OPTIONAL_COLUMNS], table)
     return rows
 
 
@@ -52,7 +52,8 @@ def read_csv(spark: SparkSession, path: str, declared: Schema) -> DataFrame:
     A value that does not fit its declared type fails the job instead of turning into null.
     """
     raw = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
-    text = project(raw, [], {name.lower(): without_placeholder(quoted(name), *MISSING_SPELLINGS) for name in raw.columns})
+    present = {name.lower(): without_placeholder(quoted(name), *MISSING_SPELLINGS) for name in raw.columns}
+    text = project(raw, [], present)
     types = dict(declared)
     if undeclared := [name for name in text.columns if name not in declared]:
         inferred = infer_types(melt(text, [], undeclared, "field", "STRING"), ["column_name"])

@@ -14,6 +14,9 @@ PLACEHOLDER_DAY = 365243
 # How a missing value may be spelled in a CSV file.
 MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+# No job names these columns. They are predictors where present, so an input may lack them.
+OPTIONAL_COLUMNS = ("cnt_children", "region_rating")
+
 Schema = dict[str, str]
 
 

@@ -55,7 +55,8 @@ def stream_application_enrichment(
 
 def train_application_models(applications: DataFrame, outputs: Outputs, params: BoostingParams) -> None:
     """Fit and save category codes and fold models that need nothing but an application's own declared columns."""
-    rows = checkpoint(own_features(project(applications, SCHEMAS["application_train"])))
+    declared = [name for name in applications.columns if name in SCHEMAS["application_train"]]
+    rows = checkpoint(own_features(project(applications, declared)))
     code_book = outputs.save(CODE_BOOK_TABLE, fit_code_book(rows, CATEGORY_COLUMNS, APPLICANT))
     cross_validate(encode(rows, code_book, CATEGORY_COLUMNS), DEFAULT_RISK, outputs, params)
 

@@ -43,7 +43,9 @@ def stream_payment_features(spark: SparkSession, arrivals_dir: str, output_dir:
     return upsert_changes(features, Outputs(spark, output_dir).table("payment_features", [APPLICANT]), pace)
 
 
-def stream_latest_card_balance(spark: SparkSession, arrivals_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_card_balance(
+    spark: SparkSession, arrivals_dir: str, output_dir: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each card's newest balance and limit use; an older month that arrives late never replaces it."""
     snapshots = project(read_arrivals(spark, arrivals_dir, SNAPSHOTS, pace.files_per_batch), [*LOAN_KEYS, *CARD_STATE])
     newest = derive(latest_row(snapshots, LOAN_KEYS, "months_balance"), {"limit_use": SNAPSHOT_RATIOS["limit_use"]})

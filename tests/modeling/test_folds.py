@@ -8,7 +8,7 @@ from loanlens.modeling.folds import Folds
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(1010).selectExpr("id", "CASE WHEN id >= 1003 THEN NULL WHEN id % 10 = 0 THEN 1 ELSE 0 END AS label")
+    return spark.range(1010).selectExpr("id", "IF(id < 1003, INT(id % 10 = 0), NULL) AS label")
 
 
 def folds_by_id(rows, folds):

@@ -11,7 +11,7 @@ from loanlens.sources.schemas import SCHEMAS
 
 TABLES = (*SCHEMAS, "bureau_csv_lines", "customer", "orders", "lineitem", "events")
 
-_WITHOUT_KEY = ("bureau_balance", "pos_cash_balance", "installments_payments", "credit_card_balance", "lineitem", "events")
+_WITHOUT_KEY = "bureau_balance pos_cash_balance installments_payments credit_card_balance lineitem events".split()
 _NEVER_NULL = ("sk_id_", "line_", "file_name", "c_custkey", "o_orderkey", "l_orderkey", "event_id")
 _FOREIGN_KEYS = ("sk_id_", "o_custkey", "user_id")
 

@@ -89,3 +89,11 @@ def test_joining_features_keeps_the_entities_and_refuses_repeated_names(table):
     assert_rows(join_features(entities, [table([(1, 5), (3, 6)], "key int, b int")], "key"), [(1, 0, 5), (2, 0, None)])
     with pytest.raises(ValueError, match="'a'"):
         join_features(entities, [table([], "key int, A int")], "key")
+
+
+def test_wide_tables_join_like_narrow_ones(spark):
+    entities = spark.range(2).toDF("key")
+    wide = spark.range(1).selectExpr("id AS key", *(f"{number} AS c{number}" for number in range(150)))
+    joined = join_features(entities, [wide], "key")
+    assert joined.columns == wide.columns
+    assert_rows(joined, [(0, *range(150)), (1, *[None] * 150)])

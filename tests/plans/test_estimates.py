@@ -55,7 +55,8 @@ def test_cohort_medians(spark, data_dir):
 
 def test_auc(spark, data_dir):
     sql = expanded("SELECT * EXCLUDE (fold) FROM $roc_auc_by_fold WHERE fold = 0 ORDER BY score_name")
-    for row, exact in zip(sorted(approx_roc_auc(spark, data_dir).collect()), database(data_dir).sql(sql).fetchall(), strict=True):
+    estimates = sorted(approx_roc_auc(spark, data_dir).collect())
+    for row, exact in zip(estimates, database(data_dir).sql(sql).fetchall(), strict=True):
         assert row[:3] == exact[:3]
         assert row.auc == pytest.approx(exact[3], abs=0.0012)
 
@@ -77,8 +78,8 @@ def test_distinct_loans(spark, data_dir):
 def test_distinct_loans_ignore_repeats_and_row_order(spark, tmp_path):
     payments = spark.read.parquet(f"{sample_dir('sf0.1')}/installments_payments.parquet")
     payments.union(payments).repartition(5).write.parquet(f"{tmp_path}/installments_payments.parquet")
-    once, twice = (approx_distinct_loans(spark, folder).drop("n_rows") for folder in (sample_dir("sf0.1"), str(tmp_path)))
-    assert twice.collect() == once.collect()
+    once, twice = approx_distinct_loans(spark, sample_dir("sf0.1")), approx_distinct_loans(spark, str(tmp_path))
+    assert twice.drop("n_rows").collect() == once.drop("n_rows").collect()
 
 
 def test_estimates_of_empty_tables(spark, tmp_path):

@@ -48,6 +48,6 @@ def test_one_odd_value_decides_a_columns_type(table):
         "word": (["1", "one"], "string"),
         "nothing": ([None, None], "double"),
     }
-    cells = table([(name, field) for name, (fields, _) in columns.items() for field in fields], "name string, field string")
+    cells = [(name, field) for name, (fields, _) in columns.items() for field in fields]
     expected = [(name, kind, 2 - fields.count(None), fields.count(None)) for name, (fields, kind) in columns.items()]
-    assert_rows(infer_types(cells, ["name"]), expected)
+    assert_rows(infer_types(table(cells, "name string, field string"), ["name"]), expected)

@@ -33,7 +33,8 @@ def test_a_value_that_does_not_fit_its_declared_type_fails_the_read(spark, tmp_p
 
 @pytest.mark.parametrize("name", ["application_train", "bureau"])
 def test_a_csv_copy_reads_back_as_the_table(spark, odd_dir, tmp_path, name):
-    spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.options(**CSV_OPTIONS).csv(f"{tmp_path}/{name}.csv")
+    stored = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+    stored.repartition(3).write.options(**CSV_OPTIONS).csv(f"{tmp_path}/{name}.csv")
     original, copy = read_table(spark, odd_dir, name), read_table(spark, str(tmp_path), name)
     assert copy.dtypes == original.dtypes
     assert sorted(copy.collect()) == sorted(original.collect())

@@ -67,14 +67,15 @@ def test_payments_count_once_across_batches_and_a_crash(spark, arrivals, outputs
 
 def test_a_late_older_month_never_replaces_a_newer_one(spark, arrivals, outputs, write):
     columns = "sk_id_curr sk_id_prev months_balance amt_balance amt_credit_limit_actual"
-    write(arrivals, "credit_card_balance", columns, [(1, 1, -2, 50.0, 100.0), (1, 2, -5, 9.0, 9.0), (1, 3, None, 1.0, 1.0)])
+    first_snapshots = [(1, 1, -2, 50.0, 100.0), (1, 2, -5, 9.0, 9.0), (1, 3, None, 1.0, 1.0)]
+    write(arrivals, "credit_card_balance", columns, first_snapshots)
     stream_latest_card_balance(spark, arrivals, outputs.folder)
     write(arrivals, "credit_card_balance", columns, [(1, 1, -3, 99.0, 100.0), (1, 2, -1, float("nan"), 0.0)])
     expected = [(1, 1, -2, 50.0, 100.0, None, 0.5), (1, 2, -1, None, 0.0, None, None)]
     assert_rows(stream_latest_card_balance(spark, arrivals, outputs.folder), expected)
 
 
-def test_a_report_on_one_loan_keeps_the_applicants_other_loans(spark, arrivals, outputs, write, tmp_path, crash_after_upsert):
+def test_a_new_report_keeps_the_applicants_other_loans(spark, arrivals, outputs, write, tmp_path, crash_after_upsert):
     def run():
         return stream_bureau_arrears(spark, arrivals, str(tmp_path), outputs.folder)
 
@@ -89,7 +90,8 @@ def test_a_report_on_one_loan_keeps_the_applicants_other_loans(spark, arrivals,
 
 def test_each_valid_application_is_enriched_once(spark, arrivals, outputs, write, tmp_path):
     write(f"{tmp_path}/bureau.parquet", "bureau", "sk_id_curr amt_credit_sum amt_credit_sum_debt", [(1, 400.0, 100.0)])
-    write(f"{tmp_path}/installments_payments.parquet", "installments_payments", "sk_id_curr amt_payment", [(1, 5.0)] * 2)
+    payments = [(1, 5.0), (1, 5.0)]
+    write(f"{tmp_path}/installments_payments.parquet", "installments_payments", "sk_id_curr amt_payment", payments)
     columns = "sk_id_curr code_gender amt_income_total amt_credit amt_annuity ext_source_2"
     write(arrivals, "application_test", columns, [(1, "F", 200.0, 100.0, 10.0, 0.5), (2, "XNA", 1.0, 1.0, 1.0, 0.5)])
     stream_application_enrichment(spark, arrivals, str(tmp_path), outputs.folder)

@@ -13,7 +13,8 @@ def test_options_default_to_the_presets_and_can_be_changed():
     line = "tune_on_saved_stages stages out --objective mean --params.max-depth 6 --folds.stratified"
     options = vars(build_parser().parse_args(line.split()))
     assert (options["objective"], options["params.max_depth"], options["folds.stratified"]) == (Objective.MEAN, 6, True)
-    assert (options["n_trials"], options["params.round_budget"], options["params.learning_rate"]) == (50, 10000, 0.005134)
+    assert (options["params.round_budget"], options["params.learning_rate"]) == (10000, 0.005134)
+    assert options["n_trials"] == 50
 
 
 def test_a_run_saves_its_result(spark, outputs):
