@@ -14,7 +14,13 @@ FULL_SCHEDULE = BoostingParams()
 
 # A few larger steps of shallow trees, for reports and first looks that should not take hours.
 SHORT_SCHEDULE = BoostingParams(
-    round_budget=20, learning_rate=0.05, step_size=0.5, max_depth=4, min_child_samples=40, subsample=0.7
+    round_budget=20,
+    learning_rate=0.05,
+    step_size=0.5,
+    max_depth=4,
+    min_child_samples=40,
+    colsample_bytree=0.25,
+    subsample=0.5,
 )
 
 # Long enough for the patience of 100 boosting rounds to run out.
