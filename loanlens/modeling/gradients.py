@@ -1,0 +1,50 @@
+"""What the next trees learn from: each row's Newton step on the log loss, and its weight."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from loanlens.functions.quoting import literal
+from loanlens.operators.columns import derive
+
+# One-side sampling keeps this share of the rows for their large gradients, and each other row with this chance.
+LARGE_GRADIENT_SHARE = 0.2
+SMALL_GRADIENT_CHANCE = 0.125
+
+_MIN_CURVATURE = 1e-6
+_HASH_RANGE = 2**20
+
+
+def balancing_weight(negatives: int, positives: int) -> float:
+    """The weight of a positive row that gives both classes the same total."""
+    return negatives / positives if negatives and positives else 1.0
+
+
+def prior_log_odds(negatives: float, positives: float) -> float:
+    """The log-odds before any tree. Half a row added to each class keeps them finite when a class is absent."""
+    return math.log((positives + 0.5) / (negatives + 0.5))
+
+
+def with_newton_steps(rows: DataFrame, log_odds: str, positive_weight: float) -> DataFrame:
+    """Add ``newton_step`` and its weight ``hessian`` to rows with a ``label``."""
+    return derive(
+        rows,
+        {"p": f"1 / (1 + exp(-{log_odds}))"},
+        {"curvature": f"greatest(p * (1 - p), {literal(_MIN_CURVATURE)})"},
+        {
+            "newton_step": "(label - p) / curvature",
+            "hessian": f"IF(label = 1, {literal(positive_weight)}, 1) * curvature",
+        },
+    )
+
+
+def one_side_sample(rows: DataFrame, seed: int) -> DataFrame:
+    """The worst-fitted rows and a sample of the others, weighted up so that sums stay unbiased.
+
+    The sample follows from the seed and each row's ``id``, so every pass and every retry sees the same one.
+    """
+    graded = derive(rows, {"gradient": "abs(newton_step * hessian)"})
+    (threshold,) = graded.approxQuantile("gradient", [1 - LARGE_GRADIENT_SHARE], 0.001)
+    chance = f"IF(gradient >= {literal(threshold)}, 1, {literal(SMALL_GRADIENT_CHANCE)})"
+    drawn = graded.where(f"pmod(xxhash64(id, {seed}L), {_HASH_RANGE}) < {chance} * {_HASH_RANGE}")
+    return derive(drawn, {"hessian": f"hessian / {chance}"})

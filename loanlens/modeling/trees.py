@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from loanlens.modeling.design import MAX_BINS
 from loanlens.modeling.params import BoostingParams
 from loanlens.operators.columns import project
+from loanlens.sources.files import scratch_folder
 
 LEAF = -1
 
@@ -47,11 +48,11 @@ _GROWN_NODE = {
 }
 
 
-def grow_trees(training: DataFrame, params: BoostingParams, count: int, seed: int, folder: str) -> list[Tree]:
+def grow_trees(training: DataFrame, params: BoostingParams, count: int, seed: int) -> list[Tree]:
     """Grow ``count`` trees in shared passes over rows of ``features``, ``newton_step`` and ``hessian``.
 
     Least squares on the Newton steps, weighted by the Hessians, ranks splits by their second-order
-    reduction of the loss. The trees' node sums are read from MLlib's saved form in the new ``folder``.
+    reduction of the loss. The trees' node sums are read from MLlib's saved form.
     """
     learner = RandomForestRegressor(
         labelCol="newton_step",
@@ -66,10 +67,12 @@ def grow_trees(training: DataFrame, params: BoostingParams, count: int, seed: in
         minWeightFractionPerNode=1 / (_MAX_OVERGROWTH * params.num_leaves),
         seed=seed,
     )
-    learner.fit(training).save(folder)
-    saved = training.sparkSession.read.schema(_SAVED_FOREST).parquet(f"{folder}/data")
+    with scratch_folder(training.sparkSession) as folder:
+        learner.fit(training).save(folder)
+        saved = training.sparkSession.read.schema(_SAVED_FOREST).parquet(f"{folder}/data")
+        all_nodes = project(saved, [], _GROWN_NODE).toArrow().to_pylist()
     grown = [{} for _ in range(count)]
-    for node in project(saved, [], _GROWN_NODE).toArrow().to_pylist():
+    for node in all_nodes:
         grown[node["tree"]][node["node"]] = node
     return [prune(nodes, params) for nodes in grown]
 

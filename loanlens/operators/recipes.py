@@ -130,17 +130,17 @@ def _with_order_statistics(
     rows: DataFrame, keys: Sequence[str], combinable: Definitions, ordered: Sequence[Measure]
 ) -> DataFrame:
     """Group with the quantiles that the order statistics are made of, and then combine those."""
-    aggregates = dict(combinable)
-    inputs, quantiles, results = {}, {}, {}
+    columns = helper_names("ordered", (in_slice(measure.value, measure.where) for measure in ordered))
+    aggregates, quantiles, results = dict(combinable), {}, {}
     for index, measure in enumerate(ordered):
-        column = f"_ordered_{index}"
-        inputs[column] = in_slice(measure.value, measure.where)
         terms = {}
-        for place, (share, coefficient) in enumerate(ORDER_STATISTICS[measure.statistic].items()):
-            quantiles[f"{column}_{place}"] = Quantile(column, share)
-            terms[f"{column}_{place}"] = coefficient
+        for share, coefficient in ORDER_STATISTICS[measure.statistic].items():
+            name = f"_quantile_{len(quantiles)}"
+            quantiles[name] = Quantile(columns[in_slice(measure.value, measure.where)], share)
+            terms[name] = coefficient
         results[measure.name] = weighted_sum(terms)
         if measure.statistic in NEED_ALL_VALUES:
-            aggregates[f"{column}_gap"] = _has_gap(measure)
-            results[measure.name] = f"IF({column}_gap, NULL, {weighted_sum(terms)})"
-    return derive(aggregate_with_quantiles(derive(rows, inputs), keys, aggregates, quantiles), results)
+            aggregates[f"_gap_{index}"] = _has_gap(measure)
+            results[measure.name] = f"IF(_gap_{index}, NULL, {weighted_sum(terms)})"
+    inputs = derive(rows, {name: sql for sql, name in columns.items()})
+    return derive(aggregate_with_quantiles(inputs, keys, aggregates, quantiles), results)

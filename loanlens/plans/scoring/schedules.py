@@ -17,6 +17,7 @@ SHORT_SCHEDULE = BoostingParams(
     round_budget=20,
     learning_rate=0.05,
     step_size=0.5,
+    boosting_type="gbdt",
     max_depth=4,
     min_child_samples=40,
     colsample_bytree=0.25,

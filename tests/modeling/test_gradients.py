@@ -1,0 +1,30 @@
+import pytest
+
+from loanlens.modeling.boosting import boost
+from loanlens.modeling.folds import Folds
+from loanlens.modeling.gradients import one_side_sample, with_newton_steps
+from loanlens.modeling.params import BoostingParams
+from loanlens.modeling.stopping import mean_auc
+from loanlens.modeling.training import TrainingSet
+from tests.modeling.planted import DESIGN, SCHEMA, pairwise_auc, planted_rows
+from tests.support import assert_rows
+
+
+def test_newton_steps_stay_finite_when_the_model_is_certain_and_wrong(table):
+    rows = with_newton_steps(table([(1, 0.0), (0, 0.0), (1, -800.0)], "label int, log_odds double"), "log_odds", 3.0)
+    assert_rows(rows.select("newton_step", "hessian"), [(2.0, 0.75), (-2.0, 0.25), (1e6, 3e-6)])
+
+
+def test_one_side_sampling_keeps_the_large_gradients_and_the_total_weight(spark):
+    rows = spark.range(50_000).selectExpr("id", "id * (id % 2 - 0.5D) AS newton_step", "1D AS hessian")
+    weights = dict(one_side_sample(rows, seed=1).select("id", "hessian").collect())
+    assert all(weights[number] == 1 for number in range(40_100, 50_000))
+    assert len(weights) == pytest.approx(15_000, rel=0.03)
+    assert sum(weights.values()) == pytest.approx(50_000, rel=0.03)
+
+
+def test_boosting_on_one_side_samples_finds_the_planted_signal(table):
+    rows = planted_rows(3000)
+    training = TrainingSet.prepare(table(rows, SCHEMA), DESIGN, Folds(2))
+    fits = boost(training, BoostingParams(round_budget=15, learning_rate=0.1, step_size=0.5, max_depth=4))
+    assert mean_auc([fit.valid_aucs[-1] for fit in fits]) > pairwise_auc([row[1:3] for row in rows]) + 0.04
