@@ -1,7 +1,7 @@
 """One boosting step's trees: grown by MLlib across the cluster, and applied to batches of rows in tasks."""
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ NODE = np.dtype(
 )
 Tree = np.ndarray
 
+# A batch of rows, as the values of each predictor.
+Columns = Mapping[int, np.ndarray]
+
 # MLlib grows trees level by level. A least weight per node keeps them within this multiple of the leaf limit.
 _MAX_OVERGROWTH = 4
 
@@ -112,9 +115,15 @@ def constant_tree(value: float) -> Tree:
     return np.array([(LEAF, 0.0, 0, LEAF, value, 0.0)], NODE)
 
 
-def predictor_columns(features: pa.ListArray) -> np.ndarray:
-    """A batch of equally long feature arrays as one contiguous vector per predictor."""
-    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+def used_predictors(models: Iterable[Sequence[Tree]]) -> list[int]:
+    """The predictors that any tree splits on, and the first one, so that a batch is never without columns."""
+    split_on = np.concatenate([tree["predictor"] for trees in models for tree in trees])
+    return np.union1d(split_on[split_on != LEAF], [0]).tolist()
+
+
+def predictor_columns(batch: pa.ListArray, used: Sequence[int]) -> Columns:
+    """A batch of arrays of the ``used`` predictors as one contiguous vector per predictor."""
+    return dict(zip(used, np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, len(used)).T)))
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -122,10 +131,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def tree_output(tree: Tree, columns: np.ndarray) -> np.ndarray:
+def tree_output(tree: Tree, columns: Columns) -> np.ndarray:
     """The value of the leaf that each row of a batch falls into."""
     nodes = tree.tolist()
-    output = np.empty(columns.shape[1])
+    output = np.empty(len(columns[0]))
     pending = [(0, np.arange(len(output)))]
     while pending:
         place, rows = pending.pop()
@@ -133,7 +142,7 @@ def tree_output(tree: Tree, columns: np.ndarray) -> np.ndarray:
         if predictor == LEAF:
             output[rows] = value
         elif len(rows):
-            values = columns[predictor, rows]
+            values = columns[predictor][rows]
             if left_slots:
                 left = ((left_slots >> values.astype(np.int64)) & 1).astype(bool)
             else:
@@ -142,7 +151,7 @@ def tree_output(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return output
 
 
-def probability(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+def probability(trees: Sequence[Tree], columns: Columns) -> np.ndarray:
     """The probability of label 1 for a batch; the trees' outputs add up to its log-odds."""
     log_odds = sum(tree_output(tree, columns) for tree in trees)
     return np.exp(-np.logaddexp(0, -log_odds))
