@@ -57,10 +57,15 @@ def first_minus_last(value: str, order: Sequence[str]) -> str:
     return f"({first_present(value, order)} - {last_present(value, order)})"
 
 
+def ascending_key(order: Sequence[str]) -> str:
+    """One value that compares as rows do when sorted by ``order``, nulls last."""
+    return "struct(" + ", ".join(f"{column} IS NULL, {column}" for column in order) + ")"
+
+
 def _present_at_end(pick: str, value: str, order: Sequence[str], descending: bool) -> str:
     # A null field sorts lowest in a struct, which is already last when descending.
-    fields = order if descending else [f"{column} IS NULL, {column}" for column in order]
-    return f"{pick}({value}, IF({value} IS NULL, NULL, struct({', '.join(fields)})))"
+    key = f"struct({', '.join(order)})" if descending else ascending_key(order)
+    return f"{pick}({value}, IF({value} IS NULL, NULL, {key}))"
 
 
 def trend(value: str, position: str, weight: str = "1") -> str:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.aggregates import ascending_key
 from loanlens.functions.quoting import name_list, quoted
 from loanlens.operators.columns import aggregate, derive, project
 from loanlens.operators.skew import join_with_null_keys
@@ -16,6 +17,10 @@ from loanlens.runtime import checkpoint
 
 RANGE = "_range"
 
+# The first rows leave about 100 in the sample, so the 200th sampled row all but surely lies beyond them.
+_SAMPLED_UP_TO_LIMIT = 100
+_SAMPLED_UP_TO_CUTOFF = 200
+
 
 def ascending(*names: str) -> list[Column]:
     """A sort order from low to high, nulls last."""
@@ -28,8 +33,28 @@ def descending(*names: str) -> list[Column]:
 
 
 def first_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """The first rows in the order of all columns, which is the same however the table is stored."""
-    return rows.orderBy(*ascending(*rows.columns)).limit(limit)
+    """The first rows in the order of all columns, which is the same however the table is stored.
+
+    Sorting with a limit sends that many rows from every task to a single one. So a sample first finds a
+    row a little beyond the limit, and if enough rows precede it, only they are sorted.
+    """
+    order = ascending(*rows.columns)
+    sample = rows.sample(fraction=_SAMPLED_UP_TO_LIMIT / max(limit, _SAMPLED_UP_TO_LIMIT), seed=0)
+    lowest = sample.orderBy(*order).limit(_SAMPLED_UP_TO_CUTOFF).toArrow()
+    if lowest.num_rows == _SAMPLED_UP_TO_CUTOFF:
+        cutoff = rows.sparkSession.createDataFrame(lowest.slice(lowest.num_rows - 1), rows.schema)
+        candidates = checkpoint(_rows_up_to(rows, cutoff, limit))
+        if candidates.count() >= limit:
+            rows = candidates
+    return rows.orderBy(*order).limit(limit)
+
+
+def _rows_up_to(rows: DataFrame, cutoff: DataFrame, most_copies: int) -> DataFrame:
+    """The rows that do not sort after the one row of ``cutoff``, each at most ``most_copies`` times."""
+    place = F.expr(ascending_key([quoted(name) for name in rows.columns]))
+    distinct = aggregate(rows.where(place <= cutoff.select(place).scalar()), rows.columns, {"_copies": "count(*)"})
+    repeated = project(distinct, rows.columns, {"_copy": f"explode(sequence(1L, least(_copies, {most_copies})))"})
+    return repeated.drop("_copy")
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

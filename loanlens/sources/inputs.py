@@ -29,8 +29,11 @@ class Inputs:
     row_limit: int | None = None
 
     def read(self, table: str) -> DataFrame:
+        """A table that is cheap to scan more than once: CSV is parsed, and a limit applied, only one time."""
         rows = read_table(self.spark, self.folder, table)
-        return rows if self.row_limit is None else checkpoint(first_rows(rows, self.row_limit))
+        if self.row_limit is not None:
+            return checkpoint(first_rows(rows, self.row_limit))
+        return checkpoint(rows) if _is_csv(_find(self.spark, self.folder, table)) else rows
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     declared = SCHEMAS.get(table, {})
     path = _find(spark, folder, table)
-    rows = read_csv(spark, path, declared) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    rows = read_csv(spark, path, declared) if _is_csv(path) else spark.read.parquet(path)
     rows = _conform(rows, declared)
     require_columns(rows, [name for name in declared if name not in OPTIONAL_COLUMNS], table)
     return rows
@@ -79,6 +82,10 @@ def _find(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
 
 
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(".csv")
+
+
 def _conform(rows: DataFrame, declared: Schema) -> DataFrame:
     columns = {}
     for name, stored in rows.dtypes:

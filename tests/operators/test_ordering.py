@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from loanlens.operators import ordering
 from loanlens.operators.ordering import ascending, descending, first_rows, sorted_runs, with_position
 from tests.support import MANY_PARTITIONS, assert_rows, settings
 
@@ -41,3 +43,13 @@ def test_positions_restart_in_each_group_and_a_hot_group_spans_tasks(spark, many
 def test_first_rows_follow_the_columns_and_count_repeats(table):
     rows = table([(None, 0), (2, 1), (1, None), (1, 5), (1, 5)], "a int, b int")
     assert first_rows(rows, 3).collect() == [(1, 5), (1, 5), (1, None)]
+
+
+@pytest.mark.parametrize(
+    ("limit", "cutoff_rank"), [(3, 200), (900, 200), (900, 2)], ids=["few", "into the copies", "cutoff too low"]
+)
+def test_first_rows_of_a_large_table_with_a_third_of_copies(spark, monkeypatch, limit, cutoff_rank):
+    monkeypatch.setattr(ordering, "_SAMPLED_UP_TO_CUTOFF", cutoff_rank)
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 1, id % 11) AS a", "IF(id % 3 < 2, NULL, id % 500) AS b")
+    expected = sorted(rows.collect(), key=lambda row: (row.a, nulls_last(row.b)))[:limit]
+    assert first_rows(rows, limit).collect() == expected
