@@ -33,6 +33,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job. Required parameters are positional, and settings objects become dotted options."""
     parser = argparse.ArgumentParser(prog="loanlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():

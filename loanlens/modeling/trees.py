@@ -112,6 +112,7 @@ def prune(grown: dict[int, dict], params: BoostingParams) -> Tree:
 
 
 def constant_tree(value: float) -> Tree:
+    """A tree that is a single leaf."""
     return np.array([(LEAF, 0.0, 0, LEAF, value, 0.0)], NODE)
 
 

@@ -25,6 +25,7 @@ def stacked_applications(inputs: Inputs) -> DataFrame:
 
 
 def without_placeholders(applications: DataFrame) -> DataFrame:
+    """The applications with null wherever a value only stands for "unknown"."""
     return derive(applications, {name: without_placeholder(name, value) for name, value in PLACEHOLDERS.items()})
 
 

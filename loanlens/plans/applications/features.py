@@ -86,10 +86,12 @@ HEADLINE = """
 
 
 def peer_measures(prefix: str, values: Iterable[str], statistics: Sequence[str] = ("median", "std")) -> list[Measure]:
+    """Statistics of some of the ``PEER_VALUES``, named after their short names."""
     return measures(prefix, dict.fromkeys(values, statistics), inputs=PEER_VALUES)
 
 
 def with_ratios_and_bands(applications: DataFrame) -> DataFrame:
+    """Add the ratios between amounts and times, and the age and loan-term bands that peer groups are keyed by."""
     return derive(applications, RATIOS, BANDS)
 
 

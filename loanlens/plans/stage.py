@@ -21,6 +21,7 @@ class Stage:
     headline: str = ""
 
     def table(self, outputs: Outputs) -> SavedTable:
+        """The stage's saved table in an output folder."""
         return outputs.table(self.name, [APPLICANT])
 
     def save(self, inputs: Inputs, outputs: Outputs) -> None:

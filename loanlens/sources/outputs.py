@@ -35,6 +35,7 @@ class SavedTable:
     keys: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Whether any write of the whole table has finished."""
         return bool(self.versions())
 
     def versions(self) -> list[str]:

@@ -63,3 +63,9 @@ def test_filters_and_projections_reach_the_scan(spark, odd_dir):
 def test_a_row_limit_keeps_the_lowest_ids(spark, odd_dir):
     ids = sorted(row.sk_id_bureau for row in read_table(spark, odd_dir, "bureau").collect())
     assert [row.sk_id_bureau for row in Inputs(spark, odd_dir, row_limit=5).read("bureau").collect()] == ids[:5]
+
+
+def test_columns_that_no_job_names_may_be_absent(spark, odd_dir, tmp_path):
+    applications = spark.read.parquet(f"{odd_dir}/application_test.parquet").drop("region_rating")
+    applications.write.parquet(f"{tmp_path}/application_test.parquet")
+    assert read_table(spark, str(tmp_path), "application_test").columns == applications.columns
