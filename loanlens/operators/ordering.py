@@ -52,7 +52,9 @@ def first_rows(rows: DataFrame, limit: int) -> DataFrame:
 def _rows_up_to(rows: DataFrame, cutoff: DataFrame, most_copies: int) -> DataFrame:
     """The rows that do not sort after the one row of ``cutoff``, each at most ``most_copies`` times."""
     place = F.expr(ascending_key([quoted(name) for name in rows.columns]))
-    distinct = aggregate(rows.where(place <= cutoff.select(place).scalar()), rows.columns, {"_copies": "count(*)"})
+    # Not a plain filter: from one condition on every column, Catalyst infers exponentially many constraints.
+    kept = rows.select("*", F.explode(F.when(place <= cutoff.select(place).scalar(), F.array(F.lit(1)))).alias("_kept"))
+    distinct = aggregate(kept, rows.columns, {"_copies": "count(*)"})
     repeated = project(distinct, rows.columns, {"_copy": f"explode(sequence(1L, least(_copies, {most_copies})))"})
     return repeated.drop("_copy")
 

@@ -9,7 +9,6 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from loanlens.functions.quoting import literal, quoted
-from loanlens.functions.scalars import without_placeholder
 from loanlens.operators.columns import aggregate, derive, project
 from loanlens.sources.schemas import MISSING_SPELLINGS, Schema
 
@@ -38,10 +37,15 @@ def with_fields(lines: DataFrame, text_column: str, width: int) -> DataFrame:
     return derive(lines, {"fields": f"IF({well_formed}, {fields}, NULL)"})
 
 
+def unless_missing(text: str) -> str:
+    """The text, or null if it is one of the ways to spell a missing value."""
+    return f"IF(array_contains(array({', '.join(map(literal, MISSING_SPELLINGS))}), {text}), NULL, {text})"
+
+
 def field_value(field: str) -> str:
     """The text that a field stands for: without its quotes, and null if it spells a missing value."""
     inside_quotes = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return without_placeholder(f"""IF(startswith({field}, '"'), {inside_quotes}, {field})""", *MISSING_SPELLINGS)
+    return unless_missing(f"""IF(startswith({field}, '"'), {inside_quotes}, {field})""")
 
 
 def parse_lines(lines: DataFrame, text_column: str, schema: Schema, required: Collection[str]) -> DataFrame:

@@ -4,14 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.functions.quoting import literal, quoted
-from loanlens.functions.scalars import without_placeholder
+from loanlens.functions.quoting import quoted
 from loanlens.operators.columns import derive, melt, project, require_columns
 from loanlens.operators.ordering import first_rows
 from loanlens.runtime import checkpoint
 from loanlens.sources import files
-from loanlens.sources.csv_text import infer_types
-from loanlens.sources.schemas import MISSING_SPELLINGS, OPTIONAL_COLUMNS, SCHEMAS, Schema, ddl
+from loanlens.sources.csv_text import infer_types, unless_missing
+from loanlens.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, Schema, ddl
 
 # Standard CSV, in which a quote is escaped by doubling it and white space belongs to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -52,11 +51,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, declared: Schema) -> DataFrame:
     """Headed CSV files in the declared types; the types of other columns are inferred from all their values.
 
-    A value that does not fit its declared type fails the job instead of turning into null.
+    In Spark's default ANSI mode, a value that does not fit its declared type fails the job.
     """
     raw = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
-    present = {name.lower(): without_placeholder(quoted(name), *MISSING_SPELLINGS) for name in raw.columns}
-    text = project(raw, [], present)
+    text = project(raw, [], {name.lower(): unless_missing(quoted(name)) for name in raw.columns})
     types = dict(declared)
     if undeclared := [name for name in text.columns if name not in declared]:
         inferred = infer_types(melt(text, [], undeclared, "field", "STRING"), ["column_name"])
@@ -99,7 +97,7 @@ def _conform(rows: DataFrame, declared: Schema) -> DataFrame:
 
 def _parsed(name: str, kind: str) -> str:
     text = quoted(name)
-    # Tools that hold a column with gaps as floating point write the integer -12 as -12.0.
-    whole = f"regexp_replace({text}, '[.]0*$', '')"
-    complaint = f"raise_error(concat({literal(f'Column {name} is declared {kind} but holds ')}, {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce(try_cast({text} AS {kind}), try_cast({whole} AS {kind}), {complaint}))"
+    if kind in ("int", "bigint"):
+        # Tools that hold a column with gaps as floating point write the integer -12 as -12.0.
+        text = f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
+    return f"CAST({text} AS {kind})"

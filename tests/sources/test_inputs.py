@@ -27,7 +27,7 @@ def test_csv_columns_are_matched_by_name_and_extra_ones_are_typed_by_their_value
 def test_a_value_that_does_not_fit_its_declared_type_fails_the_read(spark, tmp_path):
     # This broken line is made up for the test.
     (tmp_path / "bureau_balance.csv").write_text("sk_id_bureau,months_balance,status\n1,soon,C\n")
-    with pytest.raises(Exception, match="months_balance is declared int but holds soon"):
+    with pytest.raises(Exception, match="(?s)'soon'.*INT.*months_balance"):
         read_table(spark, str(tmp_path), "bureau_balance").collect()
 
 
@@ -69,3 +69,9 @@ def test_columns_that_no_job_names_may_be_absent(spark, odd_dir, tmp_path):
     applications = spark.read.parquet(f"{odd_dir}/application_test.parquet").drop("region_rating")
     applications.write.parquet(f"{tmp_path}/application_test.parquet")
     assert read_table(spark, str(tmp_path), "application_test").columns == applications.columns
+
+
+def test_a_row_limit_works_on_a_table_of_70_columns(spark):
+    folder = sample_dir("sf0.01")
+    expected = sorted(read_table(spark, folder, "application_train").collect())[:40]
+    assert Inputs(spark, folder, row_limit=40).read("application_train").collect() == expected
