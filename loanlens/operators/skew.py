@@ -22,7 +22,8 @@ MAX_HOT_KEYS = 10_000
 # A group at the threshold leaves about this many rows in the sample; one of twice the size is never missed.
 _SAMPLED_AT_THRESHOLD = 100
 
-# The most tasks that one hot group is dealt out to.
+# A hot group is cut into more parts than it fills tasks, so that parts which hash to one task do little harm.
+_SALTS_PER_TASK = 16
 _MAX_SALTS = 10_000
 
 SALT = "_salt"
@@ -69,7 +70,7 @@ def route_by_group_size(rows: DataFrame, keys: Sequence[str], small: Route, any_
 
 
 def deal_out(rows: DataFrame, hot: pa.Table, keys: Sequence[str]) -> DataFrame:
-    """Add a ``SALT`` that splits each hot group into as many parts as it fills tasks; it is 0 in other groups.
+    """Add a ``SALT`` that splits each hot group into parts according to its size; it is 0 in other groups.
 
     It is taken from the partition number, which parts even identical rows and is the same on a retry.
     """
@@ -95,4 +96,5 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _salted(rows: DataFrame, hot: pa.Table, keys: Sequence[str], salt: str) -> DataFrame:
     marked = join_with_null_keys(rows, F.broadcast(rows.sparkSession.createDataFrame(hot)), keys, "left")
-    return derive(marked, {SALT: salt.format(salts=f"least(coalesce(_tasks, 1), {_MAX_SALTS})")}).drop("_tasks")
+    salts = f"least(coalesce(_tasks * {_SALTS_PER_TASK}, 1), {_MAX_SALTS})"
+    return derive(marked, {SALT: salt.format(salts=salts)}).drop("_tasks")
