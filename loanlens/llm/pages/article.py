@@ -4,6 +4,7 @@ What is the same on most pages of a host is template, what is mostly links is a
 something else is believed. The article is the smallest element that holds the bulk of the remaining text.
 """
 
+import math
 from collections.abc import Iterator
 
 from loanlens.llm.pages.wrappers import GROUP, PARAGRAPHS, TEXT, Node
@@ -20,12 +21,18 @@ _BULK_WITH_HEADLINE = 0.25
 
 def article_text(wrapper: Node) -> str:
     """The article of the page that the wrapper has just absorbed: its blocks in order, parted by blank lines."""
-    region = wrapper
+    region = _unless_copied(wrapper)
     while region.tag != "article" and (inner := _inner_region(region)):
-        region = inner
-    # If nothing in the article varies, the host's pages are copies of it and it is no template.
-    template_count = max(_TEMPLATE_COUNT, region.count // 2 + 1) if _prose(region) else None
-    return "\n\n".join(text for _, text in sorted(_blocks(region, template_count)))
+        region = _unless_copied(inner)
+    return "\n\n".join(text for _, text in sorted(_blocks(region, max(_TEMPLATE_COUNT, region.count // 2 + 1))))
+
+
+def _unless_copied(region: Node) -> Node:
+    """If nothing varies around the article, the host's pages are copies of it, and none of it is template."""
+    if not _prose(region):
+        for node in region.walk():
+            node.digest = None
+    return region
 
 
 def _inner_region(node: Node) -> Node | None:
@@ -66,8 +73,10 @@ def _headline_chars(node: Node) -> int:
 
 def _prose(node: Node) -> float:
     """The characters outside links that all the host's pages have in the slots below a node."""
+    if _is_constant(node, _TEMPLATE_COUNT):
+        return 0
     if not node.children:
-        return 0 if _is_constant(node, _TEMPLATE_COUNT) else node.chars - node.link_chars
+        return node.chars - node.link_chars
     return sum(_prose(child) * _record_share(child, node) for child in _parts(node))
 
 
@@ -78,13 +87,15 @@ def _record_share(node: Node, parent: Node) -> float:
     return min(parent.count / node.count, 1.0) if is_record else 1.0
 
 
-def _is_constant(node: Node, least_count: int) -> bool:
-    return node.digest is not None and node.count >= least_count
+def _is_constant(node: Node, least_count: float) -> bool:
+    return node.digest is not None and not node.repeated and node.count >= least_count
 
 
-def _blocks(node: Node, template_count: int | None) -> Iterator[tuple[int, str]]:
-    if template_count is None or node.repeated or not _is_constant(node, template_count):
+def _blocks(node: Node, template_count: float) -> Iterator[tuple[int, str]]:
+    if node.tag == "h1" or node.repeated:
+        # Headlines may coincide, and a text that recurs within one page says nothing about the others.
+        template_count = math.inf
+    if not _is_constant(node, template_count):
         yield from node.blocks
-    for child in _parts(node):
-        # Within a repeated group a text recurs on one page, which says nothing about the others.
-        yield from _blocks(child, None if node.repeated else template_count)
+        for child in _parts(node):
+            yield from _blocks(child, template_count)

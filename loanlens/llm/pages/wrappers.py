@@ -30,7 +30,7 @@ class Node:
     Attributes:
         label: What must be equal for two nodes to align: a tag and its name, or ``TEXT``, ``LINK`` or ``GROUP``.
         is_free: Whether the node accepts any content, and so has no children.
-        digest: The checksum of a text that is the same wherever it was met; None for a slot.
+        digest: The checksum of the node's texts if they were the same wherever it was met; else it holds a slot.
         count, chars, link_chars: How often the node was met, with how much text in all and how much of it in links.
         blocks: The numbered texts that the page being read has here; None if that page lacks the node.
     """
@@ -72,7 +72,9 @@ class Node:
 
 def element(label: str, children: list[Node]) -> Node:
     """One occurrence of an element, with its repeated children folded."""
+    digest = hash(tuple([child.digest for child in children])) % 2**32
     node = _parent(label, _fold_repeats(children))
+    node.digest = digest
     if len(node.children) > MAX_WIDTH:
         _set_free(node)
     return node
