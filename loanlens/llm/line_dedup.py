@@ -28,8 +28,8 @@ class RunLength:
     words: int = 50
 
     def __post_init__(self) -> None:
-        if self.lines < 1:
-            raise ValueError("A run has at least one line")
+        if self.lines < 2:
+            raise ValueError("lines must be at least 2; words=1 deletes every repeated line")
 
     def is_reached(self, run: list[Column]) -> Column:
         """Whether these consecutive lines, null beyond the ends of the text, are a run that counts."""
