@@ -13,8 +13,11 @@ Definitions = Mapping[str, str]
 
 
 def aliased(definitions: Definitions) -> list[str]:
-    """One ``expression AS name`` item for each definition."""
-    return [f"{sql} AS {quoted(name)}" for name, sql in definitions.items()]
+    """One ``expression AS name`` item for each definition.
+
+    A column is never aliased to itself, which can keep Spark from seeing that two branches share a shuffle.
+    """
+    return [sql if sql == quoted(name) else f"{sql} AS {quoted(name)}" for name, sql in definitions.items()]
 
 
 def derive(rows: DataFrame, *levels: Definitions) -> DataFrame:

@@ -18,9 +18,9 @@ PLACEHOLDERS = {"days_employed": PLACEHOLDER_DAY, "days_last_phone_change": 0}
 TRAIN_FIRST = "origin != 'train'"
 
 
-def stacked_applications(inputs: Inputs) -> DataFrame:
-    """All rows of both application tables, with their ``origin``; test rows have a null target."""
-    tables = {origin: inputs.read(f"application_{origin}") for origin in ("train", "test")}
+def stacked_applications(inputs: Inputs, where: str = "true") -> DataFrame:
+    """The rows of both application tables, with their ``origin``; test rows have a null target."""
+    tables = {origin: inputs.read(f"application_{origin}", where) for origin in ("train", "test")}
     return stack(derive(rows, {"origin": f"'{origin}'"}) for origin, rows in tables.items())
 
 

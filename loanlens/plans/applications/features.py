@@ -11,7 +11,7 @@ from loanlens.operators.cohorts import fit_cohorts
 from loanlens.operators.columns import derive, drop_columns, text_columns
 from loanlens.operators.recipes import Measure, measures
 from loanlens.operators.rowwise import with_row_statistics
-from loanlens.plans.applications.cleaning import TRAIN_FIRST, clean, stacked_applications
+from loanlens.plans.applications.cleaning import PLAUSIBLE_INCOME, TRAIN_FIRST, clean, stacked_applications
 from loanlens.plans.stage import Stage
 from loanlens.runtime import checkpoint, concurrently
 from loanlens.sources.inputs import Inputs
@@ -120,7 +120,7 @@ def own_features(applications: DataFrame) -> DataFrame:
 
 def build_application_features(inputs: Inputs) -> DataFrame:
     """Own features, peer statistics and category codes, the last two fitted on both tables together."""
-    rows = checkpoint(own_features(stacked_applications(inputs)))
+    rows = checkpoint(own_features(stacked_applications(inputs, PLAUSIBLE_INCOME)))
     text = [name for name in text_columns(rows) if name != "origin"]
     fits = [
         partial(fit_code_book, rows, text, APPLICANT, batch=TRAIN_FIRST),

@@ -1,9 +1,11 @@
-"""Intake of bureau loans that were delivered as CSV files and landed as one row per line."""
+"""Intake of bureau loans that were delivered as CSV files and landed as one row per line or per file."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions.quoting import array_of, literal, quoted
 from loanlens.operators.columns import project
 from loanlens.runtime import checkpoint
+from loanlens.sources.csv_files import parse_files
 from loanlens.sources.csv_text import field_value, infer_types, parse_lines, with_fields
 from loanlens.sources.inputs import read_table
 from loanlens.sources.outputs import Outputs
@@ -11,6 +13,9 @@ from loanlens.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
 
 SCHEMA = SCHEMAS["bureau"]
 
+_INFERRED_TYPES = ("bigint", "double", "string")
+_EXTRA = f"struct<name string, type string, {', '.join(f'{kind}_value {kind}' for kind in _INFERRED_TYPES)}>"
+
 
 def _record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bureau_csv_lines").where("line_no > 1 AND line_text != ''")
@@ -31,3 +36,20 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = records.selectExpr("file_name", "posexplode(fields) AS (index, spelling)")
     cells = project(spellings, ["file_name"], {"field_no": "index + 1", "field": field_value("spelling")})
     return infer_types(cells, ["file_name", "field_no"])
+
+
+def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read whole bureau files from senders with differing headers as one typed table, and save it.
+
+    The saved table ``bureau_records`` has every column of any file. So that the result's schema never changes, it
+    lists the undeclared ones in ``extras``, each with its name, its type and a value of that type.
+    """
+    parsed = parse_files(project(read_table(spark, data_dir, "bureau_csv_files"), ["file_id", "file_text"]), SCHEMA)
+    records, known = Outputs(spark, output_dir).save("bureau_records", parsed), ["file_id", *SCHEMA]
+
+    def extra(name: str, kind: str) -> str:
+        values = (quoted(name) if other == kind else "NULL" for other in _INFERRED_TYPES)
+        return f"struct({literal(name)}, '{kind}', {', '.join(values)})"
+
+    extras = (extra(name, kind) for name, kind in records.dtypes if name not in known)
+    return project(records, known, {"extras": array_of(extras, _EXTRA)})

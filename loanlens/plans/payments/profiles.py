@@ -46,7 +46,7 @@ def approx_distinct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counted = {"n_loans": PREVIOUS_LOAN, "n_applicants": APPLICANT, "n_late_loans": in_slice(PREVIOUS_LOAN, PAID_LATE)}
     shortest = " ".join(f"WHEN {within_months('days_instalment', months)} THEN {months}" for months in LOOKBACK_MONTHS)
-    recent = read_table(spark, data_dir, PAYMENTS).where(within_months("days_instalment", max(LOOKBACK_MONTHS)))
+    recent = read_table(spark, data_dir, PAYMENTS, where=within_months("days_instalment", max(LOOKBACK_MONTHS)))
     sketches = aggregate(
         derive(recent, {"months": f"CASE {shortest} END"}),
         ["months"],

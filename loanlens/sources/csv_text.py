@@ -9,10 +9,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from loanlens.functions.quoting import literal, quoted
-from loanlens.operators.columns import aggregate, derive, project
+from loanlens.operators.columns import aggregate, derive, melt, project
 from loanlens.sources.schemas import MISSING_SPELLINGS, Schema
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
@@ -26,6 +27,16 @@ def fits(field: str, kind: str) -> str:
     return f"({field} RLIKE {literal(_INTEGER)} AND ({field} IS NULL OR try_cast({field} AS {kind}) IS NOT NULL))"
 
 
+def records_of(text: str) -> str:
+    """The records of a whole file, without line ends and empty lines. A line break inside quotes ends none."""
+    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+
+
+def fields_of(record: str) -> str:
+    """The fields of a well-formed record, as they are spelled."""
+    return f"regexp_extract_all(',' || {record}, {literal(f',({_FIELD})')}, 1)"
+
+
 def with_fields(lines: DataFrame, text_column: str, width: int) -> DataFrame:
     """Add ``fields``: a line's fields as they are spelled, or null if the line is not well formed.
 
@@ -33,8 +44,7 @@ def with_fields(lines: DataFrame, text_column: str, width: int) -> DataFrame:
     """
     text = quoted(text_column)
     well_formed = f"{text} RLIKE " + literal(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    fields = f"regexp_extract_all(',' || {text}, {literal(f',({_FIELD})')}, 1)"
-    return derive(lines, {"fields": f"IF({well_formed}, {fields}, NULL)"})
+    return derive(lines, {"fields": f"IF({well_formed}, {fields_of(text)}, NULL)"})
 
 
 def unless_missing(text: str) -> str:
@@ -42,10 +52,15 @@ def unless_missing(text: str) -> str:
     return f"IF(array_contains(array({', '.join(map(literal, MISSING_SPELLINGS))}), {text}), NULL, {text})"
 
 
+def unquoted(field: str) -> str:
+    """A field without its enclosing quotes, and with doubled quotes as single ones."""
+    inside_quotes = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inside_quotes}, {field})"""
+
+
 def field_value(field: str) -> str:
     """The text that a field stands for: without its quotes, and null if it spells a missing value."""
-    inside_quotes = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return unless_missing(f"""IF(startswith({field}, '"'), {inside_quotes}, {field})""")
+    return unless_missing(unquoted(field))
 
 
 def parse_lines(lines: DataFrame, text_column: str, schema: Schema, required: Collection[str]) -> DataFrame:
@@ -75,3 +90,23 @@ def infer_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
         cells, keys, {"inferred_type": inferred, "n_values": "count(field)", "n_missing": "count_if(field IS NULL)"}
     )
+
+
+def with_types(rows: DataFrame, names: Sequence[str], declared: Schema) -> DataFrame:
+    """Cast the named text columns to their declared types, or else to the types inferred from all their values.
+
+    In Spark's default ANSI mode, a value that does not fit its declared type fails the job.
+    """
+    types = dict(declared)
+    if undeclared := [name for name in names if name not in declared]:
+        inferred = infer_types(melt(rows, [], undeclared, "field", "STRING"), ["column_name"])
+        types.update(project(inferred, ["column_name", "inferred_type"]).collect())
+    return derive(rows, {name: _parsed(name, types.get(name, "double")) for name in names})
+
+
+def _parsed(name: str, kind: str) -> str:
+    text = quoted(name)
+    if kind in ("int", "bigint"):
+        # Tools that hold a column with gaps as floating point write the integer -12 as -12.0.
+        text = f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
+    return f"CAST({text} AS {kind})"

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.runtime import new_folder
 
@@ -28,6 +28,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet folder in shared storage, which lasts as long as the application.
+
+    Unlike a checkpoint it is compressed, and each later scan reads only its own columns.
+    """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in shared storage that lasts for the block."""

@@ -1,20 +1,35 @@
 """Read raw inputs, stored as Parquet or headed CSV, into the one shape that all jobs expect."""
 
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.quoting import quoted
-from loanlens.operators.columns import derive, melt, project, require_columns
+from loanlens.operators.columns import project, require_columns
 from loanlens.operators.ordering import first_rows
-from loanlens.runtime import checkpoint
 from loanlens.sources import files
-from loanlens.sources.csv_text import infer_types, unless_missing
+from loanlens.sources.csv_text import unless_missing, with_types
 from loanlens.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, Schema, ddl
 
 # Standard CSV, in which a quote is escaped by doubling it and white space belongs to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_FRACTIONAL = ("float", "double")
+
+
+@dataclass(frozen=True)
+class CsvDialect:
+    """How CSV inputs are to be read.
+
+    Attributes:
+        line_breaks: Whether quoted fields may hold line breaks. Spark then cannot split a file among tasks.
+        verbatim_text: Whether words such as ``NA`` are categories in declared text columns, rather than missing.
+    """
+
+    line_breaks: bool = False
+    verbatim_text: bool = False
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -26,40 +41,48 @@ class Inputs:
     spark: SparkSession
     folder: str
     row_limit: int | None = None
-
-    def read(self, table: str) -> DataFrame:
-        """A table that is cheap to scan more than once: CSV is parsed, and a limit applied, only one time."""
-        rows = read_table(self.spark, self.folder, table)
-        if self.row_limit is not None:
-            return checkpoint(first_rows(rows, self.row_limit))
-        return checkpoint(rows) if _is_csv(_find(self.spark, self.folder, table)) else rows
-
-
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    csv: CsvDialect = CsvDialect()
+    _prepared: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False)
+
+    def read(self, table: str, where: str = "true") -> DataFrame:
+        """As ``read_table``, but CSV is parsed and a limit applied only once, however many jobs read the table."""
+        if self.row_limit is None and not _is_csv(_find(self.spark, self.folder, table)):
+            return read_table(self.spark, self.folder, table, where)
+        with self._locks.setdefault(table, threading.Lock()):
+            if table not in self._prepared:
+                rows = read_table(self.spark, self.folder, table, csv=self.csv)
+                wanted = rows if self.row_limit is None else first_rows(rows, self.row_limit)
+                self._prepared[table] = files.stored(wanted)
+        return self._prepared[table].where(where)
+
+
+def read_table(
+    spark: SparkSession, folder: str, table: str, where: str = "true", csv: CsvDialect = CsvDialect()
+) -> DataFrame:
     """A table with lower-case column names, its declared types, and null in place of NaN.
 
     Columns are matched by name. A declared column must be there unless it is optional; others pass through.
+
+    Replacing NaN keeps later filters on doubles from reaching the files. So ``where`` is applied to the stored values
+    as well, which suits any condition that a missing number fails.
     """
     declared = SCHEMAS.get(table, {})
     path = _find(spark, folder, table)
-    rows = read_csv(spark, path, declared) if _is_csv(path) else spark.read.parquet(path)
-    rows = _conform(rows, declared)
-    require_columns(rows, [name for name in declared if name not in OPTIONAL_COLUMNS], table)
-    return rows
-
+    rows = read_csv(spark, path, declared, csv) if _is_csv(path) else spark.read.parquet(path)
+    typed = _with_declared_types(rows, declared)
+    require_columns(typed, [name for name in declared if name not in OPTIONAL_COLUMNS], table)
+    return _without_nan(typed.where(where)).where(where)
 
-def read_csv(spark: SparkSession, path: str, declared: Schema) -> DataFrame:
-    """Headed CSV files in the declared types; the types of other columns are inferred from all their values.
 
-    In Spark's default ANSI mode, a value that does not fit its declared type fails the job.
-    """
-    raw = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
-    text = project(raw, [], {name.lower(): unless_missing(quoted(name)) for name in raw.columns})
-    types = dict(declared)
-    if undeclared := [name for name in text.columns if name not in declared]:
-        inferred = infer_types(melt(text, [], undeclared, "field", "STRING"), ["column_name"])
-        types.update(project(inferred, ["column_name", "inferred_type"]).collect())
-    return derive(text, {name: _parsed(name, types[name]) for name in text.columns if types[name] != "string"})
+def read_csv(spark: SparkSession, path: str, declared: Schema, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """CSV files with one common header, in the declared types; other columns are typed by all their values."""
+    strict = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    raw = strict.csv(path, multiLine=dialect.line_breaks)
+    verbatim = {name for name, kind in declared.items() if kind == "string" and dialect.verbatim_text}
+    spelled = {name.lower(): quoted(name) for name in raw.columns}
+    texts = {name: text if name in verbatim else unless_missing(text) for name, text in spelled.items()}
+    return with_types(project(raw, [], texts), list(texts), declared)
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,7 +90,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _conform(reader.parquet(folder), SCHEMAS[table])
+    return _without_nan(reader.parquet(folder))
 
 
 def _find(spark: SparkSession, folder: str, table: str) -> str:
@@ -84,20 +107,16 @@ def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")
 
 
-def _conform(rows: DataFrame, declared: Schema) -> DataFrame:
+def _with_declared_types(rows: DataFrame, declared: Schema) -> DataFrame:
     columns = {}
     for name, stored in rows.dtypes:
-        value = quoted(name)
-        if stored in ("float", "double"):
-            value = f"nanvl({value}, NULL)"
         kind = declared.get(name.lower(), stored)
-        columns[name.lower()] = value if kind == stored else f"CAST({value} AS {kind})"
+        columns[name.lower()] = quoted(name) if kind == stored else f"CAST({quoted(name)} AS {kind})"
+        if stored in _FRACTIONAL and kind not in _FRACTIONAL:
+            columns[name.lower()] = f"CAST(nanvl({quoted(name)}, NULL) AS {kind})"
     return project(rows, [], columns)
 
 
-def _parsed(name: str, kind: str) -> str:
-    text = quoted(name)
-    if kind in ("int", "bigint"):
-        # Tools that hold a column with gaps as floating point write the integer -12 as -12.0.
-        text = f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
-    return f"CAST({text} AS {kind})"
+def _without_nan(rows: DataFrame) -> DataFrame:
+    cleaned = {name: f"nanvl({quoted(name)}, NULL)" for name, kind in rows.dtypes if kind in _FRACTIONAL}
+    return project(rows, [], {name: cleaned.get(name, quoted(name)) for name in rows.columns})

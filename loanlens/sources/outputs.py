@@ -6,7 +6,7 @@ Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,11 +28,15 @@ _VERSION_NAME = re.compile(rf"(\d+)-(?:{_WHOLE}|{_CHANGES})")
 
 @dataclass(frozen=True)
 class SavedTable:
-    """A Parquet table that can be replaced as a whole or, if it has ``keys``, row by row."""
+    """A Parquet table that can be replaced as a whole or, if it has ``keys``, row by row.
+
+    Its files are ``sorted_by`` one column if that is given, so that a reader of a few values can skip most of them.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
+    sorted_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write of the whole table has finished."""
@@ -48,31 +52,39 @@ class SavedTable:
                     return current[::-1]
         return []
 
-    def read(self) -> DataFrame:
-        """The current rows, in the types they had before any narrowing."""
+    def read(self, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, in the types they had before any narrowing.
+
+        ``cut`` selects rows before their versions are merged, so it must go by columns that no upsert changes.
+        """
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No finished table at {self.path}")
         whole, *change_sets = (widen(self.spark.read.parquet(path)) for path in versions)
+        whole = cut(whole)
         if not change_sets:
             return whole
-        history = stack(derive(rows, {"_version": str(number)}) for number, rows in enumerate(change_sets))
+        history = cut(stack(derive(rows, {"_version": str(number)}) for number, rows in enumerate(change_sets)))
         changed = top_rows(history, self.keys, ["_version"], 1, "_rank")
         return project(stack([whole.join(history, list(self.keys), "left_anti"), changed]), whole.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents."""
-        _write_version(self.spark, rows.write.format("parquet"), self.path, _WHOLE)
+        self._write(rows, _WHOLE)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace one row per non-null key, writing only those rows. Repeating it changes nothing."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         versions = self.versions()
-        _write_version(self.spark, rows.write.format("parquet"), self.path, _CHANGES if versions else _WHOLE)
+        self._write(rows, _CHANGES if versions else _WHOLE)
         if len(versions) > MAX_CHANGE_SETS:
             self.replace(narrow(self.read()))
 
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        ordered = rows.orderBy(self.sorted_by) if self.sorted_by else rows
+        _write_version(self.spark, ordered.write.format("parquet"), self.path, kind)
+
 
 class Outputs:
     """The folder that a job writes to; by default a new one in the cluster's shared folder."""
@@ -84,8 +96,8 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> SavedTable:
-        return SavedTable(self.spark, self.path(name), keys)
+    def table(self, name: str, keys: Sequence[str] = (), sorted_by: str | None = None) -> SavedTable:
+        return SavedTable(self.spark, self.path(name), keys, sorted_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its rows as saved."""

@@ -8,6 +8,9 @@ LABEL = "target"
 # A loan in the payment and snapshot histories, which carry both ids.
 LOAN_KEYS = (APPLICANT, PREVIOUS_LOAN)
 
+# Other ids and exported row numbers that end up in feature tables by mistake. A row number can give the label away.
+STRAY_IDS = (BUREAU_LOAN, PREVIOUS_LOAN, "index", "level_0")
+
 # The day offset that stands for "unknown", "not yet" or "never".
 PLACEHOLDER_DAY = 365243
 

@@ -1,6 +1,6 @@
 import pytest
 
-from loanlens.sources.inputs import CSV_OPTIONS, Inputs, read_table
+from loanlens.sources.inputs import CSV_OPTIONS, CsvDialect, Inputs, read_table
 from tests.support import assert_rows, plan_of, sample_dir
 
 
@@ -40,6 +40,22 @@ def test_a_csv_copy_reads_back_as_the_table(spark, odd_dir, tmp_path, name):
     assert sorted(copy.collect()) == sorted(original.collect())
 
 
+def test_quoted_line_breaks_and_categories_named_like_missing_values_read_back(spark, table, tmp_path):
+    rows = [(1, -1, 'two\n"lines"'), (2, None, "NA"), (3, 0, None)]
+    reports = table(rows, "sk_id_bureau bigint, months_balance int, status string")
+    reports.write.options(**CSV_OPTIONS).csv(f"{tmp_path}/bureau_balance.csv")
+    inputs = Inputs(spark, str(tmp_path), csv=CsvDialect(line_breaks=True, verbatim_text=True))
+    assert_rows(inputs.read("bureau_balance"), rows)
+    [parsed] = inputs.read("bureau_balance").inputFiles()
+    assert parsed.endswith(".parquet") and inputs.read("bureau_balance").inputFiles() == [parsed]
+
+
+def test_a_condition_on_a_double_reaches_the_scan_and_still_leaves_nan_out(spark, odd_dir):
+    pushed = read_table(spark, odd_dir, "bureau", where="amt_credit_sum > 5")
+    assert "GreaterThan(amt_credit_sum,5.0)" in plan_of(pushed)
+    assert_rows(pushed, read_table(spark, odd_dir, "bureau").where("amt_credit_sum > 5").collect())
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bureau.csv"):
         read_table(spark, str(tmp_path), "bureau")
