@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from loanlens.functions.quoting import quoted
-from loanlens.operators.columns import has_key
-from loanlens.operators.skew import HOT_GROUP_SETTING, Route, route_by_group_size
+from loanlens.operators.columns import has_key, project
+from loanlens.operators.skew import route_by_group_size
 
 _RESULTS_PER_BATCH = 10_000
 
@@ -22,13 +22,13 @@ def apply_to_groups(
     keys: Sequence[str],
     features: Callable[[pd.DataFrame], Mapping[str, Any]],
     schema: str | StructType,
-    hot_groups: Route | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per group: its keys, and the columns of ``schema`` as ``features`` returns them.
 
     ``features`` gets all rows of a group at once, in no particular order; what it leaves out is null.
-    Groups too large for that go to ``hot_groups``, which must compute the same columns with DataFrame
-    operations. Without it, such a group is an error up front rather than a lost executor later.
+    So the largest group must fit in a Python worker twice over. Name the ``columns`` that the code reads
+    besides the keys, and only those are sent. Hot groups get tasks of their own.
 
     Groups are cut from large sorted batches. Sending each to Python on its own, as ``applyInPandas``
     does, costs far more than the work on a group of a few dozen rows.
@@ -42,14 +42,18 @@ def apply_to_groups(
         while batch := list(islice(results, _RESULTS_PER_BATCH)):
             yield pd.DataFrame(batch, columns=output.names, dtype=object)
 
-    def in_pandas(small: DataFrame) -> DataFrame:
-        names = [quoted(key) for key in keys]
-        return small.repartition(*names).sortWithinPartitions(*names).mapInPandas(feature_rows, output)
+    names = [quoted(key) for key in keys]
 
-    def refuse(_: DataFrame) -> DataFrame:
-        raise ValueError(f"A group by {keys} is too large for one task: pass hot_groups or raise {HOT_GROUP_SETTING}")
+    def in_pandas(dealt: DataFrame) -> DataFrame:
+        return dealt.sortWithinPartitions(*names).mapInPandas(feature_rows, output)
 
-    return route_by_group_size(rows.where(has_key(keys)), keys, in_pandas, hot_groups or refuse)
+    def kept_apart(hot: DataFrame) -> DataFrame:
+        # Ranges, unlike hashes, never put two groups in one task while another task is free.
+        n_tasks = int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return in_pandas(hot.repartitionByRange(n_tasks, *names))
+
+    needed = (rows if columns is None else project(rows, [*keys, *columns])).where(has_key(keys))
+    return route_by_group_size(needed, keys, lambda small: in_pandas(small.repartition(*names)), kept_apart)
 
 
 def _groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:

@@ -4,11 +4,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.functions.aggregates import first_minus_last
-from loanlens.operators.columns import derive, project
 from loanlens.operators.grouped import apply_to_groups
-from loanlens.operators.recipes import Measure, in_slice, summarize
-from loanlens.operators.sequences import history_trends, latest_row
+from loanlens.operators.sequences import latest_row
 from loanlens.plans.cards.features import SNAPSHOTS
 from loanlens.sources.inputs import read_table
 from loanlens.sources.schemas import LOAN_KEYS
@@ -25,8 +22,8 @@ def latest_card_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the course of each card's balance with plain pandas code, as a pattern for custom features."""
-    balances = project(read_table(spark, data_dir, SNAPSHOTS), [*LOAN_KEYS, *_BALANCE_ORDER])
-    return apply_to_groups(balances, LOAN_KEYS, balance_course, _COURSE_SCHEMA, hot_groups=_course_of_hot_cards)
+    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+    return apply_to_groups(snapshots, LOAN_KEYS, balance_course, _COURSE_SCHEMA, columns=_BALANCE_ORDER)
 
 
 def balance_course(card: pd.DataFrame) -> dict[str, float]:
@@ -43,13 +40,3 @@ def balance_course(card: pd.DataFrame) -> dict[str, float]:
         "balance_change": series[0] - series[-1],
         "balance_trend": offsets @ (series - series[0]) / (offsets @ offsets) if len(series) > 1 else 0.0,
     }
-
-
-def _course_of_hot_cards(snapshots: DataFrame) -> DataFrame:
-    """The features of ``balance_course`` for cards with too many rows for one task."""
-    dated = derive(snapshots, {"amt_balance": in_slice("amt_balance", "months_balance IS NOT NULL")})
-    levels = [Measure("n_months", "amt_balance", "count"), Measure("balance_median", "amt_balance", "median")]
-    change = {"balance_change": first_minus_last("amt_balance", _BALANCE_ORDER)}
-    trends = history_trends(dated.where("amt_balance IS NOT NULL"), LOAN_KEYS, _BALANCE_ORDER, ["amt_balance"])
-    slopes = project(trends, LOAN_KEYS, {"balance_trend": "amt_balance_trend"})
-    return summarize(dated, LOAN_KEYS, levels, extra=change).join(slopes, list(LOAN_KEYS), "left")
