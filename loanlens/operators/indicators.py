@@ -12,8 +12,9 @@ from loanlens.functions.quoting import literal, quoted
 from loanlens.functions.scalars import flag
 from loanlens.operators.columns import aggregate, derive, has_key, melt, project
 
-# Each category becomes a column, so a larger vocabulary is a mistake, such as encoding an id.
-MAX_INDICATORS = 10_000
+# Each category becomes a column, so a very large vocabulary is usually a mistake, such as encoding an id.
+MAX_INDICATORS_SETTING = "spark.loanlens.maxIndicators"
+DEFAULT_MAX_INDICATORS = 10_000
 
 _MAX_LABEL_LENGTH = 48
 _NULL_LABEL = "nan"
@@ -60,16 +61,22 @@ def category_shares(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 
 def fit_indicators(
-    rows: DataFrame, columns: Sequence[str], declared: Categories | None = None, for_null: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    declared: Categories | None = None,
+    for_null: bool = True,
+    limit: int | None = None,
 ) -> list[Indicator]:
     """Per column, an indicator for each found or declared category in code point order, then one for null.
 
     Categories that would share a name, such as ``Alone`` and ``ALONE``, get a digest of their exact text
-    appended. Declared categories and null always keep the plain name.
+    appended. Declared categories and null always keep the plain name. More than ``limit`` categories, by default
+    the session's ``MAX_INDICATORS_SETTING``, are an error; none is ever left out.
     """
-    found = category_counts(rows, columns).drop("n_rows").limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{list(columns)} hold over {MAX_INDICATORS} categories; use codes or category_shares")
+    limit = limit or int(rows.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+    found = category_counts(rows, columns).drop("n_rows").limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"{list(columns)} hold over {limit} categories; raise {MAX_INDICATORS_SETTING} or use codes")
     known = {(column, category) for column, categories in (declared or {}).items() for category in categories}
     vocabulary = sorted(known.union(map(tuple, found)))
     pairs = []

@@ -3,7 +3,7 @@ import pytest
 from loanlens.operators import codes, indicators
 from loanlens.operators.codes import encode, fit_code_book
 from loanlens.operators.indicators import category_shares, fit_indicators, one_hot
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 LOOKALIKES = ["Alone", "ALONE", "Alone ", "nan", "it's", "${x}", "渔业", "артель", "", "x" * 2000, "x" * 2001]
 
@@ -25,10 +25,12 @@ def test_declared_categories_keep_their_name_and_exist_without_rows(table):
     assert_rows(one_hot(rows, fitted), [(1, 0, 0, 1), (2, 0, 0, 0)])
 
 
-def test_a_vocabulary_too_large_for_columns_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(indicators, "MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="categories"):
-        fit_indicators(spark.range(6).selectExpr("STRING(id) AS c"), ["c"])
+def test_a_vocabulary_too_large_for_columns_is_refused_unless_the_limit_is_raised(spark):
+    rows = spark.range(6).selectExpr("STRING(id) AS c")
+    with settings(spark, {indicators.MAX_INDICATORS_SETTING: 5}):
+        with pytest.raises(ValueError, match="categories"):
+            fit_indicators(rows, ["c"])
+        assert len(fit_indicators(rows, ["c"], limit=6)) == 7
 
 
 def test_shares_count_missing_categories_in_the_total(table):
