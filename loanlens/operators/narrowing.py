@@ -1,12 +1,12 @@
 """Store numbers in the smallest types that lose nothing, and read them back in their original types."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructField, StructType
 
 from loanlens.functions.quoting import array_of, literal, quoted
-from loanlens.operators.columns import aggregate, derive, project
+from loanlens.operators.columns import aliased, project
 from loanlens.runtime import checkpoint
 
 _TYPES = {
@@ -23,47 +23,31 @@ _WIDE_TYPES = ("int", "bigint", "double")
 # The column metadata that remembers a narrowed column's type; Parquet files keep it.
 _ORIGINAL_TYPE = "original_type"
 
-_NARROW_TYPE = " ".join(
-    [
-        "CASE WHEN min_value IS NULL THEN wide_type",
-        "WHEN wide_type = 'double' THEN IF(fits_float, 'float', 'double')",
-        *(
-            f"WHEN min_value > {-(2 ** (bits - 1))} AND max_value < {2 ** (bits - 1) - 1} THEN '{name}'"
-            for name, bits in _INTEGER_BITS.items()
-        ),
-        "ELSE 'bigint' END",
-    ]
-)
+_PROFILE = "struct<column_name string, n_missing bigint, min_value double, max_value double, narrow_type string>"
 
 
 def profile_numbers(rows: DataFrame) -> DataFrame:
-    """For each int, bigint and double column: its nulls, extremes and ``narrow_type``, from one scan.
-
-    An integer type must strictly contain both extremes; ``float`` must hold every value exactly.
-    """
-    types = {name: kind for name, kind in rows.dtypes if kind in _WIDE_TYPES}
-    cells = rows.selectExpr(f"posexplode({array_of(map(quoted, types), 'DOUBLE')}) AS (id, value)")
-    measured = {
-        "n_missing": "count_if(value IS NULL)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "fits_float": "bool_and(DOUBLE(FLOAT(value)) = value)",
-    }
-    columns = derive(
-        rows.sparkSession.range(len(types), numPartitions=1),
-        {"column_name": _item_by_id(list(types)), "wide_type": _item_by_id(list(types.values()))},
-    )
-    profile = columns.join(aggregate(cells, ["id"], measured), "id", "left")
-    profile = derive(profile, {"n_missing": "coalesce(n_missing, 0)", "narrow_type": _NARROW_TYPE})
-    return project(profile, ["column_name", "n_missing", "min_value", "max_value", "narrow_type"])
-
-
-def narrow(rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Cast each column to its narrow type. Without a ``profile``, the rows are computed once and profiled."""
-    if profile is None:
+    """For each int, bigint and double column: its nulls, extremes and ``narrow_type``, from one aggregation."""
+
+    def profile(name: str, narrow_type: str) -> str:
+        column = quoted(name)
+        return f"struct({literal(name)}, count(*) - count({column}), min({column}), max({column}), {narrow_type})"
+
+    profiles = array_of((profile(*column) for column in _type_choices(rows).items()), _PROFILE)
+    return rows.selectExpr(f"{profiles} AS profiles").selectExpr("inline(profiles)")
+
+
+def smallest_types(rows: DataFrame) -> dict[str, str]:
+    """The narrow type of each int, bigint and double column, from one aggregation."""
+    choices = _type_choices(rows)
+    return rows.selectExpr(*aliased(choices)).first().asDict() if choices else {}
+
+
+def narrow(rows: DataFrame, narrow_types: Mapping[str, str] | None = None) -> DataFrame:
+    """Cast each column to its narrow type. If those are not given, the rows are computed once and measured."""
+    if narrow_types is None:
         rows = checkpoint(rows)
-        profile = profile_numbers(rows)
-    narrow_types = dict(project(profile, ["column_name", "narrow_type"]).collect())
+        narrow_types = smallest_types(rows)
 
     def narrowed(field: StructField) -> StructField:
         metadata = {_ORIGINAL_TYPE: field.dataType.simpleString()}
@@ -72,6 +56,11 @@ def narrow(rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     return rows.to(StructType([narrowed(field) if field.name in narrow_types else field for field in rows.schema]))
 
 
+def narrowed_types(rows: DataFrame) -> dict[str, str]:
+    """The types that ``narrow`` has given to the columns of these rows."""
+    return {field.name: field.dataType.simpleString() for field in rows.schema if _ORIGINAL_TYPE in field.metadata}
+
+
 def widen(rows: DataFrame) -> DataFrame:
     """Undo ``narrow``, so that arithmetic on a saved table gives what it gives on a fresh one."""
     originals = {f.name: f.metadata[_ORIGINAL_TYPE] for f in rows.schema if _ORIGINAL_TYPE in f.metadata}
@@ -81,5 +70,16 @@ def widen(rows: DataFrame) -> DataFrame:
     return project(rows, [], {name: casts.get(name, quoted(name)) for name in rows.columns})
 
 
-def _item_by_id(items: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, items))})[id]"
+def _type_choices(rows: DataFrame) -> dict[str, str]:
+    """Aggregates that name the types. One for integers must strictly contain both extremes, and float every value."""
+
+    def choice(column: str, kind: str) -> str:
+        if kind == "double":
+            return f"IF(bool_and(DOUBLE(FLOAT({column})) = {column}), 'float', 'double')"
+        ranges = (
+            f"WHEN min({column}) > {-(2 ** (bits - 1))} AND max({column}) < {2 ** (bits - 1) - 1} THEN '{name}'"
+            for name, bits in _INTEGER_BITS.items()
+        )
+        return f"CASE WHEN min({column}) IS NULL THEN '{kind}' {' '.join(ranges)} ELSE 'bigint' END"
+
+    return {name: choice(quoted(name), kind) for name, kind in rows.dtypes if kind in _WIDE_TYPES}

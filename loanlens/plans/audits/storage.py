@@ -23,7 +23,7 @@ def narrow_types(
     def save_narrowed(table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         profile = checkpoint(profile_numbers(rows))
-        outputs.table(table).replace(narrow(rows, profile))
+        outputs.table(table).replace(narrow(rows, dict(profile.select("column_name", "narrow_type").collect())))
         return profile.selectExpr(f"{literal(table)} AS table_name", "*")
 
     return stack(concurrently(spark, save_narrowed, tables))
