@@ -1,14 +1,15 @@
 """Joins that add columns to a table and keep its rows, however its keys are distributed."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.quoting import name_list, quoted
-from loanlens.operators.columns import project, text_columns
+from loanlens.functions.quoting import literal, name_list, quoted
+from loanlens.operators.columns import aggregate, project, text_columns
+from loanlens.operators.ordering import RANGE
 from loanlens.operators.skew import SALT, copy_out, deal_out, hot_keys
 from loanlens.runtime import checkpoint
 
@@ -16,6 +17,7 @@ BROADCAST_SETTING = "spark.loanlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_PUSHED_RANGES = 32
 
 # Up to this width Spark fuses a chain of joins into one generated function.
 _MAX_UNPACKED_COLUMNS = 100
@@ -66,6 +68,18 @@ def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return Lookup(marked, keys).join_onto(rows).where("_wanted").drop("_wanted")
 
 
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts tables to the integer keys in ``wanted``, without shuffling them if those are few.
+
+    A few ranges around the keys reach the scan, so files that are sorted by the key are mostly skipped.
+    """
+    marked = Lookup(project(wanted, [key], {"_wanted": "true"}).dropna().distinct(), [key])
+    ranged = marked.table.repartitionByRange(_PUSHED_RANGES, quoted(key)).withColumn(RANGE, F.spark_partition_id())
+    ends = aggregate(ranged, [RANGE], {"low": f"min({quoted(key)})", "high": f"max({quoted(key)})"}).collect()
+    in_range = " OR ".join(f"{quoted(key)} BETWEEN {literal(low)} AND {literal(high)}" for _, low, high in sorted(ends))
+    return lambda rows: marked.join_onto(rows.where(in_range or "false")).where("_wanted").drop("_wanted")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     text_bytes = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(table)]
     row_bytes = " + ".join([str(_BYTES_PER_FIELD * (len(table.columns) + 1)), *text_bytes])

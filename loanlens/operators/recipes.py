@@ -78,9 +78,15 @@ def summarize(
     combinable = {measure.name: _combinable(measure) for measure in wanted if measure not in ordered + distinct}
     # The row count keeps the grouping valid when nothing else is combinable; unused, it is pruned.
     aggregates = {**combinable, **(extra or {}), "_rows": "count(*)"}
-    summary = _with_order_statistics(rows, keys, aggregates, ordered) if ordered else aggregate(rows, keys, aggregates)
-    for measure in distinct:
-        summary = summary.join(_distinct_count(rows, keys, measure), list(keys), "left")
+    if ordered and distinct:
+        counts = _with_distinct_counts(rows, keys, {}, distinct)
+        summary = _with_order_statistics(rows, keys, aggregates, ordered).join(counts, list(keys))
+    elif ordered:
+        summary = _with_order_statistics(rows, keys, aggregates, ordered)
+    elif distinct:
+        summary = _with_distinct_counts(rows, keys, aggregates, distinct)
+    else:
+        summary = aggregate(rows, keys, aggregates)
     return project(summary, [*keys, *(measure.name for measure in wanted), *(extra or {})])
 
 
@@ -115,15 +121,30 @@ def _has_gap(measure: Measure) -> str:
     return f"bool_or({in_slice(f'{measure.value} IS NULL', measure.where)})"
 
 
-def _distinct_count(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """Grouped apart, because Spark would otherwise keep all other partial results per distinct value."""
-    rows = rows.where(measure.where or "true")
-    if not isinstance(rows.schema[measure.value].dataType, IntegralType):
-        return aggregate(rows, keys, {measure.name: statistic("nunique", measure.value)})
-    # Integers are marked in 64-bit words, so a run of neighbouring values crosses the shuffle as one row.
-    marks = {"_word": f"shiftright({measure.value}, 6)", "_bit": f"shiftleft(1L, INT({measure.value} & 63))"}
-    words = aggregate(project(rows, keys, marks), [*keys, "_word"], {"_values": "bit_count(bit_or(_bit))"})
-    return aggregate(words, keys, {measure.name: statistic("sum", "_values")})
+def _with_distinct_counts(
+    rows: DataFrame, keys: Sequence[str], combinable: Definitions, distinct: Sequence[Measure]
+) -> DataFrame:
+    """Group one scan in several ways: copy 0 of a row by its key, and a copy per count by that value as well.
+
+    Spark's own plan would keep the partial results of all other aggregates for every distinct value. In the
+    copies they stay null, and so cost next to nothing in the shuffle.
+    """
+    marks, parts, counts = {}, {}, {}
+    for copy, measure in enumerate(distinct, 1):
+        counted, value = f"_counted_{copy}", f"IF(_counted_{copy}, {measure.value}, NULL)"
+        marks[counted] = f"_copy = {copy} AND {measure.where or 'true'}"
+        if isinstance(rows.schema[measure.value].dataType, IntegralType):
+            # Integers are marked in 64-bit words, so a run of neighbouring values crosses the shuffle as one row.
+            parts |= {f"_word_{copy}": f"shiftright({value}, 6)", f"_bit_{copy}": f"shiftleft(1L, INT({value} & 63))"}
+        else:
+            parts |= {f"_word_{copy}": value, f"_bit_{copy}": f"INT({value} IS NOT NULL)"}
+        counts[measure.name] = unless_empty(f"coalesce(bit_count(bit_or(_bit_{copy})), 0)", counted)
+    blanked = {name: in_slice(quoted(name), "_copy = 0") for name in rows.columns if name not in keys}
+    copies = derive(rows, {"_copy": f"explode(sequence(0, {len(distinct)}))"}, marks, parts | blanked)
+    words = [name for name in parts if name.startswith("_word")]
+    grouped = aggregate(copies, [*keys, "_copy", *words], {**combinable, **counts})
+    picked = {name: f"any_value({in_slice(quoted(name), '_copy = 0')}, true)" for name in combinable}
+    return aggregate(grouped, keys, picked | {name: f"sum({quoted(name)})" for name in counts})
 
 
 def _with_order_statistics(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.quoting import literal, quoted
+from loanlens.functions.quoting import literal, name_list, quoted
 from loanlens.operators.columns import aggregate, derive, project
 
 HOT_GROUP_SETTING = "spark.loanlens.hotGroupRows"
@@ -25,8 +25,10 @@ _SAMPLED_AT_THRESHOLD = 100
 # A hot group is cut into more parts than it fills tasks, so that parts which hash to one task do little harm.
 _SALTS_PER_TASK = 16
 _MAX_SALTS = 10_000
+_HASHED_COLUMNS = 4
 
 SALT = "_salt"
+_SALT_COUNT = f"least(coalesce(_tasks * {_SALTS_PER_TASK}, 1), {_MAX_SALTS})"
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -72,23 +74,27 @@ def route_by_group_size(rows: DataFrame, keys: Sequence[str], small: Route, any_
 def deal_out(rows: DataFrame, hot: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Add a ``SALT`` that splits each hot group into parts according to its size; it is 0 in other groups.
 
-    It is taken from the partition number, which parts even identical rows and is the same on a retry.
+    A few of a row's other values split a group that lies in one partition, and the partition number parts
+    even identical rows. Both are the same on a retry.
     """
-    return _salted(rows, hot, keys, "spark_partition_id() % {salts}")
+    others = [name for name, kind in rows.dtypes if name not in keys and "map<" not in kind][:_HASHED_COLUMNS]
+    mixed = f"xxhash64(spark_partition_id(), {name_list([*keys, *others])})"
+    return _salted(rows, hot, keys, f"pmod({mixed}, {_SALT_COUNT})")
 
 
 def copy_out(rows: DataFrame, hot: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Repeat each row with every ``SALT`` that ``deal_out`` can give to its key."""
-    return _salted(rows, hot, keys, "explode(sequence(0L, {salts} - 1))")
+    return _salted(rows, hot, keys, f"explode(sequence(0L, {_SALT_COUNT} - 1))")
 
 
-def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
     """Shuffle each small group into one task, and deal each hot group out among several.
 
     This pays before an aggregation whose partial results are far wider than its rows. Scattered small
-    groups would otherwise send about one such result per row through the shuffle.
+    groups would otherwise send about one such result per row through the shuffle. ``key_source`` is a table
+    with the same keys that is cheaper to sample, such as the raw input.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if key_source is None else key_source, keys)
     if hot.num_rows == 0:
         return rows.repartition(*map(quoted, keys))
     return deal_out(rows, hot, keys).repartition(*map(quoted, keys), SALT).drop(SALT)
@@ -96,5 +102,4 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _salted(rows: DataFrame, hot: pa.Table, keys: Sequence[str], salt: str) -> DataFrame:
     marked = join_with_null_keys(rows, F.broadcast(rows.sparkSession.createDataFrame(hot)), keys, "left")
-    salts = f"least(coalesce(_tasks * {_SALTS_PER_TASK}, 1), {_MAX_SALTS})"
-    return derive(marked, {SALT: salt.format(salts=salts)}).drop("_tasks")
+    return derive(marked, {SALT: salt}).drop("_tasks")

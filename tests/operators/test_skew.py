@@ -58,6 +58,11 @@ def test_clustering_keeps_small_groups_together_and_splits_hot_ones(skewed):
     assert largest_task_share(result) < 0.25
 
 
+def test_a_hot_key_in_one_input_partition_gets_several_salts(spark):
+    rows = spark.range(500_000, numPartitions=1).selectExpr("1 AS key", "id")
+    assert skew.deal_out(rows, skew.hot_keys(rows, ["key"]), ["key"]).select(skew.SALT).distinct().count() > 50
+
+
 def test_a_small_lookup_is_broadcast_but_long_texts_count_towards_its_size(spark, table):
     with settings(spark, {BROADCAST_SETTING: 1000}):
         assert not Lookup(table([("x" * 2000, 1)], "key string, n int"), ["key"]).fits_broadcast
