@@ -4,28 +4,32 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.functions.quoting import array_of, quoted
-from loanlens.operators.columns import aggregate, has_key, melt, numeric_columns, project
-from loanlens.operators.sequences import top_rows
+from loanlens.operators.columns import has_key, melt, numeric_columns, project
 
-# The number of candidate split points per predictor, and so also the most categories that one can have.
-MAX_BINS = 32
-
-# Rarer categories share one slot, since a tree would only memorise their few labels.
-MIN_CATEGORY_ROWS = 200
+FEATURES = "_features"
 
 # MLlib takes only finite numbers. Missing values lie below all others, where one split can isolate them.
 _FINITE = "x -> IF(x IS NULL OR isnan(x), -3E38F, least(greatest(x, -1E37F), 1E37F))"
 
 
 class Predictor(NamedTuple):
-    """A model input. For a category column, ``codes`` lists the codes with a slot of their own, from slot 1."""
+    """A model input. A category column has a slot for each of its ``codes``, and slot 0 for null and unseen ones.
+
+    At a split, MLlib sends the slots that it had no rows of down the riskier side.
+    """
 
     name: str
     codes: Sequence[int] | None = None
 
+    @property
+    def n_slots(self) -> int:
+        return len(self.codes or ()) + 1
+
     @property
     def sql(self) -> str:
         column = quoted(self.name)
@@ -38,15 +42,16 @@ class Predictor(NamedTuple):
 
 @dataclass(frozen=True)
 class Design:
-    """The roles of a feature table's columns. All but the id and the label are predictors."""
+    """The roles of a feature table's columns. All but the id, the label and the ``ignored`` ones are predictors."""
 
     id_column: str
     label: str
     categories: Collection[str] = ()
+    ignored: Collection[str] = ()
 
     def predictor_names(self, table: DataFrame) -> list[str]:
         """The predictors in the order of their names, so that the table's column order does not matter."""
-        names = sorted(set(table.columns) - {self.id_column, self.label}, key=str.lower)
+        names = sorted(set(table.columns) - {self.id_column, self.label, *self.ignored}, key=str.lower)
         if other := sorted(set(names) - set(numeric_columns(table))):
             raise ValueError(f"Predictors must be numeric; encode or drop {other}")
         return names
@@ -57,16 +62,14 @@ class Design:
         return project(table, [self.id_column, self.label], {"predictors": predictors})
 
     def fit_predictors(self, table: DataFrame) -> list[Predictor]:
-        """The predictors, with the most frequent codes of each category column among the labelled rows."""
+        """The predictors, with every code that each category column has among the labelled rows."""
         names = self.predictor_names(table)
         codes = {name: [] for name in names if name in self.categories}
         if codes:
             cells = melt(table.where(has_key([self.label])), [], list(codes), "code", "BIGINT")
-            counts = aggregate(cells.where("code IS NOT NULL"), ["column_name", "code"], {"n_rows": "count(*)"})
-            common = counts.where(f"n_rows >= {MIN_CATEGORY_ROWS}")
-            for row in top_rows(common, ["column_name"], ["n_rows", "code"], MAX_BINS - 1).collect():
-                codes[row.column_name].append(row.code)
-        return [Predictor(name, sorted(codes[name]) if name in codes else None) for name in names]
+            for name, code in sorted(cells.dropna().distinct().collect()):
+                codes[name].append(code)
+        return [Predictor(name, codes.get(name)) for name in names]
 
 
 def feature_array(predictors: Sequence[Predictor]) -> str:
@@ -74,7 +77,8 @@ def feature_array(predictors: Sequence[Predictor]) -> str:
     return f"transform({array_of((predictor.sql for predictor in predictors), 'FLOAT')}, {_FINITE})"
 
 
-def vector_metadata(predictors: Sequence[Predictor]) -> dict:
-    """The column metadata that tells MLlib which inputs are unordered categories."""
-    nominal = [{"idx": index, "num_vals": len(p.codes) + 1} for index, p in enumerate(predictors) if p.codes]
-    return {"ml_attr": {"num_attrs": len(predictors), "attrs": {"nominal": nominal} if nominal else {}}}
+def feature_vector(inputs: str, predictors: Sequence[Predictor]) -> Column:
+    """An array of model inputs as the vector ``FEATURES``, whose metadata marks the unordered categories."""
+    nominal = [{"idx": index, "num_vals": p.n_slots} for index, p in enumerate(predictors) if p.codes]
+    attributes = {"num_attrs": len(predictors), "attrs": {"nominal": nominal} if nominal else {}}
+    return array_to_vector(F.expr(inputs)).alias(FEATURES, metadata={"ml_attr": attributes})

@@ -6,7 +6,7 @@ from loanlens.modeling.params import BoostingParams
 from loanlens.modeling.validation import CrossValidation, cross_validate
 from loanlens.operators.columns import derive
 from loanlens.plans.applications.features import build_application_features
-from loanlens.plans.scoring.schedules import DEFAULT_RISK, MEDIUM_SCHEDULE, SHORT_SCHEDULE
+from loanlens.plans.scoring.schedules import APPLICATION_SCHEDULE, DEFAULT_RISK
 from loanlens.runtime import checkpoint
 from loanlens.sources.inputs import Inputs
 from loanlens.sources.outputs import Outputs
@@ -20,7 +20,7 @@ def _validated(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = SHORT_SCHEDULE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = APPLICATION_SCHEDULE
 ) -> DataFrame:
     """Rank the predictors by the gain of their tree splits, averaged over folds, and export the list."""
     result = _validated(spark, data_dir, output_dir, params)
@@ -30,7 +30,7 @@ def feature_importance(
 
 
 def fold_auc_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = SHORT_SCHEDULE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = APPLICATION_SCHEDULE
 ) -> DataFrame:
     """Report the AUC of each held-out fold and, as fold 0, of all out-of-fold predictions, which are exported."""
     result = _validated(spark, data_dir, output_dir, params)
@@ -39,14 +39,14 @@ def fold_auc_report(
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = SHORT_SCHEDULE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = APPLICATION_SCHEDULE
 ) -> DataFrame:
     """Show training and held-out AUC after every boosting round of every fold, to see where overfitting begins."""
     return _validated(spark, data_dir, output_dir, params, track_training=True).curve.drop("is_best")
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = MEDIUM_SCHEDULE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = APPLICATION_SCHEDULE
 ) -> DataFrame:
     """Boost until held-out AUC stops rising or the budget ends, and find the round that each model is cut back to."""
     return _validated(spark, data_dir, output_dir, params).stopping_report()

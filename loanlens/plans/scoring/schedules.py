@@ -1,32 +1,17 @@
 """What the default models predict, and for how long they are trained."""
 
-from dataclasses import replace
-
 from loanlens.modeling.design import Design
 from loanlens.modeling.params import BoostingParams
 from loanlens.plans.applications.features import CATEGORY_COLUMNS
-from loanlens.sources.schemas import APPLICANT, LABEL
+from loanlens.sources.schemas import APPLICANT, LABEL, STRAY_IDS
 
-DEFAULT_RISK = Design(APPLICANT, LABEL, CATEGORY_COLUMNS)
+DEFAULT_RISK = Design(APPLICANT, LABEL, CATEGORY_COLUMNS, ignored=STRAY_IDS)
 
-# The production schedule: up to 10,000 small steps, ended by early stopping.
+# For the wide table: up to 10,000 small steps, ended by early stopping.
 FULL_SCHEDULE = BoostingParams()
 
-# A few larger steps of shallow trees, for reports and first looks that should not take hours.
-SHORT_SCHEDULE = BoostingParams(
-    round_budget=20,
-    learning_rate=0.05,
-    step_size=0.5,
-    boosting_type="gbdt",
-    max_depth=4,
-    min_child_samples=40,
-    colsample_bytree=0.25,
-    subsample=0.5,
-)
-
-# Long enough for the patience of 100 boosting rounds to run out.
-MEDIUM_SCHEDULE = replace(SHORT_SCHEDULE, round_budget=250, learning_rate=0.02, step_size=1.0)
+# The application features alone hold few interactions, which larger steps of shallower trees find as well.
+APPLICATION_SCHEDULE = BoostingParams(round_budget=1000, learning_rate=0.05, max_depth=3, subsample=0.8)
 
-# A short schedule for a search, which chooses all other parameters itself.
-SHORT_SEARCH = BoostingParams(round_budget=10, step_size=0.5)
-SHORT_SEARCH_TRIALS = 6
+# For a search on the application features, which chooses all other parameters itself.
+SEARCH_SCHEDULE = BoostingParams(round_budget=120)

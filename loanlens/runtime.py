@@ -20,7 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Boosting checkpoints its state at every step; Spark drops the files of steps that are over.
+    # Lets Spark drop the files of checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature build generates several hundred classes; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
