@@ -7,17 +7,17 @@ from loanlens.modeling.params import BoostingParams
 from loanlens.modeling.validation import cross_validate
 from loanlens.operators.codes import encode, fit_code_book
 from loanlens.operators.columns import derive, project
-from loanlens.operators.joins import join_features
+from loanlens.operators.joins import join_features, key_filter
 from loanlens.operators.recipes import measures, summarize
 from loanlens.plans.applications.features import CATEGORY_COLUMNS, own_features
 from loanlens.plans.bureau.features import DEBT_RATIOS
 from loanlens.plans.combined.comparisons import COMPARISONS
-from loanlens.plans.scoring.schedules import DEFAULT_RISK, FULL_SCHEDULE
+from loanlens.plans.scoring.schedules import APPLICATION_SCHEDULE, DEFAULT_RISK
 from loanlens.runtime import checkpoint
 from loanlens.sources.inputs import read_arrivals, read_table
 from loanlens.sources.outputs import Outputs
 from loanlens.sources.schemas import APPLICANT, SCHEMAS
-from loanlens.streaming.sinks import Pace, append_rows
+from loanlens.streaming.sinks import Pace, append_batches, append_rows
 
 CODE_BOOK_TABLE = "model_code_book"
 
@@ -38,19 +38,25 @@ def stream_application_enrichment(
 ) -> DataFrame:
     """Append each valid new application with its history features and the ratios against them.
 
-    The first run saves those features from the histories in ``data_dir``; later runs reuse them.
+    The first run saves those features from the histories in ``data_dir``; later runs reuse them. They are
+    sorted by applicant, and a batch cuts them to its own applicants before it joins them.
     """
     outputs = Outputs(spark, output_dir)
     histories = []
     for name, wanted in HISTORY_MEASURES.items():
-        summary = outputs.table(f"{name}_summary")
+        summary = outputs.table(f"{name}_summary", sorted_by=APPLICANT)
         if not summary.exists():
             summary.replace(summarize(read_table(spark, data_dir, name), [APPLICANT], wanted))
-        histories.append(summary.read())
-    applications = own_features(read_arrivals(spark, arrivals_dir, "application_test", pace.files_per_batch))
+        histories.append(summary)
     ratios = {name: sql for name, sql in (DEBT_RATIOS | COMPARISONS).items() if name in ENRICHED_COLUMNS}
-    enriched = derive(join_features(applications, histories, APPLICANT), ratios)
-    return append_rows(project(enriched, [APPLICANT, *ENRICHED_COLUMNS]), outputs, "enriched_applications", pace)
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        own_keys = key_filter(batch, APPLICANT)
+        joined = join_features(own_features(batch), [summary.read(own_keys) for summary in histories], APPLICANT)
+        return project(derive(joined, ratios), [APPLICANT, *ENRICHED_COLUMNS])
+
+    applications = read_arrivals(spark, arrivals_dir, "application_test", pace.files_per_batch)
+    return append_batches(applications, outputs, "enriched_applications", pace, enrich)
 
 
 def train_application_models(applications: DataFrame, outputs: Outputs, params: BoostingParams) -> None:
@@ -74,7 +80,7 @@ def stream_application_scores(
     data_dir: str,
     output_dir: str,
     pace: Pace = Pace(),
-    params: BoostingParams = FULL_SCHEDULE,
+    params: BoostingParams = APPLICATION_SCHEDULE,
 ) -> DataFrame:
     """Append each valid new application's default probability, the mean of the fold models' predictions.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.columns import aggregate, derive, project
-from loanlens.operators.joins import semi_join
+from loanlens.operators.joins import key_filter
 from loanlens.operators.recipes import Measure, measures, summarize
 from loanlens.operators.sequences import latest_row
 from loanlens.plans.bureau.loans import IN_ARREARS, STATUS_INDICATORS
@@ -58,11 +58,14 @@ def stream_bureau_arrears(
     """Keep each applicant's arrears shares current as monthly reports on the bureau loans in ``data_dir`` arrive.
 
     The stream's state holds each loan's shares. A batch stores the loans it changed, and then averages anew
-    the stored loans of just their applicants.
+    the stored loans of just their applicants. The first run saves whose each loan is. Both tables are sorted
+    by the key that a batch looks up, and are cut to its keys before any join.
     """
     outputs = Outputs(spark, output_dir)
-    owners = project(read_table(spark, data_dir, "bureau"), [BUREAU_LOAN, APPLICANT])
-    loans = outputs.table("bureau_loan_arrears", [BUREAU_LOAN])
+    owners = outputs.table("bureau_loan_owners", sorted_by=BUREAU_LOAN)
+    if not owners.exists():
+        owners.replace(project(read_table(spark, data_dir, "bureau"), [BUREAU_LOAN, APPLICANT]))
+    loans = outputs.table("bureau_loan_arrears", [BUREAU_LOAN], sorted_by=APPLICANT)
     per_loan = [
         Measure("n_reports", "1", "size"),
         Measure("newest_month", "months_balance", "max"),
@@ -77,9 +80,10 @@ def stream_bureau_arrears(
 
     def changed_applicants(changed_loans: DataFrame) -> DataFrame:
         # Saved first, because a state store commits only if its output is read once and to the end.
-        owned = checkpoint(owners.join(checkpoint(changed_loans), BUREAU_LOAN))
+        changed = checkpoint(changed_loans)
+        owned = checkpoint(owners.read(key_filter(changed, BUREAU_LOAN)).join(changed, BUREAU_LOAN))
         loans.upsert(owned)
-        return aggregate(semi_join(loans.read(), owned, [APPLICANT]), [APPLICANT], per_applicant)
+        return aggregate(loans.read(key_filter(owned, APPLICANT)), [APPLICANT], per_applicant)
 
     reports = read_arrivals(spark, arrivals_dir, "bureau_balance", pace.files_per_batch)
     arrears = outputs.table("bureau_arrears", [APPLICANT])

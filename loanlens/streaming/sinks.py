@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanlens.runtime import local_table
+from loanlens.sources import files
 from loanlens.sources.outputs import Outputs, SavedTable
 
 
@@ -40,6 +41,26 @@ def append_rows(rows: DataFrame, outputs: Outputs, name: str, pace: Pace) -> Dat
     return outputs.spark.read.schema(rows.schema).parquet(path)
 
 
+def append_batches(
+    rows: DataFrame, outputs: Outputs, name: str, pace: Pace, to_rows: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append what ``to_rows`` makes of each batch to a table, and return it.
+
+    Every batch is a saved table under its number, so one that Spark replays is stored only if it was not finished.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        part = outputs.table(f"{name}/batch-{number:09d}")
+        if not part.exists():
+            part.replace(to_rows(batch))
+
+    spark, path = outputs.spark, outputs.path(name)
+    _run(rows.writeStream.foreachBatch(append), path, pace)
+    parts = (outputs.table(f"{name}/{part}") for part in files.list_names(spark, path))
+    folders = [folder for part in parts for folder in part.versions()]
+    return spark.read.parquet(*folders) if folders else to_rows(local_table(spark, [], rows.schema.toDDL()))
+
+
 def _run(writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{table_path}_checkpoint").trigger(**trigger).start()
