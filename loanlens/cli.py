@@ -7,9 +7,9 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from enum import EnumType
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,22 +21,27 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of the job packages whose first parameter is a session."""
+    """The batch and streaming jobs."""
+    listed = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(importlib.import_module(found.name) for package in listed for found in package)
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' own public functions whose first parameter is a session."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                first_parameter = next(iter(inspect.signature(function).parameters), None)
-                if function.__module__ == found.name and not name.startswith("_") and first_parameter == "spark":
-                    jobs[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            first_parameter = next(iter(inspect.signature(function).parameters), None)
+            if function.__module__ == module.__name__ and not name.startswith("_") and first_parameter == "spark":
+                jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job. Required parameters are positional, and settings objects become dotted options."""
     parser = argparse.ArgumentParser(prog="loanlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -69,8 +74,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Outputs(spark, options.output_dir).save(f"results/{options.job.__name__}", options.job(spark, **arguments))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanlens").setLevel(logging.INFO)
     with build_session() as spark:
