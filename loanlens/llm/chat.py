@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.texts import whole_text
 from loanlens.operators.skew import join_with_null_keys
 
 START = "start"
@@ -127,7 +126,7 @@ def format_chats(
     number all stay, ordered by role and text. No turns give no rows.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART)).alias("part")
-    rows = turns.select("conv_id", part, "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    rows = turns.select("conv_id", part, "turn", "role", "text").fillna("", ["role", "text"])
     parts = _in_order(rows, "turn", "role", "text")
     checked = join_with_null_keys(parts, _validate(_in_order(rows, "turn", "role"), template), ["conv_id", "part"])
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))

@@ -20,6 +20,7 @@ from loanlens.llm.topics import keyword_topic
 from loanlens.llm.vector_search import quantized, top_inner_products
 from loanlens.operators.joins import semi_join
 from loanlens.runtime import checkpoint
+from loanlens.sources.inputs import read_table
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -31,69 +32,64 @@ _EMBEDDING_SCALE = 1024
 _QUERY_STRIDE = 100
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences, and list each piece with a checksum of its ids."""
-    return training_pieces(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    pages = read(spark, data_dir, "pages")
+    pages = read_table(spark, data_dir, "pages")
     extracted = with_main_text(pages, infer_wrappers(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and tell whether it is kept and which rules it breaks."""
-    verdict = quality_verdict(F.col("text"), F.col("lang"))
-    return read(spark, data_dir, "documents").select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    verdict = quality_verdict(F.col("text"), F.col("lang")).alias("verdict")
+    return read_table(spark, data_dir, "documents").select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find, for each embedding whose id is a multiple of 100, the k others with the highest inner product."""
     vector = quantized(F.col("embedding"), _EMBEDDING_SCALE)
-    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % _QUERY_STRIDE == 0), vectors, k)
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much it resembles those labelled as of good quality and not toxic."""
-    documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    approved = read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    approved = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
     return cross_entropy_difference(documents, semi_join(documents, approved, ["doc_id"]))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's pieces under the unigram model with the scores of the 32,000-piece vocabulary."""
     vocabulary = UnigramVocabulary.from_sentencepiece(_vocabulary_file(tokenizer_dir, "piece_bpe_32k.model"))
-    return with_token_counts(read(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
+    return with_token_counts(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every conversation as segments with loss flags, and tell whether its turns are in a valid order."""
-    return format_chats(read(spark, data_dir, "conversations"))
+    return format_chats(read_table(spark, data_dir, "conversations"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability in the balanced mixture, and tell whether it is sampled."""
-    described = with_mixture_columns(read(spark, data_dir, "documents"))
+    described = with_mixture_columns(read_table(spark, data_dir, "documents"))
     return mix(checkpoint(described.select("doc_id", "source", "lang", "topic", "n_tokens")), BALANCED_MIXTURE)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    components = near_duplicate_components(read(spark, data_dir, "documents"))
+    components = near_duplicate_components(read_table(spark, data_dir, "documents"))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that occurred earlier, and those lines' numbers."""
-    return delete_repeated_runs(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -49,9 +49,8 @@ def delete_repeated_runs(documents: DataFrame, min_run: RunLength = RunLength())
     hash, and repeated rows are one document and get the same result. No documents give no rows.
     """
     spark = documents.sparkSession
-    positions = documents.select(
-        document_key().alias("document"), F.explode(let(_lines(), lambda lines: _winnow(lines, min_run))).alias("around")
-    )
+    selected = let(_lines(), lambda lines: _winnow(lines, min_run))
+    positions = documents.select(document_key().alias("document"), F.explode(selected).alias("around"))
     with scratch_folder(spark) as folder:
         positions.withColumn("fingerprint", F.col("around")[min_run.lines - 1]["hash"]).write.parquet(folder)
         deletions = checkpoint(_later_runs(_shared(spark.read.parquet(folder)), min_run))
@@ -82,7 +81,8 @@ def _winnow(lines: Column, min_run: RunLength) -> Column:
         run = [F.get(lines, start + step) for step in range(min_run.lines)]
         ranked = [F.struct(line["hash"].alias("hash"), (start + step).alias("place")) for step, line in enumerate(run)]
         sizes = range(1, min_run.lines + 1)
-        return F.coalesce(*(F.when(min_run.is_reached(run[:n]), F.array_min(F.array(*ranked[:n]))) for n in sizes))["place"]
+        minima = (F.when(min_run.is_reached(run[:size]), F.array_min(F.array(*ranked[:size]))) for size in sizes)
+        return F.coalesce(*minima)["place"]
 
     places = F.array_distinct(F.filter(F.transform(lines, window_minimum), lambda place: place.isNotNull()))
     reach = range(1 - min_run.lines, min_run.lines)

@@ -89,7 +89,8 @@ def cross_entropy_difference(
 
 def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
     """The 64-bit hashes of the vocabulary's tokens, the most frequent first."""
-    counts = checkpoint(_hashed_tokens(target, True).select(F.explode("tokens").alias("token")).groupBy("token").count())
+    tokens = _hashed_tokens(target, True).select(F.explode("tokens").alias("token"))
+    counts = checkpoint(tokens.groupBy("token").count())
     least = max(settings.min_count, (counts.agg(F.sum("count")).first()[0] or 0) * settings.min_frequency)
     frequent = counts.where(F.col("count") >= least).toArrow()
     return frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()

@@ -47,7 +47,8 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array, saved: pa.Array) -> pa.Array:
-        return pa.array([_main_text(html.as_py(), wrapper.as_py()) for html, wrapper in zip(markup, saved)], pa.string())
+        texts = [_main_text(html.as_py(), wrapper.as_py()) for html, wrapper in zip(markup, saved)]
+        return pa.array(texts, pa.string())
 
     rows = pages.select(_host().alias("host"), F.struct("*").alias("row"))
     joined = Lookup(wrappers, ["host"]).join_onto(rows).withColumn("text", extract("row.html", "wrapper"))

@@ -60,7 +60,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DIFFERING_BITS
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_components``, that with the smallest id, with all its columns."""
-    firsts = _with_roots(documents, shingle_words, max_distance).groupBy("root").agg(F.min("document").alias("document"))
+    rooted = _with_roots(documents, shingle_words, max_distance)
+    firsts = rooted.groupBy("root").agg(F.min("document").alias("document"))
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return rows.withColumn("copy", copy).where("copy = 1").join(firsts, "document", "left_semi").select("row.*")

@@ -19,7 +19,7 @@ TOPIC_PHRASES = {
 
 
 def keyword_topic(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
-    """The topic with the most of its phrases in the text, the first by name on a tie, or ``GENERAL`` if none has any."""
+    """The topic with the most of its phrases in the text, the first by name on a tie, or else ``GENERAL``."""
 
     def choose(lowered: Column) -> Column:
         hits = {topic: sum(lowered.contains(one).cast("int") for one in some) for topic, some in phrases.items()}

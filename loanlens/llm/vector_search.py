@@ -88,7 +88,8 @@ def _block_count(rows: DataFrame, block_components: int) -> int:
 def _in_grid(rows: DataFrame, own_axis: str, n_own: int, other_axis: str, n_other: int) -> DataFrame:
     """Deal the rows into blocks along one axis, and copy each block along the other."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
-    return rows.select("*", block.alias(own_axis), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other_axis))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
+    return rows.select("*", block.alias(own_axis), copy.alias(other_axis))
 
 
 def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

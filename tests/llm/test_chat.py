@@ -18,7 +18,7 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 def test_segments_carry_the_loss_only_where_the_template_says(table):
     turns = table([(1, 1, "assistant", "no</s>"), (1, 0, "user", "[INST]\\")], SCHEMA)
     [row] = format_chats(turns).collect()
-    assert [text for text, _ in row.segments] == ["<s>", "[INST]", r"[\INST]\\", "[/INST]", "[REPLY]", r"no<\/s>", "</s>"]
+    assert [text for text, _ in row.segments] == r"<s> [INST] [\INST]\\ [/INST] [REPLY] no<\/s> </s>".split()
     assert [text for text, loss in row.segments if loss] == [r"no<\/s>"]
     roles = {**INSTRUCTION_TEMPLATE.roles, "assistant": TurnFormat("<bot>", "<end>", True, True)}
     [row] = format_chats(turns, replace(INSTRUCTION_TEMPLATE, roles=roles)).collect()

@@ -1,10 +1,10 @@
 import random
-import re
 
 import pytest
 
-from loanlens.llm.jobs import deduplicated_lines, read
+from loanlens.llm.jobs import deduplicated_lines
 from loanlens.llm.line_dedup import RunLength, delete_repeated_runs
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
 from tests.support import assert_rows, sample_dir
 
@@ -14,7 +14,7 @@ def brute_force(documents, min_run):
     seen = set()
     for doc_id, text in sorted(documents):
         lines, deleted = text.split("\n"), set()
-        filled = [(n, line.strip(), len(re.findall(r"[^ \t-\r]+", line))) for n, line in enumerate(lines) if line.strip()]
+        filled = [(n, line.strip(), len(line.split())) for n, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 numbers, run, words = zip(*filled[start:end])
@@ -41,10 +41,15 @@ def test_a_passage_in_many_documents_stays_in_the_first_and_short_common_lines_s
 
 def test_odd_rows_have_a_defined_result(table):
     many_lines = "\n".join(map(str, range(20_000)))
-    changed = [(None, prose(907), "", [0]), (2, many_lines, "", list(range(20_000))), (3, "x\n" * 5, "x\n", [1, 2, 3, 4])]
+    changed = [
+        (None, prose(907), "", [0]),
+        (2, many_lines, "", list(range(20_000))),
+        (3, "x\n" * 5, "x\n", [1, 2, 3, 4]),
+    ]
     cases = [(doc_id, text, text, []) for doc_id, text in [*ODD_DOCUMENTS, (1, many_lines)]] + changed
     given = with_extra_columns(table([case[:2] for case in cases], SCHEMA), "deleted document deleted_lines")
-    assert_rows(delete_repeated_runs(given), [(doc_id, left, "extra", "extra", gone) for doc_id, _, left, gone in cases])
+    expected = [(doc_id, left, "extra", "extra", gone) for doc_id, _, left, gone in cases]
+    assert_rows(delete_repeated_runs(given), expected)
 
 
 def test_no_documents_give_no_rows(table):
@@ -52,5 +57,5 @@ def test_no_documents_give_no_rows(table):
 
 
 def test_the_sample_corpus_equals_brute_force(spark):
-    documents = read(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text").collect()
+    documents = read_table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text").collect()
     assert_rows(deduplicated_lines(spark, sample_dir("sf0.01")), brute_force(documents, RunLength()))

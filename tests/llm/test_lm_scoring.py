@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 import regex
 
-from loanlens.llm.jobs import read, target_likeness
+from loanlens.llm.jobs import target_likeness
 from loanlens.llm.lm_scoring import TOKEN, NgramSettings, cross_entropy_difference
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
 from tests.modeling.planted import pairwise_auc
 from tests.support import assert_rows, sample_dir
@@ -72,5 +73,5 @@ def test_ngrams_that_could_overflow_are_refused():
 
 
 def test_left_out_scores_rank_junk_last(spark):
-    labelled = target_likeness(spark, sample_dir("sf0.1")).join(read(spark, sample_dir("sf0.1"), "labels"), "doc_id")
+    labelled = target_likeness(spark, sample_dir("sf0.1")).join(read_table(spark, sample_dir("sf0.1"), "labels"), "doc_id")
     assert pairwise_auc(labelled.selectExpr("quality", "-score").collect()) > 0.85

@@ -21,7 +21,8 @@ def rows():
     """One source holds most documents, and the language goes with the source."""
     draw = random.Random(0)
     sources = enumerate(draw.choices("abc", [6, 2, 2], k=20_000))
-    return [(n, s, draw.choice("xxxy" if s == "a" else "xyy"), draw.choice("pq"), draw.randrange(99)) for n, s in sources]
+    languages = {"a": "xxxy", "b": "xyy", "c": "xyy"}
+    return [(n, s, draw.choice(languages[s]), draw.choice("pq"), draw.randrange(99)) for n, s in sources]
 
 
 def totals(mixed, column, weight):
@@ -59,7 +60,8 @@ def test_the_sample_meets_every_margin_even_if_some_cells_run_out(table, rows):
 
 
 def test_unlisted_values_share_the_rest_and_odd_rows_have_a_result(table):
-    rows = [(1, "a", 400), (1, "a", 400), (2, None, 100), (None, "b", 900), (4, "banned", 200), (5, "c", None), (6, "c", -3)]
+    rows = [(1, "a", 400), (1, "a", 400), (2, None, 100), (None, "b", 900), (4, "banned", 200)]
+    rows += [(5, "c", None), (6, "c", -3)]
     given = with_extra_columns(table(rows, "doc_id int, source string, n_tokens int"), "cell draw row probability")
     mixed = mix(given, Mixture([Margin("source", {"a": 0.6, "banned": 0}, exponent=0.5)], 0.1)).collect()
     assert [row[:6] for row in mixed] == [(*row, "extra", "extra", "extra") for row in rows]

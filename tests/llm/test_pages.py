@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanlens.llm.jobs import page_texts, read
+from loanlens.llm.jobs import page_texts
 from loanlens.llm.pages.article import article_text
 from loanlens.llm.pages.extraction import infer_wrappers, with_main_text
 from loanlens.llm.pages.markup import read_page
 from loanlens.llm.pages.wrappers import MAX_NODES, absorb, bounded, dumps, loads
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import prose, with_extra_columns
 from tests.support import assert_rows, sample_dir
 
@@ -102,7 +103,8 @@ def test_a_wrapper_stays_bounded_and_loses_no_text_when_pages_share_nothing():
     assert articles_of(pages) == ["\n\n".join(some) for some in names]
 
 
-TAG_SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <li> <h2> </h2> <td> <hr> <b> one two".split())).map(" ".join)
+TOKENS = "<div> </div> <p> </p> <li> <h2> </h2> <td> <hr> <b> one two".split()
+TAG_SOUP = st.lists(st.sampled_from(TOKENS)).map(" ".join)
 
 
 @settings(deadline=None)
@@ -117,7 +119,8 @@ def test_alignment_puts_every_text_of_a_page_in_exactly_one_slot(pages):
 
 
 def test_every_row_gets_its_text_and_keeps_its_columns(table, either_route):
-    made = [(f"https://{host}.example/{n}", *page_in(layout, n)) for host, layout in (("a", UNNAMED), ("B", TABLES)) for n in range(1, 12)]
+    hosts = (("a", UNNAMED), ("B", TABLES))
+    made = [(f"https://{host}.example/{n}", *page_in(layout, n)) for host, layout in hosts for n in range(1, 12)]
     long_article = [prose(number) for number in range(3000)]
     made += [
         made[0],
@@ -146,6 +149,6 @@ def test_the_sample_pages_give_the_blocks_of_their_article_element(spark):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
         return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
 
-    pages = read(spark, sample_dir("sf0.01"), "pages").collect()
+    pages = read_table(spark, sample_dir("sf0.01"), "pages").collect()
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert_rows(page_texts(spark, sample_dir("sf0.01")), expected)

@@ -2,9 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from loanlens.llm.jobs import quality_report, read
+from loanlens.llm.jobs import quality_report
 from loanlens.llm.quality import Rule, quality_verdict
 from loanlens.llm.statements import TEXT_STATISTICS_SQL
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
 from tests.support import assert_matches_sql, plan_of, sample_dir
 
@@ -64,6 +65,6 @@ def test_the_table_of_rules_can_be_replaced(table):
 def test_the_verdict_agrees_with_the_labels_and_needs_one_scan_without_python(spark):
     report = quality_report(spark, sample_dir("sf0.01"))
     assert not any(node in plan_of(report) for node in ("Python", "Exchange", "Generate"))
-    labelled = report.join(read(spark, sample_dir("sf0.01"), "labels"), "doc_id").where("n_words >= 20")
+    labelled = report.join(read_table(spark, sample_dir("sf0.01"), "labels"), "doc_id").where("n_words >= 20")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.02

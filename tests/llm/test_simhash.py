@@ -7,8 +7,9 @@ from xxhash import xxh64_intdigest
 
 from loanlens.llm.components import connected_components
 from loanlens.llm.hamming import hamming_links
-from loanlens.llm.jobs import near_duplicate_groups, read
+from loanlens.llm.jobs import near_duplicate_groups
 from loanlens.llm.simhash import drop_near_duplicates, near_duplicate_components
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
 from tests.support import assert_rows, sample_dir
 
@@ -58,7 +59,8 @@ def documents():
 
 
 def test_odd_rows_and_near_copies_equal_brute_force(spark, table, tmp_path, documents):
-    with_extra_columns(table(documents, SCHEMA), "fingerprint root document").write.parquet(f"{tmp_path}/documents.parquet")
+    given = with_extra_columns(table(documents, SCHEMA), "fingerprint root document")
+    given.write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(near_duplicate_groups(spark, str(tmp_path)), brute_force(documents))
 
 
@@ -73,5 +75,5 @@ def test_no_documents_give_no_rows(table):
 
 
 def test_the_sample_corpus_equals_brute_force(spark):
-    documents = read(spark, sample_dir("sf0.001"), "documents").select("doc_id", "text").collect()
+    documents = read_table(spark, sample_dir("sf0.001"), "documents").select("doc_id", "text").collect()
     assert_rows(near_duplicate_groups(spark, sample_dir("sf0.001")), brute_force(documents))

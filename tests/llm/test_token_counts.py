@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from loanlens.llm.jobs import document_token_counts, read
+from loanlens.llm.jobs import document_token_counts
 from loanlens.llm.token_counts import PieceCounter, UnigramVocabulary, with_token_counts
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, vocabulary_file, with_extra_columns
 from tests.support import assert_rows, sample_dir
 
@@ -59,5 +60,5 @@ def test_odd_rows_are_counted_and_keep_their_columns(table, vocabulary):
 
 def test_the_sample_corpus_has_the_tokenizers_counts(spark, vocabulary):
     count, folder = real_tokenizer(vocabulary), sample_dir("sf0.01")
-    expected = [(row.doc_id, count(row.text)) for row in read(spark, folder, "documents").collect()]
+    expected = [(row.doc_id, count(row.text)) for row in read_table(spark, folder, "documents").collect()]
     assert_rows(document_token_counts(spark, folder), expected)

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
 
 
