@@ -7,12 +7,13 @@ return ``DOCUMENT_COLUMNS``; any other column is left behind. An empty table pas
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.jobs import BALANCED_MIXTURE, read, training_pieces, with_mixture_columns
+from loanlens.llm.jobs import BALANCED_MIXTURE, training_pieces, with_mixture_columns
 from loanlens.llm.line_dedup import delete_repeated_runs
 from loanlens.llm.mixing import mix
 from loanlens.llm.quality import quality_verdict
 from loanlens.llm.simhash import drop_near_duplicates
 from loanlens.llm.texts import WORD
+from loanlens.sources.inputs import read_table
 from loanlens.sources.outputs import Outputs
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -58,7 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, saving each result under the stage's name, and return the last."""
     outputs = Outputs(spark, output_dir)
-    docs = read(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.save(name, stage(spark, docs, sf_dir))
     return docs
