@@ -7,11 +7,14 @@ something else is believed. The article is the smallest element that holds the b
 import math
 from collections.abc import Iterator
 
-from loanlens.llm.pages.wrappers import GROUP, PARAGRAPHS, TEXT, Node
+from loanlens.llm.pages.wrappers import GROUP, LINK, PARAGRAPHS, TEXT, Node
 
 _LANDMARKS = ("article", "main")
 _ALWAYS_ASIDE = ("aside", "footer", "nav")
 
+# Articles may share a heading, a quotation or the head of a table. Without a class or id, these are never template.
+_PARTS_OF_ARTICLES = PARAGRAPHS - {TEXT, LINK} | {"dl", "figure", "ol", "table", "ul"}
+
 # An unchanging text is template from this many occurrences on; the page being read counts twice.
 _TEMPLATE_COUNT = 4
 # The share of its parent's text with which an element is the article, without and with the headline in it.
@@ -38,10 +41,11 @@ def _unless_copied(region: Node) -> Node:
 def _inner_region(node: Node) -> Node | None:
     """The child that holds the whole article, if there is one."""
     weights = {child: _prose(child) * _record_share(child, node) for child in _parts(node)}
-    if marked := [child for child in weights if _has_landmark(child)]:
-        return max(marked, key=weights.get)
+    marked = [child for child in weights if _has_landmark(child)]
     titled = [child for child in weights if _headline_chars(child)]
-    best = max(titled or weights, key=weights.get, default=None)
+    best = max(marked + titled or weights, key=weights.get, default=None)
+    if best in marked:
+        return best
     if best is None or best.tag in PARAGRAPHS or best.repeated:
         return None
     needed = (_BULK_WITH_HEADLINE if titled else _BULK) * sum(weights.values())
@@ -50,16 +54,21 @@ def _inner_region(node: Node) -> Node | None:
 
 def _parts(node: Node) -> list[Node]:
     """The children that the page has and that may belong to the article."""
-    return [child for child in node.children if child.blocks is not None and not _is_furniture(child)]
+    return [child for child in node.children if child.blocks is not None and not _is_furniture(child, node)]
 
 
-def _is_furniture(node: Node) -> bool:
-    """A hint or a mass of links is overruled by a headline or main part inside, as in a form around a whole page."""
+def _is_furniture(node: Node, parent: Node) -> bool:
+    """A hint or a mass of links is overruled by the article or its headline inside, as in a form around a page."""
     is_menu = 2 * node.link_chars > node.chars and node.tag not in PARAGRAPHS and node.label != GROUP
     if not (node.is_hinted or is_menu):
         return False
-    proof = ("main",) if node.is_hinted else _LANDMARKS
-    return node.tag in _ALWAYS_ASIDE or not (_headline_chars(node) or any(part.tag in proof for part in node.walk()))
+    if node.tag in _ALWAYS_ASIDE:
+        return True
+    if any(part.tag in (("main",) if node.is_hinted else _LANDMARKS) for part in node.walk()):
+        return False
+    # On a host with few pages, a headline in a small header is more likely the name of the site.
+    is_credible = node.count >= _TEMPLATE_COUNT or parent.tag in _LANDMARKS or 2 * node.chars > parent.chars
+    return not (is_credible and _headline_chars(node))
 
 
 def _has_landmark(node: Node) -> bool:
@@ -92,8 +101,8 @@ def _is_constant(node: Node, least_count: float) -> bool:
 
 
 def _blocks(node: Node, template_count: float) -> Iterator[tuple[int, str]]:
-    if node.tag == "h1" or node.repeated:
-        # Headlines may coincide, and a text that recurs within one page says nothing about the others.
+    # A text that recurs within one page says nothing about the others.
+    if node.repeated or node.tag == "h1" or node.label in _PARTS_OF_ARTICLES:
         template_count = math.inf
     if not _is_constant(node, template_count):
         yield from node.blocks

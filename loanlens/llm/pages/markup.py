@@ -71,10 +71,11 @@ class _Reader:
         self._too_deep: list[str] = []
         self._pieces: list[str] = []
         self._link_chars = self._n_blocks = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
 
     def add_text(self, text: str) -> None:
         self._pieces.append(unescape(text))
+        self._after_break &= text.isspace()
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
@@ -82,7 +83,7 @@ class _Reader:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif tag not in _INLINE:
             self._end_block()
             if tag in _VOID or attributes.endswith("/"):
@@ -114,6 +115,13 @@ class _Reader:
             self._end_element()
         return element(self._labels[0], self._children[0])
 
+    def _break_line(self) -> None:
+        """One line break is white space. Two in a row part paragraphs."""
+        if self._after_break:
+            self._end_block()
+        self._pieces.append(" ")
+        self._after_break = True
+
     def _end_block(self) -> None:
         if not self._pieces:
             return

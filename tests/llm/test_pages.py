@@ -75,6 +75,19 @@ def test_a_host_may_have_several_layouts():
     assert articles_of(pages) == list(articles)
 
 
+def test_a_lone_page_keeps_all_kinds_of_blocks_and_loses_the_sites_name_and_teasers():
+    html = f"""<div id=header><h1>Our site</h1><p>A motto</p></div><div class=cookie-bar>Accept?</div>
+    <div class=box><h1>Title</h1><p>{prose(1)}<h2>More</h2><ul><li>one<li>two</ul><blockquote>said</blockquote>
+    <table><tr><th>head<tr><td>cell</table><form><p>Sign up</p></form></div>
+    <div><article><p>{prose(2, 9)}</article></div><div id=comments><p>{prose(3, 500)}</div>"""
+    assert articles_of([html]) == ["\n\n".join(["Title", prose(1), *"More one two said head cell".split()])]
+
+
+def test_a_heading_that_all_articles_share_stays():
+    pages = [f"<article><h2>Summary</h2><p>{prose(number)}<p class=x>Follow us</article>" for number in range(9)]
+    assert articles_of(pages) == [f"Summary\n\n{prose(number)}" for number in range(9)]
+
+
 def test_a_host_of_identical_pages_keeps_their_article():
     html, article = page_in(OPAQUE, 3)
     assert articles_of([html] * 9) == [article] * 9
@@ -84,7 +97,7 @@ def test_a_host_of_identical_pages_keeps_their_article():
     ("html", "text"),
     [
         ("plain\n words", "plain words"),
-        ("<P>a &amp; b&#33; &lt;p&gt; 1 < 2<p>wo<b>rd</b><br>next", "a & b! <p> 1 < 2\n\nword next"),
+        ("<P>a &amp; b&#33; &lt;p&gt; 1 < 2<p>wo<b>rd</b><br>c<br> <br>d", "a & b! <p> 1 < 2\n\nword c\n\nd"),
         ("<p title='a > b'>x<!-- <p>no --></p><script>if (a<b) w('</p>')</script><p>y<style>p{", "x\n\ny"),
         ("<article><p>shown<div hidden>not</div><p>a <a href=x>link</a> stays</article>", "shown\n\na link stays"),
         ("<article></article><div>elsewhere</div>", ""),
