@@ -48,7 +48,7 @@ def apply_to_groups(
         return dealt.sortWithinPartitions(*names).mapInPandas(feature_rows, output)
 
     def kept_apart(hot: DataFrame) -> DataFrame:
-        # Ranges, unlike hashes, never put two groups in one task while another task is free.
+        # Hashing could put two large groups in one task while others are free; ranges are cut by size.
         n_tasks = int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return in_pandas(hot.repartitionByRange(n_tasks, *names))
 

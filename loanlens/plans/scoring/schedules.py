@@ -11,7 +11,7 @@ DEFAULT_RISK = Design(APPLICANT, LABEL, CATEGORY_COLUMNS, ignored=STRAY_IDS)
 FULL_SCHEDULE = BoostingParams()
 
 # The application features alone hold few interactions, which larger steps of shallower trees find as well.
-APPLICATION_SCHEDULE = BoostingParams(round_budget=200, learning_rate=0.05, max_depth=3, subsample=0.8)
+APPLICATION_SCHEDULE = BoostingParams(round_budget=200, learning_rate=0.05, max_depth=3, min_child_samples=30)
 
 # For a search on the application features, which chooses all other parameters itself.
 SEARCH_SCHEDULE = BoostingParams(round_budget=120)

@@ -42,8 +42,8 @@ class Inputs:
     folder: str
     row_limit: int | None = None
     csv: CsvDialect = CsvDialect()
-    _prepared: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
-    _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False)
+    _prepared: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, table: str, where: str = "true") -> DataFrame:
         """As ``read_table``, but CSV is parsed and a limit applied only once, however many jobs read the table."""
