@@ -8,7 +8,6 @@ import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from operator import itemgetter
 
 import ahocorasick
@@ -66,19 +65,22 @@ class PieceCounter:
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         # If nothing reaches across the end of a word, every path stops there and words can be counted alone.
         self._words_are_independent = "▁" in self._characters and not any(map(_WORD_END.search, vocabulary.scores))
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._remembered: dict[str, int] = {}
 
     def count(self, text: str) -> int:
         """The number of pieces in the whole text."""
         normalized = self._vocabulary.normalize(text)
         if not self._words_are_independent:
             return self._viterbi(normalized)
-        remembered, words = self._remembered, _SPACED_WORD.findall(normalized)
-        return sum([remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._viterbi(word) for word in words])
+        recall = self._remembered.get
+        return sum([recall(word) or self._count_new_word(word) for word in _SPACED_WORD.findall(normalized)])
 
-    def forget(self) -> None:
-        """Free the remembered words now, rather than when the next task has filled its own memory with them."""
-        self._remembered.cache_clear()
+    def _count_new_word(self, word: str) -> int:
+        """The first words met stay remembered, since frequent words come early."""
+        count = self._viterbi(word)
+        if len(word) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered[word] = count
+        return count
 
     def _viterbi(self, text: str) -> int:
         matches = self._automaton.iter(text)
@@ -110,6 +112,5 @@ def with_token_counts(documents: DataFrame, vocabulary: UnigramVocabulary) -> Da
         counter = PieceCounter(UnigramVocabulary(**shared.value))
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
-        counter.forget()
 
     return documents.withColumn("n_tokens", count_pieces(whole_text()))
