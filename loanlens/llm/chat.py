@@ -12,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.skew import join_with_null_keys
-
 START = "start"
 REJECTED = "rejected"
 
@@ -84,8 +82,10 @@ class ChatTemplate:
         """The ``role`` and ``text`` of each turn, recovered from formatted text alone."""
         openings = "|".join(re.escape(turn.opening) for turn in self.roles.values())
         closings = "|".join(re.escape(turn.closing) for turn in self.formats)
-        named = f"{re.escape(self.other_role.opening)}(.*?){re.escape(self.name_end)}"
-        pattern = f"(?s)(?:({openings})|{named})(.*?)(?:{closings})"
+        initials = re.escape("".join(sorted({marker[0] for marker in self.markers})))
+        unmarked = f"(?:[^{initials}]++|(?!{'|'.join(map(re.escape, self.markers))}).)*+"
+        named = f"{re.escape(self.other_role.opening)}({unmarked}){re.escape(self.name_end)}"
+        pattern = f"(?s)(?:({openings})|{named})({unmarked})(?:{closings})"
         role_names = {turn.opening: F.lit(role) for role, turn in self.roles.items()}
 
         def read(turn: Column) -> Column:
@@ -116,30 +116,31 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 def format_chats(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_part: int = _TURNS_PER_PART
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, with its ``segments`` of ``text`` and ``loss``, and ``is_valid``.
+    """One row per ``conv_id`` and ``part``, with its ``segments`` of ``text`` and ``loss``.
 
-    A conversation is its parts in ascending order; most have only one. ``is_valid`` tells whether the template
-    allows the order of all its roles. One that is not valid is formatted all the same, so nothing is lost.
+    A conversation is its ``n_parts`` parts in ascending order; most have only one. ``is_valid`` tells whether the
+    template allows the order of all its roles. One that is not valid is formatted all the same, so nothing is lost.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role or text is
     empty, null turn numbers come last, and rows with a null id form one conversation. Rows with the same turn
     number all stay, ordered by role and text. No turns give no rows.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART)).alias("part")
-    rows = turns.select("conv_id", part, "turn", "role", "text").fillna("", ["role", "text"])
+    # As a struct the key matches null ids too, so the join needs no second shuffle of the texts.
+    rows = turns.select(F.struct("conv_id", part).alias("key"), "turn", "role", "text").fillna("", ["role", "text"])
     parts = _in_order(rows, "turn", "role", "text")
-    checked = join_with_null_keys(parts, _validate(_in_order(rows, "turn", "role"), template), ["conv_id", "part"])
+    checked = parts.join(_validate(_in_order(rows, "turn", "role"), template).hint("shuffle_hash"), "key")
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     with_begin = F.when(F.col("is_first"), F.concat(F.array(_segment(template.begin)), segments)).otherwise(segments)
-    return checked.select("conv_id", "part", with_begin.alias("segments"), "is_valid")
+    return checked.select("key.*", "n_parts", with_begin.alias("segments"), "is_valid")
 
 
 def _in_order(rows: DataFrame, *fields: str) -> DataFrame:
-    return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
+    return rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
 
 
 def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, whether it ``is_first`` and whether its conversation ``is_valid``."""
+    """For each part's ``key``, whether it ``is_first``, and its conversation's ``n_parts`` and ``is_valid``."""
 
     def step(state: Column, turn: Column) -> Column:
         outcomes = {
@@ -150,13 +151,13 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
     states = F.lit(template.states)
     exits = F.map_from_arrays(states, F.transform(states, lambda entry: F.aggregate("turns", entry, step)))
-    listed = F.collect_list(F.struct("part", exits.alias("exits")))
-    in_order = F.array_sort(listed, lambda a, b: F.when(a["part"] < b["part"], -1).otherwise(1))
-    chains = parts.groupBy("conv_id").agg(in_order.alias("chain"))
+    listed = F.collect_list(F.struct("key", exits.alias("exits")))
+    in_order = F.array_sort(listed, lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1))
+    chains = parts.groupBy("key.conv_id").agg(in_order.alias("chain"))
     last_state = F.aggregate("chain", F.lit(START), lambda state, link: link["exits"][state])
-    judged = chains.select("conv_id", F.col("chain.part").alias("parts"), (last_state != REJECTED).alias("is_valid"))
-    placed = judged.select("conv_id", "is_valid", F.posexplode("parts").alias("place", "part"))
-    return placed.select("conv_id", "part", "is_valid", (F.col("place") == 0).alias("is_first"))
+    facts = (F.size("chain").alias("n_parts"), (last_state != REJECTED).alias("is_valid"))
+    placed = chains.select(*facts, F.col("chain.key").alias("keys")).select("n_parts", "is_valid", F.posexplode("keys"))
+    return placed.select(F.col("col").alias("key"), "n_parts", "is_valid", (F.col("pos") == 0).alias("is_first"))
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.chat import INSTRUCTION_TEMPLATE, format_chats
+from loanlens.llm.chat import format_chats
 from loanlens.llm.line_dedup import delete_repeated_runs
 from loanlens.llm.lm_scoring import cross_entropy_difference
 from loanlens.llm.mixing import Margin, Mixture, mix
@@ -105,36 +105,5 @@ def with_mixture_columns(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(whole_text())})
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and describe each by what can be read back from the result, to audit a training set.
-
-    ``turns_sha256`` covers the role and text of every turn, each ended by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss. A digest needs its whole conversation in one row.
-    """
-    formatted = F.array_join("segments.text", "")
-    learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
-    part = F.struct(
-        "part",
-        INSTRUCTION_TEMPLATE.read_turns(formatted).alias("turns"),
-        INSTRUCTION_TEMPLATE.unescape(learned).alias("learned"),
-    )
-    conversations = (
-        format_chats(turns, INSTRUCTION_TEMPLATE)
-        .groupBy("conv_id", "is_valid")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length(formatted)).alias("formatted_chars"))
-    )
-    all_turns, all_learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
-    lines = F.transform(all_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    return conversations.select(
-        "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(all_learned).cast("long").alias("loss_chars"),
-        F.sha2(all_learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "is_valid",
-    )
-
-
 def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -7,7 +7,8 @@ from hashlib import sha256
 import pytest
 
 from loanlens.llm.chat import INSTRUCTION_TEMPLATE, TurnFormat, format_chats
-from loanlens.llm.jobs import conversation_digests, formatted_conversations
+from loanlens.llm.chat_audit import conversation_digests
+from loanlens.llm.jobs import formatted_conversations
 from tests.llm.corpus import prose, with_extra_columns
 from tests.support import assert_rows, plan_of, sample_dir
 

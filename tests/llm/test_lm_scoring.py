@@ -73,5 +73,6 @@ def test_ngrams_that_could_overflow_are_refused():
 
 
 def test_left_out_scores_rank_junk_last(spark):
-    labelled = target_likeness(spark, sample_dir("sf0.1")).join(read_table(spark, sample_dir("sf0.1"), "labels"), "doc_id")
+    folder = sample_dir("sf0.1")
+    labelled = target_likeness(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     assert pairwise_auc(labelled.selectExpr("quality", "-score").collect()) > 0.85
