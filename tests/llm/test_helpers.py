@@ -25,7 +25,7 @@ def test_bounded_batches_keep_every_row_in_order(texts, limit):
 
 
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark):
-    rows = spark.range(8000, numPartitions=1).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
+    rows = spark.range(8000, numPartitions=2).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
     lookup = spark.range(-1, 100).selectExpr("id AS key", "1 AS found")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **MANY_PARTITIONS}):
         joined = salted_left_join(rows, lookup, ["key"], "id")
