@@ -4,7 +4,7 @@ import re
 from html import unescape
 from zlib import crc32
 
-from loanlens.llm.pages.wrappers import LINK, TEXT, Node, element
+from loanlens.llm.pages.wrappers import LINK, PARAGRAPHS, TEXT, Node, element
 
 # A comment, an element whose content is never shown as text, a tag, or a declaration. Any may be cut off.
 _TOKEN = re.compile(
@@ -15,15 +15,20 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[a-z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class that tells what lies beside an element or what it is about, rather than what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 
 # HTML elements that do not interrupt a text, and those that have no content.
 _INLINE = frozenset(
     """a abbr b bdi bdo big body br cite code data del dfn em font head html i img ins kbd mark nobr picture q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
+    ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Controls and embedded media, which may stand in the middle of a sentence without being part of it.
+_EMBEDDED = frozenset("audio button canvas input label noscript object select svg template video".split())
+
 # The open elements that a tag ends, besides a paragraph.
 _ENDS = {
     "dd": ("dd", "dt"),
@@ -36,11 +41,12 @@ _ENDS = {
 }
 
 # Tags, and words in classes, ids and roles, that say an element is not the article.
-_HINT_TAGS = frozenset("aside button dialog footer form header label menu nav noscript select svg template".split())
-_HINT_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+_HINT_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_HINT_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar
+    social subscribe widget""".split()
 )
 
 # Elements nested deeper than this only part the blocks of text.
@@ -69,24 +75,35 @@ class _Reader:
     def __init__(self) -> None:
         self._tags, self._labels, self._children = [""], ["page"], [[]]
         self._too_deep: list[str] = []
+        # The element inside a block whose content is being left out, and the elements open within it.
+        self._muted: list[str] = []
         self._pieces: list[str] = []
         self._link_chars = self._n_blocks = 0
         self._in_link = self._after_break = False
 
     def add_text(self, text: str) -> None:
+        if self._muted:
+            return
         self._pieces.append(unescape(text))
         self._after_break &= text.isspace()
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "a":
+        has_content = tag not in _VOID and not attributes.endswith("/")
+        # One that is never closed ends with its paragraph.
+        if tag in PARAGRAPHS and self._tags[-1] in PARAGRAPHS:
+            self._muted.clear()
+        if self._muted or _is_left_out(tag, attributes):
+            if has_content and len(self._muted) < _MAX_DEPTH:
+                self._muted.append(tag)
+        elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._break_line()
         elif tag not in _INLINE:
             self._end_block()
-            if tag in _VOID or attributes.endswith("/"):
+            if not has_content:
                 return
             while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
                 self._end_element()
@@ -98,9 +115,13 @@ class _Reader:
                 self._children.append([])
 
     def close(self, tag: str) -> None:
-        if tag == "a":
+        if tag in self._muted:
+            while self._muted.pop() != tag:
+                pass
+        elif tag == "a":
             self._in_link = False
-        elif tag not in _INLINE:
+        elif tag in self._tags or not (self._muted or tag in _INLINE or tag in _EMBEDDED):
+            self._muted.clear()
             self._end_block()
             if self._too_deep[-1:] == [tag]:
                 self._too_deep.pop()
@@ -143,14 +164,37 @@ class _Reader:
         return self._tags.pop()
 
 
+def _is_left_out(tag: str, attributes: str) -> bool:
+    """Within a sentence only adverts are believed, since a span called a comment may be a piece of code."""
+    if attributes and tag in _INLINE and tag not in ("html", "body"):
+        return _is_hinted(_values(attributes), _ADVERT_WORDS)
+    return tag in _EMBEDDED
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag, its first class or its id without the digits that vary between pages, and ``!`` if it is hinted."""
     if not attributes:
         return f"{tag}.!" if tag in _HINT_TAGS else tag[:_LONGEST_LABEL]
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_hinted = is_hidden or tag in _HINT_TAGS or not _HINT_WORDS.isdisjoint(_NAME_WORD.findall(names))
+    values = _values(attributes)
+    is_hinted = tag in _HINT_TAGS or _is_hinted(values, _HINT_WORDS)
     kind = "main" if values.get("role") == "main" else tag
-    name = "-".join(_NAME_WORD.findall(names.strip().partition(" ")[0]))
+    name = "-".join(_name_words(_names(values).partition(" ")[0]))
     return f"{kind}.{name}"[:_LONGEST_LABEL] + "!" * is_hinted if name or is_hinted else kind[:_LONGEST_LABEL]
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _names(values: dict[str, str]) -> str:
+    return _QUALIFIER.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values)).strip()
+
+
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _is_hinted(values: dict[str, str], words: frozenset[str]) -> bool:
+    """Whether these attributes hide an element, or name it by one of the words."""
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    return is_hidden or not words.isdisjoint(_name_words(_names(values)))

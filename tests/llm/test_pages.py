@@ -109,6 +109,35 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert articles_of([html]) == [text]
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<button><div>Copy</div></button>",
+        "<svg><g><path d='M0 0'/><text>icon</text></g></svg>",
+        "<input type=checkbox>",
+        "<select><option>one<option>two</select>",
+        "<picture><source srcset=x><img src=y></picture>",
+        "<span hidden><span>not</span> shown</span>",
+        "<a class=inlineAd href=x>Buy now</a>",
+    ],
+)
+def test_controls_media_and_adverts_inside_a_sentence_go_without_parting_it(inset):
+    assert articles_of([f"<div><p>before {inset} after</p><p>next</p></div>"]) == ["before after\n\nnext"]
+
+
+@pytest.mark.parametrize("inset", ["<span hidden>", "<button>"])
+def test_an_inset_that_is_never_closed_ends_with_its_block(inset):
+    html = f"<article><p>one {inset}no<p>two</p><div>three {inset}no</div>four</article>"
+    assert articles_of([html]) == ["one\n\ntwo\n\nthree\n\nfour"]
+
+
+def test_names_in_camel_case_are_hints_but_qualifiers_and_highlighted_code_are_not():
+    html = f"""<body class=ad-layout><article><div class="body has-comments tag-social"><p>{prose(1)}</p>
+    <pre>x <span class=comment># why</span></pre></div>
+    <div class=cookieBanner>{prose(2)}</div><div id=CommentList><p>{prose(3)}</div></article>"""
+    assert articles_of([html]) == [f"{prose(1)}\n\nx # why"]
+
+
 def test_a_wrapper_stays_bounded_and_loses_no_text_when_pages_share_nothing():
     names = [[prose(1000 * page + place, 3).replace(" ", "") for place in range(60)] for page in range(40)]
     pages = ["<article>" + "".join(f"<div class={name}><p>{name}</p></div>" for name in some) for some in names]
