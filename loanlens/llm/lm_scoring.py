@@ -15,20 +15,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh128_digest
 
-from loanlens.llm.arrays import bounded_batches, offsets_of, pack_varints, row_lengths, unpack_varints
+from loanlens.llm.arrays import bounded_batches, offsets_of, pack_varints, unpack_varints
 from loanlens.llm.texts import document_key, text_bytes, whole_text
+from loanlens.llm.word_tokens import split_tokens
 from loanlens.runtime import checkpoint
 
-# A run of letters and digits, or any other single character that is not white space.
-TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
-
 # Ids start at 1, so that n-grams of different lengths never spell the same number.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _BLOCK_BYTES = 4 * 2**20
-_BATCH_TOKENS = 2**19
+_BATCH_BYTES = 2**20
+_LONGEST_KEY = 48
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference, ``score``.
 
-    Entropies are bits per token of the whole lower-cased text and its end mark. The lower the score, the more a
-    document is like the target. A document's own n-grams are left out of both models while it is scored, so
+    Entropies are bits per token, over the ``split_tokens`` of the whole text and an end mark. The lower the score, the
+    more a document is like the target. A document's own n-grams are left out of both models while it is scored, so
     ``target`` may be a part of ``documents`` without favouring its members.
 
     Both tables need ``doc_id`` and ``text``; other columns are ignored. Every row of ``documents`` gets a score,
@@ -73,7 +74,7 @@ def cross_entropy_difference(
     n_shards = next(count for count in range(n_blocks, n_blocks + base) if math.gcd(count, base) == 1)
     layout = _Layout(settings, base, n_shards)
 
-    both = _hashed_tokens(documents, False).unionByName(_hashed_tokens(target, True).drop("doc_id"), True)
+    both = _owned_texts(documents, False).unionByName(_owned_texts(target, True).drop("doc_id"), True)
     encoded = _encoded(both, vocabulary).withColumn("block", F.pmod("owner", F.lit(n_blocks)))
     reports = encoded.groupBy("block").applyInArrow(
         lambda rows: _report(rows, layout), "sender long, shard long, entries binary"
@@ -87,13 +88,19 @@ def cross_entropy_difference(
     )
 
 
-def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The 64-bit hashes of the vocabulary's tokens, the most frequent first."""
-    tokens = _hashed_tokens(target, True).select(F.explode("tokens").alias("token"))
-    counts = checkpoint(tokens.groupBy("token").count())
+def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
+    """The vocabulary's tokens in UTF-8, the most frequent first."""
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            tokens, _ = _vocabulary_keys(batch["text"])
+            yield pa.record_batch(pc.value_counts(tokens).flatten(), names=["token", "count"])
+
+    partial_counts = _owned_texts(target, True).select("text").mapInArrow(count_tokens, "token binary, count long")
+    counts = checkpoint(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     least = max(settings.min_count, (counts.agg(F.sum("count")).first()[0] or 0) * settings.min_frequency)
     frequent = counts.where(F.col("count") >= least).toArrow()
-    return frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()
+    return frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -130,25 +137,33 @@ class _Block:
         return shifted
 
 
-def _hashed_tokens(documents: DataFrame, is_target: bool) -> DataFrame:
-    tokens = F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
-    owner = F.xxhash64(document_key())
-    return documents.select("doc_id", owner.alias("owner"), F.lit(is_target).alias("is_target"), tokens.alias("tokens"))
+def _owned_texts(documents: DataFrame, is_target: bool) -> DataFrame:
+    owner, text = F.xxhash64(document_key()), whole_text().cast("binary")
+    return documents.select("doc_id", owner.alias("owner"), F.lit(is_target).alias("is_target"), text.alias("text"))
+
+
+def _vocabulary_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As ``split_tokens``, with a digest in place of each very long token, which bounds the vocabulary's bytes."""
+    tokens, lengths = split_tokens(texts)
+    is_long = pc.greater(pc.binary_length(tokens), _LONGEST_KEY)
+    if digests := [xxh128_digest(token) for token in tokens.filter(is_long).to_pylist()]:
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(digests))
+    return tokens, lengths
 
 
-def _encoded(hashed: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Replace the hashes in ``tokens`` by packed vocabulary ids, and end each document with the boundary."""
-    shared = hashed.sparkSession.sparkContext.broadcast(vocabulary)
+def _encoded(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Replace each ``text`` by its ``tokens``: packed vocabulary ids that end with the boundary."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
-        for batch in bounded_batches(batches, "tokens", _BATCH_TOKENS):
-            places, lengths = index.get_indexer(batch["tokens"].flatten().to_numpy()), row_lengths(batch["tokens"])
-            ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), np.cumsum(lengths), _BOUNDARY)
-            yield batch.drop_columns("tokens").append_column("tokens", pack_varints(ids, offsets_of(lengths + 1)))
-
-    id_type = dict(hashed.dtypes)["doc_id"]
-    return hashed.mapInArrow(encode, f"doc_id {id_type}, owner long, is_target boolean, tokens binary")
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            tokens, lengths = _vocabulary_keys(batch["text"])
+            known = pc.add(pc.index_in(tokens, shared.value).cast(pa.int64()), _FIRST_WORD)
+            ids = np.insert(known.fill_null(_UNKNOWN).to_numpy(), np.cumsum(lengths), _BOUNDARY)
+            yield batch.drop_columns("text").append_column("tokens", pack_varints(ids, offsets_of(lengths + 1)))
+
+    id_type = dict(texts.dtypes)["doc_id"]
+    return texts.mapInArrow(encode, f"doc_id {id_type}, owner long, is_target boolean, tokens binary")
 
 
 def _report(rows: pa.Table, layout: _Layout) -> pa.Table:

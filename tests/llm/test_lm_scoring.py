@@ -1,23 +1,28 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
+from hypothesis import example, given
+from hypothesis import settings as search_settings
+from hypothesis import strategies as st
 
 from loanlens.llm.jobs import target_likeness
-from loanlens.llm.lm_scoring import TOKEN, NgramSettings, cross_entropy_difference
+from loanlens.llm.lm_scoring import NgramSettings, cross_entropy_difference, shared_vocabulary
+from loanlens.llm.word_tokens import split_tokens
 from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
 from tests.modeling.planted import pairwise_auc
 from tests.support import assert_rows, sample_dir
 
 
-def brute_force(documents, target, settings):
-    """Count both models anew for every document, from all rows but its own."""
+def tokens(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+|[^ \t-\r]", (text or "").lower())
 
-    def tokens(text):
-        return regex.findall(TOKEN.replace(r"\S", r"[^ \t-\r]"), (text or "").lower())
 
+def brute_force(documents, target, settings):
+    """Count both models anew for every document, from all rows but its own."""
     seen = Counter(token for _, text in target for token in tokens(text))
     least = max(settings.min_count, settings.min_frequency * seen.total())
     vocabulary = {token for token, count in seen.items() if count >= least}
@@ -61,6 +66,26 @@ def test_scores_over_many_blocks_equal_brute_force(table, settings):
     assert_rows(scores, brute_force(documents, target, settings))
 
 
+@search_settings(deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from(" \nAb1.")), min_size=1))
+@example([text or "" for _, text in ODD_DOCUMENTS])
+def test_tokens_are_runs_of_letters_and_digits_or_single_marks(texts):
+    found, lengths = split_tokens(pa.array([text.encode() for text in texts]))
+    assert found.to_pylist() == [token.encode() for text in texts for token in tokens(text)]
+    assert lengths.tolist() == [len(tokens(text)) for text in texts]
+
+
+def test_bytes_that_are_not_utf8_are_one_mark():
+    # This text is corrupted on purpose for the test.
+    assert split_tokens(pa.array([b"A\xffb"]))[0].to_pylist() == [b"a", "\ufffd".encode(), b"b"]
+
+
+def test_very_long_tokens_stay_apart_without_swelling_the_vocabulary(table):
+    text = f"a a a {'x' * 9000} {'x' * 9001}"
+    vocabulary = shared_vocabulary(table([(1, text), (2, f"{text} rare")], SCHEMA), NgramSettings()).to_pylist()
+    assert vocabulary[0] == b"a" and len(set(vocabulary)) == 3 and max(map(len, vocabulary)) < 100
+
+
 def test_an_empty_target_scores_zero_and_no_documents_give_no_rows(table):
     some, none = table([(1, "a b"), (2, "a b c")], SCHEMA), table([], SCHEMA)
     assert_rows(cross_entropy_difference(some, none), [(1, 3, 1.0, 1.0, 0.0), (2, 4, 1.0, 1.0, 0.0)])
