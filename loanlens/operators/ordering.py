@@ -93,7 +93,11 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     The result has the keys and order columns, and ``copies`` (the rows in the run), ``position`` (that of
     its first row, from 0) and ``group_size``.
     """
-    counted = aggregate(rows, [*keys, *order], {"copies": "count(*)"})
+    return placed_runs(aggregate(rows, [*keys, *order], {"copies": "count(*)"}), keys, order)
+
+
+def placed_runs(counted: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``position`` and ``group_size`` of ``sorted_runs`` to distinct rows that stand for ``copies`` each."""
     ranged = checkpoint(in_ranges(counted, keys, ascending(*order)))
     starts = project(
         aggregate(ranged, [RANGE, *keys], {"_rows": "sum(copies)"}),
@@ -103,7 +107,7 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     so_far = Window.partitionBy(RANGE, *map(quoted, keys)).orderBy(*ascending(*order))
     summed = ranged.withColumn("_so_far", F.sum("copies").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
     placed = join_with_null_keys(summed, starts, [RANGE, *keys])
-    return project(placed, [*keys, *order, "copies", "group_size"], {"position": "_start + _so_far - copies"})
+    return project(placed, [*counted.columns, "group_size"], {"position": "_start + _so_far - copies"})
 
 
 def _partition_by(keys: Sequence[str]) -> str:
