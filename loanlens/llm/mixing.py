@@ -2,7 +2,7 @@
 
 Tokens are summed per cell, a combination of the margins' values. Iterative proportional fitting (Deming and
 Stephan, 1940) then scales the cells to one margin after another until all agree. A cell's fitted weight over its
-tokens is the probability of each of its documents.
+tokens is how often each of its documents is taken on average, which up to 1 is its probability.
 """
 
 import logging
@@ -46,7 +46,7 @@ class Margin:
 class Mixture:
     """The margins to meet, with a sample that holds ``token_share`` of all tokens.
 
-    No document is taken twice. A cell that would need more is taken whole and the other cells make up for it; a
+    No document is taken more than ``max_copies`` times. The other cells make up for one that would need more; a
     value whose cells all run out stays below its target. Fitting ends when a sweep over the margins moves less than
     ``tolerance`` of the sample's weight, or after ``max_sweeps``. Where margins conflict, the last one holds.
     """
@@ -56,14 +56,15 @@ class Mixture:
     tolerance: float = 1e-4
     max_sweeps: int = 100
     seed: int = 0
+    max_copies: int = 1
 
     def __post_init__(self) -> None:
-        if not self.margins or not 0 < self.token_share <= 1:
-            raise ValueError("A mixture needs a margin, and a token share above 0 and up to 1")
+        if not self.margins or not 0 < self.token_share <= self.max_copies:
+            raise ValueError("A mixture needs a margin, and a token share above 0 and up to max_copies")
 
 
 def mix(documents: DataFrame, mixture: Mixture, cells_per_task: int = _CELLS_PER_TASK) -> DataFrame:
-    """Add or replace each row's ``probability``, and whether it is ``sampled``.
+    """Add or replace each row's ``probability``, whether it is ``sampled``, and in how many ``copies``.
 
     ``documents`` has ``doc_id``, ``n_tokens`` and the margins' columns, and is read twice; all columns stay. The
     draw is a hash of the seed and the id, so it is the same on every run and for repeated rows or null ids. Null or
@@ -82,15 +83,21 @@ def mix(documents: DataFrame, mixture: Mixture, cells_per_task: int = _CELLS_PER
         joined = rows.join(F.broadcast(fitted), "cell", "left")
     else:
         joined = salted_left_join(rows, fitted, ["cell"], "draw")
-    probability = F.coalesce("probability", F.lit(0.0))
-    decided = F.col("row").withField("probability", probability).withField("sampled", F.col("draw") < probability)
-    return joined.select(decided.alias("row")).select("row.*")
+    rate = F.coalesce("rate", F.lit(0.0))
+    copies = F.ceil(rate - F.col("draw")).cast("int")
+    decided = F.col("row").withField("probability", F.least(rate, F.lit(1.0))).withField("sampled", copies > 0)
+    return joined.select(decided.withField("copies", copies).alias("row")).select("row.*")
+
+
+def sampled_rows(mixed: DataFrame) -> DataFrame:
+    """The sample that ``mix`` decided on: each row once for each of its ``copies``, numbered from 1 in ``copy``."""
+    return mixed.where("sampled").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def _rake(cells: DataFrame, mixture: Mixture, budget: float, n_tasks: int) -> DataFrame:
-    """The ``probability`` of each ``cell``, for a sample of ``budget`` tokens."""
-    probability = F.least("rate", F.lit(1.0))
-    weight = F.col("tokens") * probability
+    """The ``rate`` at which the documents of each ``cell`` are taken, for a sample of ``budget`` tokens."""
+    rate = F.least("rate", F.lit(float(mixture.max_copies)))
+    weight = F.col("tokens") * rate
     cells = cells.coalesce(n_tasks)
     state = cells.withColumn("rate", F.lit(float(mixture.token_share)))
     for axis, margin in enumerate(mixture.margins):
@@ -99,7 +106,7 @@ def _rake(cells: DataFrame, mixture: Mixture, budget: float, n_tasks: int) -> Da
         state = state.withColumn("weight_before", weight)
         for axis in range(len(mixture.margins)):
             factor = F.try_divide(f"target_{axis}", F.sum(weight).over(Window.partitionBy(f"value_{axis}")))
-            state = state.withColumn("rate", probability * F.coalesce(factor, F.lit(0.0)))
+            state = state.withColumn("rate", rate * F.coalesce(factor, F.lit(0.0)))
         if sweep % _SWEEPS_PER_JOB == 0 or sweep == mixture.max_sweeps:
             state = checkpoint(state).coalesce(n_tasks)
             moved = state.agg(F.sum(F.abs(weight - F.col("weight_before")))).first()[0] or 0
@@ -107,7 +114,7 @@ def _rake(cells: DataFrame, mixture: Mixture, budget: float, n_tasks: int) -> Da
                 break
     else:
         logger.warning("The mixture had not settled after %d sweeps", mixture.max_sweeps)
-    return state.select("cell", probability.alias("probability"))
+    return state.select("cell", rate.alias("rate"))
 
 
 def _target_share(cells: DataFrame, column: str, margin: Margin) -> Column:
