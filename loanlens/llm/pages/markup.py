@@ -15,6 +15,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAY_HOLD_HINT = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class that tells what lies beside an element or what it is about, rather than what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
@@ -166,7 +167,7 @@ class _Reader:
 
 def _is_left_out(tag: str, attributes: str) -> bool:
     """Within a sentence only adverts are believed, since a span called a comment may be a piece of code."""
-    if attributes and tag in _INLINE and tag not in ("html", "body"):
+    if tag in _INLINE and _MAY_HOLD_HINT.search(attributes) and tag not in ("html", "body"):
         return _is_hinted(_values(attributes), _ADVERT_WORDS)
     return tag in _EMBEDDED
 
