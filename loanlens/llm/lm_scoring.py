@@ -6,17 +6,19 @@ one vocabulary, one order, one smoothing, and the counts of the larger corpus sc
 The n-gram tables grow with the corpus, so they are never gathered. Documents are dealt into blocks. Each block
 reports its distinct n-grams and their counts to the shards that own them, and each shard answers with the totals
 over all blocks. However frequent an n-gram is, it crosses the network once per block in each direction.
+
+The vocabulary grows too. Only its frequent head is broadcast; each block looks its other tokens up in the tail.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh128_digest
 
@@ -38,20 +40,37 @@ class NgramSettings:
 
     Attributes:
         order: The length of the longest n-grams.
-        min_count: A token joins the vocabulary if the target has it this often,
-        min_frequency: and if it makes up this share of the target. All others count as one unknown token, so
-            the vocabulary has at most 1 / min_frequency entries and can be broadcast.
+        min_count: A token joins the vocabulary if the target has it this often. All others count as one unknown token.
+        broadcast_frequency: The share of the target from which a token is broadcast, so at most its inverse are.
+            It changes the cost and never a score.
         prior_weight: The number of observations that the estimate from the next shorter context is worth.
     """
 
     order: int = 2
     min_count: int = 2
-    min_frequency: float = 1e-6
+    broadcast_frequency: float = 1e-6
     prior_weight: float = 200.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.min_frequency <= 0 or (1 / self.min_frequency + _FIRST_WORD) ** self.order >= 2**62:
-            raise ValueError("order and min_frequency must be positive, and let an n-gram fit in 62 bits")
+        if self.order < 1 or self.broadcast_frequency <= 0:
+            raise ValueError("order and broadcast_frequency must be positive")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The tokens that the models tell apart, in UTF-8.
+
+    Attributes:
+        head: The tokens to broadcast, the most frequent first. Their ids follow from their places.
+        tail: The ``token`` and ``id`` of all others.
+        size: The number of tokens in both.
+        id_limit: A number above every id.
+    """
+
+    head: pa.Array
+    tail: DataFrame
+    size: int
+    id_limit: int
 
 
 def cross_entropy_difference(
@@ -67,19 +86,21 @@ def cross_entropy_difference(
     also one with a null id. A null or empty text is its end mark alone, and repeated rows are left out together.
     With an empty target both models are uniform and all scores are 0.
     """
-    vocabulary = shared_vocabulary(target, settings)
-    base = len(vocabulary) + _FIRST_WORD
     n_blocks = (text_bytes(documents) + text_bytes(target)) // block_bytes + 1
+    vocabulary = shared_vocabulary(target, settings, n_blocks)
+    base = vocabulary.id_limit
     # With a common factor, all n-grams that end in a frequent token would go to a few shards.
     n_shards = next(count for count in range(n_blocks, n_blocks + base) if math.gcd(count, base) == 1)
-    layout = _Layout(settings, base, n_shards)
+    layout = _Layout(settings, base, n_shards, vocabulary.size + _FIRST_WORD - 1)
 
     both = _owned_texts(documents, False).unionByName(_owned_texts(target, True).drop("doc_id"), True)
-    encoded = _encoded(both, vocabulary).withColumn("block", F.pmod("owner", F.lit(n_blocks)))
+    encoded = _encoded(both, vocabulary, n_blocks)
     reports = encoded.groupBy("block").applyInArrow(
         lambda rows: _report(rows, layout), "sender long, shard long, entries binary"
     )
-    answers = reports.groupBy("shard").applyInArrow(_answer, "sender long, shard long, totals binary")
+    answers = reports.groupBy("shard").applyInArrow(
+        lambda rows: _answer(rows, layout), "sender long, shard long, totals binary"
+    )
     scores = "n_tokens long, target_entropy double, background_entropy double, score double"
     return (
         encoded.groupBy("block")
@@ -88,8 +109,8 @@ def cross_entropy_difference(
     )
 
 
-def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
-    """The vocabulary's tokens in UTF-8, the most frequent first."""
+def shared_vocabulary(target: DataFrame, settings: NgramSettings, n_parts: int = 1) -> Vocabulary:
+    """All tokens that the target has ``min_count`` times. The tail is numbered in ``n_parts`` independent parts."""
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
@@ -98,18 +119,37 @@ def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
 
     partial_counts = _owned_texts(target, True).select("text").mapInArrow(count_tokens, "token binary, count long")
     counts = checkpoint(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    least = max(settings.min_count, (counts.agg(F.sum("count")).first()[0] or 0) * settings.min_frequency)
-    frequent = counts.where(F.col("count") >= least).toArrow()
-    return frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].combine_chunks()
+    least = (counts.agg(F.sum("count")).first()[0] or 0) * settings.broadcast_frequency
+    known, is_frequent = counts.where(F.col("count") >= settings.min_count), F.col("count") >= least
+    frequent = known.where(is_frequent).toArrow()
+    head = frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].combine_chunks()
+
+    first_id, part = _FIRST_WORD + len(head), F.pmod(F.xxhash64("token"), F.lit(n_parts))
+    place = F.row_number().over(Window.partitionBy(part).orderBy("token")).cast("long") - 1
+    tail = checkpoint(known.where(~is_frequent).select("token", (first_id + place * n_parts + part).alias("id")))
+    n_rare, id_limit = tail.agg(F.count("id"), F.max("id") + 1).first()
+    return Vocabulary(head, tail, len(head) + n_rare, id_limit or first_id)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """An n-gram is a number with one digit in ``base`` per token, owned by the shard of its remainder."""
+    """An n-gram is a number with one digit in ``base`` per token, cut into as many limbs of 62 bits as it needs.
+
+    It is owned by the shard of the remainder of its limbs' sum. ``n_ids`` of the digits are in use.
+    """
 
     settings: NgramSettings
     base: int
     n_shards: int
+    n_ids: int
+
+    @property
+    def limb_digits(self) -> int:
+        return max(digits for digits in range(1, self.settings.order + 1) if self.base**digits < 2**62)
+
+    @property
+    def n_limbs(self) -> int:
+        return math.ceil(self.settings.order / self.limb_digits)
 
 
 class _Block:
@@ -120,15 +160,20 @@ class _Block:
         self.lengths = np.diff(self.offsets)
         in_target = np.repeat(rows["is_target"].to_numpy(), self.lengths)
         self.corpora = (in_target, ~in_target)
-        ngrams = np.zeros((layout.settings.order + 1, len(tokens)), np.int64)
-        only_boundaries = 0
-        for length in range(1, len(ngrams)):
-            ngrams[length] = self.preceding(ngrams[length - 1], only_boundaries) * layout.base + tokens
-            only_boundaries = only_boundaries * layout.base + _BOUNDARY
-        codes, distinct = pd.factorize(ngrams.ravel())
-        self.codes = codes.reshape(ngrams.shape)
-        self.name_in_shard, self.shard = np.divmod(distinct, layout.n_shards)
-        self.report_order = np.argsort(self.shard * (self.name_in_shard.max() + 1) + self.name_in_shard)
+        order, limb_digits = layout.settings.order, layout.limb_digits
+        ngrams = np.zeros((layout.n_limbs, order + 1, len(tokens)), np.int64)
+        for back in range(order):
+            limb, digit = divmod(back, limb_digits)
+            ngrams[limb, back + 1 :] += tokens * layout.base**digit
+            tokens = self.preceding(tokens, _BOUNDARY)
+        codes, distinct = _factorized(ngrams.reshape(len(ngrams), -1))
+        self.codes = codes.reshape(order + 1, -1)
+        self.shard = sum(limb % layout.n_shards for limb in distinct) % layout.n_shards
+        self.name_in_shard = [lowest := distinct[0] // layout.n_shards, *distinct[1:]]
+        if len(distinct) == 1:
+            self.report_order = np.argsort(self.shard * (lowest.max() + 1) + lowest)
+        else:
+            self.report_order = np.lexsort([*self.name_in_shard, self.shard])
 
     def preceding(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for the first of a document."""
@@ -137,6 +182,16 @@ class _Block:
         return shifted
 
 
+def _factorized(limbs: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """As ``pd.factorize``, for numbers that are given as one array per limb."""
+    codes, *distinct = pd.factorize(limbs[0])
+    for limb in limbs[1:]:
+        limb_codes, values = pd.factorize(limb)
+        codes, pairs = pd.factorize(codes * len(values) + limb_codes)
+        distinct = [*(lower[pairs // len(values)] for lower in distinct), values[pairs % len(values)]]
+    return codes, distinct
+
+
 def _owned_texts(documents: DataFrame, is_target: bool) -> DataFrame:
     owner, text = F.xxhash64(document_key()), whole_text().cast("binary")
     return documents.select("doc_id", owner.alias("owner"), F.lit(is_target).alias("is_target"), text.alias("text"))
@@ -151,38 +206,60 @@ def _vocabulary_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, lengths
 
 
-def _encoded(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Replace each ``text`` by its ``tokens``: packed vocabulary ids that end with the boundary."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _encoded(texts: DataFrame, vocabulary: Vocabulary, n_blocks: int) -> DataFrame:
+    """Give each row a ``block``, and for its ``text`` its ``tokens``: packed ids that end with the boundary."""
+    head = texts.sparkSession.sparkContext.broadcast(vocabulary.head)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             tokens, lengths = _vocabulary_keys(batch["text"])
-            known = pc.add(pc.index_in(tokens, shared.value).cast(pa.int64()), _FIRST_WORD)
-            ids = np.insert(known.fill_null(_UNKNOWN).to_numpy(), np.cumsum(lengths), _BOUNDARY)
-            yield batch.drop_columns("text").append_column("tokens", pack_varints(ids, offsets_of(lengths + 1)))
+            known = pc.add(pc.index_in(tokens, head.value).cast(pa.int64()), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+            missed = np.flatnonzero(known == _UNKNOWN)
+            rare = pa.ListArray.from_arrays(np.searchsorted(missed, offsets_of(lengths)), tokens.take(missed))
+            ids = pack_varints(np.insert(known, np.cumsum(lengths), _BOUNDARY), offsets_of(lengths + 1))
+            yield batch.drop_columns("text").append_column("tokens", ids).append_column("rare", rare)
+
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, owner long, is_target boolean, block long, tokens binary"
+    dealt = texts.withColumn("block", F.pmod("owner", F.lit(n_blocks)))
+    by_head = dealt.mapInArrow(encode, f"{schema}, rare array<binary>")
+    if vocabulary.size == len(vocabulary.head):
+        return by_head.drop("rare")
+    found = by_head.groupBy("block").applyInArrow(_ask, "sender long, token binary").join(vocabulary.tail, "token")
+    return by_head.groupBy("block").cogroup(found.groupBy("sender")).applyInArrow(_with_tail_ids, schema)
+
+
+def _ask(rows: pa.Table) -> pa.Table:
+    """A block's tokens that the head lacks, each once."""
+    tokens = pc.unique(pc.list_flatten(rows["rare"]))
+    return pa.table({"sender": pa.repeat(rows["block"][0], len(tokens)), "token": tokens})
+
 
-    id_type = dict(texts.dtypes)["doc_id"]
-    return texts.mapInArrow(encode, f"doc_id {id_type}, owner long, is_target boolean, tokens binary")
+def _with_tail_ids(rows: pa.Table, found: pa.Table) -> pa.Table:
+    """Give a block's ``rare`` tokens, unknown so far, the ids that were found for them."""
+    ids, offsets = unpack_varints(rows["tokens"])
+    places = pc.index_in(pc.list_flatten(rows["rare"]), found["token"].combine_chunks())
+    ids[ids == _UNKNOWN] = found["id"].take(places).fill_null(_UNKNOWN).to_numpy()
+    return rows.drop_columns(["tokens", "rare"]).append_column("tokens", pack_varints(ids, offsets))
 
 
 def _report(rows: pa.Table, layout: _Layout) -> pa.Table:
     """One row per shard, with the name, target count and background count of each of its n-grams in this block."""
     block = _Block(rows, layout)
     counts = [np.bincount(block.codes[:, corpus].ravel(), minlength=len(block.shard)) for corpus in block.corpora]
-    entries = np.column_stack([block.name_in_shard, *counts])[block.report_order]
+    entries = np.column_stack([*block.name_in_shard, *counts])[block.report_order]
     shards, sizes = np.unique(block.shard, return_counts=True)
-    packed = pack_varints(entries.ravel(), offsets_of(sizes) * 3)
+    packed = pack_varints(entries.ravel(), offsets_of(sizes) * entries.shape[1])
     return pa.table({"sender": pa.repeat(rows["block"][0], len(shards)), "shard": shards, "entries": packed})
 
 
-def _answer(reports: pa.Table) -> pa.Table:
+def _answer(reports: pa.Table, layout: _Layout) -> pa.Table:
     """For each report, both counts of its n-grams over all blocks, in the order in which it named them."""
     values, offsets = unpack_varints(reports["entries"])
-    names, *counts = values.reshape(-1, 3).T
-    codes, _ = pd.factorize(names)
+    width = layout.n_limbs + 2
+    names, counts = np.split(values.reshape(-1, width).T, [layout.n_limbs])
+    codes, _ = _factorized(names)
     totals = np.column_stack([np.bincount(codes, weights).astype(np.int64)[codes] for weights in counts])
-    return reports.drop_columns("entries").append_column("totals", pack_varints(totals.ravel(), offsets // 3 * 2))
+    return reports.drop_columns("entries").append_column("totals", pack_varints(totals.ravel(), offsets // width * 2))
 
 
 def _score(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
@@ -209,7 +286,7 @@ def _score(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
 
 def _entropy(block: _Block, counts: np.ndarray, common_size: np.ndarray, layout: _Layout) -> np.ndarray:
     """Each document's mean loss. Single tokens are smoothed by adding one, longer n-grams towards the shorter."""
-    scale, n_ids = common_size / np.maximum(counts[0], 1), layout.base - 1
+    scale, n_ids = common_size / np.maximum(counts[0], 1), layout.n_ids
     probability = (scale * counts[1] + 1) / (common_size + n_ids)
     n_documents, prior = counts[1, block.offsets[1:] - 1], layout.settings.prior_weight
     for length in range(2, len(counts)):

@@ -24,8 +24,7 @@ def tokens(text):
 def brute_force(documents, target, settings):
     """Count both models anew for every document, from all rows but its own."""
     seen = Counter(token for _, text in target for token in tokens(text))
-    least = max(settings.min_count, settings.min_frequency * seen.total())
-    vocabulary = {token for token, count in seen.items() if count >= least}
+    vocabulary = {token for token, count in seen.items() if count >= settings.min_count}
 
     def ngrams(text):
         ids = ["END"] * (settings.order - 1) + [t if t in vocabulary else "UNKNOWN" for t in tokens(text)] + ["END"]
@@ -66,6 +65,23 @@ def test_scores_over_many_blocks_equal_brute_force(table, settings):
     assert_rows(scores, brute_force(documents, target, settings))
 
 
+def test_a_rare_word_of_a_large_target_scores_better_than_one_that_it_lacks(table):
+    target = [*((number, "a " * 250_000) for number in range(10, 19)), (19, "rare"), (20, "rare")]
+    documents = [(1, "rare"), (2, "junk"), (3, "a " * 250_000)]
+    scores = cross_entropy_difference(table(documents, SCHEMA), table(target, SCHEMA))
+    rare, junk, _ = sorted(scores.collect())
+    assert rare.score < junk.score
+    assert_rows(scores, brute_force(documents, target, NgramSettings()))
+
+
+@pytest.mark.parametrize("frequency", [1e-6, 0.01, 1.0], ids=["all", "some", "none"])
+def test_scores_do_not_depend_on_how_many_tokens_are_broadcast(table, frequency):
+    documents = [*((number, prose(number % 4, 30 + number)) for number in range(12)), (20, ""), (21, "junk")]
+    settings, target = NgramSettings(broadcast_frequency=frequency), documents[:7]
+    scores = cross_entropy_difference(table(documents, SCHEMA), table(target, SCHEMA), settings, block_bytes=50)
+    assert_rows(scores, brute_force(documents, target, settings))
+
+
 @search_settings(deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from(" \nAb1.")), min_size=1))
 @example([text or "" for _, text in ODD_DOCUMENTS])
@@ -82,7 +98,7 @@ def test_bytes_that_are_not_utf8_are_one_mark():
 
 def test_very_long_tokens_stay_apart_without_swelling_the_vocabulary(table):
     text = f"a a a {'x' * 9000} {'x' * 9001}"
-    vocabulary = shared_vocabulary(table([(1, text), (2, f"{text} rare")], SCHEMA), NgramSettings()).to_pylist()
+    vocabulary = shared_vocabulary(table([(1, text), (2, f"{text} rare")], SCHEMA), NgramSettings()).head.to_pylist()
     assert vocabulary[0] == b"a" and len(set(vocabulary)) == 3 and max(map(len, vocabulary)) < 100
 
 
@@ -92,9 +108,12 @@ def test_an_empty_target_scores_zero_and_no_documents_give_no_rows(table):
     assert cross_entropy_difference(none, some).collect() == []
 
 
-def test_ngrams_that_could_overflow_are_refused():
-    with pytest.raises(ValueError, match="62 bits"):
-        NgramSettings(order=4)
+@pytest.mark.parametrize("order", [4, 8, 15])
+def test_long_ngrams_do_not_overflow(table, order):
+    documents = [(number, f"{prose(number, 5)} {prose(number % 5, 120)}") for number in range(12)]
+    settings, target = NgramSettings(order, 1, 0.002, 2.0), documents[:8]
+    scores = cross_entropy_difference(table(documents, SCHEMA), table(target, SCHEMA), settings, block_bytes=3000)
+    assert_rows(scores, brute_force(documents, target, settings))
 
 
 def test_left_out_scores_rank_junk_last(spark):
