@@ -9,15 +9,20 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+
 TEXT, LINK, GROUP = "#text", "#link", "#group"
 
 # Elements that hold running text rather than other parts of a page.
 PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split()) | {TEXT, LINK}
 
-# What is wider or larger than this is described as free content, so a wrapper's size is bounded on any host.
+# A host's wrapper sheds its rarest branches where it grows wider or larger than this. A page's own tree is never cut.
 MAX_WIDTH = 96
 MAX_NODES = 1500
+# A branch on more than this share of the pages is never shed; such nodes number at most 8 times those of a mean page.
+_RARE_SHARE = 1 / 8
 
+_TAKE_LEFT, _TAKE_RIGHT, _TAKE_BOTH = range(3)
 _LONGEST_REPEAT = 4
 _PROFILE_DEPTH = 3
 _ALIKE = 0.5
@@ -29,7 +34,7 @@ class Node:
 
     Attributes:
         label: What must be equal for two nodes to align: a tag and its name, or ``TEXT``, ``LINK`` or ``GROUP``.
-        is_free: Whether the node accepts any content, and so has no children.
+        pages: How many pages have the node.
         digest: The checksum of the node's texts if they were the same wherever it was met; else it holds a slot.
         count, chars, link_chars: How often the node was met, with how much text in all and how much of it in links.
         blocks: The numbered texts that the page being read has here; None if that page lacks the node.
@@ -39,7 +44,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    is_free: bool = False
+    pages: int = 1
     digest: int | None = None
     count: int = 1
     chars: int = 0
@@ -64,7 +69,7 @@ class Node:
 
     def __str__(self) -> str:
         """The expression in the usual notation, without its statistics."""
-        inner = ".*" if self.is_free else "".join(map(str, self.children))
+        inner = "".join(map(str, self.children))
         body = {TEXT: TEXT, LINK: LINK, GROUP: inner}.get(self.label, f"<{self.label}>{inner}</>")
         quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({body}){quantifier}" if quantifier else body
@@ -75,24 +80,18 @@ def element(label: str, children: list[Node]) -> Node:
     digest = hash(tuple([child.digest for child in children])) % 2**32
     node = _parent(label, _fold_repeats(children))
     node.digest = digest
-    if len(node.children) > MAX_WIDTH:
-        _set_free(node)
     return node
 
 
 def absorb(wrapper: Node, other: Node) -> Node:
     """Generalise ``wrapper`` in place until it also accepts all that ``other`` does. This uses ``other`` up."""
     if wrapper.children or other.children:
-        if not (wrapper.is_free or other.is_free):
-            wrapper.children, other.children = _align(wrapper.children, other.children), []
-        if wrapper.is_free or other.is_free or len(wrapper.children) > MAX_WIDTH:
-            _set_free(wrapper)
-            _set_free(other)
-    wrapper.is_free |= other.is_free
+        wrapper.children, other.children = _align(wrapper.children, other.children), []
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     if wrapper.digest != other.digest:
         wrapper.digest = None
+    wrapper.pages += other.pages
     wrapper.count += other.count
     wrapper.chars += other.chars
     wrapper.link_chars += other.link_chars
@@ -104,15 +103,14 @@ def absorb(wrapper: Node, other: Node) -> Node:
 
 
 def bounded(wrapper: Node) -> Node:
-    """The wrapper, with the levels that would take it beyond ``MAX_NODES`` turned into free content."""
-    level, size = [wrapper], 1
-    while below := [child for node in level for child in node.children]:
-        if (size := size + len(below)) > MAX_NODES:
-            for node in level:
-                if node.children:
-                    _set_free(node)
-            break
-        level = below
+    """The wrapper without the rarest optional branches that take it beyond ``MAX_WIDTH`` or ``MAX_NODES``.
+
+    A page that has such a branch brings it along when it is absorbed, so its texts are still judged one by one.
+    """
+    rare = int(wrapper.pages * _RARE_SHARE)
+    _shed(wrapper, 0, rare)
+    if too_few := min(rare, _pages_beyond(list(wrapper.walk()), MAX_NODES)):
+        _shed(wrapper, too_few, rare)
     return wrapper
 
 
@@ -120,8 +118,9 @@ def dumps(wrapper: Node) -> str:
     """The wrapper as JSON, without the texts of any page."""
 
     def listed(node: Node) -> list:
-        flags = (int(node.optional), int(node.repeated), int(node.is_free))
-        return [node.label, [*map(listed, node.children)], *flags, node.digest, node.count, node.chars, node.link_chars]
+        flags = (int(node.optional), int(node.repeated))
+        statistics = (node.pages, node.digest, node.count, node.chars, node.link_chars)
+        return [node.label, [*map(listed, node.children)], *flags, *statistics]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
@@ -147,19 +146,31 @@ def _repeat_of(square: list[Node]) -> Node:
     node = square[0]
     if len(square) > 1:
         node = _parent(GROUP, square)
-        node.count = square[0].count
+        node.count, node.pages = square[0].count, max(member.pages for member in square)
     node.repeated = True
     return node
 
 
-def _set_free(node: Node) -> None:
-    """Forget the structure below a node, but keep the page's texts there that no hint excludes."""
-    for child in node.children:
-        if child.blocks is not None and not child.is_hinted:
-            _set_free(child)
-            node.blocks = node.blocks or []
-            node.blocks += child.blocks
-    node.children, node.is_free = [], True
+def _pages_beyond(nodes: list[Node], room: int) -> int:
+    """The pages of the commonest node that finds no room, or 0 if all do."""
+    return sorted((node.pages for node in nodes), reverse=True)[room] if len(nodes) > room else 0
+
+
+def _shed(node: Node, too_few: int, rare: int) -> None:
+    """Drop the optional branches on up to ``too_few`` pages, and below a wide node on up to ``rare`` if need be.
+
+    Equally rare branches go together, which leaves room for those that later pages share.
+    """
+    most = max(too_few, min(rare, _pages_beyond(node.children, MAX_WIDTH)))
+    children, node.children = node.children, []
+    for child in children:
+        node.chars -= child.chars
+        node.link_chars -= child.link_chars
+        if child.pages > most or not child.optional:
+            _shed(child, too_few, rare)
+            node.children.append(child)
+            node.chars += child.chars
+            node.link_chars += child.link_chars
 
 
 def _fold_repeats(nodes: list[Node]) -> list[Node]:
@@ -173,6 +184,8 @@ def _fold_repeats(nodes: list[Node]) -> list[Node]:
                 square, end = [*map(absorb, square, again)], end + width
             if end > start + width:
                 folded.append(_repeat_of(square))
+                for node in folded[-1].walk():
+                    node.pages = 1
                 start = end
             else:
                 folded.append(nodes[start])
@@ -201,18 +214,13 @@ def _align(left: list[Node], right: list[Node]) -> list[Node]:
     if labels == _labels(right) and len(set(labels)) == len(labels):
         return [*map(absorb, left, right)]
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    profiles = {node: _profile(node) for node in (*left, *right)}
-    gain = [[_overlap(profiles[a], profiles[b]) if a.label == b.label else 0.0 for b in right] for a in left]
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + gain[i][j])
+    steps = _best_steps(left, right)
     merged, i, j = [], 0, 0
     while i < len(left) and j < len(right):
-        if gain[i][j] and best[i][j] == best[i + 1][j + 1] + gain[i][j]:
+        if steps[i][j] == _TAKE_BOTH:
             merged.append(absorb(left[i], right[j]))
             i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
+        elif steps[i][j] == _TAKE_LEFT:
             merged.append(_optional(left[i]))
             i += 1
         else:
@@ -221,10 +229,33 @@ def _align(left: list[Node], right: list[Node]) -> list[Node]:
     return merged + [*map(_optional, left[i:] + right[j:])]
 
 
+def _best_steps(left: list[Node], right: list[Node]) -> list[bytes]:
+    """How the best matching goes on from each pair of places, in one byte a pair since pages can be very wide."""
+    places: dict[str, dict[frozenset[str], list[int]]] = {}
+    for place, node in enumerate(right):
+        places.setdefault(node.label, {}).setdefault(frozenset(_profile(node)), []).append(place)
+    best, unmatched, steps = np.zeros(len(right) + 1), bytes([_TAKE_LEFT]) * len(right), []
+    for node in reversed(left):
+        if node.label not in places:
+            steps.append(unmatched)
+            continue
+        gain, profile = np.zeros(len(right)), _profile(node)
+        for other, columns in places[node.label].items():
+            gain[columns] = _overlap(profile, other)
+        paired, unpaired = best[1:] + gain, best[:-1]
+        row = np.maximum.accumulate(np.maximum(paired, unpaired)[::-1])[::-1]
+        step = np.where(row == unpaired, _TAKE_LEFT, _TAKE_RIGHT).astype(np.uint8)
+        step[(gain > 0) & (row == paired)] = _TAKE_BOTH
+        steps.append(step.tobytes())
+        best[:-1] = row
+    return steps[::-1]
+
+
 def _with_groups_of(model: list[Node], nodes: list[Node]) -> list[Node]:
     """Recognise single occurrences of the groups that are repeated on the other side."""
     nodes = list(nodes)
-    for square in (_labels(node.children) for node in model if node.label == GROUP and node.children):
+    squares = (tuple(_labels(node.children)) for node in model if node.label == GROUP and len(node.children) > 1)
+    for square in map(list, dict.fromkeys(squares)):
         for start in range(len(nodes)):
             if _labels(nodes[start : start + len(square)]) == square:
                 nodes[start : start + len(square)] = [_repeat_of(nodes[start : start + len(square)])]
