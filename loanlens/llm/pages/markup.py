@@ -50,8 +50,11 @@ _HINT_WORDS = _ADVERT_WORDS | frozenset(
     social subscribe widget""".split()
 )
 
-# Elements nested deeper than this only part the blocks of text.
-_MAX_DEPTH = 48
+# To keep a tree shallow, the containers in the middle of a very deep nest hand their children to their parent. The
+# outermost and innermost levels stay, and between them the first elements that are hinted or mark the article.
+_KEPT_LEVELS = 32
+_KEPT_MARKS = 32
+_ARTICLE_TAGS = ("article", "h1", "main")
 _LONGEST_LABEL = 48
 
 
@@ -75,7 +78,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self._tags, self._labels, self._children = [""], ["page"], [[]]
-        self._too_deep: list[str] = []
+        # For each open element, the levels of elements inside it, and how many marked ones lead down to it.
+        self._heights, self._marks = [0], [0]
         # The element inside a block whose content is being left out, and the elements open within it.
         self._muted: list[str] = []
         self._pieces: list[str] = []
@@ -96,7 +100,7 @@ class _Reader:
         if tag in PARAGRAPHS and self._tags[-1] in PARAGRAPHS:
             self._muted.clear()
         if self._muted or _is_left_out(tag, attributes):
-            if has_content and len(self._muted) < _MAX_DEPTH:
+            if has_content:
                 self._muted.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -108,12 +112,12 @@ class _Reader:
                 return
             while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
                 self._end_element()
-            if len(self._tags) > _MAX_DEPTH:
-                self._too_deep.append(tag)
-            else:
-                self._tags.append(tag)
-                self._labels.append(_label(tag, attributes))
-                self._children.append([])
+            label = _label(tag, attributes)
+            self._marks.append(self._marks[-1] + (len(self._tags) > _KEPT_LEVELS and _is_marked(label)))
+            self._tags.append(tag)
+            self._labels.append(label)
+            self._children.append([])
+            self._heights.append(0)
 
     def close(self, tag: str) -> None:
         if tag in self._muted:
@@ -124,10 +128,7 @@ class _Reader:
         elif tag in self._tags or not (self._muted or tag in _INLINE or tag in _EMBEDDED):
             self._muted.clear()
             self._end_block()
-            if self._too_deep[-1:] == [tag]:
-                self._too_deep.pop()
-            elif tag in self._tags:
-                self._too_deep.clear()
+            if tag in self._tags:
                 while self._end_element() != tag:
                     pass
 
@@ -160,11 +161,20 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
     def _end_element(self) -> str:
-        finished = element(self._labels.pop(), self._children.pop())
-        self._children[-1].append(finished)
+        label, children = self._labels.pop(), self._children.pop()
+        height, marks = self._heights.pop(), self._marks.pop()
+        if min(height, len(self._labels) - 1) < _KEPT_LEVELS or self._marks[-1] < marks <= _KEPT_MARKS:
+            children = [element(label, children)]
+        self._children[-1] += children
+        self._heights[-1] = max(self._heights[-1], height + 1)
         return self._tags.pop()
 
 
+def _is_marked(label: str) -> bool:
+    node = Node(label)
+    return node.is_hinted or node.tag in _ARTICLE_TAGS
+
+
 def _is_left_out(tag: str, attributes: str) -> bool:
     """Within a sentence only adverts are believed, since a span called a comment may be a piece of code."""
     if tag in _INLINE and _MAY_HOLD_HINT.search(attributes) and tag not in ("html", "body"):

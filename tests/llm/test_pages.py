@@ -131,6 +131,18 @@ def test_an_inset_that_is_never_closed_ends_with_its_block(inset):
     assert articles_of([html]) == ["one\n\ntwo\n\nthree\n\nfour"]
 
 
+@pytest.mark.parametrize("depth", [50, 100, 5000])
+def test_hints_and_headlines_are_told_apart_at_any_depth(depth):
+    pages, articles = zip(*(page_in("<div>" * depth + SEMANTIC, number) for number in range(1, 7)))
+    assert articles_of(pages) == list(articles)
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div class=comment>"])
+def test_a_deep_nest_inside_a_deep_hinted_element_stays_out(opening):
+    html = f"{'<div>' * 200}<p>{prose(1)}</p><section id=comments>{f'{opening}no' * 500}</section><p>{prose(2)}"
+    assert articles_of([html]) == [f"{prose(1)}\n\n{prose(2)}"]
+
+
 def test_names_in_camel_case_are_hints_but_qualifiers_and_highlighted_code_are_not():
     html = f"""<body class=ad-layout><article><div class="body has-comments tag-social"><p>{prose(1)}</p>
     <pre>x <span class=comment># why</span></pre></div>
