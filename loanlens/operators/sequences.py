@@ -1,31 +1,56 @@
 """Operators on the order of each group's rows: newest rows and trends."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from loanlens.functions.aggregates import trend
 from loanlens.functions.quoting import name_list, quoted
 from loanlens.operators.columns import aggregate, derive, has_key, project
-from loanlens.operators.ordering import sorted_runs
-from loanlens.operators.skew import route_by_group_size
+from loanlens.operators.ordering import ascending, descending, sorted_runs
+from loanlens.operators.skew import SALT, route_by_group_size
 
-
-def _row_number(keys: Sequence[str], order: Sequence[str], direction: str) -> str:
-    sort = ", ".join(f"{quoted(name)} {direction} NULLS LAST" for name in order)
-    return f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {sort})"
+# About the square root of the partitions of a very large table, which balances the two levels.
+_HEATS = 512
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str = "rank") -> DataFrame:
     """Each group's first ``k`` rows in descending ``order``, nulls last, numbered from 1 in ``rank``.
 
-    For k up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) every task cuts its own rows
-    first, so a hot group sends at most k rows per task into the shuffle.
+    Small groups are shuffled once. Hot ones are merged in two levels.
+    """
+    settings = {"keys": keys, "order": descending(*order), "k": k, "rank": rank}
+    routes = (partial(route, **settings) for route in (top_rows_by_window, top_rows_in_two_levels))
+    return route_by_group_size(rows.where(has_key(keys)), keys, *routes)
+
+
+def top_rows_by_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
+) -> DataFrame:
+    """Each group's first ``k`` rows, found by one task per group.
+
+    For k up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) every map task cuts its own rows first,
+    so that task gets at most k rows from each of them.
     """
-    ranked = derive(rows.where(has_key(keys)), {rank: _row_number(keys, order, "DESC")})
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order)))
     return ranked.where(f"{quoted(rank)} <= {k}")
 
 
+def top_rows_in_two_levels(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
+) -> DataFrame:
+    """As ``top_rows_by_window``, for groups that lie in very many partitions."""
+    return top_rows_by_window(finalists(rows, keys, order, k), keys, order, k, rank)
+
+
+def finalists(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, heats: int = _HEATS) -> DataFrame:
+    """At most k rows of each group from each of a fixed number of ``heats``, among which the partitions are dealt."""
+    dealt = derive(rows, {SALT: f"spark_partition_id() % {heats}"})
+    return top_rows_by_window(dealt, [*keys, SALT], order, k, "_place").drop(SALT, "_place")
+
+
 def latest_row(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Each group's whole row with the greatest non-null ``time``, in a table or a stream.
 
@@ -61,7 +86,8 @@ def history_trends(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
         return aggregate(runs, keys, {"n_rows": "sum(copies)", **trends})
 
     def by_window(small: DataFrame) -> DataFrame:
-        return slopes(derive(small, {"position": f"{_row_number(keys, order, 'ASC')} - 1", "copies": "1"}))
+        position = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*ascending(*order))) - 1
+        return slopes(small.withColumns({"position": position, "copies": F.lit(1)}))
 
     grouped = rows.where(has_key(keys))
     return route_by_group_size(grouped, keys, by_window, lambda hot: slopes(sorted_runs(hot, keys, order)))

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from loanlens.operators.columns import derive, project, stack
+from loanlens.operators.columns import derive, has_key, project, stack
 from loanlens.operators.narrowing import narrow, widen
-from loanlens.operators.sequences import top_rows
+from loanlens.operators.ordering import descending
+from loanlens.operators.sequences import top_rows_by_window
 from loanlens.runtime import new_folder
 from loanlens.sources import files
 from loanlens.sources.inputs import CSV_OPTIONS
@@ -65,7 +66,7 @@ class SavedTable:
         if not change_sets:
             return whole
         history = cut(stack(derive(rows, {"_version": str(number)}) for number, rows in enumerate(change_sets)))
-        changed = top_rows(history, self.keys, ["_version"], 1, "_rank")
+        changed = top_rows_by_window(history.where(has_key(self.keys)), self.keys, descending("_version"), 1, "_rank")
         return project(stack([whole.join(history, list(self.keys), "left_anti"), changed]), whole.columns)
 
     def replace(self, rows: DataFrame) -> None:

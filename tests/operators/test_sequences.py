@@ -1,10 +1,12 @@
 import numpy as np
+import pytest
 from pyspark import TaskContext
 
 from loanlens.functions.aggregates import first_minus_last, first_present, last_present
 from loanlens.operators.columns import aggregate
 from loanlens.operators.grouped import apply_to_groups
-from loanlens.operators.sequences import history_trends, latest_row, recent_trends, top_rows
+from loanlens.operators.ordering import descending
+from loanlens.operators.sequences import finalists, history_trends, latest_row, recent_trends, top_rows
 from tests.support import assert_rows, plan_of, settings
 
 SCHEMA = "key int, t int, x double"
@@ -14,7 +16,7 @@ def slope(values):
     return float(np.polyfit(range(len(values)), values, 1)[0])
 
 
-def test_top_rows_put_nulls_last_and_give_ties_a_place_each(table):
+def test_top_rows_put_nulls_last_and_give_ties_a_place_each(table, either_route):
     rows = table([(1, None, 9.0), (1, 5, 1.0), (1, 5, 1.0), (1, 5, 1.0), (2, None, 3.0), (None, 1, 1.0)], SCHEMA)
     assert_rows(top_rows(rows, ["key"], ["t", "x"], 2), [(1, 5, 1.0, 1), (1, 5, 1.0, 2), (2, None, 3.0, 1)])
 
@@ -24,6 +26,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "120, Partial" in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("map_tasks", [4, 40])
+def test_the_last_reducer_of_a_hot_key_gets_no_more_rows_from_more_map_tasks(spark, map_tasks):
+    rows = spark.range(4000, numPartitions=map_tasks).selectExpr("1 AS key", "id * 37 % 4000 AS x")
+    reaching = [row.x for row in finalists(rows, ["key"], descending("x"), 3, heats=4).collect()]
+    assert len(reaching) == 4 * 3 and sorted(reaching)[-3:] == [3997, 3998, 3999]
+
+
+def test_only_hot_keys_are_merged_in_two_levels(spark):
+    rows = spark.range(400_000, numPartitions=6).selectExpr("IF(id < 10, id % 2, 2) AS key", "id")
+    top = top_rows(rows, ["key"], ["id"], 2)
+    assert_rows(top, [(0, 8, 1), (0, 6, 2), (1, 9, 1), (1, 7, 2), (2, 399_999, 1), (2, 399_998, 2)])
+    assert "_salt" in plan_of(top) and "_salt" not in plan_of(top_rows(rows.where("key < 2"), ["key"], ["id"], 2))
+
+
 def test_the_latest_row_is_taken_whole(table):
     rows = table([(1, 1, 7.0), (1, 2, None), (2, 3, None), (2, 3, 4.0), (2, None, 9.0), (3, None, 1.0)], SCHEMA)
     assert_rows(latest_row(rows, ["key"], "t"), [(1, 2, None), (2, 3, 4.0)])
