@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.quoting import literal, name_list, quoted
@@ -23,6 +23,11 @@ _PUSHED_RANGES = 32
 _MAX_UNPACKED_COLUMNS = 100
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is sent to every task."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_features(entities: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-join tables that have at most one row per ``key``, refusing any that repeat a column name."""
     tables = list(tables)
@@ -50,8 +55,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = checkpoint(table)
         self.keys = list(keys)
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.fits_broadcast = _size_in_bytes(self.table) <= limit
+        self.fits_broadcast = _size_in_bytes(self.table) <= broadcast_bytes(table.sparkSession)
 
     def join_onto(self, rows: DataFrame) -> DataFrame:
         """Left-join by broadcast if the measured size allows, else by a shuffle that spreads hot keys."""
