@@ -2,25 +2,31 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.chat import format_chats
 from loanlens.llm.line_dedup import delete_repeated_runs
 from loanlens.llm.lm_scoring import cross_entropy_difference
+from loanlens.llm.manifest import build_manifest, folded_root, leaf_digest, proof_digest
 from loanlens.llm.mixing import Margin, Mixture, mix
 from loanlens.llm.packing import pack
 from loanlens.llm.pages.extraction import infer_wrappers, with_main_text
+from loanlens.llm.phrases.collocations import top_collocations
+from loanlens.llm.phrases.counting import PhraseSettings, frequent_phrases
 from loanlens.llm.quality import quality_verdict
 from loanlens.llm.simhash import near_duplicate_components
 from loanlens.llm.texts import whole_text, word_count
 from loanlens.llm.token_counts import UnigramVocabulary, with_token_counts
 from loanlens.llm.tokenization import Tokenization
 from loanlens.llm.topics import keyword_topic
+from loanlens.llm.toxicity.learning import LexiconSettings, learn_lexicon
+from loanlens.llm.toxicity.lexicon import with_toxicity
 from loanlens.llm.vector_search import quantized, top_inner_products
 from loanlens.operators.joins import semi_join
 from loanlens.runtime import checkpoint
 from loanlens.sources.inputs import read_table
+from loanlens.sources.outputs import Outputs
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -28,6 +34,11 @@ END_OF_DOCUMENT = 2
 # Half of the tokens, the same number from every source, with rare languages and topics somewhat raised.
 BALANCED_MIXTURE = Mixture([Margin("topic", exponent=0.9), Margin("lang", exponent=0.7), Margin("source", exponent=0)])
 
+# The fields of a document that its manifest vouches for, in order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+UNKNOWN_LANGUAGE = "und"
+TOXIC_FROM = 0.7
+
 _EMBEDDING_SCALE = 1024
 _QUERY_STRIDE = 100
 
@@ -92,6 +103,43 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def tampering_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the documents' Merkle manifest, and check every document against it after altering about one in seven.
+
+    An altered document has 1 added to its ``n_chars``. With an output folder, the manifest is saved there.
+    """
+    fields = {name: F.col(name) for name in MANIFEST_FIELDS}
+    bumped = F.when(_id_checksum() % 7 == 0, fields["n_chars"].cast("decimal(20, 0)") + 1).otherwise(fields["n_chars"])
+    leaf, presented = (leaf_digest(list(values.values())) for values in (fields, fields | {"n_chars": bumped}))
+    documents = read_table(spark, data_dir, "documents")
+    manifest = build_manifest(documents.select("doc_id", "lang", leaf.alias("leaf"), presented.alias("drill")), "lang")
+    if output_dir:
+        manifest.save(Outputs(spark, output_dir))
+    proof = F.col("proof")
+    digests = proof_digest(proof).alias("proof_sha256"), folded_root(F.col("drill"), proof).alias("folded_root")
+    checked = manifest.proofs().select("doc_id", "leaf", "subroot", "root", *digests)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations_by_language(
+    spark: SparkSession, data_dir: str, k: int = 2000, settings: PhraseSettings = PhraseSettings()
+) -> DataFrame:
+    """List each language's k frequent phrases whose words belong together most firmly."""
+    language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
+    documents = read_table(spark, data_dir, "documents").select("text", language.alias("lang"))
+    return top_collocations(frequent_phrases(documents, "lang", settings), k).withColumnRenamed("group", "lang")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, settings: LexiconSettings = LexiconSettings()) -> DataFrame:
+    """Score every document for toxicity, with a lexicon learned from the labels of all but a held-out third."""
+    held_out = F.coalesce(_id_checksum() % 3 == 1, F.lit(False))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = learn_lexicon(documents, read_table(spark, data_dir, "labels").where(~held_out), settings)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = with_toxicity(documents, lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
+
+
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``pack`` under the production tokenizer, with the CRC-32 of their ids."""
     path = _vocabulary_file(tokenizer_dir, "word_bpe_49k.json")
@@ -105,5 +153,9 @@ def with_mixture_columns(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(whole_text())})
 
 
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
