@@ -1,110 +1,214 @@
 """Choose the slots of a wrapper that hold the article.
 
-What is the same on most pages of a host is template, what is mostly links is a menu, and what the markup calls
-something else is believed. The article is the smallest element that holds the bulk of the remaining text.
+What is the same on the pages of a host is template, what is mostly links is a menu, and a list of short-headed records
+after the prose is a discussion. The article is the smallest element that holds the headline and the running prose of
+the remaining slots. The markup's own names only settle what these statistics leave open.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
-from loanlens.llm.pages.wrappers import GROUP, LINK, PARAGRAPHS, TEXT, Node
+from loanlens.llm.pages.wrappers import GROUP, LINK, PARAGRAPHS, TEXT, Node, checksum
 
 _LANDMARKS = ("article", "main")
 _ALWAYS_ASIDE = ("aside", "footer", "nav")
+_TITLES = ("h1", "h2", "h3")
+_LISTS = frozenset({"dl", "ol", "table", "ul"})
 
 # Articles may share a heading, a quotation or the head of a table. Without a class or id, these are never template.
-_PARTS_OF_ARTICLES = PARAGRAPHS - {TEXT, LINK} | {"dl", "figure", "ol", "table", "ul"}
+_PARTS_OF_ARTICLES = PARAGRAPHS - {TEXT, LINK} | _LISTS | {"figure"}
 
-# An unchanging text is template from this many occurrences on; the page being read counts twice.
-_TEMPLATE_COUNT = 4
-# The share of its parent's text with which an element is the article, without and with the headline in it.
+# The page being read counts twice. An element of its own is template once a second page has the same text in it. Two
+# articles may share a paragraph by chance, so one among other paragraphs has to be on at least five pages, and on all.
+_TWO_PAGES = 3
+_FIVE_PAGES = 6
+# The share of its parent's prose with which an element is the article's body, without and with the headline in it.
 _BULK = 0.6
 _BULK_WITH_HEADLINE = 0.25
+# A reader's name or a date is shorter than this on average.
+_SHORT_FIELD = 40
 
 
 def article_text(wrapper: Node) -> str:
     """The article of the page that the wrapper has just absorbed: its blocks in order, parted by blank lines."""
-    region = _unless_copied(wrapper)
-    while region.tag != "article" and (inner := _inner_region(region)):
-        region = _unless_copied(inner)
-    return "\n\n".join(text for _, text in sorted(_blocks(region, max(_TEMPLATE_COUNT, region.count // 2 + 1))))
-
-
-def _unless_copied(region: Node) -> Node:
-    """If nothing varies around the article, the host's pages are copies of it, and none of it is template."""
-    if not _prose(region):
-        for node in region.walk():
-            node.digest = None
-    return region
-
-
-def _inner_region(node: Node) -> Node | None:
-    """The child that holds the whole article, if there is one."""
-    weights = {child: _prose(child) * _record_share(child, node) for child in _parts(node)}
-    marked = [child for child in weights if _has_landmark(child)]
-    titled = [child for child in weights if _headline_chars(child)]
-    best = max(marked + titled or weights, key=weights.get, default=None)
-    if best in marked:
-        return best
-    if best is None or best.tag in PARAGRAPHS or best.repeated:
-        return None
-    needed = (_BULK_WITH_HEADLINE if titled else _BULK) * sum(weights.values())
-    return best if weights[best] - _headline_chars(best) > needed else None
+    return "\n\n".join(text for _, text in sorted(_Page(wrapper).article_blocks()))
+
+
+class _Page:
+    """One page seen through its wrapper."""
+
+    def __init__(self, root: Node) -> None:
+        self._root, self._pardoned = root, set()
+        self._parts, self._prose = cache(self._find_parts), cache(self._measure_prose)
+        self._headline = self._find_headline()
+        if not (self._headline or self._has_landmark(root)):
+            self._pardon_misnamed_prose()
+
+    def article_blocks(self) -> Iterator[tuple[int, str]]:
+        region, opening = self._unless_copied(self._root), []
+        while region.tag != "article" and (inner := self._inner_region(region)):
+            opening = self._opening(opening, region, inner)
+            region = self._unless_copied(inner)
+        for node in (*opening, region):
+            yield from self._blocks(node, max(_TWO_PAGES, region.count // 2 + 1))
+
+    def _unless_copied(self, region: Node) -> Node:
+        """If nothing varies around the article, the host's pages are copies of it, and none of it is template."""
+        if not self._prose(region):
+            for node in region.walk():
+                node.digest = node.shared = None
+            self._reconsider()
+        return region
+
+    def _reconsider(self) -> None:
+        self._parts.cache_clear()
+        self._prose.cache_clear()
+        self._headline = self._find_headline()
+
+    def _pardon_misnamed_prose(self) -> None:
+        """Where nothing else marks an article, no name can rule out the element that has nearly all of the prose."""
+        node, nearly_all = self._root, (1 - _BULK_WITH_HEADLINE) * _varying_chars(self._root)
+        while children := [child for child in node.children if child.blocks is not None and not child.repeated]:
+            node = max(children, key=_varying_chars)
+            if node.tag in _ALWAYS_ASIDE or _varying_chars(node) <= nearly_all:
+                break
+            self._pardoned.add(node)
+        self._reconsider()
+
+    def _find_headline(self) -> Node | None:
+        """The first heading of the highest rank that differs from page to page."""
+        pending, headings = [self._root], []
+        while pending:
+            node = pending.pop()
+            if node.tag in _TITLES and self._prose(node):
+                headings.append(node)
+            pending += reversed(self._parts(node))
+        return min(headings, key=lambda heading: heading.tag, default=None)
+
+    def _inner_region(self, node: Node) -> Node | None:
+        """The child that holds the article's body, if nothing beside it reads like a part of that."""
+        weights = {child: self._prose(child) * _record_share(child, node) for child in self._parts(node)}
+        marked = [child for child in weights if self._has_landmark(child)]
+        titled = [child for child in weights if self._has_headline(child)]
+        best = max(marked + titled or weights, key=weights.get, default=None)
+        if best in marked:
+            return best
+        if best is None or best.repeated or any(_is_running_text(child) and weights[child] for child in weights):
+            return None
+        body = weights[best] - (self._prose(self._headline) if titled else 0)
+        return best if body > (_BULK_WITH_HEADLINE if titled else _BULK) * sum(weights.values()) else None
+
+    def _opening(self, earlier: list[Node], parent: Node, body: Node) -> list[Node]:
+        """What leads up to the body: all from the headline on or, on a page without one, its varying neighbours."""
+        parts = self._parts(parent)
+        before = [part for part in parts[: parts.index(body)] if self._prose(part) and not _is_record(part)]
+        if self._headline is None:
+            return [] if self._has_landmark(body) else before or earlier
+        leading = earlier + before
+        return next((leading[place:] for place, part in enumerate(leading) if self._has_headline(part)), [])
+
+    def _find_parts(self, node: Node) -> list[Node]:
+        """The children that the page has and that may belong to the article."""
+        parts, in_prose = [], False
+        for child in node.children:
+            if child.blocks is not None and not self._is_furniture(child, node, in_prose):
+                parts.append(child)
+                in_prose |= _is_running_text(child)
+        return parts
+
+    def _is_furniture(self, node: Node, parent: Node, in_prose: bool) -> bool:
+        """A hint or a mass of links is overruled by the article or its headline inside, as in a form around a page."""
+        is_text = node.tag in PARAGRAPHS or node.label == GROUP or (in_prose and node.label in _LISTS)
+        is_menu = 2 * node.link_chars > node.chars and not is_text
+        if not (node.is_hinted or is_menu) or node in self._pardoned:
+            return False
+        if node.tag in _ALWAYS_ASIDE:
+            return True
+        if any(part.tag in (("main",) if node.is_hinted else _LANDMARKS) for part in node.walk()):
+            return False
+        if parent.tag in _LANDMARKS:
+            return not _has_varying(node, ("h1",) if in_prose else _TITLES[:2])
+        # On a host of one page, a headline in a small header is more likely the name of the site.
+        return not ((node.count >= _TWO_PAGES or 2 * node.chars > parent.chars) and _has_varying(node, ("h1",)))
+
+    def _has_landmark(self, node: Node) -> bool:
+        return node.tag in _LANDMARKS or any(map(self._has_landmark, self._parts(node)))
+
+    def _has_headline(self, node: Node) -> bool:
+        return self._headline in node.walk()
+
+    def _measure_prose(self, node: Node) -> float:
+        """The characters outside links that all the host's pages have in the slots below a node."""
+        if _is_constant(node, _TWO_PAGES):
+            return 0
+        if not node.children:
+            return node.chars - node.link_chars
+        return sum(self._prose(child) * _record_share(child, node) for child in self._parts(node))
+
+    def _is_discussion(self, node: Node) -> bool:
+        """Whether a node holds just responses: articles inside the article, or records that start with a short field."""
+        if node.tag == "article":
+            return True
+        if _is_record(node):
+            fields = [part for part in node.walk() if not part.children and part.chars]
+            is_section = any(part.tag in _TITLES or part.tag == "section" for part in node.walk())
+            return len(fields) > 1 and not is_section and fields[-1].chars < _SHORT_FIELD * fields[-1].count
+        contents = [part for part in self._parts(node) if self._prose(part) and not part.tag.startswith("h")]
+        return node.tag not in _PARTS_OF_ARTICLES and bool(contents) and all(map(self._is_discussion, contents))
+
+    def _blocks(self, node: Node, template_count: float) -> Iterator[tuple[int, str]]:
+        # A text that recurs within one page says nothing about the others.
+        if node.repeated or node.tag == "h1" or node.label in _PARTS_OF_ARTICLES:
+            template_count = math.inf
+        if _is_constant(node, template_count):
+            return
+        yield from node.blocks
+        parts = list(self._parts(node))
+        if node.tag not in _PARTS_OF_ARTICLES:
+            while len(parts) > 1 and self._is_discussion(parts[-1]) and any(map(_has_paragraphs, parts[:-1])):
+                parts.pop()
+        for part in parts:
+            blocks, notices = self._blocks(part, template_count), node.tag == "p" and _notices(part)
+            yield from (block for block in blocks if checksum(block[1]) not in notices) if notices else blocks
 
 
-def _parts(node: Node) -> list[Node]:
-    """The children that the page has and that may belong to the article."""
-    return [child for child in node.children if child.blocks is not None and not _is_furniture(child, node)]
+def _notices(slot: Node) -> frozenset[int]:
+    """The checksums of the texts that every page has in a slot, beside others that differ."""
+    is_mixed = slot.shared and slot.pages >= _FIVE_PAGES and slot.count >= 2 * len(slot.shared) * slot.pages
+    return slot.shared if is_mixed else frozenset()
 
 
-def _is_furniture(node: Node, parent: Node) -> bool:
-    """A hint or a mass of links is overruled by the article or its headline inside, as in a form around a page."""
-    is_menu = 2 * node.link_chars > node.chars and node.tag not in PARAGRAPHS and node.label != GROUP
-    if not (node.is_hinted or is_menu):
-        return False
-    if node.tag in _ALWAYS_ASIDE:
-        return True
-    if any(part.tag in (("main",) if node.is_hinted else _LANDMARKS) for part in node.walk()):
-        return False
-    # On a host with few pages, a headline in a small header is more likely the name of the site.
-    is_credible = node.count >= _TEMPLATE_COUNT or parent.tag in _LANDMARKS or 2 * node.chars > parent.chars
-    return not (is_credible and _headline_chars(node))
+def _members(node: Node) -> list[Node]:
+    return node.children if node.label == GROUP else [node]
 
 
-def _has_landmark(node: Node) -> bool:
-    return node.tag in _LANDMARKS or any(map(_has_landmark, _parts(node)))
+def _is_running_text(node: Node) -> bool:
+    return any(member.tag in PARAGRAPHS - {TEXT, LINK} for member in _members(node))
 
 
-def _headline_chars(node: Node) -> int:
-    texts = (text for part in node.walk() if part.tag == "h1" for text in part.children)
-    return sum(text.chars for text in texts if text.label == TEXT and not _is_constant(text, _TEMPLATE_COUNT))
+def _has_paragraphs(node: Node) -> bool:
+    return any(part.tag == "p" and part.blocks is not None for part in node.walk())
 
 
-def _prose(node: Node) -> float:
-    """The characters outside links that all the host's pages have in the slots below a node."""
-    if _is_constant(node, _TEMPLATE_COUNT):
-        return 0
-    if not node.children:
-        return node.chars - node.link_chars
-    return sum(_prose(child) * _record_share(child, node) for child in _parts(node))
+def _is_record(node: Node) -> bool:
+    """Whether a node repeats, and as something else than the paragraphs, items and rows that articles are made of."""
+    return node.repeated and _members(node)[0].tag not in PARAGRAPHS | _PARTS_OF_ARTICLES | {"tr", "td", "th"}
 
 
 def _record_share(node: Node, parent: Node) -> float:
     """A list of records, such as comments or teasers, weighs only as much as one of them."""
-    members = node.children if node.label == GROUP else [node]
-    is_record = node.repeated and not any(member.tag in PARAGRAPHS for member in members)
-    return min(parent.count / node.count, 1.0) if is_record else 1.0
+    return min(parent.count / node.count, 1.0) if _is_record(node) else 1.0
 
 
 def _is_constant(node: Node, least_count: float) -> bool:
     return node.digest is not None and not node.repeated and node.count >= least_count
 
 
-def _blocks(node: Node, template_count: float) -> Iterator[tuple[int, str]]:
-    # A text that recurs within one page says nothing about the others.
-    if node.repeated or node.tag == "h1" or node.label in _PARTS_OF_ARTICLES:
-        template_count = math.inf
-    if not _is_constant(node, template_count):
-        yield from node.blocks
-        for child in _parts(node):
-            yield from _blocks(child, template_count)
+def _varying_chars(node: Node) -> int:
+    slots = (part for part in node.walk() if not (part.children or _is_constant(part, _TWO_PAGES)))
+    return sum(slot.chars - slot.link_chars for slot in slots)
+
+
+def _has_varying(node: Node, headings: tuple[str, ...]) -> bool:
+    return any(part.tag in headings and _varying_chars(part) for part in node.walk())

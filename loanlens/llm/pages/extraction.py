@@ -28,7 +28,10 @@ _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The ``wrapper`` of each ``host``, whatever the order and partitioning of the pages' ``url`` and ``html``."""
+    """The ``wrapper`` of each ``host``, whatever the order and partitioning of the pages' ``url`` and ``html``.
+
+    A repeated row counts as one more page. Pages without a host or html take no part, and no pages give no rows.
+    """
     hosted = pages.select(_host().alias("host"), "html").dropna()
     wrappers = hosted.mapInArrow(_wrap_pages, _WRAPPER_SCHEMA)
     for count in _GROUP_COUNTS:
@@ -42,7 +45,8 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are parted by blank
     lines. Null or empty html gives an empty text. A page without a host, or whose host has no wrapper, is its own
-    wrapper. Wrappers may come from an earlier crawl, since each is widened to accept the page at hand.
+    wrapper. Wrappers may come from an earlier crawl, since each is widened to accept the page at hand. Where
+    two elements have an equal claim to be the article, the first has it. A page needs about 30 times its size in memory.
     """
 
     @F.arrow_udf("string")

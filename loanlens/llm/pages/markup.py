@@ -2,9 +2,8 @@
 
 import re
 from html import unescape
-from zlib import crc32
 
-from loanlens.llm.pages.wrappers import LINK, PARAGRAPHS, TEXT, Node, element
+from loanlens.llm.pages.wrappers import LINK, PARAGRAPHS, TEXT, Node, checksum, element
 
 # A comment, an element whose content is never shown as text, a tag, or a declaration. Any may be cut off.
 _TOKEN = re.compile(
@@ -17,13 +16,12 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _MAY_HOLD_HINT = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class that tells what lies beside an element or what it is about, rather than what it is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 
-# HTML elements that do not interrupt a text, and those that have no content.
-_INLINE = frozenset(
-    """a abbr b bdi bdo big body br cite code data del dfn em font head html i img ins kbd mark nobr picture q rp rt
-    ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+# The HTML elements that interrupt a text, as no other or unknown one does, and those that have no content.
+_BLOCKS = frozenset(
+    """address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre search section summary table tbody
+    td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -43,19 +41,31 @@ _ENDS = {
 
 # Tags, and words in classes, ids and roles, that say an element is not the article.
 _HINT_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_HINT_WORDS = _ADVERT_WORDS | frozenset(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar
-    social subscribe widget""".split()
-)
+_ADVERT_WORDS = "ad advert advertisement promo sponsor sponsored".split()
+_FURNITURE_WORDS = """alert banner breadcrumb comment complementary consent contentinfo cookie footer header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar social subscribe
+    widget""".split()
+# Words for a place or a container. With any other word, as in "related-work" or "has-sidebar", a name is no hint.
+_LAYOUT_WORDS = """area article bar block bottom box button container entry form global icon inline inner item left
+    link list main outer page panel post primary reader right secondary section site slot story top unit user wrap
+    wrapper""".split()
+
+
+def _name_pattern(words: list[str]) -> re.Pattern:
+    """Matches a name that is made of at least one of the words and else of layout words, singular or plural."""
+    telling, neutral = "|".join(words), "|".join(_LAYOUT_WORDS)
+    return re.compile(f"(?:(?:{neutral})s?)*(?:{telling})s?(?:(?:{telling}|{neutral})s?){{0,8}}")
+
+
+_ADVERT_NAME, _FURNITURE_NAME = _name_pattern(_ADVERT_WORDS), _name_pattern(_ADVERT_WORDS + _FURNITURE_WORDS)
 
 # To keep a tree shallow, the containers in the middle of a very deep nest hand their children to their parent. The
 # outermost and innermost levels stay, and between them the first elements that are hinted or mark the article.
 _KEPT_LEVELS = 32
 _KEPT_MARKS = 32
 _ARTICLE_TAGS = ("article", "h1", "main")
-_LONGEST_LABEL = 48
+# A longer name is replaced by its checksum, which keeps wrappers small.
+_LONGEST_NAME = 48
 
 
 def read_page(html: str) -> Node:
@@ -106,7 +116,7 @@ class _Reader:
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._break_line()
-        elif tag not in _INLINE:
+        elif tag in _BLOCKS:
             self._end_block()
             if not has_content:
                 return
@@ -125,7 +135,7 @@ class _Reader:
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in self._tags or not (self._muted or tag in _INLINE or tag in _EMBEDDED):
+        elif tag in self._tags or (tag in _BLOCKS and not self._muted):
             self._muted.clear()
             self._end_block()
             if tag in self._tags:
@@ -136,7 +146,11 @@ class _Reader:
         self._end_block()
         while len(self._tags) > 1:
             self._end_element()
-        return element(self._labels[0], self._children[0])
+        page = element(self._labels[0], self._children[0])
+        for slot in page.walk():
+            if slot.blocks:
+                slot.shared = frozenset(checksum(text) for _, text in slot.blocks)
+        return page
 
     def _break_line(self) -> None:
         """One line break is white space. Two in a row part paragraphs."""
@@ -153,7 +167,7 @@ class _Reader:
             label = LINK if 2 * link_chars > len(text) else TEXT
             blocks = [(self._n_blocks, text)]
             self._children[-1].append(
-                Node(label, digest=crc32(text.encode()), chars=len(text), link_chars=link_chars, blocks=blocks)
+                Node(label, digest=checksum(text), chars=len(text), link_chars=link_chars, blocks=blocks)
             )
             self._n_blocks += 1
             # A link that is never closed must not claim the rest of the page.
@@ -177,35 +191,35 @@ def _is_marked(label: str) -> bool:
 
 def _is_left_out(tag: str, attributes: str) -> bool:
     """Within a sentence only adverts are believed, since a span called a comment may be a piece of code."""
-    if tag in _INLINE and _MAY_HOLD_HINT.search(attributes) and tag not in ("html", "body"):
-        return _is_hinted(_values(attributes), _ADVERT_WORDS)
-    return tag in _EMBEDDED
+    if tag in _EMBEDDED:
+        return True
+    if tag in _BLOCKS or tag in ("html", "body") or not _MAY_HOLD_HINT.search(attributes):
+        return False
+    return _is_hinted(_values(attributes), _ADVERT_NAME)
 
 
 def _label(tag: str, attributes: str) -> str:
     """The tag, its first class or its id without the digits that vary between pages, and ``!`` if it is hinted."""
     if not attributes:
-        return f"{tag}.!" if tag in _HINT_TAGS else tag[:_LONGEST_LABEL]
+        return f"{tag}.!" if tag in _HINT_TAGS else tag
     values = _values(attributes)
-    is_hinted = tag in _HINT_TAGS or _is_hinted(values, _HINT_WORDS)
+    is_hinted = tag in _HINT_TAGS or _is_hinted(values, _FURNITURE_NAME)
     kind = "main" if values.get("role") == "main" else tag
-    name = "-".join(_name_words(_names(values).partition(" ")[0]))
-    return f"{kind}.{name}"[:_LONGEST_LABEL] + "!" * is_hinted if name or is_hinted else kind[:_LONGEST_LABEL]
+    name = "-".join(word.lower() for first in _names(values)[:1] for word in _NAME_WORD.findall(first))
+    if len(name) > _LONGEST_NAME:
+        name = str(checksum(name))
+    return f"{kind}.{name}" + "!" * is_hinted if name or is_hinted else kind
 
 
 def _values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
-def _names(values: dict[str, str]) -> str:
-    return _QUALIFIER.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values)).strip()
-
-
-def _name_words(names: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(names)]
+def _names(values: dict[str, str]) -> list[str]:
+    return [name for attribute in ("class", "id", "role") for name in values.get(attribute, "").split()]
 
 
-def _is_hinted(values: dict[str, str], words: frozenset[str]) -> bool:
-    """Whether these attributes hide an element, or name it by one of the words."""
+def _is_hinted(values: dict[str, str], pattern: re.Pattern) -> bool:
+    """Whether these attributes hide an element, or give it a name whose letters match the pattern."""
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    return is_hidden or not words.isdisjoint(_name_words(_names(values)))
+    return is_hidden or any(pattern.fullmatch("".join(_NAME_WORD.findall(name)).lower()) for name in _names(values))

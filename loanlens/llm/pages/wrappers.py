@@ -8,6 +8,7 @@ balanced, so an expression is held as a tree and aligned one level at a time.
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 
@@ -23,8 +24,6 @@ MAX_NODES = 1500
 _RARE_SHARE = 1 / 8
 
 _TAKE_LEFT, _TAKE_RIGHT, _TAKE_BOTH = range(3)
-_LONGEST_REPEAT = 4
-_PROFILE_DEPTH = 3
 _ALIKE = 0.5
 
 
@@ -37,6 +36,7 @@ class Node:
         pages: How many pages have the node.
         digest: The checksum of the node's texts if they were the same wherever it was met; else it holds a slot.
         count, chars, link_chars: How often the node was met, with how much text in all and how much of it in links.
+        shared: In a slot, the checksums of the texts that every page with the slot has there.
         blocks: The numbered texts that the page being read has here; None if that page lacks the node.
     """
 
@@ -49,6 +49,7 @@ class Node:
     count: int = 1
     chars: int = 0
     link_chars: int = 0
+    shared: frozenset[int] | None = None
     blocks: list[tuple[int, str]] | None = None
 
     @property
@@ -61,7 +62,7 @@ class Node:
         return self.label.endswith("!")
 
     def walk(self) -> Iterator["Node"]:
-        """This node and all below it."""
+        """This node and all below it, the last in the page first."""
         pending = [self]
         while pending:
             yield (node := pending.pop())
@@ -75,6 +76,10 @@ class Node:
         return f"({body}){quantifier}" if quantifier else body
 
 
+def checksum(text: str) -> int:
+    return crc32(text.encode())
+
+
 def element(label: str, children: list[Node]) -> Node:
     """One occurrence of an element, with its repeated children folded."""
     digest = hash(tuple([child.digest for child in children])) % 2**32
@@ -91,6 +96,7 @@ def absorb(wrapper: Node, other: Node) -> Node:
     wrapper.repeated |= other.repeated
     if wrapper.digest != other.digest:
         wrapper.digest = None
+    wrapper.shared = wrapper.shared & other.shared if wrapper.shared and other.shared else None
     wrapper.pages += other.pages
     wrapper.count += other.count
     wrapper.chars += other.chars
@@ -119,7 +125,7 @@ def dumps(wrapper: Node) -> str:
 
     def listed(node: Node) -> list:
         flags = (int(node.optional), int(node.repeated))
-        statistics = (node.pages, node.digest, node.count, node.chars, node.link_chars)
+        statistics = (node.pages, node.digest, node.count, node.chars, node.link_chars, sorted(node.shared or ()))
         return [node.label, [*map(listed, node.children)], *flags, *statistics]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
@@ -128,8 +134,9 @@ def dumps(wrapper: Node) -> str:
 def loads(saved: str) -> Node:
     """The wrapper that ``dumps`` wrote."""
 
-    def built(label: str, children: list, *others: int | None) -> Node:
-        return Node(label, [built(*child) for child in children], *others)
+    def built(label: str, children: list, *others: int | list[int] | None) -> Node:
+        *counts, shared = others
+        return Node(label, [built(*child) for child in children], *counts, frozenset(shared))
 
     return built(*json.loads(saved))
 
@@ -174,37 +181,49 @@ def _shed(node: Node, too_few: int, rare: int) -> None:
 
 
 def _fold_repeats(nodes: list[Node]) -> list[Node]:
-    """Replace each square, a few nodes that are followed by their like, with one repeated group."""
+    """Replace each square, a run of nodes of any width that is followed by its like, with one repeated group."""
     width = 1
-    while width <= min(_LONGEST_REPEAT, len(nodes) // 2):
+    while width <= len(nodes) // 2:
         folded, start = [], 0
-        while start < len(nodes):
-            square, end = nodes[start : start + width], start + width
+        while (found := _next_square(nodes, start, width)) is not None:
+            square, end = nodes[found : found + width], found + width
             while len(again := nodes[end : end + width]) == width and all(map(_are_alike, square, again)):
                 square, end = [*map(absorb, square, again)], end + width
-            if end > start + width:
-                folded.append(_repeat_of(square))
-                for node in folded[-1].walk():
-                    node.pages = 1
-                start = end
-            else:
-                folded.append(nodes[start])
-                start += 1
-        nodes, width = folded, width + 1
+            folded += [*nodes[start:found], _repeat_of(square)]
+            for node in folded[-1].walk():
+                node.pages = 1
+            start = end
+        nodes, width = folded + nodes[start:] if folded else nodes, width + 1
     return nodes
 
 
+def _next_square(nodes: list[Node], start: int, width: int) -> int | None:
+    """Where the first square from ``start`` on begins. Comparing from its end, one mismatch skips many places."""
+    while start + 2 * width <= len(nodes):
+        places = reversed(range(start, start + width))
+        mismatch = next((place for place in places if not _are_alike(nodes[place], nodes[place + width])), None)
+        if mismatch is None:
+            return start
+        start = mismatch + 1
+    return None
+
+
 def _are_alike(a: Node, b: Node) -> bool:
     return a.label == b.label and (a.tag in PARAGRAPHS or _overlap(_profile(a), _profile(b)) > _ALIKE)
 
 
-def _profile(node: Node, depth: int = _PROFILE_DEPTH) -> set[str]:
-    """The paths of labels from a node down, which tell apart elements that have the same label."""
-    below = {path for child in node.children for path in _profile(child, depth - 1)} if depth else set()
-    return below if node.label == GROUP else {node.label, *(f"{node.label}/{path}" for path in below)}
+def _profile(node: Node) -> frozenset[int]:
+    """The hashes of all paths of labels from a node down, which tell apart elements that have the same label."""
+    paths, pending = set(), [(0, node)]
+    while pending:
+        path, part = pending.pop()
+        if part.label != GROUP:
+            paths.add(path := hash((path, part.label)))
+        pending += [(path, child) for child in part.children]
+    return frozenset(paths)
 
 
-def _overlap(a: set[str], b: set[str]) -> float:
+def _overlap(a: frozenset[int], b: frozenset[int]) -> float:
     return len(a & b) / max(len(a | b), 1)
 
 
@@ -231,9 +250,9 @@ def _align(left: list[Node], right: list[Node]) -> list[Node]:
 
 def _best_steps(left: list[Node], right: list[Node]) -> list[bytes]:
     """How the best matching goes on from each pair of places, in one byte a pair since pages can be very wide."""
-    places: dict[str, dict[frozenset[str], list[int]]] = {}
+    places: dict[str, dict[frozenset[int], list[int]]] = {}
     for place, node in enumerate(right):
-        places.setdefault(node.label, {}).setdefault(frozenset(_profile(node)), []).append(place)
+        places.setdefault(node.label, {}).setdefault(_profile(node), []).append(place)
     best, unmatched, steps = np.zeros(len(right) + 1), bytes([_TAKE_LEFT]) * len(right), []
     for node in reversed(left):
         if node.label not in places:

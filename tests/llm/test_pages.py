@@ -3,6 +3,7 @@
 import re
 from functools import reduce
 from html import unescape
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -70,6 +71,85 @@ def test_the_article_is_found_among_menus_notices_and_comments(layout):
     assert articles_of(pages) == list(articles)
 
 
+def test_the_wrapper_alone_finds_the_article_when_names_and_semantic_tags_are_scrambled():
+    layout = """<header><h1>Our site</h1>{menu}</header><div class=cookie-notice>We use biscuits.</div><main><article>
+    <h2>{title}</h2>{body}<div class=comments>{comments}</div></article><aside>{aside}</aside></main>
+    <footer>All rights are ours.</footer>"""
+    unnamed = re.sub(r"(?<=class=)[\w-]+", lambda name: name[0][::-1], layout)
+    semantic = "(header|main|article|aside|footer)>"
+    scrambled = re.sub(f"<{semantic}", lambda tag: f"<div class={tag[1][::-1]}>", re.sub(f"</{semantic}", "</div>", unnamed))
+    pages, articles = zip(*(page_in(scrambled, number) for number in range(1, 15)))
+    assert articles_of(pages) == list(articles)
+
+
+FIVE_FIELDS = "".join(f"<div class={name}>{{short}}</div>" for name in "abcd") + "<div class=e>{other}</div>"
+
+# In each, the article is the title, the lead, the body and the last block, and nothing else.
+TRICKY = {
+    "a state in a class": "<article class='post comments-open'><h2>{title}</h2><p>{lead}{body}<p>{last}</article>",
+    "a layout in a class": "<div class=content-sidebar-wrap><article><h2>{title}</h2><p>{lead}{body}<p>{last}",
+    "an option in a class": "<article><h1>{title}</h1><p>{lead}<div class='text share-enabled'>{body}<p>{last}</div>",
+    "topics in ids": "<article><h2 id=social-policy>{title}</h2><p>{lead}{body}<section id=related-work>{last}",
+    "all prose under a wrong name": "<p>Hello</p><div class=sidebar><h2>{title}</h2><p>{lead}{body}<p>{last}</div>",
+    "beside the body": "<div><h2>{title}</h2><p>{lead}</p><div class=text>{body}</div><p>{last}</div><div>{short}</div>",
+    "no heading": "<div><div class=t>{title}</div><div class=l>{lead}</div><div class=text>{body}<p>{last}</div></div>",
+    "before the article": "<div>{short}</div><h1>{title}</h1><p>{lead}</p><article>{body}<p>{last}</article>",
+    "a header with an h2": "<article><header><h2>{title}</h2><p>{lead}</header>{body}<p>{last}</article>",
+    "links in the text": "<article><h1>{title}</h1><p>{lead}{body}<ul><li><a href=x>{last}</a></ul></article>",
+    "a comment list": "<article><h1>{title}</h1><p>{lead}{body}<p>{last}<ol class=commentlist><li>{other}</ol>",
+    "responses": "<article><h1>{title}</h1><p>{lead}{body}<p>{last}" + "<article><p>{other}</article>" * 2,
+    "a fixed paragraph": "<article><h1>{title}</h1><p>{lead}{body}<p>We use biscuits.<p>{last}</article>",
+    "wide records": "<div class=x><p>{title}<p>{lead}{body}<p>{last}</div><div class=y>" + FIVE_FIELDS * 8,
+}
+
+
+@pytest.mark.parametrize("layout", TRICKY.values(), ids=TRICKY)
+def test_no_part_of_the_article_is_lost_and_nothing_else_stays(layout):
+    pages, articles = [], []
+    for number in range(100, 1300, 100):
+        title, lead, last, short = (prose(number + place, size) for place, size in enumerate([6, 20, 8, 2]))
+        body = [prose(number + place, 50) for place in range(10, 14)]
+        parts = {"body": "".join(f"<p>{text}</p>" for text in body), "other": prose(-number - 50, 70)}
+        pages.append(layout.format(title=title, lead=lead, last=last, short=short, **parts))
+        articles.append("\n\n".join([title, lead, *body, last]))
+    assert articles_of(pages) == articles
+
+
+def test_sections_and_tables_that_repeat_are_no_discussion():
+    def page(number):
+        blocks = [prose(10 * number + place, 3 if place % 2 else 30) for place in range(9)]
+        sections, rows = "<div><h2>{}</h2><p>{}</div>" * 2, "<tr><th>{}<td>{}" * 2
+        return f"<article><p>{{}}</p>{sections}<table>{rows}</table>".format(*blocks), "\n\n".join(blocks)
+
+    pages, articles = zip(*map(page, range(1, 9)))
+    assert articles_of(pages) == list(articles)
+
+
+def test_two_pages_are_enough_to_tell_a_fixed_notice():
+    pages, articles = zip(*(page_in(UNNAMED, number) for number in (2, 3)))
+    assert articles_of(pages) == list(articles)
+
+
+@pytest.mark.parametrize("width", [1, 5, 40])
+def test_repeats_of_any_width_fold(width):
+    record = "".join(f"<div class={'x' * 50}{'y' * field}>text</div>" for field in range(width))
+    [group] = read_page(record * 3).children
+    assert group.repeated and (width == 1 or len(group.children) == width)
+
+
+@given(*[st.lists(st.sampled_from("abcdefg"), unique=True)] * 2)
+def test_alignment_pairs_as_many_elements_as_any_order_keeping_matching(left, right):
+    def choices(names):
+        return {chosen for size in range(len(names) + 1) for chosen in combinations(names, size)}
+
+    merged = absorb(*(read_page("".join(f"<div class={name}>x</div>" for name in names)) for names in (left, right)))
+    paired = tuple(node.label[-1] for node in merged.children if not node.optional)
+    common = choices(left) & choices(right)
+    assert paired in common and len(paired) == max(map(len, common))
+    expression = "".join(node.label[-1] + "?" * node.optional for node in merged.children)
+    assert all(re.fullmatch(expression, "".join(names)) for names in (left, right))
+
+
 def test_a_host_may_have_several_layouts():
     pages, articles = zip(*(page_in((OPAQUE, TABLES, SEMANTIC)[number % 3], number) for number in range(1, 25)))
     assert articles_of(pages) == list(articles)
@@ -102,8 +182,9 @@ def test_a_host_of_identical_pages_keeps_their_article():
         ("<article><p>shown<div hidden>not</div><p>a <a href=x>link</a> stays</article>", "shown\n\na link stays"),
         ("<article></article><div>elsewhere</div>", ""),
         ("<div>" * 5000 + "deep<p>down", "deep\n\ndown"),
+        ("<p>the <acronym>UN</acronym> and <my-tag>one</my-tag>more", "the UN and onemore"),
     ],
-    ids=["no tags", "references", "raw text", "hidden", "empty article", "deep"],
+    ids=["no tags", "references", "raw text", "hidden", "empty article", "deep", "unlisted tags"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert articles_of([html]) == [text]
