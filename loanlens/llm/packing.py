@@ -22,19 +22,22 @@ _BLOCK_BYTES = 4 * 2**20
 _SHARD_BYTES = 64 * 2**20
 _MIN_SHARDS = 8
 _ID_BYTES = 4
+_LEAST_FILL = 0.97
+_MOST_CUTS = 3
 _PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def pack(documents: DataFrame, tokenization: Tokenization, capacity: int, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` ids.
 
-    Only a document longer than a sequence is cut, into full sequences and a rest. A piece has its ``doc_id``, its
+    A document longer than a sequence is cut into full sequences and a rest. Shorter ones are cut only in a block that
+    would otherwise need over 3% of padding, as documents of just over half a sequence do. A piece has its ``doc_id``, its
     ``start`` among the document's ``doc_tokens`` ids, its ``length``, its ``ids`` as little-endian unsigned 32-bit
     integers, its ``sequence_id`` (unique, not consecutive) and its ``offset`` there. The result does not depend
     on the order or partitioning of the input. About ``block_bytes`` of text are balanced together.
 
     A null or empty text gives the end id alone. Every row is packed, also one whose id is null or repeated.
-    Other columns are ignored, and no documents give no pieces.
+    Other columns are ignored, and no documents give no pieces. A text needs about 20 times its size in memory.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -66,14 +69,36 @@ def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("piece_offsets"))
 
 
+def cut_and_fit(doc_tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, list[list[int]]]:
+    """The lengths of the documents' pieces, in order, and the indexes of the pieces in each window.
+
+    While padding is high, every piece is cut at the largest half, quarter, eighth... of a window that it holds. Those
+    parts fill windows exactly, and the small rests even them out.
+    """
+    n_full, rests = np.divmod(doc_tokens, capacity)
+    lengths = np.full((n_full + 1).sum(), capacity)
+    lengths[np.cumsum(n_full + 1) - 1] = rests
+    fractions = np.unique(capacity >> np.arange(capacity.bit_length()))
+    few_enough = max(math.ceil(doc_tokens.sum() / capacity), doc_tokens.sum() / (capacity * _LEAST_FILL))
+    attempts = []
+    for _ in range(1 + _MOST_CUTS):
+        lengths = lengths[lengths > 0]
+        attempts.append((lengths, windows := fit_windows(lengths.tolist(), capacity)))
+        if len(windows) <= few_enough:
+            break
+        fronts = fractions[np.searchsorted(fractions, lengths, side="right") - 1]
+        lengths = np.column_stack([fronts, lengths - fronts]).ravel()
+    return min(attempts, key=lambda attempt: len(attempt[1]))
+
+
 def _pack_block(
     doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int, first_sequence: int
 ) -> pa.RecordBatch:
-    n_pieces = (doc_tokens + capacity - 1) // capacity
-    document = np.repeat(np.arange(len(doc_tokens)), n_pieces)
-    start = (np.arange(len(document)) - offsets_of(n_pieces)[document]) * capacity
-    length = np.minimum(doc_tokens[document] - start, capacity)
-    sequence, offset = _place(length, capacity)
+    length, windows = cut_and_fit(doc_tokens, capacity)
+    sequence, offset = _place(length, windows)
+    positions, document_starts = offsets_of(length)[:-1], offsets_of(doc_tokens)
+    document = np.searchsorted(document_starts, positions, side="right") - 1
+    start = positions - document_starts[document]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
@@ -87,9 +112,8 @@ def _pack_block(
     )
 
 
-def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(lengths: np.ndarray, windows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's window, and its offset there."""
-    windows = fit_windows(lengths.tolist(), capacity)
     in_order, n_members = np.concatenate(windows), [len(members) for members in windows]
     window = np.repeat(np.arange(len(windows)), n_members)
     positions = offsets_of(lengths[in_order])
