@@ -5,7 +5,8 @@ at least the sum of n * ((m1 - m2)^2 + (s1 - s2)^2), and shorter segments give a
 squared distance between two summaries, which have the same norms as the vectors. A lower bound on the distance is
 therefore an upper bound on the inner product: the inner product of the summaries.
 
-Queries and candidates are cut into blocks, and each pair of blocks is one group. Neither side is broadcast.
+Queries and candidates are cut into blocks, and each pair of blocks is one group. Neither side is broadcast. A query
+starts with the candidates whose bounds are highest, and what it reaches in the first block is its floor in all others.
 """
 
 import math
@@ -18,19 +19,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import row_lengths
+from loanlens.runtime import checkpoint
 
 # From coarse to fine; each divides the first.
 SEGMENT_LENGTHS = (32, 8, 2)
 
 _BLOCK_COMPONENTS = 2**21
-_MIN_CANDIDATE_BLOCKS = 8
-_TILE_ROWS = 256
+_QUERY_TILE_ROWS = 128
+_CANDIDATE_TILE_ROWS = 2048
+# So many times k candidates are scored to give a query its first threshold.
+_SEEDS_PER_PLACE = 4
 _GATHERED_COMPONENTS = 2**17
 # The bounds are raised by this share of the norms' product, far more than rounding can take from them.
 _SLACK = 1e-9
 # Above this share of a tile's pairs, one matrix product is cheaper than picking the pairs out.
 _DENSE_SHARE = 1 / 32
 _LONG = np.iinfo(np.int64)
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -51,15 +56,38 @@ def top_inner_products(
     64 bits is the nearest that fits. An empty side gives no rows. A block holds about ``block_components`` numbers.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    n_rows = _block_count(queries, block_components)
-    n_columns = max(_block_count(candidates, block_components), _MIN_CANDIDATE_BLOCKS)
-    asked = _in_grid(queries, "grid_row", n_rows, "grid_column", n_columns).groupBy("grid_row", "grid_column")
-    offered = _in_grid(candidates, "grid_column", n_columns, "grid_row", n_rows).groupBy("grid_row", "grid_column")
-    found = asked.cogroup(offered).applyInArrow(
-        lambda left, right: _search_blocks(left, right, k), "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    n_rows, n_columns = (_block_count(side, block_components) for side in (queries, candidates))
+    asked = _in_grid(queries, "grid_row", n_rows, "grid_column", n_columns)
+    offered = _in_grid(candidates, "grid_column", n_columns, "grid_row", n_rows)
+
+    def search(with_floors: DataFrame, cells: str) -> DataFrame:
+        left, right = (side.where(cells).groupBy("grid_row", "grid_column") for side in (with_floors, offered))
+        return left.cogroup(right).applyInArrow(lambda some, others: search_block(some, others, k)[0], _FOUND)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    first = ranked(search(asked.withColumn("floor", F.lit(None).cast("long")), "grid_column = 0"))
+    if n_columns == 1:
+        return first
+    first = checkpoint(first)
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return ranked(search(asked.join(floors, "vec_id", "left"), "grid_column > 0").unionByName(first.drop("rank")))
+
+
+def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[pa.Table, int]:
+    """Each query's best candidates that reach its ``floor``, and how many pairs had to be scored exactly."""
+    searched = [(np.empty((3, 0), np.int64), 0)]
+    if queries.num_rows and candidates.num_rows:
+        longest = max(row_lengths(side["vector"]).max(initial=1) for side in (queries, candidates))
+        width = math.ceil(longest / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
+        offered = _tiles(candidates, width, _CANDIDATE_TILE_ROWS)
+        for asked in _tiles(queries, width, _QUERY_TILE_ROWS):
+            floors = queries["floor"].take(pc.index_in(asked.ids, queries["vec_id"].combine_chunks()))
+            searched.append(_search_tiles(asked, floors.fill_null(_LONG.min).to_numpy().copy(), offered, k))
+    found, n_scored = zip(*searched)
+    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"]), sum(n_scored)
 
 
 def segment_summary(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -92,45 +120,46 @@ def _in_grid(rows: DataFrame, own_axis: str, n_own: int, other_axis: str, n_othe
     return rows.select("*", block.alias(own_axis), copy.alias(other_axis))
 
 
-def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if queries.num_rows and candidates.num_rows:
-        longest = max(row_lengths(side["vector"]).max(initial=1) for side in (queries, candidates))
-        width = math.ceil(longest / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
-        offered = _tiles(candidates, width)
-        found += [_search_tiles(asked, offered, k) for asked in _tiles(queries, width)]
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-
-def _tiles(rows: pa.Table, width: int) -> list[_Tile]:
+def _tiles(rows: pa.Table, width: int, tile_rows: int) -> list[_Tile]:
     """The block in the order of its distinct ids, summarised at every resolution."""
     padded = np.zeros((rows.num_rows, width), np.int64)
     padded[np.arange(width) < row_lengths(rows["vector"])[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
     ordered = np.unique(np.column_stack([rows["vec_id"].to_numpy(), padded]), axis=0)
     distinct = ordered[np.unique(ordered[:, 0], return_index=True)[1]]
     tiles = []
-    for part in np.array_split(distinct, math.ceil(len(distinct) / _TILE_ROWS)):
+    for part in np.array_split(distinct, math.ceil(len(distinct) / tile_rows)):
         summaries = [segment_summary(part[:, 1:], length) for length in SEGMENT_LENGTHS]
         tiles.append(_Tile(part[:, 0], part[:, 1:], summaries, np.linalg.norm(summaries[0], axis=1).max()))
     return tiles
 
 
-def _search_tiles(asked: _Tile, offered: list[_Tile], k: int) -> np.ndarray:
+def _search_tiles(asked: _Tile, to_reach: np.ndarray, offered: list[_Tile], k: int) -> tuple[np.ndarray, int]:
     """Query ids, candidate ids and scores. Each query's k-th best score so far decides which pairs survive."""
-    best = np.empty((3, 0), np.int64)
-    to_reach = np.full(len(asked.ids), -np.inf)
+    best, n_scored = np.empty((3, 0), np.int64), 0
     for tile in offered:
-        rows, columns = np.nonzero(asked.ids[:, None] != tile.ids)
-        for query_summary, candidate_summary in zip(asked.summaries, tile.summaries):
-            survives = _bounds(query_summary, candidate_summary, rows, columns) >= to_reach[rows]
-            rows, columns = rows[survives], columns[survives]
-        scores = _exact_scores(asked, tile, rows, columns)
-        best = np.hstack([best, np.array([rows, tile.ids[columns], scores])[:, scores >= to_reach[rows]]])
-        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-        place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-        to_reach[best[0, place == k - 1]] = best[2, place == k - 1]
-        best = best[:, place < k]
-    return np.array([asked.ids[best[0]], best[1], best[2]])
+        for pairs in _seeds_first(asked, tile, to_reach, k):
+            rows, columns = np.nonzero(pairs)
+            for query_summary, candidate_summary in zip(asked.summaries, tile.summaries):
+                bounds = _bounds(query_summary, candidate_summary, rows, columns)
+                survives = np.maximum(bounds, _LONG.min) >= to_reach[rows]
+                rows, columns = rows[survives], columns[survives]
+            scores, n_scored = _exact_scores(asked, tile, rows, columns), n_scored + len(rows)
+            best = np.hstack([best, np.array([rows, tile.ids[columns], scores])[:, scores >= to_reach[rows]]])
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+            place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+            to_reach[best[0, place == k - 1]] = best[2, place == k - 1]
+            best = best[:, place < k]
+    return np.array([asked.ids[best[0]], best[1], best[2]]), n_scored
+
+
+def _seeds_first(asked: _Tile, tile: _Tile, to_reach: np.ndarray, k: int) -> list[np.ndarray]:
+    """Masks of all pairs of different ids. While a query has no threshold, those with the highest bounds go first."""
+    pairs, n_seeds = asked.ids[:, None] != tile.ids, _SEEDS_PER_PLACE * k
+    if (to_reach > _LONG.min).all() or len(tile.ids) <= n_seeds:
+        return [pairs]
+    bounds = asked.summaries[-1] @ tile.summaries[-1].T
+    is_seed = bounds >= np.partition(bounds, -n_seeds, axis=1)[:, [-n_seeds]]
+    return [pairs & is_seed, pairs & ~is_seed]
 
 
 def _bounds(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

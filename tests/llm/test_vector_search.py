@@ -2,12 +2,13 @@ import math
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm.jobs import nearest_embeddings
 from loanlens.llm.statements import NEAREST_EMBEDDINGS_SQL
-from loanlens.llm.vector_search import SEGMENT_LENGTHS, quantized, segment_summary, top_inner_products
+from loanlens.llm.vector_search import SEGMENT_LENGTHS, quantized, search_block, segment_summary, top_inner_products
 from tests.llm.corpus import with_extra_columns
 from tests.support import assert_matches_sql, assert_rows, sample_dir
 
@@ -38,6 +39,21 @@ def test_blocks_and_pruning_give_the_brute_force_result(table, spread):
     assert_rows(in_small_blocks, brute_force(rows[:30], rows[:90], 3))
 
 
+def test_most_pairs_of_clustered_vectors_are_never_scored_and_a_floor_spares_more():
+    random = np.random.default_rng(0)
+    vectors = random.integers(-900, 900, (40, 64))[np.arange(2000) % 40] + random.integers(-90, 90, (2000, 64))
+    rows = list(enumerate(vectors.tolist()))
+    candidates = pa.table({"vec_id": range(2000), "vector": vectors.tolist()})
+
+    def searched(floor):
+        return search_block(candidates[:20].append_column("floor", pa.array([floor] * 20, pa.int64())), candidates, 5)
+
+    found, n_scored = searched(None)
+    expected = [(query, other, score) for query, _, other, score in brute_force(rows[:20], rows, 5)]
+    assert list(zip(*found.to_pydict().values())) == expected and n_scored < 0.05 * 20 * 2000
+    assert searched(10**9)[1] == 0
+
+
 def test_odd_rows_have_a_defined_result(table):
     usable = [(1, [2, 3]), (2, [4]), (3, []), (4, [-1] * 70), (-5, [2**31, 2**31])]
     unusable = [(1, [2, 3]), (2, [9]), (6, None), (7, [1, None]), (None, [1])]
