@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from loanlens.llm.jobs import BALANCED_MIXTURE, training_pieces, with_mixture_columns
 from loanlens.llm.line_dedup import delete_repeated_runs
 from loanlens.llm.mixing import mix
-from loanlens.llm.quality import quality_verdict
+from loanlens.llm.quality import MIN_WORDS, quality_verdict
 from loanlens.llm.simhash import drop_near_duplicates
-from loanlens.llm.texts import WORD
+from loanlens.llm.texts import word_count
 from loanlens.sources.inputs import read_table
 from loanlens.sources.outputs import Outputs
 
@@ -20,30 +20,40 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do. Repeated rows stay or go together."""
     return docs.select(*DOCUMENT_COLUMNS).where(quality_verdict(F.col("text"), F.col("lang"))["kept"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred earlier, and drop the documents that thereby lose all their words."""
+    """Delete the runs of lines that occurred earlier, and drop the documents that thereby become too short.
+
+    What is left of a near copy is often a few stray words. Repeated rows are one document, so they stay or go together.
+    """
     edited = delete_repeated_runs(docs.select(*DOCUMENT_COLUMNS))
     untouched = F.size("deleted_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return edited.where(untouched | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    kept = edited.where(untouched | (word_count(F.col("text")) >= MIN_WORDS))
+    return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; texts without words are one group."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of its rows if they repeat.
+
+    Texts without words are one group.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the balanced mixture samples; a null source or language is a value like any other."""
+    """Keep the documents that the balanced mixture samples. Rows that share an id share their draw.
+
+    A null source or language is a value like any other.
+    """
     return mix(with_mixture_columns(docs), BALANCED_MIXTURE).where("sampled").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the training sequences."""
+    """Tokenize every row, repeated or not, and return its pieces with their ids and their places in the sequences."""
     return training_pieces(docs)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.texts import WORD, let
 
+MIN_WORDS = 20
 REPEAT_WINDOW = 8
 
 # The commonest function words of each language.
@@ -47,7 +48,7 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("too_short", "n_words", least=20, base=True),
+    Rule("too_short", "n_words", least=MIN_WORDS, base=True),
     Rule("repeated_words", "n_repeat_words", per="n_words", most=0.3, base=True),
     Rule("word_length", "word_chars", per="n_words", least=2.5, most=12),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
@@ -74,6 +75,7 @@ def quality_verdict(
         n_bullet_lines, n_cut_off_lines: The lines that start with a bullet, and that end in an ellipsis.
 
     A null text counts as empty, and fails as too short. Each row is judged alone, so repeated rows agree.
+    A text is never cut, and needs about 50 times its size in memory.
     """
     text = F.coalesce(text, F.lit(""))
     listed = sorted({word for words in stop_words.values() for word in words})

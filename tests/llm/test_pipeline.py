@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -7,15 +9,16 @@ from tests.llm.corpus import FULL_SCHEMA, ODD_DOCUMENTS, prose, with_extra_colum
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, table, tmp_path, outputs):
     clean = {number: prose(number, 80) for number in range(100)} | {100: prose(100, 4000)}
-    # Junk, a copy, a repeated passage and a near copy, made up for the test.
+    # Junk, a copy, a repeated passage, a near copy and a copy with a stray line, made up for the test.
     planted = {200: "buy $$$ " * 50, 201: clean[1], 202: f"{prose(202)}\n{clean[2]}", 203: f"{clean[100]} again"}
+    planted[204] = f"{clean[3]}\nsent from the road"
     rows = [(number, text, "en", "ab"[number % 3 == 0], len(text)) for number, text in (clean | planted).items()]
     table(rows, FULL_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path), outputs.folder).collect()
     good, unrepeated, distinct, mixed = (
         {row.doc_id: row for row in outputs.table(name).read().collect()} for name, _ in STAGES[:-1]
     )
-    assert good.keys() == {*clean, 201, 202, 203}
+    assert good.keys() == {*clean, 201, 202, 203, 204}
     assert {key: row.text for key, row in unrepeated.items()} == clean | {202: prose(202), 203: planted[203]}
     assert all(row.n_chars == len(row.text) for row in unrepeated.values())
     assert distinct.keys() == {*clean, 202}
@@ -23,10 +26,22 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tabl
     assert {piece.doc_id for piece in pieces} == mixed.keys()
 
 
+ODD_IDS = [doc_id for doc_id, _ in ODD_DOCUMENTS]
+KEPT_ODD_IDS = {
+    "quality_rules": [906, 907, 907, 908, 908, None],
+    "line_dedup": ODD_IDS,
+    "near_dedup": [900, 903, 904, 905, 906, 907, 908, 908, None, -5],
+    "packing": ODD_IDS,
+}
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES, ids=[name for name, _ in STAGES])
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, name, stage):
     odd = table([(*row, None, None, None) for row in ODD_DOCUMENTS], FULL_SCHEMA)
     result = stage(spark, with_extra_columns(odd, "kept deleted_lines fingerprint topic sampled n_tokens row"), "")
-    assert set() < {row.doc_id for row in result.collect()} <= {doc_id for doc_id, _ in ODD_DOCUMENTS}
+    # All rows share one cell of the mixture, so those are sampled whose hash lies in the lower half.
+    drawn = [row.doc_id for row in odd.where("xxhash64(0, doc_id) >= 0").collect()]
+    rows = result.where("start = 0") if name == "packing" else result
+    assert Counter(row.doc_id for row in rows.collect()) == Counter(KEPT_ODD_IDS.get(name, drawn))
     assert name == "packing" or (result.columns, result.dtypes) == (list(DOCUMENT_COLUMNS), odd.dtypes)
     assert stage(spark, table([], FULL_SCHEMA), "").collect() == []
