@@ -47,6 +47,7 @@ def delete_repeated_runs(documents: DataFrame, min_run: RunLength = RunLength())
 
     Null and empty texts stay as they are. Null ids come last, different texts under one id are ordered by their
     hash, and repeated rows are one document and get the same result. No documents give no rows.
+    A text is never cut, and needs about 10 times its size in memory, plus 200 bytes a line.
     """
     spark = documents.sparkSession
     selected = let(_lines(), lambda lines: _winnow(lines, min_run))

@@ -49,7 +49,8 @@ def near_duplicate_components(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have the fingerprint 0
     and link like any other. Every row gets a result, also a repeated one. A null id names a component only if that
-    has no other. Other columns are ignored, and no documents give no rows.
+    has no other. Other columns are ignored, and no documents give no rows. A text is never cut, and needs about 50
+    times its size in memory.
     """
     rooted = _with_roots(documents, shingle_words, max_distance)
     named = with_group_total(rooted, ["root"], "document", "component_id", F.min, F.col("document.doc_id"))

@@ -103,7 +103,8 @@ class PieceCounter:
 def with_token_counts(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add or replace ``n_tokens``, the pieces of each row's whole ``text``: 0 if it is null or empty.
 
-    All rows and all other columns stay as they are, and nothing is shuffled.
+    All rows and all other columns stay as they are, and nothing is shuffled. No documents give no rows.
+    A text is never cut, and needs about 20 times its size in memory.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 

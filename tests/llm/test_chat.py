@@ -9,8 +9,10 @@ import pytest
 from loanlens.llm.chat import INSTRUCTION_TEMPLATE, TurnFormat, format_chats
 from loanlens.llm.chat_audit import conversation_digests
 from loanlens.llm.jobs import formatted_conversations
+from loanlens.llm.statements import CONVERSATION_DIGESTS_SQL
+from loanlens.sources.inputs import read_table
 from tests.llm.corpus import prose, with_extra_columns
-from tests.support import assert_rows, plan_of, sample_dir
+from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -67,3 +69,8 @@ def test_the_sample_conversations_are_valid_and_need_no_python(spark):
     formatted = formatted_conversations(spark, sample_dir("sf0.001"))
     assert "Python" not in plan_of(formatted)
     assert {row.is_valid for row in formatted.collect()} == {True}
+
+
+def test_the_sample_conversations_read_back_as_sql_states_them(spark):
+    digests = conversation_digests(read_table(spark, sample_dir("sf0.01"), "conversations"))
+    assert_matches_sql(digests.drop("formatted_chars", "is_valid"), CONVERSATION_DIGESTS_SQL, sample_dir("sf0.01"))

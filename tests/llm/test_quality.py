@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from loanlens.llm.quality import Rule, quality_verdict
 from loanlens.llm.statements import TEXT_STATISTICS_SQL
 from loanlens.sources.inputs import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMA, prose, with_extra_columns
-from tests.support import assert_matches_sql, plan_of, sample_dir
+from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir
 
 BASE_COLUMNS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -17,7 +18,17 @@ def failed_rules(table, texts, language="en", **options):
     return [row[0] for row in table(enumerate(texts), SCHEMA).select(verdict["failed_rules"]).collect()]
 
 
-def test_statistics_of_odd_and_repetitive_texts_match_sql(spark, table, tmp_path):
+def plain_statistics(text):
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    seen = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
+    counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated
+    return *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
+
+
+def test_statistics_of_odd_and_repetitive_texts_match_sql_and_a_plain_count(spark, table, tmp_path):
     draw = random.Random(0)
     repetitive = ["".join(draw.choices(["a ", "a ", "a ", "b#\n", "\n"], k=length)) for length in range(120)]
     texts = [text for _, text in ODD_DOCUMENTS] + repetitive + ["w " * 8, "w " * 9, f"{prose(1, 30_000)} " * 2]
@@ -25,6 +36,7 @@ def test_statistics_of_odd_and_repetitive_texts_match_sql(spark, table, tmp_path
     rows.toPandas().to_parquet(tmp_path / "documents.parquet")
     report = quality_report(spark, str(tmp_path))
     assert_matches_sql(report.select(*BASE_COLUMNS), TEXT_STATISTICS_SQL, str(tmp_path))
+    assert_rows(report.select(*BASE_COLUMNS), [(n, *plain_statistics(text or "")) for n, text in enumerate(texts)])
     assert report.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
 
