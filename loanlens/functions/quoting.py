@@ -1,5 +1,6 @@
 """Safe spelling of names and values that come from data."""
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -27,6 +28,12 @@ def literal(value: str | float | bool | None) -> str:
     return str(value)
 
 
+def constant(numbers: list, kind: str) -> str:
+    """Nested lists and records of numbers as one value of a SQL type, which Spark parses once, however large it is."""
+    return f"from_json('{json.dumps(numbers, separators=(',', ':'))}', '{kind}')"
+
+
 def array_of(expressions: Iterable[str], element_type: str) -> str:
     """An array of the expressions, each cast to ``element_type``."""
-    return "array(" + ", ".join(f"CAST({sql} AS {element_type})" for sql in expressions) + ")"
+    elements = ", ".join(f"CAST({sql} AS {element_type})" for sql in expressions)
+    return f"array({elements})" if elements else f"CAST(array() AS array<{element_type} >)"

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions.quoting import array_of, literal, quoted
 from loanlens.operators.columns import project
 from loanlens.runtime import checkpoint
-from loanlens.sources.csv_files import parse_files
+from loanlens.sources.csv_files import parse_files, read_csv_files
 from loanlens.sources.csv_text import field_value, infer_types, parse_lines, with_fields
 from loanlens.sources.inputs import read_table
 from loanlens.sources.outputs import Outputs
-from loanlens.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
+from loanlens.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS, Schema
 
 SCHEMA = SCHEMAS["bureau"]
 
@@ -38,18 +38,27 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(cells, ["file_name", "field_no"])
 
 
-def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, declared: Schema = SCHEMA, as_files: bool = False
+) -> DataFrame:
     """Read whole bureau files from senders with differing headers as one typed table, and save it.
 
+    The files are the rows of ``bureau_csv_files``, each with a ``file_id``. With ``as_files`` they are the CSV files in
+    the folder itself, of any size, each with a ``file_path``.
+
     The saved table ``bureau_records`` has every column of any file. So that the result's schema never changes, it
     lists the undeclared ones in ``extras``, each with its name, its type and a value of that type.
     """
-    parsed = parse_files(project(read_table(spark, data_dir, "bureau_csv_files"), ["file_id", "file_text"]), SCHEMA)
-    records, known = Outputs(spark, output_dir).save("bureau_records", parsed), ["file_id", *SCHEMA]
+    if as_files:
+        origin, parsed = "file_path", read_csv_files(spark, data_dir, declared)
+    else:
+        origin, texts = "file_id", read_table(spark, data_dir, "bureau_csv_files")
+        parsed = parse_files(project(texts, [origin, "file_text"]), declared)
+    records = Outputs(spark, output_dir).save("bureau_records", parsed)
 
     def extra(name: str, kind: str) -> str:
         values = (quoted(name) if other == kind else "NULL" for other in _INFERRED_TYPES)
         return f"struct({literal(name)}, '{kind}', {', '.join(values)})"
 
-    extras = (extra(name, kind) for name, kind in records.dtypes if name not in known)
-    return project(records, known, {"extras": array_of(extras, _EXTRA)})
+    extras = array_of((extra(*column) for column in records.dtypes[1 + len(declared) :]), _EXTRA)
+    return records.selectExpr(f"{quoted(records.columns[0])} AS {origin}", *map(quoted, declared), f"{extras} AS extras")

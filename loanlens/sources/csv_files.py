@@ -1,51 +1,70 @@
 """Read many headed CSV files as one typed table, although their columns differ in order, case and number.
 
-Spark's reader applies one header to all files. Here each file is cut up by its own, in the task that reads it, so a
-single file must fit in a task's memory. Large files with one common header are for ``inputs.read_csv``.
+Spark's reader applies one header to all files, repairs stray quotes, and gives a file with quoted line breaks to a
+single task. Here each file goes by its own header, nothing malformed passes, and a file may have any size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.quoting import literal
 from loanlens.operators.columns import derive, project
-from loanlens.sources.csv_text import field_value, fields_of, records_of, unquoted, with_types
+from loanlens.sources.csv_ranges import CHUNK_BYTES, headed_records, read_chunks
+from loanlens.sources.csv_text import field_value, fields_of, records_of, spelled_as, unquoted, with_types
 from loanlens.sources.files import stored
 from loanlens.sources.schemas import Schema
 
 MAX_COLUMNS = 10_000
 
+_SHOWN_CHARACTERS = 500
 
-def read_csv_files(spark: SparkSession, folder: str, declared: Schema) -> DataFrame:
+
+def read_csv_files(spark: SparkSession, folder: str, declared: Schema, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The records of all files in a folder as ``parse_files`` gives them, each with its ``file_path``."""
-    whole = spark.read.text(folder, wholetext=True)
-    return parse_files(whole.selectExpr("_metadata.file_path", "value AS file_text"), declared)
+    return _typed(headed_records(read_chunks(spark, folder, chunk_bytes)), ["file_path"], declared, MAX_COLUMNS)
 
 
 def parse_files(files: DataFrame, declared: Schema, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """One row per record of each ``file_text``: the file's other columns, the declared ones, then all others by name.
 
-    Header names are lower-cased. Missing values, and the columns that a file lacks, are null. Undeclared columns are
-    typed by their values in all files. The job fails on a stray quote, a record whose number of fields is not its
-    header's, a name that a header repeats, and a value that does not fit its declared type.
+    Header names are lower-cased. Where one equals a column of ``files``, that column gets leading underscores. Missing
+    values, and the columns that a file lacks, are null. Undeclared columns are typed by their values in all files.
+
+    The job fails on a stray quote, a record whose number of fields is not its header's, a name that a header repeats,
+    and a value that is not a plainly spelled one of its declared type.
     """
     origin = [name for name in files.columns if name != "file_text"]
-    header = f"transform({fields_of('records[0]')}, name -> lower({unquoted('name')}))"
-    split = project(files, origin, {"records": f"explode(array({records_of('file_text')}))"})
-    headed = derive(split.where("size(records) > 0"), {"header": header})
-    found = headed.selectExpr("explode(header)").distinct().limit(max_columns + 1).collect()
+    split = project(files, origin, {"records": f"explode(array({records_of('file_text')}))"}).where("size(records) > 0")
+    headed = derive(split, {"header": "records[0]", "records": "slice(records, 2, size(records))"})
+    return _typed(headed, origin, declared, max_columns)
+
+
+def _typed(headed: DataFrame, origin: list[str], declared: Schema, max_columns: int) -> DataFrame:
+    """The table of rows with a ``header`` and an array of ``records``, all as they are spelled."""
+    header = _checked(fields_of("header"), "header")
+    named = derive(headed, {"header": f"transform({header}, name -> lower({unquoted('name')}))"})
+    found = named.selectExpr("explode(header)").distinct().limit(max_columns + 1).collect()
     if len(found) > max_columns:
         raise ValueError(f"The files name over {max_columns} columns; some may lack their header")
     names = [*declared, *sorted({name for (name,) in found} - set(declared))]
 
-    numbered = derive(headed, {"places": "map_from_arrays(header, sequence(0, size(header) - 1))"})
+    numbered = derive(named, {"places": "map_from_arrays(header, sequence(0, size(header) - 1))"})
     layout = {"width": "size(header)", "places": f"array({', '.join(f'places[{literal(name)}]' for name in names)})"}
-    body = {"record": "explode(slice(records, 2, size(records)))"}
-    records = derive(project(numbered, [*origin, "records"], layout), body)
-    is_whole = "size(fields) = width AND array_join(fields, ',') = record"
-    checked = derive(
-        records,
-        {"fields": fields_of("record")},
-        {"fields": f"IF({is_whole}, fields, raise_error('Malformed CSV record: ' || record))"},
-    )
+    records = derive(project(numbered, [*origin, "records"], layout), {"record": "explode(records)"})
+    checked = derive(records, {"fields": fields_of("record")}, {"fields": _checked("fields", "record", "width")})
     texts = {name: field_value(f"fields[places[{index}]]") for index, name in enumerate(names)}
-    return with_types(stored(project(checked, origin, texts)), names, declared)
+    renamed = {name: _unused(name, [*names, *(other for other in origin if other != name)]) for name in origin}
+    fields = project(checked.withColumnsRenamed(renamed), renamed.values(), texts)
+    spelled = {name: spelled_as(name, kind) for name, kind in declared.items()}
+    return with_types(stored(derive(fields, spelled)), names, declared)
+
+
+def _checked(fields: str, record: str, width: str | None = None) -> str:
+    """The fields, if they make up the whole record and are as many as given."""
+    is_whole = f"array_join({fields}, ',') = {record}" + (f" AND size({fields}) = {width}" if width else "")
+    return f"IF({is_whole}, {fields}, raise_error('Malformed CSV {record}: ' || left({record}, {_SHOWN_CHARACTERS})))"
+
+
+def _unused(name: str, taken: list[str]) -> str:
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

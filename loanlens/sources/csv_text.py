@@ -16,13 +16,15 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER_TYPES = ("int", "bigint")
+_FRACTIONAL_TYPES = ("float", "double")
 
 
 def fits(field: str, kind: str) -> str:
     """Whether a field is a strictly spelled value of a SQL type; null for a missing number."""
     if kind == "string":
         return "true"
-    if kind in ("float", "double"):
+    if kind in _FRACTIONAL_TYPES:
         return f"{field} RLIKE {literal(_DECIMAL)}"
     return f"({field} RLIKE {literal(_INTEGER)} AND ({field} IS NULL OR try_cast({field} AS {kind}) IS NOT NULL))"
 
@@ -104,9 +106,21 @@ def with_types(rows: DataFrame, names: Sequence[str], declared: Schema) -> DataF
     return derive(rows, {name: _parsed(name, types.get(name, "double")) for name in names})
 
 
-def _parsed(name: str, kind: str) -> str:
+def spelled_as(name: str, kind: str) -> str:
+    """A text column as it is, failing on a number that a cast would take although it is not plainly spelled."""
     text = quoted(name)
-    if kind in ("int", "bigint"):
-        # Tools that hold a column with gaps as floating point write the integer -12 as -12.0.
-        text = f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
-    return f"CAST({text} AS {kind})"
+    if kind not in (*_INTEGER_TYPES, *_FRACTIONAL_TYPES):
+        return text
+    error = f"raise_error({literal(f'Malformed CSV value in {name}, which is no {kind} - ')} || {text})"
+    return f"IF(NOT {fits(_without_zero_fraction(text, kind), kind)}, {error}, {text})"
+
+
+def _without_zero_fraction(text: str, kind: str) -> str:
+    """Tools that hold a column with gaps as floating point write the integer -12 as -12.0."""
+    if kind not in _INTEGER_TYPES:
+        return text
+    return f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
+
+
+def _parsed(name: str, kind: str) -> str:
+    return f"CAST({_without_zero_fraction(quoted(name), kind)} AS {kind})"

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -28,16 +34,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder in shared storage, which lasts as long as the application."""
+    path = new_folder(spark)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet folder in shared storage, which lasts as long as the application.
+    """Compute ``rows`` once into Parquet files in a ``temporary_folder``.
 
     Unlike a checkpoint it is compressed, and each later scan reads only its own columns.
     """
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession)
+    path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

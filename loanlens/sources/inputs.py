@@ -23,7 +23,8 @@ class CsvDialect:
     """How CSV inputs are to be read.
 
     Attributes:
-        line_breaks: Whether quoted fields may hold line breaks. Spark then cannot split a file among tasks.
+        line_breaks: Whether quoted fields may hold line breaks. Spark then cannot split a file among tasks;
+            ``csv_files.read_csv_files`` can, and so can turn a very large one into Parquet first.
         verbatim_text: Whether words such as ``NA`` are categories in declared text columns, rather than missing.
     """
 

@@ -2,14 +2,16 @@
 
 import csv
 import io
+import random
 
 import pytest
 
 from loanlens.plans.bureau.deliveries import csv_scan
 from loanlens.sources.csv_files import parse_files, read_csv_files
+from loanlens.sources.csv_ranges import read_chunks
 from loanlens.sources.inputs import read_table
 from loanlens.sources.schemas import MISSING_SPELLINGS, SCHEMAS
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, sample_dir, settings
 
 DECLARED = {"id": "bigint", "note": "string", "absent": "double"}
 PARSERS = {"bigint": int, "double": float, "string": str}
@@ -27,9 +29,12 @@ def test_files_with_different_headers_become_one_typed_table(spark, tmp_path):
     assert_rows(rows, [(1, 'x,"y"\n\nz\\', None, 1.0, 2**53 + 1, "007", None), repeated, repeated])
 
 
-@pytest.mark.parametrize(
-    "text", ["id,note\n1", "id\n1,2", 'id,note\n1,"open', 'id,note\n1,a"b"', "id\none", "id,ID\n1,1"]
-)
+BROKEN_RECORDS = ["id,note\n1", "id\n1,2", 'id,note\n1,"open', 'id,note\n1,a"b"']
+BROKEN_HEADERS = ["id,ID\n1,1", 'id,no"te\n1,a\n2,b', 'id,"note"s\n']
+BROKEN_VALUES = ["id\none", "id\n 1", "absent\n2.5d", "absent\nNAN"]
+
+
+@pytest.mark.parametrize("text", BROKEN_RECORDS + BROKEN_HEADERS + BROKEN_VALUES)
 def test_a_malformed_file_fails_the_job(table, text):
     with pytest.raises(Exception, match="Malformed CSV|CAST_INVALID_INPUT|DUPLICATED_MAP_KEY"):
         parse_files(table([(text,)], "file_text string"), DECLARED).collect()
@@ -46,3 +51,40 @@ def test_the_delivered_files_read_as_with_the_standard_library(spark):
             expected.append((file_id, *map(values.get, types)))
     found = [(*row[:-1], *(extra[f"{extra.type}_value"] for extra in row.extras)) for row in scanned]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize(("range_bytes", "chunk_bytes"), [(700, 2**16), (3000, 1), (3000, 90)])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, range_bytes, chunk_bytes):
+    draw, text = random.Random(range_bytes + chunk_bytes), io.StringIO(newline="")
+    notes = ["x" + "".join(draw.choices('ab,é""\n\n\r\\', k=draw.choice([0, 3, 12]))) for _ in range(300)]
+    # This field spans several ranges, and its lines look like records.
+    notes[150] = "7,fake,1\n" * 400
+    csv.writer(text).writerows([[], ["id", "note", "two\nlines"], *((n, note, n) for n, note in enumerate(notes))])
+    (tmp_path / "large.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "small.csv").write_bytes(b'note,"two\nlines",id\n"last\n",5,-1')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": range_bytes}):
+        assert read_chunks(spark, f"{tmp_path}/large.csv").rdd.getNumPartitions() > 2
+        rows = read_csv_files(spark, str(tmp_path), DECLARED, chunk_bytes).drop("file_path", "absent")
+    records = list(csv.reader(io.StringIO(text.getvalue(), newline="")))[2:]
+    assert_rows(rows, [*((int(first), note, int(last)) for first, note, last in records), (-1, "last\n", 5)])
+
+
+@pytest.mark.parametrize("text", ['id,note\n1,a\n2,"open\n3,b\n', 'id,no"te\n1,a\n2,b'])
+def test_a_quote_that_stays_open_across_chunks_fails_the_job(spark, tmp_path, text):
+    (tmp_path / "broken.csv").write_text(text)
+    with pytest.raises(Exception, match="Malformed CSV"):
+        read_csv_files(spark, str(tmp_path), DECLARED, chunk_bytes=1)
+
+
+def test_a_column_named_like_the_origin_is_one_of_the_extras(spark, table, tmp_path):
+    files = table([(8, "FILE_ID,id,fields\n77,1,x")], "file_id bigint, file_text string")
+    files.write.parquet(f"{tmp_path}/bureau_csv_files.parquet")
+    [row] = csv_scan(spark, str(tmp_path), declared=DECLARED).collect()
+    extras = [("fields", "string", None, None, "x"), ("file_id", "bigint", 77, None, None)]
+    assert (row.file_id, row.id, row.extras) == (8, 1, extras)
+
+
+def test_the_scan_takes_a_folder_of_files_even_without_extras(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n4\n")
+    [row] = csv_scan(spark, str(tmp_path), declared=DECLARED, as_files=True).collect()
+    assert row.file_path.endswith("a.csv") and row[1:] == (4, None, None, [])
