@@ -1,13 +1,14 @@
 """Store numbers in the smallest types that lose nothing, and read them back in their original types."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructField, StructType
 
 from loanlens.functions.quoting import array_of, literal, quoted
 from loanlens.operators.columns import aliased, project
-from loanlens.runtime import checkpoint
+from loanlens.sources.files import stored
 
 _TYPES = {
     "tinyint": ByteType(),
@@ -44,10 +45,9 @@ def smallest_types(rows: DataFrame) -> dict[str, str]:
 
 
 def narrow(rows: DataFrame, narrow_types: Mapping[str, str] | None = None) -> DataFrame:
-    """Cast each column to its narrow type. If those are not given, the rows are computed once and measured."""
+    """Cast each column to its narrow type. If those are not given, they are measured while the rows are stored."""
     if narrow_types is None:
-        rows = checkpoint(rows)
-        narrow_types = smallest_types(rows)
+        rows, narrow_types = _stored_and_measured(rows)
 
     def narrowed(field: StructField) -> StructField:
         metadata = {_ORIGINAL_TYPE: field.dataType.simpleString()}
@@ -61,15 +61,25 @@ def narrowed_types(rows: DataFrame) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in rows.schema if _ORIGINAL_TYPE in field.metadata}
 
 
-def widen(rows: DataFrame) -> DataFrame:
-    """Undo ``narrow``, so that arithmetic on a saved table gives what it gives on a fresh one."""
-    originals = {f.name: f.metadata[_ORIGINAL_TYPE] for f in rows.schema if _ORIGINAL_TYPE in f.metadata}
+def widen(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """Undo ``narrow``, by default in all columns, so that arithmetic on a saved table is that on a fresh one."""
+    fields = (field for field in rows.schema if names is None or field.name in names)
+    originals = {field.name: field.metadata[_ORIGINAL_TYPE] for field in fields if _ORIGINAL_TYPE in field.metadata}
     if not originals:
         return rows
     casts = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in originals.items()}
     return project(rows, [], {name: casts.get(name, quoted(name)) for name in rows.columns})
 
 
+def _stored_and_measured(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """A Parquet copy, and the types that its writer saw fit. A task that runs twice changes no extreme."""
+    if not (choices := _type_choices(rows)):
+        return rows, {}
+    profile = Observation()
+    copy = stored(rows.observe(profile, F.expr(array_of(choices.values(), "STRING")).alias("types")))
+    return copy, dict(zip(choices, profile.get["types"]))
+
+
 def _type_choices(rows: DataFrame) -> dict[str, str]:
     """Aggregates that name the types. One for integers must strictly contain both extremes, and float every value."""
 

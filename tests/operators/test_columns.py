@@ -77,3 +77,14 @@ def test_an_empty_table_is_profiled_too(table):
 
 def test_a_table_without_numbers_is_left_alone(table):
     assert_rows(narrow(table([("a",)], "text string")), [("a",)])
+
+
+def test_types_are_measured_by_the_one_job_that_stores_the_rows(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "narrowing")
+    try:
+        narrowed = narrow(spark.range(300, numPartitions=4).selectExpr("id", "DOUBLE(id) / 2 AS half"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("narrowing")) == 1
+    assert narrowed.dtypes == [("id", "smallint"), ("half", "float")]
+    assert len(narrowed.inputFiles()) == 4 and all(path.endswith(".parquet") for path in narrowed.inputFiles())
