@@ -1,43 +1,12 @@
-"""Which columns a model learns from, in which order, and how they become numbers that trees can split."""
+"""Which columns of a feature table a model learns from, and in which order."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanlens.functions.quoting import array_of, quoted
-from loanlens.operators.columns import has_key, melt, numeric_columns, project
-
-FEATURES = "_features"
-
-# MLlib takes only finite numbers. Missing values lie below all others, where one split can isolate them.
-_FINITE = "x -> IF(x IS NULL OR isnan(x), -3E38F, least(greatest(x, -1E37F), 1E37F))"
-
-
-class Predictor(NamedTuple):
-    """A model input. A category column has a slot for each of its ``codes``, and slot 0 for null and unseen ones.
-
-    At a split, MLlib sends the slots that it had no rows of down the riskier side.
-    """
-
-    name: str
-    codes: Sequence[int] | None = None
-
-    @property
-    def n_slots(self) -> int:
-        return len(self.codes or ()) + 1
-
-    @property
-    def sql(self) -> str:
-        column = quoted(self.name)
-        if self.codes is None:
-            return column
-        if not self.codes:
-            return "0"
-        return f"coalesce(array_position({array_of(map(str, self.codes), 'BIGINT')}, BIGINT({column})), 0)"
+from loanlens.operators.columns import numeric_columns, project
 
 
 @dataclass(frozen=True)
@@ -60,25 +29,3 @@ class Design:
         """The id, the label and an array of the ``predictors`` as they are, nulls included."""
         predictors = array_of(map(quoted, self.predictor_names(table)), "DOUBLE")
         return project(table, [self.id_column, self.label], {"predictors": predictors})
-
-    def fit_predictors(self, table: DataFrame) -> list[Predictor]:
-        """The predictors, with every code that each category column has among the labelled rows."""
-        names = self.predictor_names(table)
-        codes = {name: [] for name in names if name in self.categories}
-        if codes:
-            cells = melt(table.where(has_key([self.label])), [], list(codes), "code", "BIGINT")
-            for name, code in sorted(cells.dropna().distinct().collect()):
-                codes[name].append(code)
-        return [Predictor(name, codes.get(name)) for name in names]
-
-
-def feature_array(predictors: Sequence[Predictor]) -> str:
-    """The expression for a row's model inputs."""
-    return f"transform({array_of((predictor.sql for predictor in predictors), 'FLOAT')}, {_FINITE})"
-
-
-def feature_vector(inputs: str, predictors: Sequence[Predictor]) -> Column:
-    """An array of model inputs as the vector ``FEATURES``, whose metadata marks the unordered categories."""
-    nominal = [{"idx": index, "num_vals": p.n_slots} for index, p in enumerate(predictors) if p.codes]
-    attributes = {"num_attrs": len(predictors), "attrs": {"nominal": nominal} if nominal else {}}
-    return array_to_vector(F.expr(inputs)).alias(FEATURES, metadata={"ml_attr": attributes})
