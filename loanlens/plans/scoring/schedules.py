@@ -13,6 +13,6 @@ FULL_SCHEDULE = BoostingParams()
 # The application features alone hold few interactions, which larger steps of shallower trees find as well.
 APPLICATION_SCHEDULE = BoostingParams(round_budget=200, learning_rate=0.05, max_depth=3, min_child_samples=30)
 
-# For a search on the application features, which chooses all other parameters itself. Its lowest rates need hundreds
-# of trees, so early stopping has to end a trial: a short budget would favour the high rates.
-SEARCH_SCHEDULE = FULL_SCHEDULE
+# For a search on the application features, which chooses all other parameters itself. One number of rounds for all would
+# favour the high rates, so each trial may boost equally far: 6 rounds at the highest rate, and 251 at the lowest.
+SEARCH_SCHEDULE = BoostingParams(rate_budget=1.0)
