@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from loanlens.plans.combined.wide import PLAIN_TABLES
 from loanlens.sources.schemas import SCHEMAS
 
-TABLES = (*SCHEMAS, "bureau_csv_lines", "customer", "orders", "lineitem", "events")
+TABLES = (*SCHEMAS, *PLAIN_TABLES, "bureau_csv_lines", "customer", "orders", "lineitem", "events")
 
 _WITHOUT_KEY = "bureau_balance pos_cash_balance installments_payments credit_card_balance lineitem events".split()
 _NEVER_NULL = ("sk_id_", "line_", "file_name", "c_custkey", "o_orderkey", "l_orderkey", "event_id")
