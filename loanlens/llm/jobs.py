@@ -2,13 +2,13 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.chat import format_chats
 from loanlens.llm.line_dedup import delete_repeated_runs
 from loanlens.llm.lm_scoring import cross_entropy_difference
-from loanlens.llm.manifest import build_manifest, folded_root, leaf_digest, proof_digest
+from loanlens.llm.manifest import Manifest, build_manifest, leaf_digest, proof_digest
 from loanlens.llm.mixing import Margin, Mixture, mix
 from loanlens.llm.packing import pack
 from loanlens.llm.pages.extraction import infer_wrappers, with_main_text
@@ -103,22 +103,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def tampering_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the documents' Merkle manifest, and check every document against it after altering about one in seven.
+def document_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and save the documents' Merkle manifest, and list each language's documents, subroot and the root."""
+    manifest = manifest_of(read_table(spark, data_dir, "documents"))
+    manifest.save(Outputs(spark, output_dir))
+    return manifest.proofs().groupBy("lang", "subroot", "root").agg(F.count("*").alias("n_documents"))
 
-    An altered document has 1 added to its ``n_chars``. With an output folder, the manifest is saved there.
-    """
-    fields = {name: F.col(name) for name in MANIFEST_FIELDS}
-    bumped = F.when(_id_checksum() % 7 == 0, fields["n_chars"].cast("decimal(20, 0)") + 1).otherwise(fields["n_chars"])
-    leaf, presented = (leaf_digest(list(values.values())) for values in (fields, fields | {"n_chars": bumped}))
-    documents = read_table(spark, data_dir, "documents")
-    manifest = build_manifest(documents.select("doc_id", "lang", leaf.alias("leaf"), presented.alias("drill")), "lang")
-    if output_dir:
-        manifest.save(Outputs(spark, output_dir))
-    proof = F.col("proof")
-    digests = proof_digest(proof).alias("proof_sha256"), folded_root(F.col("drill"), proof).alias("folded_root")
-    checked = manifest.proofs().select("doc_id", "leaf", "subroot", "root", *digests)
-    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Check a copy of the documents against a saved manifest, to find those that were altered, lost or added."""
+    return audit_copy(Manifest.load(Outputs(spark, manifest_dir)), read_table(spark, data_dir, "documents"))
 
 
 def collocations_by_language(
@@ -132,7 +126,7 @@ def collocations_by_language(
 
 def toxicity_scores(spark: SparkSession, data_dir: str, settings: LexiconSettings = LexiconSettings()) -> DataFrame:
     """Score every document for toxicity, with a lexicon learned from the labels of all but a held-out third."""
-    held_out = F.coalesce(_id_checksum() % 3 == 1, F.lit(False))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lexicon = learn_lexicon(documents, read_table(spark, data_dir, "labels").where(~held_out), settings)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
@@ -140,6 +134,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str, settings: LexiconSetting
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
 
 
+def manifest_of(documents: DataFrame) -> Manifest:
+    """The manifest of the documents' ``MANIFEST_FIELDS``, with a tree per language."""
+    return build_manifest(_leaves(documents), "lang")
+
+
+def audit_copy(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """The result of ``Manifest.verify`` for a table of documents, with a digest in place of each proof."""
+    checked = manifest.verify(_leaves(documents)).withColumn("proof_sha256", proof_digest(F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``pack`` under the production tokenizer, with the CRC-32 of their ids."""
     path = _vocabulary_file(tokenizer_dir, "word_bpe_49k.json")
@@ -153,8 +158,8 @@ def with_mixture_columns(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(whole_text())})
 
 
-def _id_checksum() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+def _leaves(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "lang", leaf_digest([*map(F.col, MANIFEST_FIELDS)]).alias("leaf"))
 
 
 def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:

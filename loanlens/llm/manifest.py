@@ -19,6 +19,7 @@ from loanlens.functions.quoting import quoted
 from loanlens.llm.veb_blocks import build_block, siblings
 from loanlens.operators.columns import derive, project, stack
 from loanlens.operators.ordering import placed_runs
+from loanlens.operators.skew import route_by_group_size
 from loanlens.sources.files import stored
 from loanlens.sources.outputs import Outputs
 
@@ -34,7 +35,10 @@ _PROOF_FIELDS = f"subroot string, root string, proof {_PROOF}"
 
 
 def leaf_digest(fields: Sequence[Column]) -> Column:
-    """The SHA-256 of a row, in which each field is ``-`` if null, and else its size in bytes, ``:`` and its text."""
+    """The SHA-256 of a row, in which each field is ``-`` if null, and else its size in bytes, ``:`` and its text.
+
+    So a null and an empty text differ. A text is hashed whole, and needs about three times its size in memory.
+    """
     texts = (field.cast("string") for field in fields)
     parts = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.sha2(F.concat(*parts), 256)
@@ -71,17 +75,26 @@ class Manifest:
         A proof has a step per level, with the digest ``before`` or ``after`` the row's path, or neither. The three
         columns replace any of the same names.
         """
-        *lower_tiers, top = self.tiers
-        proved = derive(top, {"subroot": "STRING(NULL)", "root": "digest", "proof": f"CAST(array() AS {_PROOF})"})
-        for blocks in reversed(lower_tiers):
-            paths = _descend(blocks.select(*_BLOCK_KEY, *_PLACE), proved)
-            proved = derive(blocks.join(paths, _BLOCK_KEY), {"subroot": "IF(is_subroot, digest, subroot)"})
-        columns = self.entries.schema["entry"].dataType.names
-        wanted = self.entries.select("entry.*", F.struct("*").alias(_unused_name(columns))).where(where)
-        found = _descend(wanted.select(f"{_unused_name(columns)}.*"), proved)
-        added = StructType.fromDDL(_PROOF_FIELDS).names
-        kept = (F.col("entry")[name].alias(name) for name in columns if name.lower() not in added)
-        return found.select(*kept, *added)
+        whole = _unused_name(self.entries.schema["entry"].dataType.names)
+        wanted = self.entries.select("entry.*", F.struct("*").alias(whole)).where(where).select(f"{whole}.*")
+        return _unpacked(self._with_proofs(wanted))
+
+    def verify(self, presented: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Check rows that have a ``key`` and a ``leaf`` against the recorded rows with the same key, null included.
+
+        The result is that of ``proofs``, with the ``folded_root`` of each presented leaf and whether that is the root,
+        as ``verified``. Rows that share a key are paired in the order of their leaves. A row that is on one side only
+        is not verified; if it was not recorded, it has nothing but its key.
+        """
+        recorded = _paired(self.entries, f"entry.{quoted(key)}", "entry.leaf")
+        shown = _paired(stored(project(presented, [], {"key": quoted(key), "shown": "leaf"})), "key", "shown")
+        both = stored(recorded.join(shown.drop("key"), ["pair", "turn"], "full").drop("turn"))
+        proved = stack([self._with_proofs(both.where("slot IS NOT NULL")), both.where("slot IS NULL").drop(*_PLACE)])
+        folded = proved.withColumn("folded_root", folded_root(F.col("shown"), F.col("proof")))
+        checked = derive(folded, {"verified": "coalesce(folded_root = root, false)"})
+        fields = checked.schema["entry"].dataType.names
+        entry = (F.col("pair.key" if name == key else f"entry.{quoted(name)}").alias(name) for name in fields)
+        return _unpacked(checked.withColumn("entry", F.struct(*entry)).drop("pair", "shown"))
 
     def save(self, outputs: Outputs) -> None:
         """Save entries and blocks as one table, so that they can only be replaced together."""
@@ -96,6 +109,14 @@ class Manifest:
         tiers = [rows.where(f"tier = {number}").drop("tier", "entry") for number in range(1, n_tiers + 1)]
         return cls(rows.where("tier = 0").select("entry", *_PLACE), tiers)
 
+    def _with_proofs(self, entries: DataFrame) -> DataFrame:
+        *lower_tiers, top = self.tiers
+        proved = derive(top, {"subroot": "STRING(NULL)", "root": "digest", "proof": f"CAST(array() AS {_PROOF})"})
+        for blocks in reversed(lower_tiers):
+            paths = _descend(blocks.select(*_BLOCK_KEY, *_PLACE), proved)
+            proved = derive(blocks.join(paths, _BLOCK_KEY), {"subroot": "IF(is_subroot, digest, subroot)"})
+        return _descend(entries, proved)
+
 
 def build_manifest(rows: DataFrame, group: str, order: str = "doc_id", block_height: int = BLOCK_HEIGHT) -> Manifest:
     """Record rows that have a hexadecimal SHA-256 ``leaf``. All their columns are kept, so leave the texts out.
@@ -112,7 +133,8 @@ def build_manifest(rows: DataFrame, group: str, order: str = "doc_id", block_hei
         F.col(quoted(order)).alias("rank"),
         F.col("leaf").alias("digest"),
     )
-    entries = _numbered(leaves, ["rank", "digest"], block_height)
+    # Sorting reads its input twice, which would hash every text twice.
+    entries = _numbered(stored(leaves), ["rank", "digest"], block_height)
     *lower, subroots = _tiers(entries, block_height)
     crowned = _numbered(derive(subroots, {"in_tree": "''", "is_subroot": "true"}), ["tree"], block_height)
     tiers = [*lower, crowned, *_tiers(crowned, block_height)]
@@ -181,5 +203,26 @@ def _descend(leaves: DataFrame, proved_blocks: DataFrame) -> DataFrame:
     return leaves.groupBy("in_tree", "in_block").cogroup(blocks.groupBy(*_BLOCK_KEY)).applyInArrow(prove, schema)
 
 
+def _paired(rows: DataFrame, key: str, leaf: str) -> DataFrame:
+    """Add the key as a ``pair`` that is never null, and each row's ``turn`` among those that share it."""
+
+    def by_window(few: DataFrame) -> DataFrame:
+        return derive(few, {"position": "BIGINT(row_number() OVER (PARTITION BY pair ORDER BY digest)) - 1"})
+
+    def by_ranges(many: DataFrame) -> DataFrame:
+        return placed_runs(many, ["pair"], ["digest"]).drop("group_size")
+
+    keyed = derive(rows, {"pair": f"named_struct('key', {key})", "digest": leaf, "copies": "1"})
+    numbered = route_by_group_size(keyed, ["pair"], by_window, by_ranges)
+    return numbered.withColumnRenamed("position", "turn").drop("digest", "copies")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """The fields of ``entry``, followed by the other columns, which replace any of the same names."""
+    added = [name for name in rows.columns if name != "entry"]
+    fields = (name for name in rows.schema["entry"].dataType.names if name.lower() not in added)
+    return rows.select(*(F.col("entry")[name].alias(name) for name in fields), *added)
+
+
 def _unused_name(columns: Sequence[str]) -> str:
     return "_" * (max(map(len, columns)) + 1)

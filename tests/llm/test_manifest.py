@@ -1,15 +1,14 @@
 from hashlib import sha256
-from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm.jobs import tampering_drill
+from loanlens.llm.jobs import document_manifest, verified_documents
 from loanlens.llm.manifest import Manifest, build_manifest, folded_root
 from loanlens.llm.veb_blocks import address, build_block, siblings
 from tests.llm.corpus import FULL_SCHEMA, ODD_DOCUMENTS, with_extra_columns
-from tests.support import assert_rows, database, sample_dir
+from tests.support import assert_rows
 
 LEAVES = "doc_id bigint, lang string, leaf string"
 
@@ -99,26 +98,27 @@ def test_no_rows_have_no_root_and_a_lone_leaf_is_the_root(table, rows):
     manifest = build_manifest(table(rows, LEAVES), "lang")
     assert manifest.root() == (rows[0][2] if rows else None)
     assert_rows(manifest.proofs(), [(*row, row[2], row[2], []) for row in rows])
+    assert [row.verified for row in manifest.verify(table(rows, LEAVES)).collect()] == [True] * len(rows)
 
 
-def test_the_drill_catches_exactly_the_altered_documents(spark, table, tmp_path):
-    documents = database(sample_dir("sf0.01")).sql("FROM documents").fetchall()
-    documents += [(doc_id, text, None, None, None if doc_id == 905 else 2**63 - 1) for doc_id, text in ODD_DOCUMENTS]
-    table(documents, FULL_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    intact = {
-        plain_leaf(*row): row[0] is None or row[4] is None or crc32(str(row[0]).encode()) % 7 > 0 for row in documents
-    }
-    expected = [
-        (doc_id, leaf, subroot, root, digest(*path), intact[leaf])
-        for doc_id, _, leaf, subroot, root, path in plain_manifest([(d[0], d[2], plain_leaf(*d)) for d in documents])
-    ]
-    assert_rows(tampering_drill(spark, str(tmp_path)).drop("folded_root"), expected)
+def plain_digests(documents):
+    recorded = plain_manifest([(row[0], row[2], plain_leaf(*row)) for row in documents])
+    return [(doc_id, leaf, subroot, root, digest(*path)) for doc_id, _, leaf, subroot, root, path in recorded]
+
+
+def test_a_copy_shows_which_documents_were_altered_lost_and_added(spark, table, tmp_path, outputs):
+    documents = [(number, "text", "en" if number % 3 else "de", "web", 4) for number in range(9)]
+    documents += [(*row, None, None, None) for row in ODD_DOCUMENTS]
+    # This copy is corrupted on purpose for the test.
+    copy = [(0, "test", *documents[0][2:]), *documents[2:], (77, "new", "en", "web", 3)]
+    for name, rows in (("original", documents), ("copy", copy)):
+        table(rows, FULL_SCHEMA).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    document_manifest(spark, f"{tmp_path}/original", outputs.folder)
+    folded = {0: plain_digests([copy[0], *documents[1:]])[0][3], 1: None}
+    expected = [(*row, folded.get(row[0], row[3]), row[0] not in folded) for row in plain_digests(documents)]
+    assert_rows(verified_documents(spark, f"{tmp_path}/copy", outputs.folder), [*expected, (77, *[None] * 5, False)])
 
 
-def test_an_altered_document_folds_to_the_root_of_the_dataset_with_only_that_change(spark, table, tmp_path):
-    altered = next(number for number in range(99) if crc32(str(number).encode()) % 7 == 0)
-    documents = [(number, "text", "en" if number % 3 else "de", "web", 4) for number in range(altered + 4)]
-    table(documents, FULL_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    changed = [(*row[:4], row[4] + (row[0] == altered)) for row in documents]
-    root = plain_manifest([(row[0], row[2], plain_leaf(*row)) for row in changed])[0][4]
-    assert tampering_drill(spark, str(tmp_path)).where(f"doc_id = {altered}").first().folded_root == root
+def test_many_rows_under_one_key_are_paired_one_to_one(table, either_route):
+    leaves = table([(None, "en", digest(str(number % 6))) for number in range(12)], LEAVES)
+    assert_rows(build_manifest(leaves, "lang").verify(leaves.repartition(3)).select("verified"), [(True,)] * 12)
