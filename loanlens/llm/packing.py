@@ -31,10 +31,11 @@ def pack(documents: DataFrame, tokenization: Tokenization, capacity: int, block_
     """One row per piece of a document, placed in a sequence of at most ``capacity`` ids.
 
     A document longer than a sequence is cut into full sequences and a rest. Shorter ones are cut only in a block that
-    would otherwise need over 3% of padding, as documents of just over half a sequence do. A piece has its ``doc_id``, its
-    ``start`` among the document's ``doc_tokens`` ids, its ``length``, its ``ids`` as little-endian unsigned 32-bit
-    integers, its ``sequence_id`` (unique, not consecutive) and its ``offset`` there. The result does not depend
-    on the order or partitioning of the input. About ``block_bytes`` of text are balanced together.
+    would otherwise need over 3% of padding, as documents of just over half a sequence do.
+
+    A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its ``length``, its ``ids`` as
+    little-endian unsigned 32-bit integers, its ``sequence_id`` (unique, not consecutive) and its ``offset`` there. The
+    result does not depend on the layout of the input. About ``block_bytes`` of text are balanced together.
 
     A null or empty text gives the end id alone. Every row is packed, also one whose id is null or repeated.
     Other columns are ignored, and no documents give no pieces. A text needs about 20 times its size in memory.

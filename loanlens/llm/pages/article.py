@@ -147,7 +147,7 @@ class _Page:
         return sum(self._prose(child) * _record_share(child, node) for child in self._parts(node))
 
     def _is_discussion(self, node: Node) -> bool:
-        """Whether a node holds just responses: articles inside the article, or records that start with a short field."""
+        """Whether a node holds just responses: articles inside the article, or records with a short first field."""
         if node.tag == "article":
             return True
         if _is_record(node):

@@ -46,7 +46,7 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are parted by blank
     lines. Null or empty html gives an empty text. A page without a host, or whose host has no wrapper, is its own
     wrapper. Wrappers may come from an earlier crawl, since each is widened to accept the page at hand. Where
-    two elements have an equal claim to be the article, the first has it. A page needs about 30 times its size in memory.
+    two elements are equally like an article, the first is taken. A page needs about 30 times its size in memory.
     """
 
     @F.arrow_udf("string")

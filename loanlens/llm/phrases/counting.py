@@ -38,6 +38,7 @@ _BUCKET_BYTES = 16 * 2**20
 _BUFFERED_COUNTERS = 2**21
 _COUNTER_BYTES = 9
 _STORED_SCHEMA = f"{PACKED_SCHEMA}, is_frequent boolean, activates boolean"
+_SPELLED_SCHEMA = "group binary, phrase binary, count long"
 _SENT_SCHEMA = f"{PACKED_SCHEMA}, sender long"
 
 
@@ -191,7 +192,7 @@ class CyclicCount:
             for words, milestones in blocks:
                 yield from words.spelled([found for found, _ in milestones.levels(words, settings.max_words)])
 
-        parts = self._scan(range(settings.n_shards), settings.max_words, spell, "group binary, phrase binary, count long")
+        parts = self._scan(range(settings.n_shards), settings.max_words, spell, _SPELLED_SCHEMA)
         totals = parts.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
         return totals.where(f"count >= {settings.min_count} OR length(phrase) = 0").selectExpr(
             "IF(length(group) = 0, NULL, STRING(substr(group, 2))) AS group", "STRING(phrase) AS phrase", "count"

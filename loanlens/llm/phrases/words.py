@@ -57,7 +57,8 @@ class Words:
 
     def singles(self) -> Occurrences:
         """Every word."""
-        return Occurrences(1, np.arange(len(self)), _followed_by(_hashed(self._groups)[self._group_codes], self._hashes))
+        fingerprints = _followed_by(_hashed(self._groups)[self._group_codes], self._hashes)
+        return Occurrences(1, np.arange(len(self)), fingerprints)
 
     def joined(self, parts: Occurrences) -> tuple[Occurrences, np.ndarray]:
         """The phrases of one more word that both begin and end with one of the ``parts``, and the former's indexes."""

@@ -69,3 +69,42 @@ WITH turns AS (
 SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(learned) AS loss_chars, sha256(learned) AS loss_sha256
 FROM joined
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT
+        coalesce(lang, 'und') AS lang,
+        unnest(string_split_regex(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+    FROM documents
+), runs AS (
+    SELECT lang, unnest([words[first:first + size - 1] FOR first IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces), range(1, 5) AS sizes(size)
+), totals AS (
+    SELECT lang, count(*) AS n FROM runs WHERE len(words) = 1 GROUP BY lang
+), frequent AS (
+    SELECT lang, words, count(*) AS f FROM runs GROUP BY lang, words HAVING f >= 30
+), inner_parts AS (
+    SELECT lang, words[first:last] AS words, max(f) AS longer
+    FROM frequent, range(1, 5) AS firsts(first), range(1, 5) AS lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, words, f AS a, k, words[:k] AS head, words[k + 1:] AS rest
+    FROM frequent LEFT JOIN inner_parts USING (lang, words), range(1, 4) AS places(k)
+    WHERE k < len(words) AND 100 * coalesce(longer, 0) < 80 * f
+), scored AS (
+    SELECT
+        cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, heads.f AS l, rests.f AS r,
+        CAST(CAST(a AS HUGEINT) * 2000000 // (heads.f + rests.f) AS BIGINT) AS score
+    FROM cuts
+    JOIN frequent AS heads ON heads.lang = cuts.lang AND heads.words = head
+    JOIN frequent AS rests ON rests.lang = cuts.lang AND rests.words = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT
+    lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -129,7 +129,7 @@ def _terms(examples: DataFrame, toxic: int, clean: int, settings: LexiconSetting
 
 
 def _exceptions(examples: DataFrame, shares: dict[str, float], rate: float, settings: LexiconSettings) -> list[str]:
-    """The phrases in which a term is harmless, given the ``shares`` of toxic texts by term and their overall ``rate``."""
+    """The phrases in which a term is harmless, given each term's share of toxic texts and the overall ``rate``."""
 
     def make_reader() -> Callable[[str], Iterator[str]]:
         matcher = Matcher(shares)

@@ -89,7 +89,7 @@ def folded_texts(texts: pa.Array) -> Iterator[str]:
 
 
 def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add or replace ``n_matches``, ``density`` and ``score``, from 0 to 1, of each whole ``text``. Nothing is shuffled.
+    """Add or replace ``n_matches``, ``density`` and ``score``, from 0 to 1, of each whole ``text``, with no shuffle.
 
     The density is the weight of all matches over the square root of one plus the hundreds of words. So chance matches
     add up slowly in a long text, while abuse is not diluted away. Terms that overlap all count.

@@ -77,7 +77,7 @@ def test_the_wrapper_alone_finds_the_article_when_names_and_semantic_tags_are_sc
     <footer>All rights are ours.</footer>"""
     unnamed = re.sub(r"(?<=class=)[\w-]+", lambda name: name[0][::-1], layout)
     semantic = "(header|main|article|aside|footer)>"
-    scrambled = re.sub(f"<{semantic}", lambda tag: f"<div class={tag[1][::-1]}>", re.sub(f"</{semantic}", "</div>", unnamed))
+    scrambled = re.sub(f"<(/?){semantic}", lambda tag: "</div>" if tag[1] else f"<div class={tag[2][::-1]}>", unnamed)
     pages, articles = zip(*(page_in(scrambled, number) for number in range(1, 15)))
     assert articles_of(pages) == list(articles)
 
@@ -91,7 +91,7 @@ TRICKY = {
     "an option in a class": "<article><h1>{title}</h1><p>{lead}<div class='text share-enabled'>{body}<p>{last}</div>",
     "topics in ids": "<article><h2 id=social-policy>{title}</h2><p>{lead}{body}<section id=related-work>{last}",
     "all prose under a wrong name": "<p>Hello</p><div class=sidebar><h2>{title}</h2><p>{lead}{body}<p>{last}</div>",
-    "beside the body": "<div><h2>{title}</h2><p>{lead}</p><div class=text>{body}</div><p>{last}</div><div>{short}</div>",
+    "beside the body": "<div><h2>{title}</h2><p>{lead}</p><div class=b>{body}</div><p>{last}</div><div>{short}</div>",
     "no heading": "<div><div class=t>{title}</div><div class=l>{lead}</div><div class=text>{body}<p>{last}</div></div>",
     "before the article": "<div>{short}</div><h1>{title}</h1><p>{lead}</p><article>{body}<p>{last}</article>",
     "a header with an h2": "<article><header><h2>{title}</h2><p>{lead}</header>{body}<p>{last}</article>",

@@ -9,9 +9,10 @@ from loanlens.llm.jobs import collocations_by_language
 from loanlens.llm.phrases.collocations import top_collocations
 from loanlens.llm.phrases.counters import Counters
 from loanlens.llm.phrases.counting import CyclicCount, PhraseSettings, frequent_phrases
+from loanlens.llm.statements import COLLOCATIONS_SQL
 from loanlens.operators.joins import BROADCAST_SETTING
 from tests.llm.corpus import ODD_DOCUMENTS, with_extra_columns
-from tests.support import assert_rows, database, sample_dir, settings
+from tests.support import assert_matches_sql, assert_rows, database, sample_dir, settings
 
 SCHEMA = "text string, lang string"
 PHRASES = "group string, phrase string, count long"
@@ -102,9 +103,11 @@ def test_scores_are_exact_where_products_pass_64_bits(table):
     assert [(row[2], row[-1]) for row in expected] == [("a b", 999_999), ("a b c", 799_999)]
 
 
-def test_the_job_equals_brute_force_on_the_sample_with_a_very_long_text(spark, table, tmp_path):
+def test_the_job_equals_brute_force_and_sql_on_the_sample_with_a_very_long_text(spark, table, tmp_path):
     rows = database(sample_dir("sf0.01")).sql("SELECT text, lang FROM documents").fetchall()
     rows += [(text, lang) for _, text in ODD_DOCUMENTS for lang in (None, "und")]
-    table(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    table(rows, SCHEMA).toPandas().to_parquet(tmp_path / "documents.parquet")
     counts = plain_counts([(text, lang or "und") for text, lang in rows], 30)
-    assert_rows(collocations_by_language(spark, str(tmp_path)), plain_collocations(counts, 2000))
+    found = collocations_by_language(spark, str(tmp_path))
+    assert_rows(found, plain_collocations(counts, 2000))
+    assert_matches_sql(found, COLLOCATIONS_SQL, str(tmp_path))
