@@ -61,4 +61,5 @@ def csv_scan(
         return f"struct({literal(name)}, '{kind}', {', '.join(values)})"
 
     extras = array_of((extra(*column) for column in records.dtypes[1 + len(declared) :]), _EXTRA)
-    return records.selectExpr(f"{quoted(records.columns[0])} AS {origin}", *map(quoted, declared), f"{extras} AS extras")
+    fixed = {origin: quoted(records.columns[0]), **{name: quoted(name) for name in declared}}
+    return project(records, [], {**fixed, "extras": extras})

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions.quoting import literal
 from loanlens.operators.columns import aggregate, derive, project, stack
 from loanlens.operators.joins import Lookup
 from loanlens.sources.csv_text import records_of
@@ -21,7 +22,14 @@ from loanlens.sources.files import stored
 CHUNK_BYTES = 2**16
 
 _CHUNK_SCHEMA = "file_path string, range_start long, chunk long, text string"
-_SO_FAR = "OVER (PARTITION BY file_path ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+_FLAGS = ["begins_inside", "ends_inside", "is_first"]
+
+# What a chunk tells about itself. If it ``can_close``, a record that is open at its start also ends in it.
+_MEASURES = {
+    "quotes": """regexp_count(text, '"')""",
+    "is_blank": "NOT text RLIKE " + literal(r"[^\r\n]|\r[^\n]"),
+    "can_close": "text RLIKE " + literal(r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n'),
+}
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -50,23 +58,16 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
 
 def headed_records(chunks: DataFrame) -> DataFrame:
     """Rows of a ``file_path``, that file's ``header``, and some of its further ``records``; together all of them."""
-    measures = {"quotes": """regexp_count(text, '"')""", "is_blank": r"NOT text RLIKE '[^\\r\\n]|\\r[^\\n]'"}
-    chunks = stored(derive(chunks, measures))
-    in_order = _SO_FAR.format(order="range_start, chunk")
-    states = {
-        "begins_inside": f"(sum(quotes) {in_order} - quotes) % 2 = 1",
-        "ends_inside": f"sum(quotes) {in_order} % 2 = 1",
-        "is_first": f"NOT is_blank AND count_if(NOT is_blank) {in_order} = 1",
-    }
-    # In most files, only the first chunk is in any of these states.
-    unusual = Lookup(project(chunks, ["chunk"], states).where(" OR ".join(states)), ["chunk"])
-    known = unusual.join_onto(chunks).fillna(False, list(states))
+    chunks = stored(derive(chunks, _MEASURES))
+    # In most files, only the first chunk has any of the flags.
+    unusual = Lookup(_states(chunks).where(" OR ".join(_FLAGS)), ["chunk"])
+    known = unusual.join_onto(chunks).fillna(False, _FLAGS)
 
     def split(some: DataFrame) -> DataFrame:
         """One more quote takes a chunk that begins inside a field into that state."""
         return derive(some, {"records": f"""explode(array({records_of('''IF(begins_inside, '"', '') || text''')}))"""})
 
-    edges = stored(_edge_records(split(known.where(" OR ".join(states)))))
+    edges = stored(_edge_records(split(known.where(" OR ".join(_FLAGS)))))
     skipped = "INT(begins_inside OR is_first)"
     whole = {"records": f"slice(records, 1 + {skipped}, greatest(size(records) - {skipped} - INT(ends_inside), 0))"}
     mended = project(edges.where("NOT is_header"), ["file_path"], {"records": "array(record)"})
@@ -74,17 +75,33 @@ def headed_records(chunks: DataFrame) -> DataFrame:
     return headers.join_onto(stack([project(split(known), ["file_path"], whole), mended]))
 
 
+def _states(chunks: DataFrame) -> DataFrame:
+    """Each chunk's ``_FLAGS``, and the ``opener`` in which the last record to cross an edge before it began."""
+    in_file = "PARTITION BY file_path ORDER BY range_start, chunk"
+    before = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    never_closed = "raise_error('Malformed CSV file, in which a quote is never closed: ' || file_path)"
+    flagged = derive(
+        chunks.drop("text"),
+        {
+            "begins_inside": f"coalesce(sum(quotes) {before}, 0) % 2 = 1",
+            "is_first": f"NOT is_blank AND count_if(NOT is_blank) {before} = 0",
+            "is_last": f"lead(chunk) OVER ({in_file}) IS NULL",
+        },
+        {"ends_inside": f"IF(begins_inside = (quotes % 2 = 1), false, IF(is_last, {never_closed}, true))"},
+        {"opener": f"last(IF(ends_inside AND (can_close OR NOT begins_inside), chunk, NULL), true) {before}"},
+    )
+    return project(flagged, ["chunk", "opener", *_FLAGS])
+
+
 def _edge_records(chunks: DataFrame) -> DataFrame:
     """Each ``record`` that crosses the edge of a chunk or ``is_header``, put together from its parts."""
-    ends = "filter(array_distinct(array(0, size(records) - 1)), at -> {})".format(
-        "(at = 0 AND (begins_inside OR is_first)) OR (at = size(records) - 1 AND ends_inside)"
-    )
-    parts = derive(
-        chunks,
-        {"at": f"explode({ends})"},
-        {"continues": "at = 0 AND begins_inside", "is_header": "at = 0 AND is_first"},
-        {"part": "substr(records[at], 1 + INT(continues))"},
-        {"number": f"count_if(NOT continues) {_SO_FAR.format(order='range_start, chunk, at')}"},
-    )
+    roles = {
+        "continues": "at = 0 AND begins_inside",
+        "is_header": "at = 0 AND is_first",
+        "goes_on": "at = size(records) - 1 AND ends_inside",
+    }
+    ends = derive(chunks, {"at": "explode(array_distinct(array(0, size(records) - 1)))"}, roles)
+    owner = {"began_in": "IF(continues, opener, chunk)", "crosses": "continues OR goes_on"}
+    parts = derive(ends.where(" OR ".join(roles)), {"part": "substr(records[at], 1 + INT(continues))", **owner})
     joined = "array_join(sort_array(collect_list(struct(range_start, chunk, part))).part, '')"
-    return aggregate(parts, ["file_path", "number"], {"record": joined, "is_header": "bool_or(is_header)"})
+    return aggregate(parts, ["file_path", *owner], {"record": joined, "is_header": "bool_or(is_header)"})
