@@ -16,6 +16,7 @@ from loanlens.operators.columns import aggregate, derive, project, stack
 from loanlens.operators.recipes import Measure, in_slice
 
 _TIMELINE = ["_key", "_day"]
+_IN_ORDER = "PARTITION BY _key ORDER BY _day"
 
 # Dates are cut off here, far beyond any day that can be asked for, so that no window's bounds overflow.
 _LAST_DAY = 2**40
@@ -28,7 +29,7 @@ _MERGEABLE = {
     "min": ({"least": "min({x})"}, "min({least}) {w}"),
     "max": ({"most": "max({x})"}, "max({most}) {w}"),
     "mean": ({"n": "count({x})", "total": "sum(DOUBLE({x}))"}, "try_divide(sum({total}) {w}, sum({n}) {w})"),
-    # The squares within the days, and those between them. Measuring from the first day's mean keeps these from cancelling.
+    # The squares within the days, and those between them, measured from the first day's mean so as not to cancel.
     "var": (
         {"n": "count({x})", "mean": "avg({x})", "squares": "var_pop({x}) * count({x})"},
         "IF(sum({n}) {w} > 1, greatest(sum({squares} + {n} * {shift} * {shift}) {w}"
@@ -55,9 +56,9 @@ def with_features_as_of(moments: DataFrame, key: str, day: str, histories: Seque
     A lookback of n days includes the day n days before. Undated rows are in no history, and a row without a key or a
     day has none. Statistics skip nulls, and are all null, sums and counts too, where no row is left to measure.
     """
-    asked = project(moments, [], dict(zip(_TIMELINE, [quoted(key), f"BIGINT({quoted(day)})"]))).dropna().distinct()
+    keyed = derive(moments, {"_key": quoted(key), "_day": f"BIGINT({quoted(day)})"})
+    asked = project(keyed, _TIMELINE).dropna().distinct()
     features = reduce(lambda left, right: left.join(right, _TIMELINE), (_as_of(asked, key, one) for one in histories))
-    keyed = derive(moments, dict(zip(_TIMELINE, [quoted(key), f"BIGINT({quoted(day)})"])))
     return keyed.join(features, _TIMELINE, "left").drop(*_TIMELINE)
 
 
@@ -65,7 +66,7 @@ def _as_of(asked: DataFrame, key: str, history: History) -> DataFrame:
     """One row per key and day that is asked for."""
     whole_day = f"BIGINT(floor(least(greatest({history.day}, -{_LAST_DAY}), {_LAST_DAY})))"
     dated = history.rows.where(f"{quoted(key)} IS NOT NULL AND nanvl({history.day}, NULL) IS NOT NULL")
-    events = derive(dated, dict(zip(_TIMELINE, [quoted(key), whole_day])))
+    events = derive(dated, {"_key": quoted(key), "_day": whole_day})
     daily, firsts, shifts, results = {}, [], {}, {}
 
     def per_day(aggregate_sql: str) -> str:
@@ -79,7 +80,7 @@ def _as_of(asked: DataFrame, key: str, history: History) -> DataFrame:
         names |= {"rows": per_day(f"count({in_slice('1', measure.where)})"), "w": _days_before(lookback)}
         if measure.statistic == "var":
             names["shift"] = f"_shift_{len(shifts)}"
-            shifts[names["shift"]] = "{mean} - first({mean}, true) OVER (PARTITION BY _key ORDER BY _day)".format(**names)
+            shifts[names["shift"]] = f"{names['mean']} - first({names['mean']}, true) OVER ({_IN_ORDER})"
         if measure.statistic == "nunique":
             names["new"] = f"_new_{len(firsts)}"
             firsts.append(_first_seen(events, value, names["new"]))
@@ -92,10 +93,10 @@ def _as_of(asked: DataFrame, key: str, history: History) -> DataFrame:
 
 def _days_before(lookback: int | None) -> str:
     start = "UNBOUNDED" if lookback is None else lookback
-    return f"OVER (PARTITION BY _key ORDER BY _day RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING)"
+    return f"OVER ({_IN_ORDER} RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING)"
 
 
 def _first_seen(events: DataFrame, value: str, name: str) -> DataFrame:
     """How many distinct values each entity has for the first time on each day."""
-    values = aggregate(project(events, _TIMELINE, {"_value": value}).dropna(), ["_key", "_value"], {"_day": "min(_day)"})
-    return aggregate(values, _TIMELINE, {name: "count(*)"})
+    values = project(events, _TIMELINE, {"_value": value}).dropna()
+    return aggregate(aggregate(values, ["_key", "_value"], {"_day": "min(_day)"}), _TIMELINE, {name: "count(*)"})

@@ -39,7 +39,12 @@ HISTORIES: dict[str, tuple[str, str, Recipe, Recipe]] = {
         {PREVIOUS_LOAN: ["size"], "amt_payment": ["sum"], "dpd": ["max"]},
     ),
     "pos_": ("pos_cash_balance", _MONTH_AS_DAY, {"months_balance": ["size"], "sk_dpd": ["max"]}, {"sk_dpd": ["mean"]}),
-    "cc_": ("credit_card_balance", _MONTH_AS_DAY, {"amt_balance": ["max"], "limit_use": ["mean"]}, {"limit_use": ["max"]}),
+    "cc_": (
+        "credit_card_balance",
+        _MONTH_AS_DAY,
+        {"amt_balance": ["max"], "limit_use": ["mean"]},
+        {"limit_use": ["max"]},
+    ),
 }
 
 _DERIVED = {

@@ -41,7 +41,8 @@ def test_every_statistic_equals_that_of_the_rows_before_each_day(table, many_par
         before = [(on, x) for own, on, x in events if own == key and None not in (key, day, on) and on < day]
         recent = [x for on, x in before if on >= day - 3]
         high = plain_features([x for x in recent if x and x > 1000000.25], ["sum"])
-        expected.append((key, day, *plain_features([x for _, x in before], PLAIN), *plain_features(recent, RECENT), *high))
+        whole = plain_features([x for _, x in before], PLAIN)
+        expected.append((key, day, *whole, *plain_features(recent, RECENT), *high))
     history = History(table(events, EVENTS).repartition(3), "day", wanted)
     assert_rows(with_features_as_of(table(moments, MOMENTS), "key", "day", [history]), expected)
 

@@ -75,7 +75,8 @@ def test_the_ensemble_blends_three_useful_members_by_least_squares(spark, output
     rows = by_applicant(result.toArrow())
     inputs = np.column_stack([np.ones(len(rows)), rows[MEMBERS]])
     for fold in (1, 2, 3, 4, 5, None):
-        fitting, scored = rows.fold.notna() & (rows.fold != fold), rows.fold.isna() if fold is None else rows.fold == fold
+        scored = rows.fold.isna() if fold is None else rows.fold == fold
+        fitting = rows.fold.notna() & ~scored
         weights = np.linalg.lstsq(inputs[fitting], rows.target[fitting])[0]
         assert np.allclose(rows.prediction[scored], inputs[scored] @ weights)
     assert_rows(outputs.table("blend_weights").read().drop("mean"), zip([None, *MEMBERS], weights))
