@@ -84,7 +84,8 @@ def cross_entropy_difference(
 
     Both tables need ``doc_id`` and ``text``; other columns are ignored. Every row of ``documents`` gets a score,
     also one with a null id. A null or empty text is its end mark alone, and repeated rows are left out together.
-    With an empty target both models are uniform and all scores are 0.
+    With an empty target both models are uniform and all scores are 0, and no documents give no rows. A text is never
+    cut, and needs about 50 times its size in memory.
     """
     n_blocks = (text_bytes(documents) + text_bytes(target)) // block_bytes + 1
     vocabulary = shared_vocabulary(target, settings, n_blocks)
@@ -94,18 +95,18 @@ def cross_entropy_difference(
     layout = _Layout(settings, base, n_shards, vocabulary.size + _FIRST_WORD - 1)
 
     both = _owned_texts(documents, False).unionByName(_owned_texts(target, True).drop("doc_id"), True)
-    encoded = _encoded(both, vocabulary, n_blocks)
-    reports = encoded.groupBy("block").applyInArrow(
-        lambda rows: _report(rows, layout), "sender long, shard long, entries binary"
+    blocks = _encoded(both, vocabulary.head, n_blocks).groupBy("block")
+    found = blocks.applyInArrow(_ask, "sender long, token binary").join(vocabulary.tail, "token")
+    # Both steps apply the tail's ids themselves. Blocks with the ids filled in would have to be shuffled again.
+    reports = blocks.cogroup(found.groupBy("sender")).applyInArrow(
+        lambda rows, ids: _report(rows, ids, layout), "sender long, shard long, entries binary"
     )
     answers = reports.groupBy("shard").applyInArrow(
         lambda rows: _answer(rows, layout), "sender long, shard long, totals binary"
     )
     scores = "n_tokens long, target_entropy double, background_entropy double, score double"
-    return (
-        encoded.groupBy("block")
-        .cogroup(answers.groupBy("sender"))
-        .applyInArrow(lambda rows, got: _score(rows, got, layout), f"doc_id {dict(both.dtypes)['doc_id']}, {scores}")
+    return blocks.cogroup(answers.unionByName(found, allowMissingColumns=True).groupBy("sender")).applyInArrow(
+        lambda rows, replies: _score(rows, replies, layout), f"doc_id {dict(both.dtypes)['doc_id']}, {scores}"
     )
 
 
@@ -155,8 +156,10 @@ class _Layout:
 class _Block:
     """A block's documents as one run of tokens, with the n-grams of every length from 0 that end at each token."""
 
-    def __init__(self, rows: pa.Table, layout: _Layout) -> None:
+    def __init__(self, rows: pa.Table, found: pa.Table, layout: _Layout) -> None:
         tokens, self.offsets = unpack_varints(rows["tokens"])
+        places = pc.index_in(pc.list_flatten(rows["rare"]), found["token"].combine_chunks())
+        tokens[tokens == _UNKNOWN] = found["id"].take(places).fill_null(_UNKNOWN).to_numpy()
         self.lengths = np.diff(self.offsets)
         in_target = np.repeat(rows["is_target"].to_numpy(), self.lengths)
         self.corpora = (in_target, ~in_target)
@@ -206,9 +209,12 @@ def _vocabulary_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, lengths
 
 
-def _encoded(texts: DataFrame, vocabulary: Vocabulary, n_blocks: int) -> DataFrame:
-    """Give each row a ``block``, and for its ``text`` its ``tokens``: packed ids that end with the boundary."""
-    head = texts.sparkSession.sparkContext.broadcast(vocabulary.head)
+def _encoded(texts: DataFrame, frequent: pa.Array, n_blocks: int) -> DataFrame:
+    """Give each row a ``block``, and for its ``text`` its ``tokens``: packed ids that end with the boundary.
+
+    Tokens that are not among the ``frequent`` ones are unknown so far, and are listed as ``rare``.
+    """
+    head = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
@@ -221,11 +227,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary, n_blocks: int) -> DataFra
 
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, owner long, is_target boolean, block long, tokens binary"
     dealt = texts.withColumn("block", F.pmod("owner", F.lit(n_blocks)))
-    by_head = dealt.mapInArrow(encode, f"{schema}, rare array<binary>")
-    if vocabulary.size == len(vocabulary.head):
-        return by_head.drop("rare")
-    found = by_head.groupBy("block").applyInArrow(_ask, "sender long, token binary").join(vocabulary.tail, "token")
-    return by_head.groupBy("block").cogroup(found.groupBy("sender")).applyInArrow(_with_tail_ids, schema)
+    return dealt.mapInArrow(encode, f"{schema}, rare array<binary>")
 
 
 def _ask(rows: pa.Table) -> pa.Table:
@@ -234,17 +236,9 @@ def _ask(rows: pa.Table) -> pa.Table:
     return pa.table({"sender": pa.repeat(rows["block"][0], len(tokens)), "token": tokens})
 
 
-def _with_tail_ids(rows: pa.Table, found: pa.Table) -> pa.Table:
-    """Give a block's ``rare`` tokens, unknown so far, the ids that were found for them."""
-    ids, offsets = unpack_varints(rows["tokens"])
-    places = pc.index_in(pc.list_flatten(rows["rare"]), found["token"].combine_chunks())
-    ids[ids == _UNKNOWN] = found["id"].take(places).fill_null(_UNKNOWN).to_numpy()
-    return rows.drop_columns(["tokens", "rare"]).append_column("tokens", pack_varints(ids, offsets))
-
-
-def _report(rows: pa.Table, layout: _Layout) -> pa.Table:
+def _report(rows: pa.Table, found: pa.Table, layout: _Layout) -> pa.Table:
     """One row per shard, with the name, target count and background count of each of its n-grams in this block."""
-    block = _Block(rows, layout)
+    block = _Block(rows, found, layout)
     counts = [np.bincount(block.codes[:, corpus].ravel(), minlength=len(block.shard)) for corpus in block.corpora]
     entries = np.column_stack([*block.name_in_shard, *counts])[block.report_order]
     shards, sizes = np.unique(block.shard, return_counts=True)
@@ -262,8 +256,9 @@ def _answer(reports: pa.Table, layout: _Layout) -> pa.Table:
     return reports.drop_columns("entries").append_column("totals", pack_varints(totals.ravel(), offsets // width * 2))
 
 
-def _score(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
-    block = _Block(rows, layout)
+def _score(rows: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
+    found, answers = (replies.select(names).drop_null() for names in (["token", "id"], ["shard", "totals"]))
+    block = _Block(rows, found, layout)
     totals = np.empty((len(block.shard), 2), np.int64)
     totals[block.report_order] = unpack_varints(answers.sort_by("shard")["totals"])[0].reshape(-1, 2)
     owners = np.repeat(pd.factorize(rows["owner"].to_numpy())[0], block.lengths)
