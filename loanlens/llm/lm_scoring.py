@@ -5,13 +5,13 @@ one vocabulary, one order, one smoothing, and the counts of the larger corpus sc
 
 The n-gram tables grow with the corpus, so they are never gathered. Documents are dealt into blocks. Each block
 reports its distinct n-grams and their counts to the shards that own them, and each shard answers with the totals
-over all blocks. However frequent an n-gram is, it crosses the network once per block in each direction.
+over all blocks. However frequent an n-gram is, a block sends it once.
 
 The vocabulary grows too. Only its frequent head is broadcast; each block looks its other tokens up in the tail.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh128_digest
 
 from loanlens.llm.arrays import bounded_batches, offsets_of, pack_varints, unpack_varints
+from loanlens.llm.count_exchange import MAX_FAN_OUT, REPORT_SCHEMA, Routing, answered, factorized, fan_out
 from loanlens.llm.texts import document_key, text_bytes, whole_text
 from loanlens.llm.word_tokens import split_tokens
 from loanlens.runtime import checkpoint
@@ -74,7 +75,11 @@ class Vocabulary:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings(), block_bytes: int = _BLOCK_BYTES
+    documents: DataFrame,
+    target: DataFrame,
+    settings: NgramSettings = NgramSettings(),
+    block_bytes: int = _BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference, ``score``.
 
@@ -90,20 +95,16 @@ def cross_entropy_difference(
     n_blocks = (text_bytes(documents) + text_bytes(target)) // block_bytes + 1
     vocabulary = shared_vocabulary(target, settings, n_blocks)
     base = vocabulary.id_limit
-    # With a common factor, all n-grams that end in a frequent token would go to a few shards.
-    n_shards = next(count for count in range(n_blocks, n_blocks + base) if math.gcd(count, base) == 1)
-    layout = _Layout(settings, base, n_shards, vocabulary.size + _FIRST_WORD - 1)
+    layout = _Layout(settings, base, fan_out(n_blocks, base, max_fan_out), vocabulary.size + _FIRST_WORD - 1)
 
     both = _owned_texts(documents, False).unionByName(_owned_texts(target, True).drop("doc_id"), True)
     blocks = _encoded(both, vocabulary.head, n_blocks).groupBy("block")
     found = blocks.applyInArrow(_ask, "sender long, token binary").join(vocabulary.tail, "token")
     # Both steps apply the tail's ids themselves. Blocks with the ids filled in would have to be shuffled again.
     reports = blocks.cogroup(found.groupBy("sender")).applyInArrow(
-        lambda rows, ids: _report(rows, ids, layout), "sender long, shard long, entries binary"
-    )
-    answers = reports.groupBy("shard").applyInArrow(
-        lambda rows: _answer(rows, layout), "sender long, shard long, totals binary"
+        lambda rows, ids: _report(rows, ids, layout), REPORT_SCHEMA
     )
+    answers = answered(reports, n_blocks, layout.n_shards, layout.n_limbs)
     scores = "n_tokens long, target_entropy double, background_entropy double, score double"
     return blocks.cogroup(answers.unionByName(found, allowMissingColumns=True).groupBy("sender")).applyInArrow(
         lambda rows, replies: _score(rows, replies, layout), f"doc_id {dict(both.dtypes)['doc_id']}, {scores}"
@@ -136,7 +137,7 @@ def shared_vocabulary(target: DataFrame, settings: NgramSettings, n_parts: int =
 class _Layout:
     """An n-gram is a number with one digit in ``base`` per token, cut into as many limbs of 62 bits as it needs.
 
-    It is owned by the shard of the remainder of its limbs' sum. ``n_ids`` of the digits are in use.
+    ``n_ids`` of the digits are in use, and a block reports to ``n_shards`` shards.
     """
 
     settings: NgramSettings
@@ -169,14 +170,9 @@ class _Block:
             limb, digit = divmod(back, limb_digits)
             ngrams[limb, back + 1 :] += tokens * layout.base**digit
             tokens = self.preceding(tokens, _BOUNDARY)
-        codes, distinct = _factorized(ngrams.reshape(len(ngrams), -1))
+        codes, distinct = factorized(ngrams.reshape(len(ngrams), -1))
         self.codes = codes.reshape(order + 1, -1)
-        self.shard = sum(limb % layout.n_shards for limb in distinct) % layout.n_shards
-        self.name_in_shard = [lowest := distinct[0] // layout.n_shards, *distinct[1:]]
-        if len(distinct) == 1:
-            self.report_order = np.argsort(self.shard * (lowest.max() + 1) + lowest)
-        else:
-            self.report_order = np.lexsort([*self.name_in_shard, self.shard])
+        self.n_distinct, self.routing = len(distinct[0]), Routing(distinct, layout.n_shards)
 
     def preceding(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for the first of a document."""
@@ -185,16 +181,6 @@ class _Block:
         return shifted
 
 
-def _factorized(limbs: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """As ``pd.factorize``, for numbers that are given as one array per limb."""
-    codes, *distinct = pd.factorize(limbs[0])
-    for limb in limbs[1:]:
-        limb_codes, values = pd.factorize(limb)
-        codes, pairs = pd.factorize(codes * len(values) + limb_codes)
-        distinct = [*(lower[pairs // len(values)] for lower in distinct), values[pairs % len(values)]]
-    return codes, distinct
-
-
 def _owned_texts(documents: DataFrame, is_target: bool) -> DataFrame:
     owner, text = F.xxhash64(document_key()), whole_text().cast("binary")
     return documents.select("doc_id", owner.alias("owner"), F.lit(is_target).alias("is_target"), text.alias("text"))
@@ -237,30 +223,16 @@ def _ask(rows: pa.Table) -> pa.Table:
 
 
 def _report(rows: pa.Table, found: pa.Table, layout: _Layout) -> pa.Table:
-    """One row per shard, with the name, target count and background count of each of its n-grams in this block."""
+    """The block's target count and background count of each of its n-grams."""
     block = _Block(rows, found, layout)
-    counts = [np.bincount(block.codes[:, corpus].ravel(), minlength=len(block.shard)) for corpus in block.corpora]
-    entries = np.column_stack([*block.name_in_shard, *counts])[block.report_order]
-    shards, sizes = np.unique(block.shard, return_counts=True)
-    packed = pack_varints(entries.ravel(), offsets_of(sizes) * entries.shape[1])
-    return pa.table({"sender": pa.repeat(rows["block"][0], len(shards)), "shard": shards, "entries": packed})
-
-
-def _answer(reports: pa.Table, layout: _Layout) -> pa.Table:
-    """For each report, both counts of its n-grams over all blocks, in the order in which it named them."""
-    values, offsets = unpack_varints(reports["entries"])
-    width = layout.n_limbs + 2
-    names, counts = np.split(values.reshape(-1, width).T, [layout.n_limbs])
-    codes, _ = _factorized(names)
-    totals = np.column_stack([np.bincount(codes, weights).astype(np.int64)[codes] for weights in counts])
-    return reports.drop_columns("entries").append_column("totals", pack_varints(totals.ravel(), offsets // width * 2))
+    counts = [np.bincount(block.codes[:, corpus].ravel(), minlength=block.n_distinct) for corpus in block.corpora]
+    return block.routing.reports(counts, rows["block"][0].as_py())
 
 
 def _score(rows: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
     found, answers = (replies.select(names).drop_null() for names in (["token", "id"], ["shard", "totals"]))
     block = _Block(rows, found, layout)
-    totals = np.empty((len(block.shard), 2), np.int64)
-    totals[block.report_order] = unpack_varints(answers.sort_by("shard")["totals"])[0].reshape(-1, 2)
+    totals = block.routing.totals(answers)
     owners = np.repeat(pd.factorize(rows["owner"].to_numpy())[0], block.lengths)
     counts = np.empty((2, *block.codes.shape), np.int64)
     for length, codes in enumerate(block.codes):

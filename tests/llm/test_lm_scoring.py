@@ -8,6 +8,7 @@ from hypothesis import example, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
+from loanlens.llm.count_exchange import MAX_FAN_OUT, fan_out
 from loanlens.llm.jobs import target_likeness
 from loanlens.llm.lm_scoring import NgramSettings, cross_entropy_difference, shared_vocabulary
 from loanlens.llm.word_tokens import split_tokens
@@ -116,6 +117,19 @@ def test_long_ngrams_do_not_overflow(table, order):
     assert_rows(scores, brute_force(documents, target, settings))
 
 
+@pytest.mark.parametrize("order", [2, 8])
+def test_counts_that_are_relayed_through_several_levels_give_the_same_scores(table, order):
+    documents = [(number, f"{prose(number, 5)} {prose(number % 5, 120)}") for number in range(30)]
+    settings, target = NgramSettings(order, 1, 0.002, 2.0), documents[:8]
+    scores = cross_entropy_difference(table(documents, SCHEMA), table(target, SCHEMA), settings, 600, max_fan_out=4)
+    assert_rows(scores, brute_force(documents, target, settings))
+
+
+@pytest.mark.parametrize("n_blocks", [1, 265, 15_000, 50_000_000])
+def test_a_block_reports_to_a_bounded_number_of_shards_at_any_size(n_blocks):
+    assert fan_out(n_blocks, key_base=65_537) <= min(n_blocks, MAX_FAN_OUT)
+
+
 def test_left_out_scores_rank_junk_last(spark):
     folder = sample_dir("sf0.1")
     labelled = target_likeness(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
