@@ -1,16 +1,19 @@
 """A stage of the feature build: one table with a row per application, which can be saved and reused."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.columns import project
 from loanlens.operators.narrowing import narrow
+from loanlens.sources import files
 from loanlens.sources.inputs import Inputs
 from loanlens.sources.outputs import Outputs, SavedTable
 from loanlens.sources.schemas import APPLICANT
 
+BUCKETS_SETTING = "spark.loanlens.stageBuckets"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -25,8 +28,8 @@ class Stage:
         return outputs.table(self.name, [APPLICANT])
 
     def save(self, inputs: Inputs, outputs: Outputs) -> None:
-        """Build the whole table and save it in narrow types, in place of an earlier one."""
-        self.table(outputs).replace(narrow(self.build(inputs)))
+        """Build the whole table and save it in narrow types and in buckets by applicant, in place of an earlier one."""
+        replace(self.table(outputs), n_buckets=_stage_buckets(outputs)).replace(narrow(self.build(inputs)))
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
         """Save the table and return its headline features as saved."""
@@ -34,3 +37,12 @@ class Stage:
         self.save(Inputs(spark, data_dir), outputs)
         saved = self.table(outputs).read()
         return project(saved, [APPLICANT, *self.headline.split()]) if self.headline else saved
+
+
+def _stage_buckets(outputs: Outputs) -> int:
+    """The number that is set, or else that of the stages already in the folder, or else one per shuffle partition."""
+    spark = outputs.spark
+    if count := spark.conf.get(BUCKETS_SETTING, None):
+        return int(count)
+    saved = (outputs.table(name).saved_buckets() for name in files.list_names(spark, outputs.folder))
+    return next(filter(None, saved), None) or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from loanlens.operators.ordering import descending
 from loanlens.operators.sequences import top_rows_by_window
 from loanlens.runtime import new_folder
 from loanlens.sources import files
+from loanlens.sources.buckets import Buckets
 from loanlens.sources.inputs import CSV_OPTIONS
 
 # Readers merge at most this many sets of changed rows; then the table is written whole again.
@@ -24,7 +25,8 @@ MAX_CHANGE_SETS = 16
 
 _WHOLE = "whole"
 _CHANGES = "changes"
-_VERSION_NAME = re.compile(rf"(\d+)-(?:{_WHOLE}|{_CHANGES})")
+_VERSION_NAME = re.compile(rf"\d+-(?:(?P<buckets>\d+)-buckets-)?(?:{_WHOLE}|{_CHANGES})")
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,14 @@ class SavedTable:
     """A Parquet table that can be replaced as a whole or, if it has ``keys``, row by row.
 
     Its files are ``sorted_by`` one column if that is given, so that a reader of a few values can skip most of them.
+    With ``n_buckets`` they are dealt out by the first key instead, so that tables with as many join without a shuffle.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     sorted_by: str | None = None
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether any write of the whole table has finished."""
@@ -53,6 +57,10 @@ class SavedTable:
                     return current[::-1]
         return []
 
+    def saved_buckets(self) -> int | None:
+        """Into how many buckets the current table was written, if it exists and has any."""
+        return next(map(_bucket_count, self.versions()), None)
+
     def read(self, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, in the types they had before any narrowing.
 
@@ -61,7 +69,7 @@ class SavedTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        whole, *change_sets = (widen(self.spark.read.parquet(path)) for path in versions)
+        whole, *change_sets = (widen(self._read_version(path)) for path in versions)
         whole = cut(whole)
         if not change_sets:
             return whole
@@ -82,9 +90,19 @@ class SavedTable:
         if len(versions) > MAX_CHANGE_SETS:
             self.replace(narrow(self.read()))
 
+    def _read_version(self, path: str) -> DataFrame:
+        if self.keys and (count := _bucket_count(path)):
+            return Buckets(self.keys[0], count).read(self.spark, path)
+        return self.spark.read.parquet(path)
+
     def _write(self, rows: DataFrame, kind: str) -> None:
-        ordered = rows.orderBy(self.sorted_by) if self.sorted_by else rows
-        _write_version(self.spark, ordered.write.format("parquet"), self.path, kind)
+        # Without rows, buckets would leave no file to hold the schema.
+        if self.n_buckets and kind == _WHOLE and not rows.isEmpty():
+            path = _next_version(self.spark, self.path, f"{self.n_buckets}-buckets-{kind}")
+            Buckets(self.keys[0], self.n_buckets).write(widen(rows, self.keys[:1]), path, **_MARK_COMPLETE)
+        else:
+            ordered = rows.orderBy(self.sorted_by) if self.sorted_by else rows
+            _write_version(self.spark, ordered.write.format("parquet"), self.path, kind)
 
 
 class Outputs:
@@ -115,8 +133,17 @@ def _version_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in files.list_names(spark, folder) if _VERSION_NAME.fullmatch(name)]
 
 
-def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str) -> str:
+def _bucket_count(version: str) -> int | None:
+    count = _VERSION_NAME.fullmatch(version.rpartition("/")[2])["buckets"]
+    return int(count) if count else None
+
+
+def _next_version(spark: SparkSession, folder: str, kind: str) -> str:
     taken = [int(name.partition("-")[0]) for name in _version_names(spark, folder)]
-    path = f"{folder}/{max(taken, default=0) + 1:09d}-{kind}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(path)
+    return f"{folder}/{max(taken, default=0) + 1:09d}-{kind}"
+
+
+def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str) -> str:
+    path = _next_version(spark, folder, kind)
+    writer.options(**_MARK_COMPLETE).mode("errorifexists").save(path)
     return path

@@ -4,6 +4,7 @@ import pytest
 
 from loanlens.operators.narrowing import narrow
 from loanlens.sources import outputs as outputs_module
+from loanlens.sources.outputs import SavedTable
 from tests.support import assert_rows, exported_rows
 
 SCHEMA = "key bigint, value double"
@@ -50,3 +51,12 @@ def test_an_export_never_overwrites_an_earlier_one(table, outputs):
     outputs.export_csv("report", table([(2, None)], SCHEMA))
     assert exported_rows(outputs.path("report")) == [{"key": "2", "value": ""}]
     assert list(Path(first).glob("*.csv"))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1.0), (2, 0.1), (None, None)]], ids=["no rows", "some rows"])
+def test_a_table_in_buckets_reads_back_from_any_folder(spark, table, tmp_path, rows):
+    given = table(rows, SCHEMA)
+    saved = SavedTable(spark, f"{tmp_path}/it's 100% odd", given.columns[:1], n_buckets=3)
+    saved.replace(narrow(given))
+    assert saved.read().dtypes == given.dtypes and saved.saved_buckets() == (3 if rows else None)
+    assert_rows(saved.read(), rows)
