@@ -67,14 +67,16 @@ def summarize(
     wanted: Sequence[Measure],
     extra: Definitions | None = None,
     unique: Collection[str] = (),
+    few_values: bool = False,
 ) -> DataFrame:
     """One row per group, with the ``wanted`` measures followed by the ``extra`` aggregates.
 
     ``unique`` names columns in which no value repeats; their distinct counts need no shuffle of their own.
+    With ``few_values`` per group in all other distinct counts, Spark's own plan for them is the cheaper one.
     """
     rows, wanted = _with_helper_columns(rows.where(has_key(keys)), _as_plain_counts(wanted, unique))
     ordered = [measure for measure in wanted if measure.statistic in ORDER_STATISTICS]
-    distinct = [measure for measure in wanted if measure.statistic == "nunique"]
+    distinct = [measure for measure in wanted if measure.statistic == "nunique" and not few_values]
     combinable = {measure.name: _combinable(measure) for measure in wanted if measure not in ordered + distinct}
     # The row count keeps the grouping valid when nothing else is combinable; unused, it is pruned.
     aggregates = {**combinable, **(extra or {}), "_rows": "count(*)"}

@@ -21,7 +21,7 @@ SOME_ORDERS = {"o_orderkey": ["size"], "o_totalprice": ["sum", "mean"]}
 
 
 def _per_customer(customers: DataFrame, orders: DataFrame, wanted: list[Measure]) -> DataFrame:
-    features = summarize(orders.withColumnRenamed("o_custkey", CUSTOMER), [CUSTOMER], wanted)
+    features = summarize(orders.withColumnRenamed("o_custkey", CUSTOMER), [CUSTOMER], wanted, few_values=True)
     return join_features(project(customers, [CUSTOMER]), [features], CUSTOMER)
 
 
