@@ -13,6 +13,5 @@ FULL_SCHEDULE = BoostingParams()
 # The application features alone hold few interactions, which larger steps of shallower trees find as well.
 APPLICATION_SCHEDULE = BoostingParams(round_budget=200, learning_rate=0.05, max_depth=3, min_child_samples=30)
 
-# For a search on the application features, which chooses all other parameters itself. Equal rounds for all would
-# favour the high rates, so each trial may boost equally far: 6 rounds at the highest rate, and 251 at the lowest.
-SEARCH_SCHEDULE = BoostingParams(rate_budget=1.0)
+# A trial on the application features may boost so many times as far as a table of its size usually bears.
+SEARCH_REACH = 1.5
