@@ -33,3 +33,8 @@ class Folds:
         hashed = project(labelled, [id_column, label], {"_hash": f"xxhash64({self.seed}L, {quoted(id_column)})"})
         shuffled = with_position(hashed, [label] if self.stratified else [], ascending("_hash", id_column), "_place")
         return project(shuffled, [id_column, label], {"fold": f"INT(_place % {self.count}) + 1"})
+
+
+def fold_by_remainder(id_column: str, label: str, count: int) -> str:
+    """A fold from 1 that follows from a labelled row's id alone, and so stays as rows are added. Null for others."""
+    return f"IF({quoted(label)} IS NULL, NULL, INT(pmod({quoted(id_column)}, {count})) + 1)"

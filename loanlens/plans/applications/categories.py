@@ -1,15 +1,22 @@
-"""Integer codes for the applications' categories."""
+"""Numbers in place of the applications' categories: integer codes, or default rates."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.scalars import flag
+from loanlens.modeling.folds import fold_by_remainder
 from loanlens.operators.codes import NO_CODE, encode, fit_code_book
 from loanlens.operators.columns import project, text_columns
-from loanlens.plans.applications.cleaning import TRAIN_FIRST, stacked_applications
+from loanlens.operators.target_encoding import with_label_rates
+from loanlens.plans.applications.cleaning import TRAIN_FIRST, clean, stacked_applications
 from loanlens.plans.applications.features import CATEGORY_COLUMNS
 from loanlens.sources.inputs import Inputs, read_table
 from loanlens.sources.outputs import Outputs
-from loanlens.sources.schemas import APPLICANT
+from loanlens.sources.schemas import APPLICANT, LABEL
+
+# The columns with many or rare categories, on which trees overfit most.
+RATED_COLUMNS = ("organization_type", "occupation_type", "name_income_type")
 
 
 def label_code_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,3 +37,12 @@ def encode_with_fitted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     n_coded = " + ".join(flag(f"{name} != {NO_CODE}") for name in CATEGORY_COLUMNS)
     new = project(read_table(spark, data_dir, "application_test"), columns, {"n_present": n_present})
     return project(encode(new, code_book, CATEGORY_COLUMNS), columns, {"n_unseen": f"n_present - ({n_coded})"})
+
+
+def category_default_rates(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = RATED_COLUMNS, n_folds: int = 5, prior_rows: float = 20
+) -> DataFrame:
+    """Give each valid application the smoothed default rates of its categories, from the folds other than its own."""
+    applications = clean(stacked_applications(Inputs(spark, data_dir)))
+    rows = project(applications, [APPLICANT, LABEL, *columns], {"fold": fold_by_remainder(APPLICANT, LABEL, n_folds)})
+    return with_label_rates(rows, columns, LABEL, n_folds, prior_rows).drop(*columns)
