@@ -14,6 +14,11 @@ from loanlens.sources.schemas import APPLICANT
 
 BUCKETS_SETTING = "spark.loanlens.stageBuckets"
 
+_INPUT_BYTES_PER_BUCKET = 64 * 2**20
+_MOST_BUCKETS = 2**16
+# Saved stages set the number for new ones until the inputs have outgrown it so many times.
+_TOLERATED_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -29,7 +34,7 @@ class Stage:
 
     def save(self, inputs: Inputs, outputs: Outputs) -> None:
         """Build the whole table and save it in narrow types and in buckets by applicant, in place of an earlier one."""
-        replace(self.table(outputs), n_buckets=_stage_buckets(outputs)).replace(narrow(self.build(inputs)))
+        replace(self.table(outputs), n_buckets=_stage_buckets(inputs, outputs)).replace(narrow(self.build(inputs)))
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
         """Save the table and return its headline features as saved."""
@@ -39,10 +44,11 @@ class Stage:
         return project(saved, [APPLICANT, *self.headline.split()]) if self.headline else saved
 
 
-def _stage_buckets(outputs: Outputs) -> int:
-    """The number that is set, or else that of the stages already in the folder, or else one per shuffle partition."""
+def _stage_buckets(inputs: Inputs, outputs: Outputs) -> int:
+    """The number that is set, or else that of the stages already in the folder, or else one that suits the inputs."""
     spark = outputs.spark
     if count := spark.conf.get(BUCKETS_SETTING, None):
         return int(count)
     saved = (outputs.table(name).saved_buckets() for name in files.list_names(spark, outputs.folder))
-    return next(filter(None, saved), None) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suitable = min(2 ** (inputs.size_in_bytes() // _INPUT_BYTES_PER_BUCKET).bit_length(), _MOST_BUCKETS)
+    return next((count for count in saved if count and count * _TOLERATED_GROWTH >= suitable), suitable)

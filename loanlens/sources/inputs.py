@@ -57,6 +57,11 @@ class Inputs:
                 self._prepared[table] = files.stored(wanted)
         return self._prepared[table].where(where)
 
+    def size_in_bytes(self) -> int:
+        """The stored size of those of the declared tables that the folder holds."""
+        names = (name for name in files.list_names(self.spark, self.folder) if name.lower().split(".")[0] in SCHEMAS)
+        return sum(files.size_in_bytes(self.spark, f"{self.folder}/{name}") for name in names)
+
 
 def read_table(
     spark: SparkSession, folder: str, table: str, where: str = "true", csv: CsvDialect = CsvDialect()
