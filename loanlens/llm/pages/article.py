@@ -15,9 +15,11 @@ _LANDMARKS = ("article", "main")
 _ALWAYS_ASIDE = ("aside", "footer", "nav")
 _TITLES = ("h1", "h2", "h3")
 _LISTS = frozenset({"dl", "ol", "table", "ul"})
+_MARKED_TEXT = PARAGRAPHS - {TEXT, LINK}
 
 # Articles may share a heading, a quotation or the head of a table. Without a class or id, these are never template.
-_PARTS_OF_ARTICLES = PARAGRAPHS - {TEXT, LINK} | _LISTS | {"figure"}
+_PARTS_OF_ARTICLES = _MARKED_TEXT | _LISTS | {"figure"}
+_STARTS_OF_PROSE = (PARAGRAPHS | _PARTS_OF_ARTICLES | {"td", "th", "tr"}) - {"h4", "h5", "h6"}
 
 # The page being read counts twice. An element of its own is template once a second page has the same text in it. Two
 # articles may share a paragraph by chance, so one among other paragraphs has to be on at least five pages, and on all.
@@ -42,7 +44,7 @@ class _Page:
         self._root, self._pardoned = root, set()
         self._parts, self._prose = cache(self._find_parts), cache(self._measure_prose)
         self._headline = self._find_headline()
-        if not (self._headline or self._has_landmark(root)):
+        if not (self._headline or self._has_landmark(root)) or self._prose(root) == self._headline_prose():
             self._pardon_misnamed_prose()
 
     def article_blocks(self) -> Iterator[tuple[int, str]]:
@@ -67,7 +69,7 @@ class _Page:
         self._headline = self._find_headline()
 
     def _pardon_misnamed_prose(self) -> None:
-        """Where nothing else marks an article, no name can rule out the element that has nearly all of the prose."""
+        """Where nothing else makes an article, no name can rule out the element that has nearly all of the prose."""
         node, nearly_all = self._root, (1 - _BULK_WITH_HEADLINE) * _varying_chars(self._root)
         while children := [child for child in node.children if child.blocks is not None and not child.repeated]:
             node = max(children, key=_varying_chars)
@@ -77,14 +79,15 @@ class _Page:
         self._reconsider()
 
     def _find_headline(self) -> Node | None:
-        """The first heading of the highest rank that differs from page to page."""
-        pending, headings = [self._root], []
+        """Of the varying headings of the highest rank, the first that stands over the most prose."""
+        pending, headings = [(self._root, [])], {}
         while pending:
-            node = pending.pop()
-            if node.tag in _TITLES and self._prose(node):
-                headings.append(node)
-            pending += reversed(self._parts(node))
-        return min(headings, key=lambda heading: heading.tag, default=None)
+            node, around = pending.pop()
+            if node.tag in _TITLES and (own := self._prose(node)):
+                headings[node] = (node.tag, -next((prose for prose in around if prose > own), own))
+            elif node.children:
+                pending += [(part, [self._prose(node), *around]) for part in reversed(self._parts(node))]
+        return min(headings, key=headings.get, default=None)
 
     def _inner_region(self, node: Node) -> Node | None:
         """The child that holds the article's body, if nothing beside it reads like a part of that."""
@@ -96,7 +99,11 @@ class _Page:
             return best
         if best is None or best.repeated or any(_is_running_text(child) and weights[child] for child in weights):
             return None
-        body = weights[best] - (self._prose(self._headline) if titled else 0)
+        # Without a headline to go by, neighbours that both hold paragraphs are two parts of one body.
+        bodies = [child for child in weights if weights[child] and any(map(_is_running_text, self._parts(child)))]
+        if not self._headline and best in bodies and len(bodies) > 1:
+            return None
+        body = weights[best] - (self._headline_prose() if titled else 0)
         return best if body > (_BULK_WITH_HEADLINE if titled else _BULK) * sum(weights.values()) else None
 
     def _opening(self, earlier: list[Node], parent: Node, body: Node) -> list[Node]:
@@ -119,9 +126,10 @@ class _Page:
 
     def _is_furniture(self, node: Node, parent: Node, in_prose: bool) -> bool:
         """A hint or a mass of links is overruled by the article or its headline inside, as in a form around a page."""
-        is_text = node.tag in PARAGRAPHS or node.label == GROUP or (in_prose and node.label in _LISTS)
+        is_text = node.tag in PARAGRAPHS or node.label == GROUP or (in_prose and node.tag in _LISTS)
         is_menu = 2 * node.link_chars > node.chars and not is_text
-        if not (node.is_hinted or is_menu) or node in self._pardoned:
+        is_minor = node.is_suspect and 2 * _varying_chars(node) * _record_share(node, parent) < _varying_chars(parent)
+        if not (node.is_hinted or is_minor or is_menu) or node in self._pardoned:
             return False
         if node.tag in _ALWAYS_ASIDE:
             return True
@@ -130,11 +138,15 @@ class _Page:
         if parent.tag in _LANDMARKS:
             return not _has_varying(node, ("h1",) if in_prose else _TITLES[:2])
         # On a host of one page, a headline in a small header is more likely the name of the site.
-        return not ((node.count >= _TWO_PAGES or 2 * node.chars > parent.chars) and _has_varying(node, ("h1",)))
+        is_credible = node.count >= _TWO_PAGES or 2 * node.chars > parent.chars
+        return not (is_credible and _has_varying(node, _TITLES[:2] if node.tag == "header" else ("h1",)))
 
     def _has_landmark(self, node: Node) -> bool:
         return node.tag in _LANDMARKS or any(map(self._has_landmark, self._parts(node)))
 
+    def _headline_prose(self) -> float:
+        return self._prose(self._headline) if self._headline else 0
+
     def _has_headline(self, node: Node) -> bool:
         return self._headline in node.walk()
 
@@ -146,16 +158,39 @@ class _Page:
             return node.chars - node.link_chars
         return sum(self._prose(child) * _record_share(child, node) for child in self._parts(node))
 
-    def _is_discussion(self, node: Node) -> bool:
-        """Whether a node holds just responses: articles inside the article, or records with a short first field."""
+    def _is_discussion(self, node: Node, prose_before: float, stands_apart: bool = False) -> bool:
+        """Whether a node holds just responses to the prose before it.
+
+        Those are articles inside the article, or records with a short first field that are each clearly smaller than
+        that prose. Unlike the steps of a guide, they also have an element to themselves, or some pages lack them.
+        """
         if node.tag == "article":
             return True
         if _is_record(node):
             fields = [part for part in node.walk() if not part.children and part.chars]
+            is_signed = len(fields) > 1 and fields[-1].chars < _SHORT_FIELD * fields[-1].count
+            is_small = node.chars < _BULK * prose_before * node.count
             is_section = any(part.tag in _TITLES or part.tag == "section" for part in node.walk())
-            return len(fields) > 1 and not is_section and fields[-1].chars < _SHORT_FIELD * fields[-1].count
+            return is_signed and is_small and not is_section and (stands_apart or bool(node.optional))
         contents = [part for part in self._parts(node) if self._prose(part) and not part.tag.startswith("h")]
-        return node.tag not in _PARTS_OF_ARTICLES and bool(contents) and all(map(self._is_discussion, contents))
+        is_container = bool(contents) and node.tag not in _PARTS_OF_ARTICLES
+        return is_container and all(self._is_discussion(part, prose_before, True) for part in contents)
+
+    def _without_discussion(self, node: Node) -> list[Node]:
+        parts = list(self._parts(node))
+        while len(parts) > 1 and node.tag not in _PARTS_OF_ARTICLES and parts[-1].tag not in PARAGRAPHS:
+            prose_before = sum(map(self._prose, parts[:-1])) / node.count
+            if not (self._is_discussion(parts[-1], prose_before) and any(map(_has_paragraphs, parts[:-1]))):
+                break
+            parts.pop()
+        return parts
+
+    def _notices(self, slot: Node) -> frozenset[int]:
+        """The checksums of the paragraphs that every page has in a slot, if they are few beside those that differ."""
+        if not slot.shared or slot.pages < _FIVE_PAGES:
+            return frozenset()
+        fixed_chars = slot.chars * len(slot.shared) * slot.pages / slot.count
+        return slot.shared if 2 * fixed_chars <= self._prose(self._root) else frozenset()
 
     def _blocks(self, node: Node, template_count: float) -> Iterator[tuple[int, str]]:
         # A text that recurs within one page says nothing about the others.
@@ -164,27 +199,17 @@ class _Page:
         if _is_constant(node, template_count):
             return
         yield from node.blocks
-        parts = list(self._parts(node))
-        if node.tag not in _PARTS_OF_ARTICLES:
-            while len(parts) > 1 and self._is_discussion(parts[-1]) and any(map(_has_paragraphs, parts[:-1])):
-                parts.pop()
-        for part in parts:
-            blocks, notices = self._blocks(part, template_count), node.tag == "p" and _notices(part)
+        for part in self._without_discussion(node):
+            blocks, notices = self._blocks(part, template_count), node.tag == "p" and self._notices(part)
             yield from (block for block in blocks if checksum(block[1]) not in notices) if notices else blocks
 
 
-def _notices(slot: Node) -> frozenset[int]:
-    """The checksums of the texts that every page has in a slot, beside others that differ."""
-    is_mixed = slot.shared and slot.pages >= _FIVE_PAGES and slot.count >= 2 * len(slot.shared) * slot.pages
-    return slot.shared if is_mixed else frozenset()
-
-
 def _members(node: Node) -> list[Node]:
     return node.children if node.label == GROUP else [node]
 
 
 def _is_running_text(node: Node) -> bool:
-    return any(member.tag in PARAGRAPHS - {TEXT, LINK} for member in _members(node))
+    return not _is_record(node) and any(member.tag in _MARKED_TEXT for member in _members(node))
 
 
 def _has_paragraphs(node: Node) -> bool:
@@ -192,8 +217,8 @@ def _has_paragraphs(node: Node) -> bool:
 
 
 def _is_record(node: Node) -> bool:
-    """Whether a node repeats, and as something else than the paragraphs, items and rows that articles are made of."""
-    return node.repeated and _members(node)[0].tag not in PARAGRAPHS | _PARTS_OF_ARTICLES | {"tr", "td", "th"}
+    """Whether a node repeats, and starts with something else than the paragraphs, items and rows of an article."""
+    return bool(node.repeated) and _members(node)[0].tag not in _STARTS_OF_PROSE
 
 
 def _record_share(node: Node, parent: Node) -> float:
@@ -205,9 +230,11 @@ def _is_constant(node: Node, least_count: float) -> bool:
     return node.digest is not None and not node.repeated and node.count >= least_count
 
 
-def _varying_chars(node: Node) -> int:
-    slots = (part for part in node.walk() if not (part.children or _is_constant(part, _TWO_PAGES)))
-    return sum(slot.chars - slot.link_chars for slot in slots)
+def _varying_chars(node: Node) -> float:
+    """As a page's prose, but whatever the markup calls it."""
+    if not node.children:
+        return 0 if _is_constant(node, _TWO_PAGES) else node.chars - node.link_chars
+    return sum(_varying_chars(child) * _record_share(child, node) for child in node.children)
 
 
 def _has_varying(node: Node, headings: tuple[str, ...]) -> bool:

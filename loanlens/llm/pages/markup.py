@@ -45,6 +45,8 @@ _ADVERT_WORDS = "ad advert advertisement promo sponsor sponsored".split()
 _FURNITURE_WORDS = """alert banner breadcrumb comment complementary consent contentinfo cookie footer header masthead
     menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar social subscribe
     widget""".split()
+# Those that articles are about too often to be suspect by themselves.
+_TOPICAL_WORDS = ("related", "social")
 # Words for a place or a container. With any other word, as in "related-work" or "has-sidebar", a name is no hint.
 _LAYOUT_WORDS = """area article bar block bottom box button container entry form global icon inline inner item left
     link list main outer page panel post primary reader right secondary section site slot story top unit user wrap
@@ -58,6 +60,9 @@ def _name_pattern(words: list[str]) -> re.Pattern:
 
 
 _ADVERT_NAME, _FURNITURE_NAME = _name_pattern(_ADVERT_WORDS), _name_pattern(_ADVERT_WORDS + _FURNITURE_WORDS)
+_SUSPECT_CLASS = re.compile(
+    r"(?<!\S)(?i:{})s?(?![a-z])".format("|".join(sorted({*_ADVERT_WORDS, *_FURNITURE_WORDS} - {*_TOPICAL_WORDS})))
+)
 
 # To keep a tree shallow, the containers in the middle of a very deep nest hand their children to their parent. The
 # outermost and innermost levels stay, and between them the first elements that are hinted or mark the article.
@@ -199,7 +204,7 @@ def _is_left_out(tag: str, attributes: str) -> bool:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag, its first class or its id without the digits that vary between pages, and ``!`` if it is hinted."""
+    """The tag, its first class or its id without the digits that vary between pages, and a mark for any hint."""
     if not attributes:
         return f"{tag}.!" if tag in _HINT_TAGS else tag
     values = _values(attributes)
@@ -208,7 +213,8 @@ def _label(tag: str, attributes: str) -> str:
     name = "-".join(word.lower() for first in _names(values)[:1] for word in _NAME_WORD.findall(first))
     if len(name) > _LONGEST_NAME:
         name = str(checksum(name))
-    return f"{kind}.{name}" + "!" * is_hinted if name or is_hinted else kind
+    mark = "!" if is_hinted else "?" * bool(_SUSPECT_CLASS.search(values.get("class", "")))
+    return f"{kind}.{name}{mark}" if name or mark else kind
 
 
 def _values(attributes: str) -> dict[str, str]:

@@ -61,6 +61,11 @@ class Node:
         """Whether the markup calls this something other than the article."""
         return self.label.endswith("!")
 
+    @property
+    def is_suspect(self) -> bool:
+        """Whether a class only starts like such a name, and so may as well tell a state or an option."""
+        return self.label.endswith("?")
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, the last in the page first."""
         pending = [self]

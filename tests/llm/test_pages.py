@@ -99,6 +99,12 @@ TRICKY = {
     "a comment list": "<article><h1>{title}</h1><p>{lead}{body}<p>{last}<ol class=commentlist><li>{other}</ol>",
     "responses": "<article><h1>{title}</h1><p>{lead}{body}<p>{last}" + "<article><p>{other}</article>" * 2,
     "a fixed paragraph": "<article><h1>{title}</h1><p>{lead}{body}<p>We use biscuits.<p>{last}</article>",
+    "a fixed first paragraph": "<article><p>We use biscuits.</p><h1>{title}</h1><p>{lead}{body}<p>{last}</article>",
+    "small suspects": "<article><h1>{title}</h1><p>{lead}{body}<p>{last}<div class=ad-leaderboard>{other}</div>",
+    "a misnamed body": "<article><h1>{title}</h1><div class='text share'><p>{lead}{body}<p>{last}</div></article>",
+    "a header before it": "<header><h2>{title}</h2><p>{lead}</header><article>{body}<p>{last}</article>",
+    "a headed box": "<div class=s><h2>{short}</h2><p>{short}</div><div><h2>{title}</h2><p>{lead}{body}<p>{last}",
+    "two bodies": "<div class=a><p>{title}<p>{lead}{body}</div><div class=b><p>{last}</div>",
     "wide records": "<div class=x><p>{title}<p>{lead}{body}<p>{last}</div><div class=y>" + FIVE_FIELDS * 8,
 }
 
@@ -115,11 +121,13 @@ def test_no_part_of_the_article_is_lost_and_nothing_else_stays(layout):
     assert articles_of(pages) == articles
 
 
-def test_sections_and_tables_that_repeat_are_no_discussion():
+@pytest.mark.parametrize(
+    "record", ["<div><h2>{}</h2><p>{}</div>", "<div><h4>{}</h4><p>{}</div>", "<table><tr><th>{}<td>{}</table>"]
+)
+def test_sections_steps_and_tables_that_repeat_are_no_discussion(record):
     def page(number):
         blocks = [prose(10 * number + place, 3 if place % 2 else 30) for place in range(9)]
-        sections, rows = "<div><h2>{}</h2><p>{}</div>" * 2, "<tr><th>{}<td>{}" * 2
-        return f"<article><p>{{}}</p>{sections}<table>{rows}</table>".format(*blocks), "\n\n".join(blocks)
+        return f"<article><p>{{}}</p>{record * 4}".format(*blocks), "\n\n".join(blocks)
 
     pages, articles = zip(*map(page, range(1, 9)))
     assert articles_of(pages) == list(articles)
