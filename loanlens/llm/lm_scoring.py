@@ -33,6 +33,7 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _BLOCK_BYTES = 4 * 2**20
 _BATCH_BYTES = 2**20
 _LONGEST_KEY = 48
+_HEAD_FILL = 0.25
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class NgramSettings:
         order: The length of the longest n-grams.
         min_count: A token joins the vocabulary if the target has it this often. All others count as one unknown token.
         broadcast_frequency: The share of the target from which a token is broadcast, so at most its inverse are.
-            It changes the cost and never a score.
+            Rarer ones join them while under a quarter of that many do. It changes the cost and never a score.
         prior_weight: The number of observations that the estimate from the next shorter context is worth.
     """
 
@@ -121,7 +122,7 @@ def shared_vocabulary(target: DataFrame, settings: NgramSettings, n_parts: int =
 
     partial_counts = _owned_texts(target, True).select("text").mapInArrow(count_tokens, "token binary, count long")
     counts = checkpoint(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    least = (counts.agg(F.sum("count")).first()[0] or 0) * settings.broadcast_frequency
+    least = _least_broadcast_count(counts, settings.broadcast_frequency)
     known, is_frequent = counts.where(F.col("count") >= settings.min_count), F.col("count") >= least
     frequent = known.where(is_frequent).toArrow()
     head = frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].combine_chunks()
@@ -133,6 +134,15 @@ def shared_vocabulary(target: DataFrame, settings: NgramSettings, n_parts: int =
     return Vocabulary(head, tail, len(head) + n_rare, id_limit or first_id)
 
 
+def _least_broadcast_count(counts: DataFrame, frequency: float) -> float:
+    """Far fewer tokens reach a frequency than its inverse, and each one left out is spelled in every block."""
+    # The distinct counts number at most the square root of twice the tokens.
+    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens"))
+    ranked = histogram.withColumn("rank", F.sum("tokens").over(Window.orderBy(F.desc("count"))))
+    filling = F.min(F.when(F.col("rank") <= _HEAD_FILL / frequency, F.col("count")))
+    return ranked.agg(F.least(F.sum(F.col("count") * F.col("tokens")) * frequency, filling)).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class _Layout:
     """An n-gram is a number with one digit in ``base`` per token, cut into as many limbs of 62 bits as it needs.
