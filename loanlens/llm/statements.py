@@ -78,9 +78,14 @@ WITH pieces AS (
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
         )) AS piece
     FROM documents
+), placed AS (
+    SELECT lang, piece_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, row_number() OVER () AS piece_id, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), ahead AS (
+    SELECT lang, list(word) OVER (PARTITION BY piece_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    FROM placed
 ), runs AS (
-    SELECT lang, unnest([words[first:first + size - 1] FOR first IN range(1, len(words) - size + 2)]) AS words
-    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces), range(1, 5) AS sizes(size)
+    SELECT lang, run[:size] AS words FROM ahead, range(1, 5) AS sizes(size) WHERE size <= len(run)
 ), totals AS (
     SELECT lang, count(*) AS n FROM runs WHERE len(words) = 1 GROUP BY lang
 ), frequent AS (
