@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from loanlens.modeling.auc import roc_auc, sketched_roc_auc
+from loanlens.modeling.auc import roc_auc, roc_auc_by_place, sketched_roc_auc
 from tests.modeling.planted import pairwise_auc
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,21 @@ def test_exact_auc_of_a_whole_table(scores, groups, many_partitions):
 def test_sketched_auc_keeps_its_bound_for_any_distribution(scores, groups):
     estimates = {row.name: row.auc for row in sketched_roc_auc(scores, ["name"], "label", "score").collect()}
     assert estimates == pytest.approx({name: pairwise_auc(pairs) for name, pairs in groups.items()}, abs=0.0012)
+
+
+@pytest.mark.parametrize("band", [0.25, 1000.0])
+def test_bands_give_the_same_result_without_sorting_rows_across_tasks(spark, scores, band, many_partitions):
+    for keys in (["name"], []):
+        banded = roc_auc(scores, keys, "label", "score", band)
+        assert "rangepartitioning" not in plan_of(banded)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
+            assert sorted(banded.collect()) == sorted(roc_auc(scores, keys, "label", "score").collect())
+
+
+@pytest.mark.parametrize("band", [0.25, 1000.0])
+def test_each_place_of_an_array_gets_the_auc_of_its_own_scores(table, groups, band, many_partitions):
+    columns = [groups[name][:3000] for name in ("smooth", "mostly tied", "crowded")]
+    rows = [(pairs[0][0], [score for _, score in pairs]) for pairs in zip(*columns)] + [(None, [0.0] * 3)]
+    result = roc_auc_by_place(table(rows, "label int, scores array<double>").repartition(4), "label", "scores", band)
+    assert_rows(result.select("place", "auc"), list(enumerate(map(pairwise_auc, columns))))
+    assert "Generate" not in plan_of(result)
