@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from loanlens.modeling import auc
 from loanlens.modeling.auc import roc_auc, roc_auc_by_place, sketched_roc_auc
 from tests.modeling.planted import pairwise_auc
 from tests.support import assert_rows, plan_of, settings
@@ -59,3 +60,13 @@ def test_each_place_of_an_array_gets_the_auc_of_its_own_scores(table, groups, ba
     result = roc_auc_by_place(table(rows, "label int, scores array<double>").repartition(4), "label", "scores", band)
     assert_rows(result.select("place", "auc"), list(enumerate(map(pairwise_auc, columns))))
     assert "Generate" not in plan_of(result)
+
+
+def test_the_scores_of_a_batch_are_shuffled_once_each_in_order_with_narrow_counts(table, monkeypatch):
+    sent, count_pairs = [], auc._pairs_in_arrays
+    monkeypatch.setattr(auc, "_pairs_in_arrays", lambda packed, keys: sent.append(packed) or count_pairs(packed, keys))
+    rows = [(1, [0.5]), (0, [0.5]), (0, [0.0]), (0, [0.5]), (1, [-0.0]), (1, [0.75]), (2, [0.75]), (None, [0.25])]
+    result = roc_auc_by_place(table(rows, "label int, scores array<double>"), "label", "scores", 1.0)
+    assert_rows(result, [(0, 3, 3, 3, 5.5 / 9)])
+    assert [row[2:] for row in sent[0].collect()] == [([0.0, 0.5, 0.75], [1, 1, 1], [1, 2, 0])]
+    assert sent[0].dtypes[3:] == [("positives", "array<int>"), ("negatives", "array<int>")]
